@@ -40,59 +40,63 @@ def latest_states(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     return latest_per_key(messages.where(all_filled(feed.keys)), feed.keys, feed.change_order)
 
 
-def last_arrivals(messages: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Key, state and place in the arrival order of each key's message that arrived last."""
-    return latest_per_key(_arrivals(messages, feed), feed.keys, feed.arrival_order)
-
-
-def _arrivals(messages: DataFrame, feed: FeedSpec) -> DataFrame:
+def arrivals(messages: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Key, state and place in the arrival order of the messages that have a key."""
     return messages.where(all_filled(feed.keys)).select(*columns([*feed.keys, *feed.tracked, *feed.arrival_order]))
 
 
-def real_changes(messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch: Folder) -> DataFrame:
-    """The messages that differ from the one before them for their key, with `is_first` and `old_` columns.
+def real_changes(messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch: Folder) -> tuple[DataFrame, DataFrame]:
+    """The messages that differ from the one before them for their key, and the new `known`.
 
-    `known` is `last_arrivals` of all earlier messages; whatever does not come after it is a redelivery.
+    Changes come with `is_first` and `old_` columns. `known` is each key's last earlier message, with
+    the columns of `arrivals`; whatever does not come after it is a redelivery.
 
     One key may send most of the feed, so no window spans a whole key. The sorted messages are cut into
     slices of even size and compared within each, and a slice's first message is compared with the last
     of the slice before. The cut depends on sampling, so it is fixed by writing it to `scratch`.
     """
-    keys, state, before = columns(feed.keys), F.col("_state"), F.col("_before")
-
-    def packed(rows: DataFrame, place: str, state_name: str) -> DataFrame:
-        return rows.select(*keys, pack(feed.arrival_order).alias(place), pack(feed.tracked).alias(state_name))
-
-    distinct = packed(_arrivals(messages, feed).distinct(), "_place", "_state")
-    unseen = lookup(distinct, packed(known, "_known_place", "_known_state"), feed.keys, ["_place"]).where(
-        F.col("_known_place").isNull() | (F.col("_place") > F.col("_known_place"))
-    )
+    keys, place, state, before = columns(feed.keys), F.col("_place"), F.col("_state"), F.col("_before")
+    packed = [*keys, pack(feed.arrival_order).alias("_place"), pack(feed.tracked).alias("_state")]
+    is_change = differs(state, before, messages.select(*packed).schema["_state"].dataType)
 
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_place")
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_change = differs(state, before, distinct.schema["_state"].dataType)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(place)
+    slice_end = F.last(F.struct(place, state)).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     sliced = (
-        unseen.drop("_known_place")
-        .repartitionByRange(*keys, "_place")
+        _unseen(arrivals(messages, feed), known, feed)
+        .repartitionByRange(*keys, *columns(feed.arrival_order))
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns({"_before": F.lag(state).over(in_slice), "_slice_end": F.last(state).over(whole_slice)})
+        .repartition(*keys, "_slice")
+        .select(*packed, "_slice")
+        .withColumns({"_before": F.lag(state).over(in_slice), "_end": slice_end})
         .where(is_change)
+        .withColumn("_end", F.when(before.isNull(), F.col("_end")))
     )
     sliced = materialize(sliced, scratch)
 
-    carried = F.coalesce(F.lag("_slice_end").over(Window.partitionBy(*keys).orderBy("_slice")), "_known_state")
-    slice_heads = sliced.where(before.isNull()).withColumn("_before", carried).where(is_change)
-    return (
-        sliced.where(before.isNotNull())
-        .unionByName(slice_heads)
-        .select(
-            F.col("_place")[feed.message_id].alias(feed.message_id),
-            *keys,
-            *unpack(state, feed.tracked),
-            before.isNull().alias("is_first"),
-            *(before[name].alias(f"old_{name}") for name in feed.tracked),
-        )
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = known.select(*packed).select(*keys, F.lit(-1).alias("_slice"), F.struct(place, state).alias("_end"))
+    heads = sliced.where(before.isNull()).unionByName(earlier, allowMissingColumns=True)
+    changed_heads = heads.withColumn("_before", F.lag("_end._state").over(by_slice)).where(state.isNotNull() & is_change)
+    changes = sliced.where(before.isNotNull()).unionByName(changed_heads).select(
+        place[feed.message_id].alias(feed.message_id),
+        *keys,
+        *unpack(state, feed.tracked),
+        before.isNull().alias("is_first"),
+        *(before[name].alias(f"old_{name}") for name in feed.tracked),
+    )
+    last = heads.groupBy(*keys).agg(F.max_by("_end", "_slice").alias("_end")).select(*keys, "_end.*")
+    return changes, last.select(*keys, *unpack(state, feed.tracked), *unpack(place, feed.arrival_order))
+
+
+def _unseen(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The distinct messages that come after their key's known one. Only the few that may not are looked up."""
+    place, received_at = pack(feed.arrival_order), column(feed.received_at)
+    is_old = F.coalesce(received_at <= known.agg(F.max(received_at)).scalar(), F.lit(False))
+    known_places = known.select(*columns(feed.keys), place.alias("_known"))
+    stragglers = lookup(messages.where(is_old), known_places, feed.keys, [feed.message_id]).where(
+        F.col("_known").isNull() | (place > F.col("_known"))
     )
+    return messages.where(~is_old).unionByName(stragglers.drop("_known")).distinct()
 
 
 def message_faults(messages: DataFrame, feed: FeedSpec, late_after: timedelta) -> DataFrame:

@@ -1,5 +1,6 @@
 """What a history teaches about future and incoming changes."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 import numpy as np
@@ -26,40 +27,41 @@ _NEWTON_STEPS = 25
 def change_likelihood(history: DataFrame, spec: HistorySpec, cutoff: date, horizon_days: int) -> DataFrame:
     """The `score` of each key valid on `cutoff`: the probability of a new version within the horizon.
 
-    A logistic regression learns from the horizon that ended on `cutoff` and sees nothing later.
-    `recent_versions` counts the key's versions of the last year; `changed` is what really followed.
+    A logistic regression learns from the horizons that were complete in the year up to `cutoff`, so
+    that no single season decides, and sees nothing later. `recent_versions` counts the key's versions
+    of that year; `changed` is what really followed.
     """
-    training = _observe(history, spec, cutoff - timedelta(days=horizon_days), horizon_days)
+    horizons = max(_RECENT_DAYS // horizon_days, 1)
+    past_days = [cutoff - timedelta(days=horizon_days * back) for back in range(1, horizons + 1)]
+    training = _observe(history, spec, past_days, horizon_days)
     cells = training.groupBy(*_FEATURES).agg(F.count("*"), F.count_if("changed")).collect()
     intercept, *weights = _fit_logistic(np.array(sorted(cells), dtype=float).reshape(-1, len(_FEATURES) + 2))
 
     logit = sum((weight * F.col(name) for weight, name in zip(weights, _FEATURES)), F.lit(intercept))
-    return _observe(history, spec, cutoff, horizon_days).select(
+    return _observe(history, spec, [cutoff], horizon_days).select(
         *columns(spec.keys), "recent_versions", "changed", (1 / (1 + F.exp(-logit))).alias("score")
     )
 
 
-def _observe(history: DataFrame, spec: HistorySpec, day: date, horizon_days: int) -> DataFrame:
-    """The keys valid on `day`, with features known by then and whether they `changed` afterwards."""
-    days_ago = day_number(day) - spec.first_day()
-
-    def started_within(days: int) -> Column:
-        return F.count_if(days_ago.between(0, days - 1))
+def _observe(history: DataFrame, spec: HistorySpec, days: Sequence[date], horizon_days: int) -> DataFrame:
+    """A row for each key valid on each of `days`: the features known by then, and whether it then `changed`."""
 
     def stepped(count: Column) -> Column:
         return F.floor(F.log1p(F.least(count, F.lit(_MEMORY_DAYS))) / _FEATURE_STEP) * _FEATURE_STEP
 
-    counts = (started_within(_RECENT_DAYS), started_within(_MEMORY_DAYS), F.max(days_ago))
-    return (
-        history.groupBy(*columns(spec.keys))
-        .agg(
+    def seen_on(day: date) -> Column:
+        days_ago = day_number(day) - spec.first_day()
+        recent, remembered = (F.count_if(days_ago.between(0, span - 1)) for span in (_RECENT_DAYS, _MEMORY_DAYS))
+        return F.struct(
             F.bool_or(spec.reaches(day, day)).alias("_valid"),
-            started_within(_RECENT_DAYS).alias("recent_versions"),
+            recent.alias("recent_versions"),
             F.bool_or(days_ago.between(-horizon_days, -1)).alias("changed"),
-            *(stepped(count).alias(name) for name, count in zip(_FEATURES, counts)),
+            *(stepped(count).alias(name) for name, count in zip(_FEATURES, (recent, remembered, F.max(days_ago)))),
         )
-        .where("_valid")
-    )
+
+    keys = columns(spec.keys)
+    seen = history.groupBy(*keys).agg(F.array(*map(seen_on, days)).alias("_seen"))
+    return seen.select(*keys, F.inline("_seen")).where("_valid")
 
 
 def _fit_logistic(cells: np.ndarray) -> list[float]:

@@ -70,7 +70,7 @@ def take_census(source: DataFrame, history: DataFrame, spec: HistorySpec, run_da
         "target_null_key": F.sum(F.when(~filled, F.col("current"))),
         **{rule: F.sum(rule) for rule in date_faults},
         "source_rows": F.sum("offered"),
-        "source_key_bytes": F.sum(F.col("offered") * F.octet_length(F.struct(*keys).cast("string"))),
+        "source_key_bytes": F.sum(F.when(F.col("offered") > 0, F.octet_length(F.struct(*keys).cast("string")))),
         "current_rows": F.sum("current"),
     }
     return per_key.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))

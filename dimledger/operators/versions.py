@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,10 +74,10 @@ def number_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:
     The surrogate is a digest of key and start date, so it needs no sequence and survives reruns,
     corrections and the closing of the version.
     """
-    return history.withColumns(
-        {
-            "version_no": F.row_number().over(spec.by_start()),
-            "version_count": F.count("*").over(spec.by_key()).cast("int"),
-            "version_key": row_fingerprint(history.schema, [*spec.keys, spec.start]),
-        }
+    spec = spec.resolve(history.columns)
+    by_start = spec.by_start()
+    whole_key = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = history.withColumns(
+        {"version_no": F.row_number().over(by_start), "version_count": F.count("*").over(whole_key).cast("int")}
     )
+    return numbered.withColumn("version_key", row_fingerprint(history.schema, [*spec.keys, spec.start]))

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from dimledger.operators.feed import FeedSpec
 from dimledger.sources.catalog import attach_parquet, create_database, read_table
-from dimledger.sources.folders import Folder, new_work_folder
+from dimledger.sources.folders import new_work_folder
 from dimledger.sources.stage import CsvFormat, Stage
 from dimledger.sources.tables import Table
 from dimledger.spec import HistorySpec
@@ -76,7 +76,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.folder = new_work_folder(spark, "retail")
-        self._inputs = Folder(spark, data_dir)
+        self._data_dir = data_dir
         self._database = self.folder.name.replace("-", "_")
         create_database(spark, self._database, (self.folder / "tables").uri)
 
@@ -86,7 +86,7 @@ class Workspace:
 
     def attach(self, table: str) -> str:
         """Make an input table known in the database and return its full name."""
-        attach_parquet(self.spark, self.name(table), (self._inputs / f"{table}.parquet").uri)
+        attach_parquet(self.spark, self.name(table), f"{self._data_dir}/{table}.parquet")
         return self.name(table)
 
     def read(self, table: str) -> DataFrame:

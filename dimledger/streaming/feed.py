@@ -15,8 +15,8 @@ from dimledger.functions.days import date_literal
 from dimledger.operators.backfill import daily_states
 from dimledger.operators.feed import (
     FeedSpec,
+    arrivals,
     hourly_faults,
-    last_arrivals,
     latest_states,
     message_faults,
     real_changes,
@@ -86,12 +86,13 @@ def keep_real_changes(messages: DataFrame, feed: FeedSpec, changes: Table, check
     Each key's last message is kept in a table beside `changes`. That table is published second, so a
     repeated batch is compared with the same states as before.
     """
-    known = Table.create(changes.spark, f"{changes.name}_last_seen", last_arrivals(messages, feed).schema)
+    known = Table.create(changes.spark, f"{changes.name}_last_seen", arrivals(messages, feed).schema)
 
     def handle(batch: DataFrame, mark: Mark) -> None:
         with scratch_folder(changes.spark, "feed-slices") as scratch:
-            changes.append(real_changes(batch, known.read(), feed, scratch), mark=mark)
-        known.rewrite(lambda seen: last_arrivals(seen.unionByName(batch, allowMissingColumns=True), feed), mark=mark)
+            passed, last_seen = real_changes(batch, known.read(), feed, scratch)
+            changes.append(passed, mark=mark)
+            known.rewrite(lambda _: last_seen, mark=mark)
 
     return for_each_batch(messages, checkpoint, handle)
 
@@ -114,6 +115,10 @@ def monitor_feed(
             return
         deliveries.append(batch, mark=mark)
         recounted = hourly_faults(deliveries.read().where(F.col("hour_no").between(first, last)).drop("hour_no"))
-        hourly.rewrite(lambda stored: stored.where(~hour_no.between(first, last)).unionByName(recounted), mark=mark)
+
+        def updated(stored: DataFrame) -> DataFrame:
+            return stored.where(~hour_no.between(first, last)).unionByName(recounted.select(*stored.columns))
+
+        hourly.rewrite(updated, mark=mark)
 
     return for_each_batch(faults, checkpoint, handle)
