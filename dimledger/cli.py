@@ -3,7 +3,6 @@
 import argparse
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -47,7 +46,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
         options.run_date,
         None if options.open_end.lower() == "null" else options.open_end,
     )
-    print(json.dumps(asdict(report), default=str))
+    print(report.to_json())
     return 0 if report.accepted else 1
 
 

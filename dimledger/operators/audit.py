@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import all_filled, column, columns, pack
+from dimledger.functions.columns import all_filled, column, columns
 from dimledger.functions.comparison import comparable
 from dimledger.functions.days import bound_as_date, date_literal, day_number
 from dimledger.operators.screening import CONFLICT, NULL_KEY, screen

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import all_filled, column, columns, pack, unpack
@@ -45,47 +46,72 @@ def arrivals(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     return messages.where(all_filled(feed.keys)).select(*columns([*feed.keys, *feed.tracked, *feed.arrival_order]))
 
 
-def real_changes(messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch: Folder) -> tuple[DataFrame, DataFrame]:
-    """The messages that differ from the one before them for their key, and the new `known`.
+class Thinned(NamedTuple):
+    """The real `changes` among some messages, and what is `known` of each key after them."""
 
-    Changes come with `is_first` and `old_` columns. `known` is each key's last earlier message, with
-    the columns of `arrivals`; whatever does not come after it is a redelivery.
+    changes: DataFrame
+    known: DataFrame
 
-    One key may send most of the feed, so no window spans a whole key. The sorted messages are cut into
-    slices of even size and compared within each, and a slice's first message is compared with the last
-    of the slice before. The cut depends on sampling, so it is fixed by writing it to `scratch`.
+
+def real_changes(messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch: Folder) -> Thinned:
+    """The messages that differ from the one before them for their key, with `is_first` and `old_` columns.
+
+    `known` is each key's last earlier message, with the columns of `arrivals`. Whatever does not come
+    after it is a redelivery.
+
+    One key may send most of the feed, so no window spans all of a key's messages. They are sorted, cut
+    into slices of even size and compared within each, and a slice's first message is compared with the
+    last of the slice before. The cut depends on sampling, so it is fixed by writing it to `scratch`.
     """
     keys, place, state, before = columns(feed.keys), F.col("_place"), F.col("_state"), F.col("_before")
-    packed = [*keys, pack(feed.arrival_order).alias("_place"), pack(feed.tracked).alias("_state")]
-    is_change = differs(state, before, messages.select(*packed).schema["_state"].dataType)
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(place)
-    slice_end = F.last(F.struct(place, state)).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    sliced = (
-        _unseen(arrivals(messages, feed), known, feed)
-        .repartitionByRange(*keys, *columns(feed.arrival_order))
-        .withColumn("_slice", F.spark_partition_id())
-        .repartition(*keys, "_slice")
-        .select(*packed, "_slice")
-        .withColumns({"_before": F.lag(state).over(in_slice), "_end": slice_end})
-        .where(is_change)
-        .withColumn("_end", F.when(before.isNull(), F.col("_end")))
-    )
-    sliced = materialize(sliced, scratch)
+    sliced = materialize(_changes_in_slices(_unseen(arrivals(messages, feed), known, feed), feed), scratch)
 
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = known.select(*packed).select(*keys, F.lit(-1).alias("_slice"), F.struct(place, state).alias("_end"))
+    earlier = known.select(*keys, F.lit(-1).alias("_slice"), F.struct(*_place_and_state(feed)).alias("_end"))
     heads = sliced.where(before.isNull()).unionByName(earlier, allowMissingColumns=True)
-    changed_heads = heads.withColumn("_before", F.lag("_end._state").over(by_slice)).where(state.isNotNull() & is_change)
-    changes = sliced.where(before.isNotNull()).unionByName(changed_heads).select(
-        place[feed.message_id].alias(feed.message_id),
-        *keys,
-        *unpack(state, feed.tracked),
-        before.isNull().alias("is_first"),
-        *(before[name].alias(f"old_{name}") for name in feed.tracked),
+    changed_heads = (
+        heads.withColumn("_before", F.lag("_end._state").over(Window.partitionBy(*keys).orderBy("_slice")))
+        .where(state.isNotNull())
+        .where(differs(state, before, sliced.schema["_state"].dataType))
     )
+    passed = sliced.where(before.isNotNull()).unionByName(changed_heads)
     last = heads.groupBy(*keys).agg(F.max_by("_end", "_slice").alias("_end")).select(*keys, "_end.*")
-    return changes, last.select(*keys, *unpack(state, feed.tracked), *unpack(place, feed.arrival_order))
+    return Thinned(
+        changes=passed.select(
+            place[feed.message_id].alias(feed.message_id),
+            *keys,
+            *unpack(state, feed.tracked),
+            before.isNull().alias("is_first"),
+            *(before[name].alias(f"old_{name}") for name in feed.tracked),
+        ),
+        known=last.select(*keys, *unpack(state, feed.tracked), *unpack(place, feed.arrival_order)),
+    )
+
+
+def _place_and_state(feed: FeedSpec) -> list[Column]:
+    return [pack(feed.arrival_order).alias("_place"), pack(feed.tracked).alias("_state")]
+
+
+def _changes_in_slices(messages: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The messages that differ from the one `_before` them in their key's part of a `_slice`.
+
+    The head of each such part always stays. It has no `_before`, and the part's last message as `_end`.
+    """
+    keys, before = columns(feed.keys), F.col("_before")
+    placed = (
+        messages.repartitionByRange(*keys, *columns(feed.arrival_order))
+        .withColumn("_slice", F.spark_partition_id())
+        .repartition(*keys, "_slice")
+        .select(*keys, "_slice", *_place_and_state(feed))
+    )
+    in_order = Window.partitionBy(*keys, "_slice").orderBy("_place")
+    whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        placed.withColumns(
+            {"_before": F.lag("_state").over(in_order), "_end": F.last(F.struct("_place", "_state")).over(whole_part)}
+        )
+        .where(differs(F.col("_state"), before, placed.schema["_state"].dataType))
+        .withColumn("_end", F.when(before.isNull(), F.col("_end")))
+    )
 
 
 def _unseen(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import all_filled, column, pack
@@ -21,7 +21,7 @@ def find_predecessors(history: DataFrame, spec: HistorySpec) -> DataFrame:
         raise ValueError("key lineage needs a history with a single key column")
     tracked = spec.tracked(history.columns)
 
-    def handover(day):
+    def handover(day: Column) -> Column:
         return F.when(day.isNotNull() & all_filled(tracked), F.struct(day.alias("day"), pack(tracked).alias("state")))
 
     lives = (

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import all_filled, column, columns, pack, unpack
 from dimledger.functions.comparison import differs
 from dimledger.functions.days import FOR_EVER, date_literal, day_number
+from dimledger.operators import skew
 from dimledger.operators.screening import count_copies
-from dimledger.operators.skew import lookup
 from dimledger.operators.versions import align, close_versions, open_versions, reopen_versions
 from dimledger.spec import HistorySpec
 
@@ -68,7 +68,8 @@ def repair(
     fault = F.when(~all_filled(spec.keys), "null_key").when(last_day < spec.first_day(), "reversed")
     identity = pack([*spec.keys, spec.start]).alias("_identity")
     ranked = F.struct(last_day.alias("last_day"), pack(prefer).alias("preferred"), pack(names).alias("row"))
-    winners = history.where(fault.isNull()).groupBy(identity).agg(F.max(ranked)["row"].alias("_winner"))
+    candidates = history.where(fault.isNull())
+    winners = candidates.groupBy(identity).agg(F.max(ranked)["row"].alias("_winner"), F.count("*").alias("_rivals"))
 
     ends_before = F.least(last_day + 1, F.unix_date(F.lead(column(spec.start)).over(spec.by_start())))
     is_open = F.col("_ends_before") > FOR_EVER
@@ -76,17 +77,15 @@ def repair(
     closed = close_versions(kept, spec, F.date_from_unix_date("_ends_before"), ~is_open)
     sound = reopen_versions(closed, spec, is_open).drop("_ends_before")
 
-    won = pack(names).eqNullSafe(F.col("_winner"))
-    dropped = (
-        lookup(count_copies(history).select("*", identity), winners, ["_identity"], names)
-        .select(
-            *columns(names),
-            (F.col("copies") - won.cast("int")).alias("copies"),
-            fault.when(won, "repeated").otherwise("conflict").alias("reason"),
-        )
-        .where(F.col("copies") > 0)
+    contests = winners.where(F.col("_rivals") > 1)
+    hot = skew.hottest(contests.groupBy(skew.key_hash(["_identity"])).agg(skew.lanes_for(F.sum("_rivals"))))
+    defeat = F.when(pack(names) == F.col("_winner"), "repeated").when(F.col("_winner").isNotNull(), "conflict")
+    judged = skew.join_in_lanes(history.select("*", identity), contests, hot, ["_identity"], names).select(
+        *columns(names), F.coalesce(fault, defeat).alias("reason")
     )
-    return sound, dropped
+    lost_copies = F.col("copies") - (F.col("reason") == "repeated").cast("int")
+    dropped = count_copies(judged.where(F.col("reason").isNotNull())).where(lost_copies > 0)
+    return sound, dropped.select(*columns(names), lost_copies.alias("copies"), "reason")
 
 
 def _undone(spec: HistorySpec, last_kept: date) -> tuple[Column, Column]:

@@ -6,8 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import all_filled, columns, pack, unpack
-from dimledger.operators.skew import ROWS_PER_LANE, lookup
+from dimledger.functions.columns import all_filled, column, columns, find_name, pack, unpack
+from dimledger.operators import skew
 
 # The verdicts of `screen`.
 LOAD = "load"
@@ -31,7 +31,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def screen(
-    rows: DataFrame, keys: Sequence[str], within: Sequence[str] = (), rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str] = (), rows_per_lane: int = skew.ROWS_PER_LANE
 ) -> DataFrame:
     """The distinct rows with their `copies` and a `verdict`: NULL_KEY, CONFLICT or LOAD.
 
@@ -39,16 +39,19 @@ def screen(
     may be null, and null equals null there.
     """
     distinct = count_copies(rows).withColumn("_identity", pack([*keys, *within]))
-    contested = distinct.groupBy("_identity").agg(F.count("copies").alias("_variants")).where("_variants > 1")
-    verdict = F.when(~all_filled(keys), NULL_KEY).when(F.col("_variants").isNull(), LOAD).otherwise(CONFLICT)
-    return lookup(distinct, contested, ["_identity"], rows.columns, rows_per_lane).select(
-        *columns(rows.columns), "copies", verdict.alias("verdict")
+    variants = F.col("_variants")
+    contested = (
+        distinct.groupBy("_identity").agg(F.count_if(F.col("copies") > 0).alias("_variants")).where(variants > 1)
     )
+    lanes = contested.groupBy(skew.key_hash(["_identity"])).agg(skew.lanes_for(F.sum(variants), rows_per_lane))
+    judged = skew.join_in_lanes(distinct, contested, skew.hottest(lanes), ["_identity"], rows.columns)
+    verdict = F.when(~all_filled(keys), NULL_KEY).when(variants.isNull(), LOAD).otherwise(CONFLICT)
+    return judged.select(*columns(rows.columns), "copies", verdict.alias("verdict"))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the `order` columns, in which null is lowest."""
-    others = [name for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if find_name(name, keys) is None]
     latest = rows.groupBy(*columns(keys)).agg(F.max_by(pack(others), pack(order)).alias("_latest"))
     return latest.select(*columns(keys), *unpack(F.col("_latest"), others)).select(*columns(rows.columns))
 
@@ -60,10 +63,11 @@ def profile_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
     doubles with every candidate, so name only plausible ones.
     """
     subsets = [subset for size in range(len(candidates)) for subset in combinations(candidates, size + 1)]
-    label = F.concat_ws(",", *(F.when(F.grouping(key) == 0, name) for key, name in zip(columns(candidates), candidates)))
+    label = F.concat_ws(",", *(F.when(F.grouping(column(name)) == 0, name) for name in candidates))
     groups = (
-        rows.groupingSets([columns(subset) for subset in subsets], *columns(candidates))
-        .agg(label.alias("_subset"), F.count("*").alias("_size"))
+        count_copies(rows.select(*columns(candidates)))
+        .groupingSets([columns(subset) for subset in subsets], *columns(candidates))
+        .agg(label.alias("_subset"), F.sum("copies").alias("_size"))
         .select("_subset", "_size")
     )
     every_subset = rows.sparkSession.range(1, numPartitions=1).select(

@@ -28,20 +28,14 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*columns(keys)).alias(KEY_HASH)
 
 
-def key_sizes(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of `rows` and `partners` for each KEY_HASH. Both sides need the same key types."""
-    left = rows.select(key_hash(keys), F.lit(True).alias("is_row"))
-    right = partners.select(key_hash(keys), F.lit(False).alias("is_row"))
-    return (
-        left.unionByName(right)
-        .groupBy(KEY_HASH)
-        .agg(F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("partners"))
-    )
+def hottest(keys: DataFrame, weight: str = LANES) -> DataFrame:
+    """The rows, one per KEY_HASH, whose `weight` exceeds 1. At most MAX_HOT_KEYS, and always the same ones."""
+    return keys.where(F.col(weight) > 1).orderBy(F.desc(weight), KEY_HASH).limit(MAX_HOT_KEYS)
 
 
-def hottest(sizes: DataFrame, weight: Column) -> DataFrame:
-    """At most MAX_HOT_KEYS of the heaviest keys, the same ones on every evaluation."""
-    return sizes.orderBy(weight.desc(), KEY_HASH).limit(MAX_HOT_KEYS)
+def lanes_for(row_count: Column, rows_per_lane: int = ROWS_PER_LANE) -> Column:
+    """The number of LANES that a key with this many rows needs."""
+    return F.ceil(row_count / rows_per_lane).alias(LANES)
 
 
 def scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -74,8 +68,15 @@ def lookup(
 ) -> DataFrame:
     """Left join with a table that has one row per key, however many of `rows` share a key.
 
-    `spread_by` names columns that tell the rows of a key apart.
+    Both sides need the same key types. `spread_by` names columns that tell the rows of a key apart.
     """
-    sizes = rows.groupBy(key_hash(keys)).agg(F.ceil(F.count("*") / rows_per_lane).alias(LANES))
-    hot = hottest(sizes.where(F.col(LANES) > 1), F.col(LANES))
-    return scatter(rows, hot, keys, spread_by).join(replicate(table, hot, keys), [*keys, LANE], "left").drop(LANE)
+    hot = hottest(rows.groupBy(key_hash(keys)).agg(lanes_for(F.count("*"), rows_per_lane)))
+    return join_in_lanes(rows, table, hot, keys, spread_by)
+
+
+def join_in_lanes(
+    rows: DataFrame, table: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """As `lookup`, for a caller that has counted the keys already."""
+    scattered, replicated = scatter(rows, hot, keys, spread_by), replicate(table, hot, keys)
+    return scattered.join(replicated, [*keys, LANE], "left").drop(LANE)

@@ -12,48 +12,48 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import all_filled, column, columns, pack, unpack
 from dimledger.functions.days import bound_as_date, date_literal
 from dimledger.operators import skew
-from dimledger.operators.timeline import FROM_DAY, TO_DAY, valid_spans
+from dimledger.operators.timeline import FROM_DAY, TO_DAY
 from dimledger.spec import HistorySpec
 
 
 def attach_versions(
     facts: DataFrame,
-    history: DataFrame,
-    spec: HistorySpec,
+    spans: DataFrame,
+    keys: Sequence[str],
     day: Column,
-    carry: Sequence[str],
     spread_by: Sequence[str] = (),
     rows_per_lane: int = skew.ROWS_PER_LANE,
 ) -> DataFrame:
-    """Add `matched` and the `carry` columns of the version that was valid on each fact's `day`.
+    """Add `matched` and the carried columns of the `valid_spans` that cover each fact's `day`.
 
-    No fact is lost or doubled. Facts and versions are sorted together by day and each fact takes
-    the version before it. The facts of a hot key are split over tasks by the `spread_by` columns;
-    leave them out only if the facts are already aggregated to a few rows per key and day.
+    No fact is lost or doubled. Facts and spans are sorted together by day and each fact takes the
+    span before it. The facts of a hot key are split over tasks by the `spread_by` columns; leave
+    them out only if the facts are already aggregated to a few rows per key and day.
     """
-    keys = list(spec.keys)
-    versions = _with_key_types(history.where(all_filled(keys)), facts, keys)
-    spans = valid_spans(versions, spec, carry).select(
-        *columns(keys), F.col(FROM_DAY).alias("_day"), pack([TO_DAY, *carry]).alias("_span")
-    )
+    carried = spans.drop(*columns(keys)).drop(FROM_DAY, TO_DAY).columns
+    spans = _with_key_types(spans, facts, keys).where(all_filled(keys))
     probes = facts.withColumns({"_day": F.unix_date(day), "_is_fact": F.lit(True)})
-
     group = columns(keys)
     if spread_by:
-        # No lane gets fewer facts than copied versions, so the copies never outnumber the facts.
-        lanes = F.ceil(F.col("rows") / F.greatest("partners", F.lit(rows_per_lane))).alias(skew.LANES)
-        sizes = skew.key_sizes(facts, versions, keys).select(skew.KEY_HASH, lanes)
-        hot = skew.hottest(sizes.where(F.col(skew.LANES) > 1), F.col(skew.LANES))
-        probes, spans = skew.scatter(probes, hot, keys, spread_by), skew.replicate(spans, hot, keys)
+        traffic = probes.groupBy(skew.key_hash(keys)).agg(
+            skew.lanes_for(F.count("*"), rows_per_lane),
+            F.min("_day").alias("_earliest"),
+            F.max("_day").alias("_latest"),
+        )
+        hot = skew.hottest(traffic)
+        is_idle = (F.col(TO_DAY) < F.col("_earliest")) | (F.col(FROM_DAY) > F.col("_latest"))
+        probes = skew.scatter(probes, hot, keys, spread_by)
+        spans = skew.replicate(spans, hot, keys).where(~is_idle.eqNullSafe(True))
         group.append(F.col(skew.LANE))
 
+    starts = spans.select(*group, F.col(FROM_DAY).alias("_day"), pack([TO_DAY, *carried]).alias("_span"))
     so_far = Window.partitionBy(*group).orderBy("_day", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
     valid = F.when(F.col("_day") <= F.col("_span")[TO_DAY], F.col("_span"))
     return (
-        probes.unionByName(spans, allowMissingColumns=True)
+        probes.unionByName(starts, allowMissingColumns=True)
         .withColumn("_span", F.last("_span", ignorenulls=True).over(so_far))
         .where("_is_fact")
-        .select(*columns(facts.columns), valid.isNotNull().alias("matched"), *unpack(valid, carry))
+        .select(*columns(facts.columns), valid.isNotNull().alias("matched"), *unpack(valid, carried))
     )
 
 
@@ -105,11 +105,16 @@ def _with_days(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def _page_heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_lane: int) -> DataFrame:
     """The lanes and the page `_cuts` of the hottest keys. The calendar admits under 2,000 cuts per key."""
-    rows, partners = F.col("rows").cast("double"), F.col("partners")
-    pairs = rows * partners
-    lanes = F.ceil(F.least(pairs / pairs_per_lane, rows / partners)).alias(skew.LANES)
-    sizes = skew.key_sizes(left, right, keys).where(pairs > pairs_per_lane)
-    heavy = skew.hottest(sizes, pairs).select(skew.KEY_HASH, lanes)
+    sides = left.select(skew.key_hash(keys), F.lit(1.0).alias("lefts"), F.lit(0.0).alias("rights")).union(
+        right.select(skew.key_hash(keys), F.lit(0.0), F.lit(1.0))
+    )
+    lefts, rights = F.sum("lefts"), F.sum("rights")
+    overload = lefts * rights / pairs_per_lane
+
+    # Right versions are copied into every lane, but the copies never far outnumber the left rows.
+    lanes = F.ceil(F.least(overload, F.try_divide(lefts, rights))).alias(skew.LANES)
+    loads = sides.groupBy(skew.KEY_HASH).agg(lanes, overload.alias("overload"))
+    heavy = skew.hottest(loads, "overload").drop("overload")
 
     page_size = F.ceil(F.sqrt(F.size("_starts")))
     cuts = F.filter("_starts", lambda _, position: position % page_size == 0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import column, columns, pack, unpack
 from dimledger.functions.comparison import differs
 from dimledger.functions.days import FOR_EVER, day_number
+from dimledger.operators.screening import latest_per_key
 from dimledger.spec import HistorySpec
 
 # The day numbers between which `valid_spans` finds a version valid, both inclusive.
@@ -22,14 +23,7 @@ TO_DAY = "_to_day"
 
 def as_of(history: DataFrame, spec: HistorySpec, day: date) -> DataFrame:
     """The version of each key that was valid on `day`."""
-    others = [name for name in history.columns if name not in spec.resolve(history.columns).keys]
-    return (
-        history.where(spec.reaches(day, day))
-        .groupBy(*columns(spec.keys))
-        .agg(F.max_by(pack(others), spec.first_day()).alias("_version"))
-        .select(*columns(spec.keys), *unpack(F.col("_version"), others))
-        .select(*columns(history.columns))
-    )
+    return latest_per_key(history.where(spec.reaches(day, day)), spec.keys, [spec.start])
 
 
 def diff_between(history: DataFrame, spec: HistorySpec, old_day: date, new_day: date) -> DataFrame:

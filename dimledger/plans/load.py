@@ -5,6 +5,7 @@ settled for good into another. Folders without a version of concern are carried
 cost of a load follows the number of current versions, not the length of the history.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -60,6 +61,10 @@ class RunReport:
         """Whether the load passed all checks."""
         return self.return_code == ACCEPTED
 
+    def to_json(self) -> str:
+        """The report as one line of JSON."""
+        return json.dumps(asdict(self), default=str)
+
 
 def refusal(findings: Sequence[Finding], run_date: date | None = None, mode: Mode | None = None) -> RunReport:
     """The report of a load that is refused for these findings."""

@@ -1,9 +1,10 @@
 """The load as a procedure for schedulers and operators: text arguments in, a report out."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,6 +21,8 @@ MAX_KEYS = 5
 
 _ISO_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
+Found = TypeVar("Found")
+
 
 def call_load(
     spark: SparkSession,
@@ -52,7 +55,8 @@ def call_load(
     day = _parse_date("run_date", run_date, findings) if run_date else today(spark)
     marker = None if open_end is None else _parse_date("open_end", open_end, findings)
     mode = Mode.as_typed(refresh_type or "")
-    spec = HistorySpec([key or "" for key in key_columns or ()], start_column or "", end_column or "", flag_column, marker)
+    keys = [key or "" for key in key_columns or ()]
+    spec = HistorySpec(keys, start_column or "", end_column or "", flag_column, marker)
     if len(spec.keys) > MAX_KEYS:
         findings.append(Finding("key_count", f"{len(spec.keys)} key columns are more than {MAX_KEYS}"))
 
@@ -74,7 +78,9 @@ def _parse_date(argument: str, text: str, findings: list[Finding]) -> date | Non
     return None
 
 
-def _find(open_table, spark: SparkSession, name: str | None, findings: list[Finding]):
+def _find(
+    open_table: Callable[[SparkSession, str], Found], spark: SparkSession, name: str | None, findings: list[Finding]
+) -> Found | None:
     try:
         return None if name is None else open_table(spark, name)
     except UnknownTableError as error:

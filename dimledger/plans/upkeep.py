@@ -118,8 +118,8 @@ def archive_history(history: Table, archive: Table, spec: HistorySpec, ended_bef
     identity = pack([*spec.keys, spec.start]).alias("_identity")
 
     def move_out(rows: DataFrame) -> DataFrame:
-        missing = rows.where(is_old).select("*", identity).join(archive.read().select(identity), "_identity", "left_anti")
-        archive.append(missing, part=F.year(end))
+        old = rows.where(is_old).select("*", identity)
+        archive.append(old.join(archive.read().select(identity), "_identity", "left_anti"), part=F.year(end))
         return rows.where(~is_old)
 
     _rewrite_history(history, spec, move_out)

@@ -13,6 +13,11 @@ def _snapshot_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return read(spark, data_dir, "store_snapshot"), read(spark, data_dir, "store_history")
 
 
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every store, read by qualified name with the schema that the catalog discovers."""
+    return dates_as_text(Workspace(spark, data_dir).read("store_history"))
+
+
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present state of the stores, read from the history by its table name."""
     return dates_as_text(versions.current_rows(Workspace(spark, data_dir).read("store_history"), STORES))
@@ -48,6 +53,21 @@ def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_text(changes.missing_rows(*_snapshot_and_history(spark, data_dir), STORES))
 
 
+def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that a load would open: those of new stores and those with the changed stores' values."""
+    sides = _snapshot_and_history(spark, data_dir)
+    arriving = changes.changed_rows(*sides, STORES)
+    arriving = arriving.unionByName(changes.new_rows(*sides, STORES).select(*arriving.columns))
+    return dates_as_text(versions.open_versions(arriving, STORES, RUN_DATE))
+
+
+def close_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that a full refresh would close, superseded or missing, as they would then be stored."""
+    sides = _snapshot_and_history(spark, data_dir)
+    leaving = changes.superseded_rows(*sides, STORES, RUN_DATE).unionByName(changes.missing_rows(*sides, STORES))
+    return dates_as_text(versions.close_versions(leaving, STORES, RUN_DATE))
+
+
 def change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions that a full refresh would open and close."""
     return dates_as_text(changes.change_set(*_snapshot_and_history(spark, data_dir), STORES, RUN_DATE, Mode.FULL))

@@ -13,7 +13,9 @@ from dimledger.retail.model_sql import (
 _DIFFERENT = "(s.location IS DISTINCT FROM c.location OR s.value IS DISTINCT FROM c.value)"
 _CLASSES = f"""
     new_rows AS (SELECT * FROM store_snapshot ANTI JOIN {CURRENT_STORES} USING (store_id)),
-    changed AS (SELECT * FROM store_snapshot s SEMI JOIN {CURRENT_STORES} c ON s.store_id = c.store_id AND {_DIFFERENT}),
+    changed AS (
+        SELECT * FROM store_snapshot s SEMI JOIN {CURRENT_STORES} c ON s.store_id = c.store_id AND {_DIFFERENT}
+    ),
     superseded AS (
         SELECT * FROM {CURRENT_STORES} c SEMI JOIN store_snapshot s ON s.store_id = c.store_id AND {_DIFFERENT}
         WHERE start_date IS DISTINCT FROM {RUN_DAY}
@@ -25,6 +27,8 @@ _CLASSES = f"""
         UNION ALL SELECT {STORE_COLUMNS}, start_date, {RUN_DAY} - 1, 'N' FROM superseded
     )"""
 
+TABLE_SCAN = f"SELECT {VERSION_COLUMNS} FROM store_history"
+
 CURRENT_ROWS = f"SELECT {VERSION_COLUMNS} FROM {CURRENT_STORES}"
 
 ROW_FINGERPRINT = f"""
@@ -59,6 +63,10 @@ CHANGE_SET = f"""
            ) THEN 'update' ELSE 'insert' END AS merge_action
     FROM (FROM delta_changes UNION ALL SELECT {STORE_COLUMNS}, start_date, {RUN_DAY} - 1, 'N' FROM missing) c"""
 
+OPEN_VERSIONS = f"SELECT * EXCLUDE (merge_action) FROM ({CHANGE_SET}) WHERE active_flag = 'Y'"
+
+CLOSE_VERSIONS = f"SELECT * EXCLUDE (merge_action) FROM ({CHANGE_SET}) WHERE active_flag = 'N'"
+
 CHANGE_SUMMARY = f"""
     WITH {_CLASSES},
     pairs AS (

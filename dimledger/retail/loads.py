@@ -1,7 +1,9 @@
 """Loads into the store and price histories."""
 
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import asdict, replace
+from datetime import timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from dimledger.functions.days import dates_as_text
 from dimledger.operators.feed import latest_states
 from dimledger.plans import backlog
-from dimledger.plans.load import RunReport, load, load_table, stage_load
+from dimledger.plans.load import RunReport, load, stage_load
 from dimledger.plans.procedure import call_load
 from dimledger.plans.upkeep import migrate_open_end, save_rows
 from dimledger.retail.model import (
@@ -29,6 +31,8 @@ from dimledger.sources.tables import ConflictError, Table, plain_schema
 from dimledger.spec import FAR_FUTURE, Mode
 
 _PRICE_COLUMNS = (*PRICES.keys, "price", "on_promo", "facings", "shelf_text", "remark", *PRICES.audit)
+_CHANGE_COLUMNS = "rows_inserted bigint, rows_updated bigint"
+_SIZE_COLUMNS = "history_rows bigint, current_rows bigint"
 _PARALLEL_CALLS = 4
 
 
@@ -48,7 +52,7 @@ def delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: merge the day's delta into the store history. Absent stores are left alone."""
     work = Workspace(spark, data_dir)
     history = work.copy_of("store_history")
-    load_table(spark, work.attach("store_delta"), history.name, STORES, RUN_DATE, Mode.DELTA)
+    work.load(work.attach("store_delta"), history, STORES, RUN_DATE, Mode.DELTA)
     return _stores(history)
 
 
@@ -56,7 +60,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the day's snapshot into the store history, closing the stores that it lacks."""
     work = Workspace(spark, data_dir)
     history = work.copy_of("store_history")
-    load_table(spark, work.attach("store_snapshot"), history.name, STORES, RUN_DATE, Mode.FULL)
+    work.load(work.attach("store_snapshot"), history, STORES, RUN_DATE, Mode.FULL)
     return _stores(history)
 
 
@@ -65,7 +69,7 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     staging = save_rows(work.read("store_snapshot"), work.name("staging_stores"))
     history = work.create("stores", STORES.history_schema(staging.latest().schema))
-    load_table(spark, staging.name, history.name, STORES, RUN_DATE, Mode.DELTA)
+    work.load(staging.name, history, STORES, RUN_DATE, Mode.DELTA)
     return _stores(history)
 
 
@@ -73,7 +77,7 @@ def empty_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire the dimension: a full refresh from an empty staging table closes every current version."""
     work = Workspace(spark, data_dir)
     staging, history = work.create("staging_stores", STAGING_SCHEMA), work.copy_of("store_history")
-    load_table(spark, staging.name, history.name, STORES, RUN_DATE, Mode.FULL)
+    work.load(staging.name, history, STORES, RUN_DATE, Mode.FULL)
     return _stores(history)
 
 
@@ -81,8 +85,8 @@ def same_day_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the morning's full refresh with a delta of the same date, which overwrites that day's versions."""
     work = Workspace(spark, data_dir)
     history = work.copy_of("store_history")
-    load(work.read("store_snapshot"), history, STORES, RUN_DATE, Mode.FULL)
-    load(work.read("store_delta"), history, STORES, RUN_DATE, Mode.DELTA)
+    work.load(work.attach("store_snapshot"), history, STORES, RUN_DATE, Mode.FULL)
+    work.load(work.attach("store_delta"), history, STORES, RUN_DATE, Mode.DELTA)
     return _stores(history)
 
 
@@ -91,7 +95,7 @@ def csv_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     staging, history = work.create("staging_stores", STAGING_SCHEMA), work.copy_of("store_history")
     fill_from_stage(work, staging, one_row_per_store=True)
-    load_table(spark, staging.name, history.name, STORES, RUN_DATE, Mode.DELTA)
+    work.load(staging.name, history, STORES, RUN_DATE, Mode.DELTA)
     return _stores(history)
 
 
@@ -100,7 +104,7 @@ def bootstrap_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     history = work.create("stores", STORES.history_schema(plain_schema(STAGING_SCHEMA)))
     fill_from_stage(work, history, one_row_per_store=True)
-    load(work.read("store_delta"), history, STORES, RUN_DATE, Mode.DELTA)
+    work.load(work.attach("store_delta"), history, STORES, RUN_DATE, Mode.DELTA)
     return _stores(history)
 
 
@@ -111,7 +115,7 @@ def feed_to_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = save_rows(latest_states(feed, FEED).select(*STAGING_SCHEMA.names), work.name("staging_stores"))
     (last_day,) = feed.agg(F.to_date(F.max(FEED.received_at))).first()
     if last_day is not None:
-        load_table(spark, staging.name, history.name, STORES, last_day, Mode.DELTA)
+        work.load(staging.name, history, STORES, last_day, Mode.DELTA)
     return _stores(history)
 
 
@@ -119,16 +123,16 @@ def composite_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully refresh the prices: a five-column key, nested and reordered columns, a null open end, no flag."""
     work = Workspace(spark, data_dir)
     history = work.copy_of("price_history")
-    load_table(spark, work.attach("price_snapshot"), history.name, PRICES, RUN_DATE, Mode.FULL)
+    work.load(work.attach("price_snapshot"), history, PRICES, RUN_DATE, Mode.FULL)
     return _prices(history)
 
 
 def open_end_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Begin to end open prices in 9999-12-31. A later call that goes back to null would hide them and is refused."""
     work = Workspace(spark, data_dir)
-    snapshot, history = work.read("price_snapshot"), work.copy_of("price_history")
-    load(snapshot, history, replace(PRICES, open_end=FAR_FUTURE), NEXT_RUN_DATE, Mode.DELTA)
-    load(snapshot, history, PRICES, NEXT_RUN_DATE, Mode.DELTA)
+    snapshot, history = work.attach("price_snapshot"), work.copy_of("price_history")
+    work.load(snapshot, history, replace(PRICES, open_end=FAR_FUTURE), NEXT_RUN_DATE, Mode.DELTA)
+    work.load(snapshot, history, PRICES, NEXT_RUN_DATE, Mode.DELTA)
     return _prices(history)
 
 
@@ -137,25 +141,65 @@ def open_end_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     history = work.copy_of("store_history")
     migrated = migrate_open_end(history, STORES, None)
-    load(work.read("store_delta"), history, migrated, NEXT_RUN_DATE, Mode.DELTA)
+    work.load(work.attach("store_delta"), history, migrated, NEXT_RUN_DATE, Mode.DELTA)
     return _stores(history)
 
 
+def null_open_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a new history with null open ends over three days: snapshot, delta, and the snapshot again."""
+    work = Workspace(spark, data_dir)
+    spec = replace(STORES, open_end=None)
+    history = work.create("stores", spec.history_schema(plain_schema(STAGING_SCHEMA)))
+    for days_later, source in enumerate(("store_snapshot", "store_delta", "store_snapshot")):
+        mode = Mode.FULL if source == "store_snapshot" else Mode.DELTA
+        work.load(work.attach(source), history, spec, RUN_DATE + timedelta(days=days_later), mode)
+    return _stores(history)
+
+
+def reordered_no_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two days into a history that orders and names its columns its own way and has no active flag."""
+    work = Workspace(spark, data_dir)
+    spec = replace(STORES, start="valid_from", end="valid_to")
+    history = work.create("stores", "valid_from date, valid_to date, value bigint, location string, store_id string")
+    work.load(work.attach("store_snapshot"), history, spec, RUN_DATE, Mode.FULL)
+    work.load(work.attach("store_delta"), history, spec, NEXT_RUN_DATE, Mode.DELTA)
+    return _stores(history)
+
+
+def reactivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delta three days after the full refresh brings closed stores back. The days between stay a gap."""
+    work = Workspace(spark, data_dir)
+    history = work.copy_of("store_history")
+    work.load(work.attach("store_snapshot"), history, STORES, RUN_DATE, Mode.FULL)
+    work.load(work.attach("store_delta"), history, STORES, RUN_DATE + timedelta(days=3), Mode.DELTA)
+    return _stores(history)
+
+
+def idempotent_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of one delta that is submitted twice and again the next day. Only the first changes anything."""
+    work = Workspace(spark, data_dir)
+    delta, history = work.attach("store_delta"), work.copy_of("store_history")
+    reports = [work.load(delta, history, STORES, day, Mode.DELTA) for day in (RUN_DATE, RUN_DATE, NEXT_RUN_DATE)]
+    attempts = [
+        (attempt, str(report.run_date), report.return_code, report.rows_inserted, report.rows_updated)
+        for attempt, report in enumerate(reports, 1)
+    ]
+    return literal_rows(spark, attempts, f"attempt int, run_date string, return_code int, {_CHANGE_COLUMNS}")
+
+
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: a full refresh is stopped before it publishes, run again, and then repeated.
 
     One row per attempt, with what it changed and what readers saw afterwards.
     """
     work = Workspace(spark, data_dir)
-    snapshot, history = work.read("store_snapshot"), work.copy_of("store_history")
-    stage_load(snapshot, history, STORES, RUN_DATE, Mode.FULL)
+    history = work.copy_of("store_history")
+    stage_load(work.read("store_snapshot"), history, STORES, RUN_DATE, Mode.FULL)
     attempts = [(1, 0, 0, *_sizes(history))]
     for attempt in (2, 3):
-        report = load(snapshot, Table.open(spark, history.name), STORES, RUN_DATE, Mode.FULL)
+        report = work.load(work.attach("store_snapshot"), history, STORES, RUN_DATE, Mode.FULL)
         attempts.append((attempt, report.rows_inserted, report.rows_updated, *_sizes(history)))
-    return literal_rows(
-        spark, attempts, "attempt int, rows_inserted bigint, rows_updated bigint, history_rows bigint, current_rows bigint"
-    )
+    return literal_rows(spark, attempts, f"attempt int, {_CHANGE_COLUMNS}, {_SIZE_COLUMNS}")
 
 
 def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,15 +219,12 @@ def concurrent_loads(spark: SparkSession, data_dir: str) -> DataFrame:
             report, started_over = first_attempt.publish(), False
         except ConflictError:
             report, started_over = load(loads[mode], history, STORES, RUN_DATE, mode), True
+        work.record("load", asdict(report))
         outcomes.append(
             (mode.value, started_over, report.return_code, report.rows_inserted, report.rows_updated, *_sizes(history))
         )
-    return literal_rows(
-        spark,
-        outcomes,
-        "mode string, started_over boolean, return_code int, rows_inserted bigint, rows_updated bigint, "
-        "history_rows bigint, current_rows bigint",
-    )
+    schema = f"mode string, started_over boolean, return_code int, {_CHANGE_COLUMNS}, {_SIZE_COLUMNS}"
+    return literal_rows(spark, outcomes, schema)
 
 
 def procedure_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,17 +239,19 @@ def procedure_calls(spark: SparkSession, data_dir: str) -> DataFrame:
             arguments[side] = request[side] and work.name(request[side])
         if (target := (request.target_table or "").lower()) in CALLABLE_TABLES:
             arguments["target_table"] = work.copy_of(target, prefix).name
-        return call_load(spark, **arguments)
+        report = call_load(spark, **arguments)
+        work.record(prefix, asdict(report))
+        return report
 
     requests = work.read("load_requests").collect()
     outcomes = [
         (request.request_id, report.return_code, report.rows_inserted, report.rows_updated)
         for request, report in zip(requests, _in_parallel(spark, call, requests))
     ]
-    return literal_rows(spark, outcomes, "request_id bigint, return_code int, rows_inserted bigint, rows_updated bigint")
+    return literal_rows(spark, outcomes, f"request_id bigint, return_code int, {_CHANGE_COLUMNS}")
 
 
-def _in_parallel(spark: SparkSession, task, items) -> list:
+def _in_parallel(spark: SparkSession, task: Callable, items: Iterable) -> list:
     with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
     return [future.result() for future in running]

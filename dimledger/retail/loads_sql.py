@@ -22,6 +22,13 @@ _PRICES = f"""
 _SIZES = f"count(*) AS history_rows, count(*) FILTER (end_date IS NULL OR end_date = {OPEN}) AS current_rows"
 _MORNING = load_steps("morning", "store_snapshot", "store_history", full="true")
 
+
+def _first_versions(open_end: str) -> str:
+    return f"""first_day AS (
+        SELECT *, DATE '2022-10-26' AS start_date, {open_end} AS end_date, 'Y' AS active_flag FROM store_snapshot
+    )"""
+
+
 DELTA_LOAD = f"WITH {load_steps('result', 'store_delta', 'store_history')} {_STORES}"
 
 FULL_REFRESH = f"WITH {load_steps('result', 'store_snapshot', 'store_history', full='true')} {_STORES}"
@@ -64,6 +71,27 @@ OPEN_END_MIGRATION = f"""
     {load_steps("result", "store_delta", "rewritten", NEXT_DAY, open_end=NO_END)}
     {_STORES}"""
 
+NULL_OPEN_END = f"""
+    WITH {_first_versions(NO_END)},
+    {load_steps("second_day", "store_delta", "first_day", NEXT_DAY, open_end=NO_END)},
+    {load_steps("result", "store_snapshot", "second_day", "DATE '2022-10-28'", "true", NO_END)}
+    {_STORES}"""
+
+REORDERED_NO_FLAG = f"""
+    WITH {_first_versions(OPEN)}, {load_steps("result", "store_delta", "first_day", NEXT_DAY)}
+    SELECT start_date::VARCHAR AS valid_from, end_date::VARCHAR AS valid_to, value, location, store_id FROM result"""
+
+REACTIVATION = f"""WITH {_MORNING}, {load_steps("result", "store_delta", "morning", "DATE '2022-10-29'")} {_STORES}"""
+
+IDEMPOTENT_RERUN = f"""
+    WITH {load_steps("once", "store_delta", "store_history")},
+    {load_steps("twice", "store_delta", "once")},
+    {load_steps("next_day", "store_delta", "twice", NEXT_DAY)}
+    SELECT 1 AS attempt, '2022-10-26' AS run_date, ok::INT - 1 AS return_code, * EXCLUDE (ok)
+    FROM once_gate, once_counts
+    UNION ALL SELECT 2, '2022-10-26', ok::INT - 1, * EXCLUDE (ok) FROM twice_gate, twice_counts
+    UNION ALL SELECT 3, '2022-10-27', ok::INT - 1, * EXCLUDE (ok) FROM next_day_gate, next_day_counts"""
+
 RERUN_AFTER_STOP = f"""
     WITH {_MORNING}
     SELECT 1 AS attempt, 0::BIGINT AS rows_inserted, 0::BIGINT AS rows_updated, {_SIZES} FROM store_history

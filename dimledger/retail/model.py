@@ -1,16 +1,21 @@
 """The retail tables: their keys, declared schemas and the day they are loaded on."""
 
+import json
+from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dimledger.operators.feed import FeedSpec
+from dimledger.plans.load import RunReport, load_table
 from dimledger.sources.catalog import attach_parquet, create_database, read_table
 from dimledger.sources.folders import new_work_folder
 from dimledger.sources.stage import CsvFormat, Stage
 from dimledger.sources.tables import Table
-from dimledger.spec import HistorySpec
+from dimledger.spec import HistorySpec, Mode
 from dimledger.streaming.facts import FactSpec
 
 RUN_DATE = date(2022, 10, 26)
@@ -24,7 +29,7 @@ PRICES = HistorySpec(
     ["store_id", "product_id", "channel", "currency", "min_qty"], "valid_from", "valid_to", flag=None, open_end=None
 )
 FEED = FeedSpec(["store_id"], ["location", "value"], "feed_id", "changed_at", "received_at")
-RECEIPTS = FactSpec("receipt_id", "sold_at", "amount")
+RECEIPTS = FactSpec("receipt_id", ["store_id"], "sold_at", "amount")
 
 # The store files: commas, one header line, and NULL or nothing for null.
 STORE_FILES = CsvFormat(delimiter=",", header_lines=1, null_markers=("", "NULL"), line_break="\n")
@@ -77,6 +82,7 @@ class Workspace:
         self.spark = spark
         self.folder = new_work_folder(spark, "retail")
         self._data_dir = data_dir
+        self._report_numbers = count(1)
         self._database = self.folder.name.replace("-", "_")
         create_database(spark, self._database, (self.folder / "tables").uri)
 
@@ -102,6 +108,17 @@ class Workspace:
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table.create_or_replace(self.spark, self.name(table), schema)
 
+    def load(self, source: str, history: Table, spec: HistorySpec, run_date: date, mode: Mode) -> RunReport:
+        """Load a table, by its full name, into a history and record the report."""
+        report = load_table(self.spark, source, history.name, spec, run_date, mode)
+        self.record("load", asdict(report))
+        return report
+
+    def record(self, step: str, report: Mapping[str, object]) -> None:
+        """Keep the report of a step, a refusal too, as a numbered JSON file in the folder `reports`."""
+        name = f"{next(self._report_numbers):03d}-{step}.json"
+        (self.folder / "reports").write_text(name, json.dumps(report, default=str))
+
     def stage(self) -> Stage:
         """The folder in which store files land."""
         return Stage(self.spark, (self.folder / "stage").uri, STORE_FILES)

@@ -65,10 +65,8 @@ def time_weighted_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipts_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt, once, with the store version that was valid on its day of sale."""
     receipts = read(spark, data_dir, "store_receipts").distinct()
-    carry = ["location", "value", "start_date"]
-    return dates_as_text(
-        attach_versions(receipts, _history(spark, data_dir), STORES, F.to_date("sold_at"), carry, ["receipt_id"])
-    )
+    spans = timeline.valid_spans(_history(spark, data_dir), STORES, ["location", "value", "start_date"])
+    return dates_as_text(attach_versions(receipts, spans, STORES.keys, F.to_date("sold_at"), spread_by=["receipt_id"]))
 
 
 def revenue_as_was_and_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +83,9 @@ def revenue_as_was_and_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("store_id", "basis", "sale_year", "day")
         .agg(F.count("*").alias("receipts"), F.sum("amount").alias("revenue"))
     )
+    locations = timeline.valid_spans(_history(spark, data_dir), STORES, ["location"])
     return (
-        attach_versions(sales, _history(spark, data_dir), STORES, F.col("day"), ["location"])
+        attach_versions(sales, locations, STORES.keys, F.col("day"))
         .groupBy("basis", "sale_year", "location")
         .agg(
             F.sum("receipts").alias("receipts"),

@@ -1,7 +1,9 @@
 """From CSV files and raw batches to staging tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dimledger.functions.days import dates_as_text
 from dimledger.operators import screening
 from dimledger.plans.backlog import screen_batches
 from dimledger.plans.staging import QUARANTINE_SCHEMA, ingest_lines
@@ -32,6 +34,23 @@ def stage_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read()
 
 
+def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the staged files by position to a table that also has audit columns, which stay null."""
+    work = Workspace(spark, data_dir)
+    wide = work.create("staging_stores", STORES.history_schema(STAGING_SCHEMA))
+    fill_from_stage(work, wide, one_row_per_store=False)
+    return dates_as_text(wide.read())
+
+
+def null_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fields of each staged file read as null, to spot an export that lost a column."""
+    nulls = [
+        F.count_if(F.col(f"field_{position}").isNull()).alias(f"null_{name}")
+        for position, name in enumerate(STAGING_SCHEMA.names, 1)
+    ]
+    return stage_positional_scan(spark, data_dir).groupBy("file_name").agg(F.count("*").alias("data_lines"), *nulls)
+
+
 def stage_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look at the first three fields of the staged files as text, before anything is typed or loaded."""
     return scan_positions(uploaded_stage(Workspace(spark, data_dir)).lines(), STORE_FILES, width=3)

@@ -29,6 +29,16 @@ LAST_LINES = f"""{PARSED_LINES},
 
 STAGE_CSV_TO_STAGING = f"WITH {PARSED_LINES} SELECT store_id, location, value FROM parsed WHERE reason IS NULL"
 
+STAGING_LOAD = f"""
+    SELECT *, NULL::VARCHAR AS start_date, NULL::VARCHAR AS end_date, NULL::VARCHAR AS active_flag
+    FROM ({STAGE_CSV_TO_STAGING})"""
+
+NULL_MARKER_COUNTS = f"""
+    WITH {PARSED_LINES}
+    SELECT file_name, count(*) AS data_lines, data_lines - count(f[1]) AS null_store_id,
+           data_lines - count(f[2]) AS null_location, data_lines - count(f[3]) AS null_value
+    FROM fields GROUP BY file_name"""
+
 STAGE_POSITIONAL_SCAN = f"""
     WITH {PARSED_LINES}
     SELECT file_name, f[1] AS field_1, f[2] AS field_2, f[3] AS field_3 FROM fields"""

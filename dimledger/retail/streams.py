@@ -13,7 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dimledger.functions.days import dates_as_text
+from dimledger.operators.timeline import valid_spans
 from dimledger.plans.staging import QUARANTINE_SCHEMA
+from dimledger.plans.upkeep import save_rows
 from dimledger.retail.loads import stored_batches
 from dimledger.retail.model import (
     FEED,
@@ -44,11 +46,11 @@ def stage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = work.stage()
     staging = work.create("staging_stores", StructType([StructField("file_name", StringType()), *STAGING_SCHEMA]))
     quarantine = work.create("rejected_lines", QUARANTINE_SCHEMA)
-    files = stage.pack(work.read("stage_lines"))
-    per_delivery = math.ceil(len(files) / _FILE_DELIVERIES) or 1
-    for first in range(0, len(files), per_delivery):
-        stage.land(files[first : first + per_delivery])
-        drain(loads.ingest_arriving_files(stage, STAGING_SCHEMA, staging, quarantine, work.checkpoint))
+    with stage.packed(work.read("stage_lines")) as files:
+        per_delivery = math.ceil(len(files) / _FILE_DELIVERIES) or 1
+        for first in range(0, len(files), per_delivery):
+            stage.land(files[first : first + per_delivery])
+            drain(loads.ingest_arriving_files(stage, STAGING_SCHEMA, staging, quarantine, work.checkpoint))
     return staging.read()
 
 
@@ -111,13 +113,13 @@ def feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipts_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue by the location of the store at the time of sale, holding unmatched receipts back."""
     work = Workspace(spark, data_dir)
-    history = work.read("store_history")
+    locations = save_rows(valid_spans(work.read("store_history"), STORES, ["location"]), work.name("store_locations"))
     totals = work.create("monthly_revenue", "month string, location string, facts bigint, total decimal(22,2)")
     unmatched = work.create("unmatched_receipts", RECEIPT_SCHEMA)
 
     def job(receipts: DataFrame) -> DataStreamWriter:
         return facts.keep_monthly_totals(
-            receipts, RECEIPTS, history, STORES, ["location"], totals, unmatched, work.checkpoint
+            receipts, RECEIPTS, locations.read(), ["location"], totals, unmatched, work.checkpoint
         )
 
     replay(work.read("store_receipts"), RECEIPT_SCHEMA, F.col("receipt_id"), work.folder, job)

@@ -1,6 +1,7 @@
 """Rebuilding, repairing and tidying the store history."""
 
 from datetime import date
+from string import whitespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def rebuild_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a new history from the batches of the full runs, with closings and reactivations."""
     work = Workspace(spark, data_dir)
-    snapshots = work.read("load_runs").where(F.lower(F.trim("refresh_type")) == Mode.FULL.value)
+    snapshots = work.read("load_runs").where(F.lower(F.btrim("refresh_type", F.lit(whitespace))) == Mode.FULL.value)
     versions = backfill.history_from_snapshots(work.read("store_batches"), snapshots, STORES, "run_id", _PREFERENCE)
     return dates_as_text(upkeep.save_history(versions, work.name("stores"), STORES).read())
 
@@ -62,16 +63,16 @@ def compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the legacy history into a sound one, keeping what had to go in a quarantine."""
     work = Workspace(spark, data_dir)
-    repaired = upkeep.repair_history(
-        work.read("legacy_history"), STORES, work.name("stores"), work.name("dropped_versions"), LEGACY_OPEN_END, _PREFERENCE
-    )
+    damaged, name, quarantine = work.read("legacy_history"), work.name("stores"), work.name("dropped_versions")
+    repaired = upkeep.repair_history(damaged, STORES, name, quarantine, LEGACY_OPEN_END, _PREFERENCE)
     return dates_as_text(repaired.read())
 
 
 def rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo all loads after LAST_GOOD_LOAD, so that they can run again with corrected input."""
-    history = Workspace(spark, data_dir).copy_of("store_history")
-    upkeep.roll_back_history(history, STORES, LAST_GOOD_LOAD)
+    work = Workspace(spark, data_dir)
+    history = work.copy_of("store_history")
+    work.record("rollback", upkeep.roll_back_history(history, STORES, LAST_GOOD_LOAD).asDict())
     return dates_as_text(history.read())
 
 
@@ -92,5 +93,6 @@ def placeholder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add placeholder versions for stores that issue receipts before the dimension knows them."""
     work = Workspace(spark, data_dir)
     history = work.copy_of("store_history")
-    upkeep.add_placeholders(history, work.read("store_receipts"), STORES, F.to_date(RECEIPTS.time))
+    added = upkeep.add_placeholders(history, work.read("store_receipts"), STORES, F.to_date(RECEIPTS.time))
+    work.record("placeholders", {"added": added})
     return dates_as_text(history.read())

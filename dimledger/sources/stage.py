@@ -6,6 +6,7 @@ the first line that is not blank as the header, gives no line numbers and names
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from dimledger.functions.columns import any_of, find_name
-from dimledger.sources.folders import Folder
+from dimledger.operators.skew import lookup
+from dimledger.sources.folders import Folder, materialize, new_work_folder
 from dimledger.sources.tables import length_limits, plain_schema
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
@@ -88,23 +90,33 @@ class Stage:
 
     def upload(self, lines: DataFrame) -> None:
         """Put lines in LINE_SCHEMA into the stage as one gzip file per file name."""
-        self.land(self.pack(lines))
+        with self.packed(lines) as files:
+            self.land(files)
 
-    def pack(self, lines: DataFrame) -> list[PackedFile]:
-        """Write the files of an upload where readers do not look. A gzip file is one stream, so one task writes it."""
+    @contextmanager
+    def packed(self, lines: DataFrame) -> Iterator[list[PackedFile]]:
+        """The files of an upload, kept where readers do not look until they land or the block ends.
+
+        A gzip file is a single stream, so each is written by one task, which spills as it sorts.
+        """
         folder = self.folder.new_child("_upload-")
-        (
-            lines.repartition("file_name")
-            .select(_stored_name(F.col("file_name")).alias("file"), "line_no", "line_text")
-            .sortWithinPartitions("file", "line_no")
-            .drop("line_no")
-            .write.partitionBy("file")
-            .text(folder.uri, compression="gzip", lineSep=self.csv.line_break)
-        )
-        return [
-            PackedFile(unquote(entry.removeprefix("file=")), folder / entry / (folder / entry).names("part-*")[0])
-            for entry in folder.names("file=*")
-        ]
+        try:
+            (
+                lines.repartition("file_name")
+                .select(_stored_name(F.col("file_name")).alias("file"), "line_no", "line_text")
+                .sortWithinPartitions("file", "line_no")
+                .drop("line_no")
+                .write.partitionBy("file")
+                .option("maxRecordsPerFile", 0)
+                .text(folder.uri, compression="gzip", lineSep=self.csv.line_break)
+            )
+            yield [
+                PackedFile(unquote(entry.removeprefix("file=")), folder / entry / part)
+                for entry in folder.names("file=*")
+                for part in (folder / entry).names("part-*")
+            ]
+        finally:
+            folder.remove()
 
     def land(self, files: Iterable[PackedFile]) -> None:
         """Let packed files appear in the stage, each one whole. A name that is taken is an error."""
@@ -217,8 +229,10 @@ def file_report(lines: DataFrame, csv: CsvFormat, schema: StructType, required:
             digest.alias("digest"),
         )
     )
-    first_of_its_kind = F.min("file_name").over(Window.partitionBy("digest"))
-    return files.withColumn("copy_of", F.nullif(first_of_its_kind, "file_name")).drop("digest")
+    files = materialize(files, new_work_folder(lines.sparkSession, "file-counts"))
+    originals = files.groupBy("digest").agg(F.min("file_name").alias("copy_of"))
+    compared = lookup(files, originals, ["digest"], spread_by=["file_name"])
+    return compared.withColumn("copy_of", F.nullif("copy_of", "file_name")).drop("digest")
 
 
 def _with_positions(lines: DataFrame) -> DataFrame:

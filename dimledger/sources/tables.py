@@ -174,7 +174,7 @@ class Table:
         while self._is_published(beyond):
             beyond *= 2
         if beyond == 1:
-            raise UnknownTableError(f"there is no published table {self.name!r}")
+            raise UnknownTableError(f"there is no published table {self.name!r}: create it, or clone an existing one")
         missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._is_published(n))
         return self.release(missing - 1)
 

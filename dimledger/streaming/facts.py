@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dimledger.functions.columns import column, columns
 from dimledger.operators.temporal_joins import attach_versions
+from dimledger.operators.timeline import FROM_DAY, TO_DAY
 from dimledger.sources.folders import materialize, scratch_folder
 from dimledger.sources.tables import Mark, Table
-from dimledger.spec import HistorySpec
 from dimledger.streaming.sink import for_each_batch
 
 
@@ -20,6 +20,7 @@ class FactSpec:
     """The columns of a fact table. Rows with the same `fact_id` are copies of one fact."""
 
     fact_id: str
+    keys: Sequence[str]
     time: str
     amount: str
 
@@ -27,31 +28,33 @@ class FactSpec:
 def keep_monthly_totals(
     facts: DataFrame,
     fact: FactSpec,
-    history: DataFrame,
-    spec: HistorySpec,
+    spans: DataFrame,
     by: Sequence[str],
     totals: Table,
     unmatched: Table,
     checkpoint: str,
 ) -> DataStreamWriter:
-    """Keep `month`, the `by` columns of the valid version, `facts` and `total` in `totals`.
+    """Keep `month`, the `by` columns of a history's `valid_spans`, `facts` and `total` in `totals`.
 
     Facts without a version are appended to `unmatched` for a later retry. Each fact counts once,
-    however late a copy comes: the ids seen are kept in a table beside `totals`, of which a batch reads
-    only its own range. That table is published last, so a repeated batch finds the same facts new.
+    however late a copy comes: the ids seen are kept in a table beside `totals`. That table is
+    published last, so a repeated batch finds the same facts new. A batch reads only its own range of
+    ids and days, so `spans` should come from a stored table.
     """
-    fact_id = column(fact.fact_id)
+    fact_id, day = column(fact.fact_id), F.to_date(column(fact.time))
     seen = Table.create(totals.spark, f"{totals.name}_seen", facts.select(fact_id).schema)
 
     def handle(batch: DataFrame, mark: Mark) -> None:
-        lowest, highest = batch.agg(F.min(fact_id), F.max(fact_id)).first()
-        earlier = seen.read().where(fact_id.between(lowest, highest))
+        first_id, last_id, first_day, last_day = batch.agg(
+            F.min(fact_id), F.max(fact_id), F.min(F.unix_date(day)), F.max(F.unix_date(day))
+        ).first()
+        earlier = seen.read().where(fact_id.between(first_id, last_id))
         fresh = batch.distinct().join(earlier, fact.fact_id, "left_anti")
-        day = F.to_date(column(fact.time))
+        in_reach = spans.where((F.col(TO_DAY) >= first_day) & (F.col(FROM_DAY) <= last_day))
         with scratch_folder(totals.spark, "matched-facts") as scratch:
-            found = materialize(attach_versions(fresh, history, spec, day, by, [fact.fact_id]), scratch)
+            found = materialize(attach_versions(fresh, in_reach, fact.keys, day, [fact.fact_id]), scratch)
             added = found.where("matched").select(
-                F.left(day.cast("string"), F.lit(len("yyyy-MM"))).alias("month"),
+                F.substring_index(day.cast("string"), "-", 2).alias("month"),
                 *columns(by),
                 F.lit(1).alias("facts"),
                 F.coalesce(column(fact.amount), F.lit(0)).alias("total"),

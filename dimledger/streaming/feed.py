@@ -6,7 +6,7 @@ third of the feed is still processed by many tasks.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -51,7 +51,7 @@ def keep_history_current(
     waiting = Table.create(history.spark, _waiting_name(history), _states_by_arrival(messages, feed, spec).schema)
     day = column(spec.start)
 
-    def open_day(states: DataFrame):
+    def open_day(states: DataFrame) -> Column:
         return date_literal(states.agg(F.max(day)).first()[0])
 
     def handle(batch: DataFrame, mark: Mark) -> None:
@@ -66,10 +66,8 @@ def keep_history_current(
 
 
 def load_open_day(history: Table, spec: HistorySpec) -> RunReport:
-    """Load the day that `keep_history_current` still holds back, as when the feed has ended."""
-    states = Table(history.spark, _waiting_name(history)).read()
-    (open_day,) = states.agg(F.max(column(spec.start))).first()
-    return load_daily_states(states.where(column(spec.start) == date_literal(open_day)), history, spec)
+    """Load all that `keep_history_current` still holds back, as when the feed has ended."""
+    return load_daily_states(Table(history.spark, _waiting_name(history)).read(), history, spec)
 
 
 def _waiting_name(history: Table) -> str:

@@ -25,13 +25,13 @@ def replay(
     The job is stopped after each delivery and resumes from its checkpoint for the next.
     """
     shares = [step / deliveries for step in range(1, deliveries + 1)]
-    (cuts,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
-    delivery = sum(((order > cut).cast("int") for cut in cuts or ()), F.lit(0))
+    (ends,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
+    delivery = sum((F.when(order > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
     waiting, inbox = folder / "waiting", (folder / "inbox").make()
     align(rows, schema).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.uri)
 
     stream = rows.sparkSession.readStream.schema(schema).parquet(inbox.uri, recursiveFileLookup=True)
-    for number in range(deliveries + 1):
+    for number in range(deliveries):
         if (files := waiting / f"delivery={number}").exists():
             files.move_to(inbox / str(number))
-            drain(job(stream))
+        drain(job(stream))

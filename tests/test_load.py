@@ -171,7 +171,8 @@ def test_a_random_series_matches_row_by_row_loads(spark, database, spec):
     table, expected = stored(spark, f"{database}.stores"), []
     sizes_and_days = [(150, 1), (150, 1), (4, 1), (150, 3), (4, 2), (4, 3), (150, 3), (4, 4), (0, 6), (150, 5), (4, 6)]
     for size, day in sizes_and_days:
-        rows = [(f"S{key}", pick.choice([None, "York"]), pick.choice([None, 1])) for key in pick.sample(range(200), size)]
+        keys = pick.sample(range(200), size)
+        rows = [(f"S{key}", pick.choice([None, "York"]), pick.choice([None, 1])) for key in keys]
         full = size != 4
         report = load(staging(spark, rows), table, spec, october(day), "full" if full else "delta")
         expected, *outcome = brute_force.load(as_dicts(rows), expected, spec, october(day), full)

@@ -1,6 +1,6 @@
 """Estimates against exact answers, and the change model against outcomes that it never saw."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ def test_key_counts_are_close(spark, data_dir):
 def test_key_counts_ignore_repeats_and_partitioning(spark):
     rows = spark.range(150_000, numPartitions=1).withColumn("day", F.col("id") % 2)
     repeated = rows.unionByName(rows).repartition(7)
-    once, twice = (estimates.daily_key_counts(each, ["id"], F.col("day")).drop("row_count") for each in (rows, repeated))
-    assert bag(once) == bag(twice)
+    once, twice = (estimates.daily_key_counts(each, ["id"], F.col("day")) for each in (rows, repeated))
+    assert bag(once.drop("row_count")) == bag(twice.drop("row_count"))
 
 
 def test_an_empty_text_is_a_key_and_null_is_none(spark):
@@ -69,8 +69,9 @@ def test_lifetime_quantiles_have_about_the_right_rank(spark, data_dir):
 
 def test_the_change_rate_of_a_large_population_is_sampled_closely(spark):
     source = spark.range(0, 900_000).select("id", (F.col("id") % 4 == 0).alias("state"))
-    stored = spark.range(100_000, 1_000_000).select(
-        "id", F.lit(False).alias("state"), *(F.lit(None).cast("date").alias(name) for name in ("start_date", "end_date"))
+    no_date = F.lit(None).cast("date")
+    stored = spark.range(100_000, 1_000_000).withColumns(
+        {"state": F.lit(False), "start_date": no_date, "end_date": no_date}
     )
     shares = dict(estimates.change_rate(source, stored, HistorySpec("id")).collect())
     assert shares == pytest.approx({"new": 0.1, "changed": 0.2, "unchanged": 0.6, "missing": 0.1}, abs=0.01)
@@ -110,11 +111,12 @@ def test_the_model_sees_nothing_after_its_cutoff(spark, data_root):
 
 @pytest.mark.parametrize("start", [None, october(1)], ids=["one outcome", "no training rows"])
 def test_the_model_copes_with_nothing_to_learn_from(spark, start):
-    (row,) = models.change_likelihood(history(spark, [("A", None, None, start, None, None)]), STORES, october(1), 90).collect()
+    versions = history(spark, [("A", None, None, start, None, None)])
+    (row,) = models.change_likelihood(versions, STORES, october(1), 90).collect()
     assert 0 < row.score < 1
 
 
 def test_changes_get_no_score_when_all_past_ones_were_alike(spark):
-    versions = [(f"S{key}", None, 7 * 3**step, date(2020, 1 + step, 1), None, None) for key in range(40) for step in range(3)]
+    versions = [(f"S{key}", None, 7 * 3**day, october(1 + day), None, None) for key in range(40) for day in range(3)]
     scored = models.score_changes(staging(spark, [("S1", None, 5)]), history(spark, versions), STORES, "value")
     assert bag(scored) == bag([("S1", 63, 5, None, False)])

@@ -47,7 +47,8 @@ def test_a_delta_is_broadcast_only_if_its_measured_size_allows(large, data_dir,
     monkeypatch.setattr("dimledger.plans.load.BROADCAST_KEY_BYTES", byte_limit)
     monkeypatch.setattr(Table, "write", lambda table, rows, *rest: plans.append(rows) or write(table, rows, *rest))
     work = Workspace(large, data_dir)
-    assert load(work.read("store_delta").orderBy("store_id").limit(3), work.copy_of("store_history"), STORES, RUN_DATE).accepted
+    few_stores = work.read("store_delta").orderBy("store_id").limit(3)
+    assert load(few_stores, work.copy_of("store_history"), STORES, RUN_DATE).accepted
     assert ("BroadcastExchange" in operators_in(plans[0])) == broadcasts
 
 

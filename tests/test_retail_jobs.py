@@ -46,6 +46,11 @@ def damaged_dir(sample_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("damaged"), sample_dir, OddTables(seed=2, loadable=False).build())
 
 
+@pytest.fixture(scope="module")
+def empty_dir(sample_dir, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), sample_dir, {})
+
+
 def assert_matches(spark, job, sql, data_dir):
     def rows(table) -> Counter:
         values = zip(*(column.to_pylist() for column in table.columns))
@@ -53,7 +58,7 @@ def assert_matches(spark, job, sql, data_dir):
 
     actual = job(spark, str(data_dir)).toArrow()
     expected = duckdb_on(data_dir).sql(sql).to_arrow_table()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert rows(actual) == rows(expected)
 
 
@@ -72,6 +77,11 @@ def test_on_histories_with_several_current_versions(spark, job, sql, damaged_dir
     assert_matches(spark, job, sql, damaged_dir)
 
 
+@pytest.mark.parametrize(("job", "sql"), jobs_with_sql("staging", "checks", "streams"))
+def test_on_empty_tables(spark, job, sql, empty_dir):
+    assert_matches(spark, job, sql, empty_dir)
+
+
 def expected_call(request: dict, tables: dict, default_day: date) -> tuple[int, int, int]:
     refused = (-1, 0, 0)
     dates = {"run_date": request.pop("run_date") or str(default_day), "open_end": request.pop("open_end")}

@@ -13,6 +13,7 @@ from dimledger.operators import skew
 from dimledger.operators.lineage import trace_origins
 from dimledger.operators.screening import screen
 from dimledger.operators.temporal_joins import attach_versions, join_histories
+from dimledger.operators.timeline import valid_spans
 from dimledger.sources.literals import literal_rows
 from tests.helpers import bag
 
@@ -81,10 +82,9 @@ def test_attaching_versions_equals_a_search_of_all_versions(spark, hot_key_list)
 
     found = attach_versions(
         literal_rows(spark, facts, "n int, k int, day date"),
-        literal_rows(spark, versions, VERSION_SCHEMA),
-        VERSIONS,
+        valid_spans(literal_rows(spark, versions, VERSION_SCHEMA), VERSIONS, ["first", "last"]),
+        VERSIONS.keys,
         F.col("day"),
-        carry=["first", "last"],
         spread_by=["n"],
         rows_per_lane=50,
     )

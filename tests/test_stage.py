@@ -56,18 +56,19 @@ def test_bad_lines_are_quarantined_and_the_last_good_one_wins(spark, database, f
     )
 
 
-def test_an_upload_is_one_ordered_gzip_file_per_name(spark, folder):
-    count = 25_000
-    lines = spark.range(2 * count).select(
-        F.concat(F.col("id") % 2, F.lit(".csv.gz")).alias("file_name"),
+@pytest.mark.parametrize(("files", "count"), [(2, 25_000), (100, 500)])
+def test_an_upload_is_one_ordered_gzip_file_per_name(spark, folder, files, count):
+    lines = spark.range(files * count).select(
+        F.concat(F.col("id") % files, F.lit(".csv.gz")).alias("file_name"),
         (-F.col("id")).alias("line_no"),
-        (count - F.floor(F.col("id") / 2)).cast("string").alias("line_text"),
+        (count - F.floor(F.col("id") / files)).cast("string").alias("line_text"),
     )
     stage = Stage(spark, str(folder))
     stage.upload(lines)
-    for name in ("0.csv.gz", "1.csv.gz"):
+    assert set(stage.folder.names()) == {f"{number}.csv.gz" for number in range(files)}
+    for name in stage.folder.names():
         assert gzip.decompress((folder / name).read_bytes()).split() == [b"%d" % n for n in range(1, count + 1)]
-    assert stage.lines().where("line_no = line_text").count() == 2 * (count - 1)
+    assert stage.lines().where("line_no = line_text").count() == files * (count - 1)
     with pytest.raises(FileExistsError):
         stage.upload(literal_rows(spark, [("0.csv.gz", 1, "again")], LINE_SCHEMA))
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dimledger import FAR_FUTURE, Stage, Table
+from dimledger.operators.timeline import valid_spans
 from dimledger.plans.backlog import run_log, store_batches
 from dimledger.plans.staging import QUARANTINE_SCHEMA
 from dimledger.retail.model import FEED, FEED_SCHEMA, RECEIPT_SCHEMA, RECEIPTS, RUN_SCHEMA, STAGING_SCHEMA
@@ -129,12 +130,13 @@ def test_the_monitor_counts_a_redelivery_in_its_first_hour(spark, database, chec
 
 def test_each_receipt_counts_once_and_unmatched_ones_are_kept(spark, database, checkpoint, deliver):
     stores = history(spark, [("A", "York", 1, None, october(9), "N"), ("A", "Leeds", 1, october(20), None, "Y")])
-    totals = stored(spark, f"{database}.totals", schema="month string, location string, facts bigint, total decimal(22,2)")
+    schema = "month string, location string, facts bigint, total decimal(22,2)"
+    totals = stored(spark, f"{database}.totals", schema=schema)
     unmatched = Table.create(spark, f"{database}.unmatched", RECEIPT_SCHEMA)
     receipts = [(day, "A", at(day, 12), Decimal(day)) for day in (1, 9, 10, 20)]
     deliver(
         lambda stream: facts.keep_monthly_totals(
-            stream, RECEIPTS, stores, STORES, ["location"], totals, unmatched, checkpoint
+            stream, RECEIPTS, valid_spans(stores, STORES, ["location"]), ["location"], totals, unmatched, checkpoint
         ),
         RECEIPT_SCHEMA,
         receipts[1:] * 2,
