@@ -26,9 +26,12 @@ def _create(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
     schema = StructType.fromDDL(options.columns)
     stage = Stage(spark, options.folder, CsvFormat(options.delimiter, options.header_lines))
-    staging = Table.create_or_replace(spark, options.table, schema)
-    quarantine = Table.create_or_replace(spark, f"{options.table}_rejected", QUARANTINE_SCHEMA)
-    ingest_lines(stage.lines(), stage.csv, schema, staging, quarantine, options.keys)
+    lines = stage.lines()
+    staging = Table.create(spark, options.table, schema)
+    if staging.latest().declared_schema != schema:
+        staging = Table.create_or_replace(spark, options.table, schema)
+    quarantine = Table.create(spark, f"{options.table}_rejected", QUARANTINE_SCHEMA)
+    ingest_lines(lines, stage.csv, schema, staging, quarantine, options.keys, replace=True)
     print(json.dumps({"rows_staged": staging.read().count(), "lines_rejected": quarantine.read().count()}))
     return 0
 

@@ -35,7 +35,7 @@ def screen_batches(rows: DataFrame, spec: HistorySpec, batches: Table, quarantin
 
 
 def work_off(runs: DataFrame, batches: Table, history: Table, spec: HistorySpec, stop_after: int | None = None) -> int:
-    """Apply the runs that the history has not seen, in `run_id` order, and return their number.
+    """Apply the runs after the last one that the history has seen, in `run_id` order, and return their number.
 
     `runs` is a schedule with one row per load: `run_id`, `run_date` and `refresh_type`. Each outcome,
     a refusal too, is published together with its rows. So after a stop, be it a crash or `stop_after`

@@ -27,8 +27,7 @@ from dimledger.operators.validation import (
     take_census,
 )
 from dimledger.operators.versions import align_source
-from dimledger.sources.catalog import read_table
-from dimledger.sources.tables import Mark, Release, Table, Written, retry_conflicts
+from dimledger.sources.tables import Mark, Release, Table, Written, read_latest, retry_conflicts
 from dimledger.spec import HistorySpec, Mode
 
 log = logging.getLogger(__name__)
@@ -71,6 +70,11 @@ def refusal(findings: Sequence[Finding], run_date: date | None = None, mode: Mod
     return RunReport(REFUSED, "; ".join(map(str, findings)), run_date, mode)
 
 
+def _acceptance(run_date: date, mode: Mode, source_rows: int, inserted: int = 0, updated: int = 0) -> RunReport:
+    message = f"run date {run_date}: {inserted} rows inserted, {updated} rows updated"
+    return RunReport(ACCEPTED, message, run_date, mode, source_rows, inserted, updated)
+
+
 @dataclass(frozen=True)
 class StagedLoad:
     """A load that is checked and written, but that no reader sees until it is published."""
@@ -110,7 +114,7 @@ def load_table(
     mode: str = Mode.DELTA,
 ) -> RunReport:
     """As `load`, from any catalog table into a published one, by name. The run date defaults to today."""
-    source, target = read_table(spark, source_table), Table.open(spark, target_table)
+    source, target = read_latest(spark, source_table), Table.open(spark, target_table)
     return load(source, target, spec, run_date or today(spark), mode)
 
 
@@ -118,6 +122,7 @@ def load(source: DataFrame, table: Table, spec: HistorySpec, run_date: date, mod
     """Load a staging DataFrame into a history table, wholly or not at all.
 
     If another writer publishes in the meantime, the load is validated and merged again on the result.
+    The source is read twice, to validate and to merge, and must give the same rows both times.
     """
     return retry_conflicts(lambda: stage_load(source, table, spec, run_date, mode).publish())
 
@@ -135,12 +140,16 @@ def stage_load(
     if findings := data_findings(census):
         return StagedLoad(table, base, replace(refusal(findings, run_date, mode), source_rows=census.source_rows))
 
+    unchanged = StagedLoad(table, base, _acceptance(run_date, mode, census.source_rows))
+    if mode is Mode.DELTA and census.source_rows == 0:
+        return unchanged
     if mode is Mode.DELTA and _is_small(census):
         merged = _merge_small_delta(source, history, spec, run_date)
     else:
         merged = merge_load(source, history, spec, run_date, mode)
-    report, written = _write(merged, table, base, spec, run_date)
-    return StagedLoad(table, base, replace(report, mode=mode, source_rows=census.source_rows), written, carried_over)
+    if _looks_like_rerun(unchanged) and merged.where(F.col(ACTION) != KEPT).isEmpty():
+        return unchanged
+    return _write(unchanged, merged, carried_over, spec)
 
 
 def load_daily_states(states: DataFrame, table: Table, spec: HistorySpec) -> RunReport:
@@ -162,9 +171,8 @@ def load_daily_states(states: DataFrame, table: Table, spec: HistorySpec) -> Run
         if findings := data_findings(take_census(states.limit(0), history, spec, from_day).first()):
             return StagedLoad(table, base, refusal(findings, last_day, Mode.DELTA)).publish()
         merged = merge_daily_loads(states.where(day >= date_literal(from_day)), history, spec, from_day)
-        report, written = _write(merged, table, base, spec, last_day)
-        report = replace(report, mode=Mode.DELTA, source_rows=source_rows)
-        return StagedLoad(table, base, report, written, carried_over).publish()
+        unchanged = StagedLoad(table, base, _acceptance(last_day, Mode.DELTA, source_rows))
+        return _write(unchanged, merged, carried_over, spec).publish()
 
     return retry_conflicts(attempt)
 
@@ -181,18 +189,22 @@ def _merge_small_delta(source: DataFrame, history: DataFrame, spec: HistorySpec,
     return merge_load(source, named, spec, run_date).unionByName(others.withColumn(ACTION, F.lit(KEPT)))
 
 
-def _write(
-    merged: DataFrame, table: Table, base: Release, spec: HistorySpec, run_date: date
-) -> tuple[RunReport, Written | None]:
+def _looks_like_rerun(staged: StagedLoad) -> bool:
+    """Whether the last load had the same date, mode and size, so that it pays to look for a change before writing."""
+    last, report = staged.base.report or {}, staged.report
+    this = {"run_date": str(report.run_date), "mode": report.mode, "source_rows": report.source_rows}
+    return this.items() <= last.items()
+
+
+def _write(unchanged: StagedLoad, merged: DataFrame, carried_over: Sequence[str], spec: HistorySpec) -> StagedLoad:
     """Store a merge result and count its changes in the same pass. Without changes nothing is kept."""
-    counts = Observation()
-    counted = merged.observe(counts, *(F.count_if(F.col(ACTION) == kind).alias(kind) for kind in (INSERTED, UPDATED)))
-    part = F.when(concerns_load(spec, run_date), "live").otherwise("settled")
-    written = table.write(counted, base.declared_schema, part)
-    inserted, updated = counts.get[INSERTED], counts.get[UPDATED]
-    message = f"run date {run_date}: {inserted} rows inserted, {updated} rows updated"
-    report = RunReport(ACCEPTED, message, run_date, rows_inserted=inserted, rows_updated=updated)
-    if inserted or updated:
-        return report, written
-    written.root.remove()
-    return report, None
+    report, observation = unchanged.report, Observation()
+    counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)]
+    part = F.when(concerns_load(spec, report.run_date), "live").otherwise("settled")
+    written = unchanged.table.write(merged.observe(observation, *counts), unchanged.base.declared_schema, part)
+    inserted, updated = observation.get[INSERTED], observation.get[UPDATED]
+    if not (inserted or updated):
+        written.root.remove()
+        return unchanged
+    report = _acceptance(report.run_date, report.mode, report.source_rows, inserted, updated)
+    return replace(unchanged, report=report, written=written, carried_over=carried_over)

@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 
 from dimledger.operators.structure import Finding, structural_findings
 from dimledger.plans.load import RunReport, load, refusal, today
-from dimledger.sources.catalog import UnknownTableError, read_table
-from dimledger.sources.tables import ConflictError, Table
+from dimledger.sources.catalog import UnknownTableError
+from dimledger.sources.tables import ConflictError, Table, read_latest
 from dimledger.spec import HistorySpec, Mode
 
 # A typed call with more key columns is taken for a mistake. `load` itself has no limit.
@@ -61,7 +61,7 @@ def call_load(
         findings.append(Finding("key_count", f"{len(spec.keys)} key columns are more than {MAX_KEYS}"))
 
     try:
-        source = _find(read_table, spark, source_table, findings)
+        source = _find(read_latest, spark, source_table, findings)
         target = _find(Table.open, spark, target_table, findings)
         if source is not None and target is not None:
             findings += structural_findings(source.schema, target.latest().schema, spec)

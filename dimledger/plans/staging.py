@@ -20,13 +20,20 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def insert_by_position(rows: DataFrame, table: Table, mark: Mark | None = None) -> None:
-    """Append rows to the table's first columns, leaving the trailing ones null."""
+def insert_by_position(rows: DataFrame, table: Table, replace: bool = False, mark: Mark | None = None) -> None:
+    """Append rows, or `replace` the table's by them, filling its first columns and leaving the rest null."""
     names = table.latest().schema.names
     width = len(rows.columns)
     if width > len(names):
         raise ValueError(f"{width} values do not fit into the {len(names)} columns of {table.name}")
-    table.append(rows.toDF(*names[:width]).withColumns({name: F.lit(None) for name in names[width:]}), mark=mark)
+    _store(rows.toDF(*names[:width]).withColumns({name: F.lit(None) for name in names[width:]}), table, replace, mark)
+
+
+def _store(rows: DataFrame, table: Table, replace: bool, mark: Mark | None) -> None:
+    if replace:
+        table.rewrite(lambda _: rows, mark=mark)
+    else:
+        table.append(rows, mark=mark)
 
 
 def ingest_lines(
@@ -36,13 +43,16 @@ def ingest_lines(
     table: Table,
     quarantine: Table,
     keys: Sequence[str] = (),
+    *,
     with_file_name: bool = False,
+    replace: bool = False,
     mark: Mark | None = None,
 ) -> None:
     """Append a stage's good lines to `table` and its bad ones to `quarantine`, reading each file once.
 
     With `keys`, a line without its key is bad, and only each key's last line by file name and line
     number is taken, which makes the table fit for a load. `with_file_name` puts that name first.
+    With `replace`, each table swaps its rows for the new ones in one step, so it is never seen empty.
     """
     is_bad = F.col("reason").isNotNull()
     bound = bind_lines(lines, csv, schema, keys).withColumn("line_text", F.when(is_bad, F.col("line_text")))
@@ -52,5 +62,5 @@ def ingest_lines(
         if keys:
             keyed = good.withColumn("key", F.struct(*(F.col("row")[key] for key in keys)))
             good = latest_per_key(keyed, ["key"], ["file_name", "line_no"])
-        quarantine.append(bound.where(is_bad), mark=mark)
-        insert_by_position(good.select(*(["file_name"] if with_file_name else []), "row.*"), table, mark)
+        _store(bound.where(is_bad), quarantine, replace, mark)
+        insert_by_position(good.select(*(["file_name"] if with_file_name else []), "row.*"), table, replace, mark)

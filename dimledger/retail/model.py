@@ -121,7 +121,7 @@ class Workspace:
 
     def stage(self) -> Stage:
         """The folder in which store files land."""
-        return Stage(self.spark, (self.folder / "stage").uri, STORE_FILES)
+        return Stage(self.spark, (self.folder / "stage").make().uri, STORE_FILES)
 
     @property
     def checkpoint(self) -> str:

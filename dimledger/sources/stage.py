@@ -6,6 +6,7 @@ the first line that is not blank as the header, gives no line numbers and names
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -33,6 +34,7 @@ _PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]*\.gz\z"
 _ENCODED_NAME = r"^name=(.*)\.gz\z"
 
 _LINES_PER_BLOCK = 100_000
+_PARALLEL_RENAMES = 8
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,18 @@ class CsvFormat:
 
 
 class PackedFile(NamedTuple):
-    """A complete gzip file that has not landed in the stage yet."""
+    """A complete gzip file, alone in its folder, and the name under which it will land in the stage."""
 
     name: str
-    place: Folder
+    folder: Folder
 
 
 class Stage:
-    """A flat folder of files in one format."""
+    """A flat folder of files in one format. Reading one that does not exist is an error, not an empty stage."""
 
     def __init__(self, spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()) -> None:
         self.spark = spark
-        self.folder = Folder(spark, folder).make()
+        self.folder = Folder(spark, folder)
         self.csv = csv
 
     def lines(self) -> DataFrame:
@@ -110,20 +112,21 @@ class Stage:
                 .option("maxRecordsPerFile", 0)
                 .text(folder.uri, compression="gzip", lineSep=self.csv.line_break)
             )
-            yield [
-                PackedFile(unquote(entry.removeprefix("file=")), folder / entry / part)
-                for entry in folder.names("file=*")
-                for part in (folder / entry).names("part-*")
-            ]
+            yield [PackedFile(unquote(entry.removeprefix("file=")), folder / entry) for entry in folder.names("file=*")]
         finally:
             folder.remove()
 
     def land(self, files: Iterable[PackedFile]) -> None:
         """Let packed files appear in the stage, each one whole. A name that is taken is an error."""
-        for file in files:
+
+        def move(file: PackedFile) -> None:
             if (self.folder / file.name).exists():
                 raise FileExistsError(f"{file.name} is already in {self.folder.uri}")
-            file.place.move_to(self.folder / file.name)
+            (part,) = file.folder.names("part-*")
+            (file.folder / part).move_to(self.folder / file.name)
+
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(move, files))
 
 
 def _stored_name(given: Column) -> Column:

@@ -113,6 +113,11 @@ def length_limits(schema: StructType) -> dict[str, int]:
     return {item.name: item.dataType.length for item in schema if isinstance(item.dataType, CharType | VarcharType)}
 
 
+def _within_length(name: str, limit: int) -> Column:
+    too_long = F.raise_error(f"{name} exceeds {limit} characters")
+    return F.when(F.length(column(name)) > limit, too_long).otherwise(column(name))
+
+
 class Table:
     """A published table. It keeps no state of its own, so any number of jobs can open the same one."""
 
@@ -152,12 +157,19 @@ class Table:
         """Create a copy of any table or view, or open the copy if it exists.
 
         No row is copied until a job has to rewrite it. The origin is never written to and must stay
-        unchanged until then.
+        unchanged until then. A published table is meant to change, so its rows are copied at once.
         """
-        return cls(spark, name)._begin(Release(1, read_table(spark, origin).schema.json(), origin=origin))
+        published = _find_published(spark, origin)
+        if published is None:
+            return cls(spark, name)._begin(Release(1, read_table(spark, origin).schema.json(), origin=origin))
+        release = published.latest()
+        table = cls.create(spark, name, release.declared_schema)
+        if table.latest().number == 1:
+            table.append(published.read(release), mark=Mark("clone", 0))
+        return table
 
     def _begin(self, first: Release) -> Self:
-        if self._is_published(1):
+        if self.exists():
             self._expose(self.latest())
         elif table_exists(self.spark, self.name):
             raise ValueError(f"{self.name} exists and is no published table; clone it under another name")
@@ -165,6 +177,10 @@ class Table:
             self.publish(first)
         return self
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._is_published(1)
+
     def _is_published(self, number: int) -> bool:
         return (self._releases / f"{number:010d}" / _RELEASE_FILE).exists()
 
@@ -221,11 +237,7 @@ class Table:
         """Store rows where no reader looks yet, in one folder per `part` label of letters, digits and dashes."""
         label = F.lit("all") if part is None else part.cast("string")
         typed = align(rows.withColumn(PART, label), plain_schema(schema).add(PART, StringType()))
-        checked = {
-            name: F.when(F.length(column(name)) > limit, F.raise_error(f"{name} exceeds {limit} characters"))
-            .otherwise(column(name))
-            for name, limit in length_limits(schema).items()
-        }
+        checked = {name: _within_length(name, limit) for name, limit in length_limits(schema).items()}
         root = self._data.new_child(f"{WRITE}=")
         typed.withColumns(checked).write.partitionBy(PART).parquet(root.uri)
         return Written(root, [f"{root.name}/{name}" for name in root.names(f"{PART}=*")])
@@ -243,7 +255,8 @@ class Table:
             pending.write_text(_RELEASE_FILE, content)
             pending.move_to(slot)
             if not (slot / pending.name).exists():
-                return self._expose(release)
+                self._expose(release)
+                return
         raise ConflictError(f"release {release.number} of {self.name} was published by another writer")
 
     def append(self, rows: DataFrame, part: Column | None = None, mark: Mark | None = None) -> None:
@@ -254,7 +267,8 @@ class Table:
         written = self.write(rows, base.declared_schema, part)
         while not base.has(mark):
             try:
-                return self.publish(base.next(mark, folders=[*base.folders, *written.folders]))
+                self.publish(base.next(mark, folders=[*base.folders, *written.folders]))
+                return
             except ConflictError:
                 base = self.latest()
         written.root.remove()
@@ -314,6 +328,20 @@ class Table:
             self._expose(self.latest())
 
 
+def read_latest(spark: SparkSession, name: str) -> DataFrame:
+    """Any table by name. A published one is read from its releases, so a missing or stale view does no harm."""
+    published = _find_published(spark, name)
+    return published.read() if published else read_table(spark, name)
+
+
+def _find_published(spark: SparkSession, name: str) -> Table | None:
+    try:
+        table = Table(spark, name)
+    except UnknownTableError:
+        return None
+    return table if table.exists() else None
+
+
 def _partition_sql(folder: str) -> str:
     labels = (level.split("=") for level in folder.split("/"))
     return f"PARTITION ({', '.join(f'{name} = {sql_text(label)}' for name, label in labels)})"

@@ -1,10 +1,12 @@
 """Writing a stream to published tables exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from dimledger.sources.folders import Folder
 from dimledger.sources.tables import Mark
 
 
@@ -12,11 +14,15 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     """Call `handle` with each micro-batch and its mark.
 
     Spark repeats the last batch after a stop. A table that was given the mark with its write ignores
-    the repeat, so a handler may write to several tables and be stopped between any two.
+    the repeat, so a handler may write to several tables and be stopped between any two. Marks carry
+    the query's id, because a new checkpoint in the same place numbers its batches from 0 again.
     """
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, number: handle(batch, Mark(checkpoint, number))
-    )
+
+    def marked(batch: DataFrame, number: int) -> None:
+        query_id = json.loads(Folder(batch.sparkSession, checkpoint).read_text("metadata"))["id"]
+        handle(batch, Mark(query_id, number))
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(marked)
 
 
 def drain(writer: DataStreamWriter) -> None:

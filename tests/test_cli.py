@@ -1,33 +1,60 @@
-"""From a folder of files to a history, on the command line."""
+"""From a folder of files to a history, on the command line. The broken input is made up for the tests."""
 
 import json
+from itertools import count
 
-from dimledger import FAR_FUTURE
+import pytest
+
+from dimledger import FAR_FUTURE, Table
 from dimledger.cli import main
 from tests.helpers import FIRST_BATCH, bag, october
 
 COLUMNS = "store_id varchar(5), location varchar(100), value bigint"
 
 
-def test_stage_create_load_and_log(spark, database, tmp_path, capsys):
-    def run(*arguments: str) -> tuple[int, list[dict]]:
-        status = main(["--database", f"{database}_final", str(tmp_path / "final"), *arguments])
+@pytest.fixture
+def run(database, tmp_path, capsys):
+    """Runs a command with the test's tables under a new database name, as unknown as after a restart."""
+    sessions = count()
+
+    def command(*arguments: str) -> tuple[int, list[dict]]:
+        name = f"{database}_{next(sessions)}"
+        status = main(["--database", name, str(tmp_path / "tables"), *(text.format(db=name) for text in arguments)])
         return status, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
+    return command
+
+
+@pytest.fixture
+def files(tmp_path):
     (tmp_path / "files").mkdir()
     lines = ["Store_ID,Location,Value", *(",".join(map(str, row)) for row in FIRST_BATCH), "TOOLONG,York,1"]
     (tmp_path / "files" / "stores.csv").write_text("\n".join(lines))
-    source, target = f"{database}.stores", f"{database}_final.stores"
+    return tmp_path / "files"
 
-    staged = run("stage", str(tmp_path / "files"), source, "--columns", COLUMNS)
+
+def test_stage_create_load_and_log(spark, database, run, files):
+    staged = run("stage", str(files), "{db}.staging", "--columns", COLUMNS)
     assert staged == (0, [{"rows_staged": 5, "lines_rejected": 1}])
-    assert run("stage", str(tmp_path / "files"), source, "--columns", COLUMNS) == staged
-    assert run("create", target, "--columns", COLUMNS) == (0, [])
+    assert run("stage", str(files), "{db}.staging", "--columns", COLUMNS) == staged
+    assert run("create", "{db}.stores", "--columns", COLUMNS) == (0, [])
 
-    status, (report,) = run("load", source, target, "--keys", "store_id", "--run-date", "2022-10-26")
+    load = ("load", "{db}.staging", "{db}.stores", "--keys", "store_id")
+    status, (report,) = run(*load, "--run-date", "2022-10-26")
     assert (status, report["rows_inserted"]) == (0, 5)
-    assert bag(spark.table(target)) == bag((*row, october(26), FAR_FUTURE, "Y") for row in FIRST_BATCH)
+    expected = [(*row, october(26), FAR_FUTURE, "Y") for row in FIRST_BATCH]
+    assert bag(spark.table(Table.open(spark, f"{database}.stores").name)) == bag(expected)
 
-    status, (refused,) = run("load", source, target, "--keys", "store_id", "--open-end", "null")
+    status, (refused,) = run(*load, "--open-end", "null")
     assert (status, refused["return_code"]) == (1, -1)
-    assert [entry["message"] for entry in run("log", target)[1]] == [report["message"]]
+    assert [entry["message"] for entry in run("log", "{db}.stores")[1]] == [report["message"]]
+
+
+def test_a_missing_folder_or_broken_file_does_not_empty_the_staging_table(spark, database, run, files):
+    run("stage", str(files), "{db}.staging", "--columns", COLUMNS)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run("stage", str(files / "typo"), "{db}.staging", "--columns", COLUMNS)
+    (files / "cut_off.csv.gz").write_bytes(b"not gzip")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run("stage", str(files), "{db}.staging", "--columns", COLUMNS)
+    assert bag(Table.open(spark, f"{database}.staging")) == bag(FIRST_BATCH)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dimledger import FAR_FUTURE, HistorySpec, StructureError, apply_load, change_set, load, load_table
+from dimledger import FAR_FUTURE, HistorySpec, StructureError, Table, apply_load, change_set, load, load_table
 from dimledger.operators.merge import ACTION, upsert
 from dimledger.plans.load import load_daily_states, today
 from dimledger.sources.literals import literal_rows
@@ -161,6 +161,14 @@ def test_settled_versions_are_not_rewritten(spark, database):
     assert before & set(table.latest().folders) == settled
 
 
+@pytest.mark.parametrize(("rows", "mode"), [(SECOND_BATCH, "full"), ([], "delta")], ids=["rerun", "empty delta"])
+def test_a_load_with_nothing_to_do_writes_nothing(spark, database, monkeypatch, rows, mode):
+    table = stored(spark, f"{database}.stores", AFTER_INITIAL)
+    load(staging(spark, SECOND_BATCH), table, STORES, october(27), "full")
+    monkeypatch.delattr(Table, "write")
+    assert load(staging(spark, rows), table, STORES, october(27), mode).accepted
+
+
 def as_dicts(rows) -> list[dict]:
     return [dict(zip(("store_id", "location", "value"), row)) for row in rows]
 

@@ -15,7 +15,7 @@ from dimledger.plans.staging import QUARANTINE_SCHEMA
 from dimledger.retail.model import FEED, FEED_SCHEMA, RECEIPT_SCHEMA, RECEIPTS, RUN_SCHEMA, STAGING_SCHEMA
 from dimledger.sources.literals import literal_rows
 from dimledger.streaming import facts, feed, loads
-from dimledger.streaming.sink import drain
+from dimledger.streaming.sink import drain, for_each_batch
 from tests.helpers import STAGING, STORES, bag, history, october, stored
 
 
@@ -162,6 +162,7 @@ def test_each_announced_run_is_logged_once_and_a_refusal_does_not_end_the_stream
 
 
 def test_each_file_loads_once_even_beside_a_wildcard_name(spark, database, tmp_path, checkpoint, drain_with_crashes):
+    (tmp_path / "stage").mkdir()
     stage = Stage(spark, str(tmp_path / "stage"))
     staging = stored(spark, f"{database}.staging", schema=f"file_name string, {STAGING}")
     quarantine = Table.create(spark, f"{database}.rejected", QUARANTINE_SCHEMA)
@@ -172,3 +173,13 @@ def test_each_file_loads_once_even_beside_a_wildcard_name(spark, database, tmp_p
         drain_with_crashes(loads.ingest_arriving_files(stage, STAGING_SCHEMA, staging, quarantine, checkpoint))
     assert bag(staging) == bag([(name, "A", "York", 1) for name in names] * 2)
     assert bag(quarantine) == bag((name, 4, "A,York,x", "bad_value") for name in names)
+
+
+def test_a_new_checkpoint_in_the_old_place_is_not_taken_for_a_repeat(spark, database, tmp_path, checkpoint):
+    table = stored(spark, f"{database}.numbers", schema="id bigint")
+    for number in (1, 2):
+        spark.range(number).write.parquet(str(tmp_path / f"inbox{number}"))
+        stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / f"inbox{number}"))
+        drain(for_each_batch(stream, checkpoint, lambda batch, mark: table.append(batch, mark=mark)))
+        (tmp_path / "checkpoint").rename(tmp_path / f"checkpoint{number}")
+    assert bag(table) == bag([(0,), (0,), (1,)])

@@ -62,6 +62,12 @@ def test_a_clone_leaves_its_origin_alone(spark, database, tmp_path):
         Table.create(spark, f"{database}.origin", StructType.fromDDL(STAGING))
 
 
+def test_a_clone_of_a_published_table_does_not_follow_it(spark, database, table):
+    Table.clone(spark, f"{database}.copy", table.name)
+    table.append(staging(spark, SECOND_BATCH))
+    assert bag(Table.clone(spark, f"{database}.copy", table.name)) == bag(FIRST_BATCH)
+
+
 def test_a_table_is_found_again_without_its_catalog_entries(spark, database, tmp_path):
     folder = str(tmp_path / "it's 100% odd")
     create_database(spark, f"{database}_first", folder)
