@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import all_filled, column, columns
 from dimledger.functions.comparison import comparable
 from dimledger.functions.days import bound_as_date, date_literal, day_number
+from dimledger.functions.schemas import align
 from dimledger.operators.screening import CONFLICT, NULL_KEY, screen
-from dimledger.operators.versions import align
 from dimledger.spec import ACTIVE, FAR_FUTURE, INACTIVE, HistorySpec
 
 

@@ -1,4 +1,7 @@
-"""Building a history from dated states at once, instead of replaying one load per day."""
+"""Building a history from dated states at once, instead of replaying one load per day.
+
+Raw rows are reduced to one per key and day before any window, so the calendar bounds even a hot key.
+"""
 
 from collections.abc import Sequence
 
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import all_filled, column, columns, pack, unpack
 from dimledger.functions.comparison import differs
 from dimledger.functions.days import bound_as_date
+from dimledger.functions.schemas import align
 from dimledger.operators.screening import latest_per_key
-from dimledger.operators.versions import align, close_versions, open_versions
+from dimledger.operators.versions import close_versions, open_versions
 from dimledger.spec import HistorySpec
 
 # Which claim about a key wins when several fall on one day: the greatest.

@@ -1,4 +1,7 @@
-"""A history seen as the events that made it."""
+"""A history seen as the events that made it.
+
+No window here can grow with the table: a key has at most one version per day.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Rewrites of a whole history: compaction, repair, rollback, a new open end and placeholders."""
+"""Rewrites of a whole history: compaction, repair, rollback, a new open end and placeholders.
+
+Windows see at most one row per key and day. `repair` cannot assume that and aggregates first.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,9 +12,10 @@ from pyspark.sql import functions as F
 from dimledger.functions.columns import all_filled, column, columns, pack, unpack
 from dimledger.functions.comparison import differs
 from dimledger.functions.days import FOR_EVER, date_literal, day_number
+from dimledger.functions.schemas import align
 from dimledger.operators import skew
 from dimledger.operators.screening import count_copies
-from dimledger.operators.versions import align, close_versions, open_versions, reopen_versions
+from dimledger.operators.versions import close_versions, open_versions, reopen_versions
 from dimledger.spec import HistorySpec
 
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import all_of, column, columns, pack, quoted, unpack
 from dimledger.functions.comparison import comparable, differs
+from dimledger.functions.schemas import align
 from dimledger.operators.structure import require_structure
-from dimledger.operators.versions import align, align_source, close_versions, open_versions
+from dimledger.operators.versions import align_source, close_versions, open_versions
 from dimledger.spec import HistorySpec, Mode
 
 # The column that tells what a merge did to each resulting row, and its values.
@@ -30,6 +31,9 @@ KEPT = "kept"
 INSERTED = "inserted"
 UPDATED = "updated"
 
+# A source row that brings nothing new, or a stored row that is overwritten. It is not in the result.
+_DISCARDED = "discarded"
+
 
 def apply_load(
     source: DataFrame, history: DataFrame, spec: HistorySpec, run_date: date, mode: str = Mode.DELTA
@@ -54,6 +58,9 @@ def merge_load(
     state_type = rows.schema["_offered"].dataType
     offered, current = comparable(F.col("_offered"), state_type), comparable(F.col("_current"), state_type)
     by_key, starts_today = spec.by_key(), spec.starts_on(run_date)
+
+    # A dry run on an unchecked history may meet several current versions. All of them equal the
+    # source row if the least and the greatest do.
     rows = rows.withColumns(
         {
             "_wanted": F.max(offered).over(by_key),
@@ -67,8 +74,8 @@ def merge_load(
     opens = wanted.isNotNull() & ~(wanted.eqNullSafe(F.col("_least")) & wanted.eqNullSafe(F.col("_greatest")))
     outdated = F.coalesce(current != wanted, F.lit(Mode.parse(mode) is Mode.FULL))
     action = (
-        F.when(offered.isNotNull(), F.when(opens, _opening_action(F.col("_day_taken"))))
-        .when(opens & starts_today, None)
+        F.when(offered.isNotNull() & opens, _opening_action(F.col("_day_taken")))
+        .when(offered.isNotNull() | (opens & starts_today), _DISCARDED)
         .when(current.isNotNull() & outdated, UPDATED)
         .otherwise(KEPT)
     )
@@ -87,6 +94,8 @@ def merge_daily_loads(states: DataFrame, history: DataFrame, spec: HistorySpec,
     rows, bystanders = _line_up(opened, history, spec, first_day)
 
     is_offered, state = F.col("_offered").isNotNull(), F.coalesce("_offered", "_current")
+
+    # Stored rows have no `_day` and sort first, the current one directly before the first offered state.
     in_order = spec.by_key().orderBy("_day", "_is_current")
     changes = (
         rows.withColumns(
@@ -104,7 +113,7 @@ def merge_daily_loads(states: DataFrame, history: DataFrame, spec: HistorySpec,
     )
     action = (
         F.when(is_offered, _opening_action(F.col("_day_taken") & spec.starts_on(first_day)))
-        .when(column(spec.start) == F.col("_first_change"), None)
+        .when(column(spec.start) == F.col("_first_change"), _DISCARDED)
         .when(F.col("_is_current") & F.col("_next_day").isNotNull(), UPDATED)
         .otherwise(KEPT)
     )
@@ -135,9 +144,9 @@ def _line_up(opened: DataFrame, history: DataFrame, spec: HistorySpec, day: date
 
 
 def _settle(rows: DataFrame, bystanders: DataFrame, spec: HistorySpec, closed_on: date | Column) -> DataFrame:
-    """Drop the rows without an ACTION, close the updated stored ones and restore the history's layout."""
+    """Drop the discarded rows, close the updated stored ones and restore the history's layout."""
     closes = F.col("_offered").isNull() & (F.col(ACTION) == UPDATED)
-    remaining = close_versions(rows.where(F.col(ACTION).isNotNull()), spec, closed_on, closes)
+    remaining = close_versions(rows.where(F.col(ACTION) != _DISCARDED), spec, closed_on, closes)
     tracked = unpack(F.coalesce("_offered", "_current", "_dropped"), spec.tracked(bystanders.columns))
     return bystanders.withColumn(ACTION, F.lit(KEPT)).unionByName(
         remaining.select(*columns([*spec.keys, *spec.audit]), *tracked, ACTION)

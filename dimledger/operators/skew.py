@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import columns
 
-ROWS_PER_LANE = 100_000
+ROWS_PER_LANE = 10_000
+
+# More lanes than this for each shuffle partition would only copy partners without using more tasks.
+_LANES_PER_PARTITION = 4
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1 / 50,000 of the work and is
 # processed whole in lane 0.
@@ -40,21 +43,36 @@ def lanes_for(row_count: Column, rows_per_lane: int = ROWS_PER_LANE) -> Column:
 
 def scatter(rows: DataFrame, hot: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Give each row one LANE of its key, chosen by the columns `by`. `hot` comes from `hottest`."""
-    lane = F.pmod(F.xxhash64(*columns(by)), F.col(LANES))
-    return _with_lanes(rows, hot, keys).withColumn(LANE, lane).drop(LANES)
+    return _with_lanes(rows, hot, keys).withColumn(LANE, _one_lane(by)).drop(LANES)
 
 
 def replicate(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy each row into every LANE of its key. `hot` comes from `hottest`."""
-    lanes = F.sequence(F.lit(0), F.col(LANES) - 1)
+    return _with_lanes(rows, hot, keys).withColumn(LANE, F.explode(_every_lane())).drop(LANES)
+
+
+def scatter_or_replicate(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], by: Sequence[str], is_partner: Column
+) -> DataFrame:
+    """For both sides in one DataFrame: `replicate` the partners and `scatter` the other rows."""
+    lanes = F.when(is_partner, _every_lane()).otherwise(F.array(_one_lane(by)))
     return _with_lanes(rows, hot, keys).withColumn(LANE, F.explode(lanes)).drop(LANES)
 
 
+def _one_lane(by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns(by)), F.col(LANES))
+
+
+def _every_lane() -> Column:
+    return F.sequence(F.lit(0), F.col(LANES) - 1)
+
+
 def _with_lanes(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    most = _LANES_PER_PARTITION * int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.select("*", key_hash(keys))
         .join(F.broadcast(hot), KEY_HASH, "left")
-        .withColumn(LANES, F.coalesce(LANES, F.lit(1)))
+        .withColumn(LANES, F.least(F.coalesce(LANES, F.lit(1)), F.lit(most)))
         .drop(KEY_HASH)
     )
 

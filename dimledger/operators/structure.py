@@ -7,12 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimledger.functions.schemas import widens
 from dimledger.spec import HistorySpec
 
-# Decimal digits that each integer type can need.
-_INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
-_EXACT_DOUBLE_DIGITS = 15
-
 
 class Finding(NamedTuple):
     """One reason to refuse a load."""
@@ -74,36 +71,6 @@ def _naming(rule: str, lead: str, names: Iterable[str]) -> list[Finding]:
     return [Finding(rule, f"{lead} {','.join(names)}", len(names))] if names else []
 
 
-def widens(narrow: T.DataType, wide: T.DataType) -> bool:
-    """Whether every value of `narrow` converts to `wide` without loss."""
-    match narrow, wide:
-        case T.NullType(), _:
-            return True
-        case T.ArrayType(), T.ArrayType():
-            return widens(narrow.elementType, wide.elementType)
-        case T.MapType(), T.MapType():
-            return widens(narrow.keyType, wide.keyType) and widens(narrow.valueType, wide.valueType)
-        case T.StructType(), T.StructType():
-            return len(narrow) == len(wide) and all(
-                left.name.lower() == right.name.lower() and widens(left.dataType, right.dataType)
-                for left, right in zip(narrow, wide)
-            )
-        case T.IntegralType(), T.IntegralType():
-            return _INTEGER_DIGITS[narrow] <= _INTEGER_DIGITS[wide]
-        case T.IntegralType(), T.DoubleType():
-            return _INTEGER_DIGITS[narrow] <= _EXACT_DOUBLE_DIGITS
-        case T.IntegralType(), T.DecimalType():
-            return _INTEGER_DIGITS[narrow] <= wide.precision - wide.scale
-        case T.DecimalType(), T.DecimalType():
-            return 0 <= wide.scale - narrow.scale <= wide.precision - narrow.precision
-        case (T.FloatType(), T.DoubleType()) | (T.DateType(), T.TimestampNTZType()):
-            return True
-        case T.StringType(), T.StringType():
-            return True
-        case _:
-            return narrow == wide
-
-
 def check_calls(calls: DataFrame, tables: Mapping[str, Sequence[str]], max_keys: int) -> DataFrame:
     """Lint a whole table of recorded load calls against the column names of the known `tables`.
 

@@ -31,27 +31,26 @@ def attach_versions(
     them out only if the facts are already aggregated to a few rows per key and day.
     """
     carried = spans.drop(*columns(keys)).drop(FROM_DAY, TO_DAY).columns
-    spans = _with_key_types(spans, facts, keys).where(all_filled(keys))
+    span, on_day = F.col("_span"), F.col("_day")
     probes = facts.withColumns({"_day": F.unix_date(day), "_is_fact": F.lit(True)})
-    group = columns(keys)
+    starts = _with_key_types(spans, facts, keys).select(
+        *columns(keys), F.col(FROM_DAY).alias("_day"), pack([TO_DAY, *carried]).alias("_span")
+    )
+    rows, group = probes.unionByName(starts.where(all_filled(keys)), allowMissingColumns=True), columns(keys)
     if spread_by:
         traffic = probes.groupBy(skew.key_hash(keys)).agg(
             skew.lanes_for(F.count("*"), rows_per_lane),
-            F.min("_day").alias("_earliest"),
-            F.max("_day").alias("_latest"),
+            F.min(on_day).alias("_earliest"),
+            F.max(on_day).alias("_latest"),
         )
-        hot = skew.hottest(traffic)
-        is_idle = (F.col(TO_DAY) < F.col("_earliest")) | (F.col(FROM_DAY) > F.col("_latest"))
-        probes = skew.scatter(probes, hot, keys, spread_by)
-        spans = skew.replicate(spans, hot, keys).where(~is_idle.eqNullSafe(True))
-        group.append(F.col(skew.LANE))
-
-    starts = spans.select(*group, F.col(FROM_DAY).alias("_day"), pack([TO_DAY, *carried]).alias("_span"))
-    so_far = Window.partitionBy(*group).orderBy("_day", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
-    valid = F.when(F.col("_day") <= F.col("_span")[TO_DAY], F.col("_span"))
+        meets_no_fact = (span[TO_DAY] < F.col("_earliest")) | (on_day > F.col("_latest"))
+        rows = skew.scatter_or_replicate(rows, skew.hottest(traffic), keys, spread_by, span.isNotNull())
+        rows, group = rows.where(~meets_no_fact.eqNullSafe(True)), [*group, F.col(skew.LANE)]
+
+    so_far = Window.partitionBy(*group).orderBy(on_day, "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
+    valid = F.when(on_day <= span[TO_DAY], span)
     return (
-        probes.unionByName(starts, allowMissingColumns=True)
-        .withColumn("_span", F.last("_span", ignorenulls=True).over(so_far))
+        rows.withColumn("_span", F.last(span, ignorenulls=True).over(so_far))
         .where("_is_fact")
         .select(*columns(facts.columns), valid.isNotNull().alias("matched"), *unpack(valid, carried))
     )
@@ -96,7 +95,8 @@ def join_histories(
 
 def _with_key_types(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cast the keys to the model's types, so that equal keys hash alike. Keys that do not fit match nothing."""
-    return rows.withColumns({key: column(key).try_cast(model.select(column(key)).schema[0].dataType) for key in keys})
+    casts = {key: column(key).try_cast(field.dataType) for key, field in zip(keys, model.select(*columns(keys)).schema)}
+    return rows.withColumns({key: F.when(cast == column(key), cast) for key, cast in casts.items()})
 
 
 def _with_days(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -108,11 +108,11 @@ def _page_heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pai
     sides = left.select(skew.key_hash(keys), F.lit(1.0).alias("lefts"), F.lit(0.0).alias("rights")).union(
         right.select(skew.key_hash(keys), F.lit(0.0), F.lit(1.0))
     )
-    lefts, rights = F.sum("lefts"), F.sum("rights")
-    overload = lefts * rights / pairs_per_lane
+    lefts, rights = F.sum("lefts"), F.greatest(F.sum("rights"), F.lit(1))
+    overload = lefts * F.greatest(rights / pairs_per_lane, F.lit(1 / skew.ROWS_PER_LANE))
 
     # Right versions are copied into every lane, but the copies never far outnumber the left rows.
-    lanes = F.ceil(F.least(overload, F.try_divide(lefts, rights))).alias(skew.LANES)
+    lanes = F.ceil(F.least(overload, lefts / rights)).alias(skew.LANES)
     loads = sides.groupBy(skew.KEY_HASH).agg(lanes, overload.alias("overload"))
     heavy = skew.hottest(loads, "overload").drop("overload")
 
@@ -121,6 +121,7 @@ def _page_heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pai
     return (
         right.select(skew.key_hash(keys), "_first")
         .join(F.broadcast(heavy), skew.KEY_HASH)
+        .unionByName(heavy, allowMissingColumns=True)
         .groupBy(skew.KEY_HASH, skew.LANES)
         .agg(F.sort_array(F.collect_set("_first")).alias("_starts"))
         .select(skew.KEY_HASH, skew.LANES, cuts.alias("_cuts"))

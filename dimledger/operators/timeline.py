@@ -14,7 +14,7 @@ from dimledger.functions.columns import column, columns, pack, unpack
 from dimledger.functions.comparison import differs
 from dimledger.functions.days import FOR_EVER, day_number
 from dimledger.operators.screening import latest_per_key
-from dimledger.spec import HistorySpec
+from dimledger.spec import FAR_FUTURE, HistorySpec
 
 # The day numbers between which `valid_spans` finds a version valid, both inclusive.
 FROM_DAY = "_from_day"
@@ -58,6 +58,7 @@ def valid_spans(history: DataFrame, spec: HistorySpec, carry: Sequence[str]) ->
     new era. Just those versions are carried forward; a history without overlaps carries none.
     """
     keys, first, last = columns(spec.keys), F.col("_first"), F.col("_last")
+    last_day = F.least(spec.last_day(), F.lit(day_number(FAR_FUTURE)))
     by_start = spec.by_key().orderBy(first)
     earlier = (Window.unboundedPreceding, -1)
     begins_era = last >= F.coalesce(F.max(last).over(by_start.rowsBetween(*earlier)), last)
@@ -65,7 +66,7 @@ def valid_spans(history: DataFrame, spec: HistorySpec, carry: Sequence[str]) ->
     outlasting = F.when(F.col("_outlasts"), F.struct(last, "_version"))
     versions = (
         history.where(spec.has_days())
-        .select(*keys, spec.first_day().alias("_first"), spec.last_day().alias("_last"), pack(carry).alias("_version"))
+        .select(*keys, spec.first_day().alias("_first"), last_day.alias("_last"), pack(carry).alias("_version"))
         .withColumns(
             {
                 "_until": F.lead(first, 1, FOR_EVER + 1).over(by_start) - 1,

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimledger.functions.columns import column, find_name
+from dimledger.functions.columns import column
 from dimledger.functions.days import date_literal
 from dimledger.functions.fingerprint import row_fingerprint
+from dimledger.functions.schemas import align
 from dimledger.spec import ACTIVE, INACTIVE, HistorySpec
 
 
@@ -17,17 +18,6 @@ def current_rows(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return history.where(spec.is_current())
 
 
-def align(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of `schema` in its order, spelling and types; other columns are dropped."""
-    names = rows.columns
-    return rows.select(
-        *(
-            column(find_name(field.name, names) or field.name).cast(field.dataType).alias(field.name)
-            for field in schema.toNullable()
-        )
-    )
-
-
 def align_source(source: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Staging rows in the order, spelling and types of the history's business columns."""
     return align(source, StructType([history.schema[name] for name in spec.business(history.columns)]))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from dimledger.operators.lines import bind_lines
 from dimledger.operators.screening import latest_per_key
 from dimledger.sources.folders import materialize, scratch_folder
-from dimledger.sources.stage import CsvFormat, bind_lines
+from dimledger.sources.stage import CsvFormat
 from dimledger.sources.tables import Mark, Table
 
 QUARANTINE_SCHEMA = (

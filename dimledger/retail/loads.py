@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger.functions.days import dates_as_text
+from dimledger.functions.schemas import plain_schema
 from dimledger.operators.feed import latest_states
 from dimledger.plans import backlog
 from dimledger.plans.load import RunReport, load, stage_load
@@ -27,7 +28,7 @@ from dimledger.retail.model import (
 )
 from dimledger.retail.staging import fill_from_stage
 from dimledger.sources.literals import literal_rows
-from dimledger.sources.tables import ConflictError, Table, plain_schema
+from dimledger.sources.tables import ConflictError, Table
 from dimledger.spec import FAR_FUTURE, Mode
 
 _PRICE_COLUMNS = (*PRICES.keys, "price", "on_promo", "facings", "shelf_text", "remark", *PRICES.audit)
@@ -258,8 +259,9 @@ def _in_parallel(spark: SparkSession, task: Callable, items: Iterable) -> list:
 
 
 def stored_batches(work: Workspace) -> Table:
-    """The rows of `store_batches`, laid out run by run."""
-    rows = work.read("store_batches")
+    """The batches of the queued runs, laid out run by run."""
+    queued = [run.run_id for run in work.read("load_runs").collect()]
+    rows = work.read("store_batches").where(F.col("run_id").isin(queued))
     batches = work.create("batches", rows.schema)
     backlog.store_batches(rows, batches)
     return batches

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.days import dates_as_text
 from dimledger.operators import screening
+from dimledger.operators.lines import file_report, scan_positions
 from dimledger.plans.backlog import screen_batches
 from dimledger.plans.staging import QUARANTINE_SCHEMA, ingest_lines
 from dimledger.retail.model import PRICES, STAGING_SCHEMA, STORE_FILES, STORES, Workspace, read
-from dimledger.sources.stage import Stage, file_report, scan_positions
+from dimledger.sources.stage import Stage
 from dimledger.sources.tables import Table
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dimledger.functions.days import dates_as_text
+from dimledger.functions.schemas import plain_schema
 from dimledger.operators.timeline import valid_spans
 from dimledger.plans.staging import QUARANTINE_SCHEMA
 from dimledger.plans.upkeep import save_rows
@@ -27,7 +28,6 @@ from dimledger.retail.model import (
     STORES,
     Workspace,
 )
-from dimledger.sources.tables import plain_schema
 from dimledger.streaming import facts, feed, loads
 from dimledger.streaming.replay import replay
 from dimledger.streaming.sink import drain

@@ -18,10 +18,10 @@ from typing import Any, NamedTuple, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import CharType, StringType, StructField, StructType, VarcharType
+from pyspark.sql.types import StringType, StructType
 
 from dimledger.functions.columns import column, quoted
-from dimledger.operators.versions import align
+from dimledger.functions.schemas import align, length_limits, plain_schema
 from dimledger.sources.catalog import UnknownTableError, read_table, sql_name, sql_text, table_exists
 from dimledger.sources.folders import Folder, OwnFolder
 
@@ -98,21 +98,6 @@ def retry_conflicts(attempt: Callable[[], Result]) -> Result:
     return attempt()
 
 
-def plain_schema(schema: StructType) -> StructType:
-    """The schema with CHAR and VARCHAR columns as strings, which is how DataFrames hold them."""
-    return StructType(
-        [
-            StructField(item.name, StringType()) if isinstance(item.dataType, CharType | VarcharType) else item
-            for item in schema.toNullable()
-        ]
-    )
-
-
-def length_limits(schema: StructType) -> dict[str, int]:
-    """The declared length of each CHAR and VARCHAR column."""
-    return {item.name: item.dataType.length for item in schema if isinstance(item.dataType, CharType | VarcharType)}
-
-
 def _within_length(name: str, limit: int) -> Column:
     too_long = F.raise_error(f"{name} exceeds {limit} characters")
     return F.when(F.length(column(name)) > limit, too_long).otherwise(column(name))

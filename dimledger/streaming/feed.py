@@ -13,14 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimledger.functions.columns import column, columns
 from dimledger.functions.days import date_literal
 from dimledger.operators.backfill import daily_states
-from dimledger.operators.feed import (
-    FeedSpec,
-    arrivals,
-    hourly_faults,
-    latest_states,
-    message_faults,
-    real_changes,
-)
+from dimledger.operators.feed import FeedSpec, arrivals, hourly_faults, latest_states, message_faults, real_changes
 from dimledger.plans.load import RunReport, load_daily_states
 from dimledger.sources.folders import scratch_folder
 from dimledger.sources.tables import Mark, Table

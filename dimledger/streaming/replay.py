@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from dimledger.operators.versions import align
+from dimledger.functions.schemas import align
 from dimledger.sources.folders import Folder
 from dimledger.streaming.sink import drain
 
+# Input that is stored in order gives each delivery few files. Small row groups let many tasks read them.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 def replay(
     rows: DataFrame,
@@ -28,7 +31,8 @@ def replay(
     (ends,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
     delivery = sum((F.when(order > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
     waiting, inbox = folder / "waiting", (folder / "inbox").make()
-    align(rows, schema).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.uri)
+    labelled = align(rows, schema).withColumn("delivery", delivery)
+    labelled.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(waiting.uri)
 
     stream = rows.sparkSession.readStream.schema(schema).parquet(inbox.uri, recursiveFileLookup=True)
     for number in range(deliveries):

@@ -99,6 +99,15 @@ def test_the_model_ranks_and_calibrates_on_later_outcomes(spark, data_root, scal
     assert scored.score.mean() == pytest.approx(scored.changed.mean(), abs=0.05)
 
 
+def test_the_model_scores_the_stores_of_its_cutoff_with_their_true_outcome(spark, data_dir):
+    expected = duckdb_on(data_dir).sql("""
+        SELECT store_id, count(*) FILTER (start_date BETWEEN cutoff - 364 AND cutoff),
+               count(*) FILTER (start_date BETWEEN cutoff + 1 AND cutoff + 90) > 0
+        FROM (SELECT *, DATE '2022-07-28' AS cutoff FROM store_history) GROUP BY store_id
+        HAVING bool_or(cutoff BETWEEN coalesce(start_date, cutoff) AND coalesce(end_date, cutoff))""")
+    assert bag(planning.change_likelihood(spark, str(data_dir)).drop("score")) == bag(expected.fetchall())
+
+
 def test_the_model_sees_nothing_after_its_cutoff(spark, data_root):
     cutoff = RUN_DATE - timedelta(days=90)
     full = read(spark, str(data_root / "sf0.01"), "store_history")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimledger import CsvFormat, Stage, Table
+from dimledger.operators.lines import bind_lines, scan_positions
 from dimledger.plans.staging import QUARANTINE_SCHEMA, ingest_lines, insert_by_position
 from dimledger.retail.model import STAGING_SCHEMA
 from dimledger.sources.literals import literal_rows
-from dimledger.sources.stage import LINE_SCHEMA, bind_lines, scan_positions
+from dimledger.sources.stage import LINE_SCHEMA
 from tests.helpers import FIRST_BATCH, STAGING, bag, history, october, staging, stored
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from dimledger import FAR_FUTURE, call_load, load, validate
-from dimledger.operators.structure import structural_findings, widens
+from dimledger.functions.schemas import widens
+from dimledger.operators.structure import structural_findings
 from dimledger.operators.validation import DATA_RULES
 from tests.helpers import FIRST_BATCH, HISTORY, SECOND_BATCH, STAGING, STORES, bag, history, october, staging, stored
 
