@@ -102,7 +102,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 1 for a refused load."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "load" and options.target.lower() in {name.lower() for name, _ in options.parquet}:
+        parser.error("a --parquet table is only a source: a load would move it away from its path")
     spark = build_session()
     for name, path in options.database:
         create_database(spark, name, path)

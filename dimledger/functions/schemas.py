@@ -1,10 +1,16 @@
 """Fitting rows to a declared schema."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimledger.functions.columns import column, find_name
 
+# Spark reads a catalog's CHAR and VARCHAR columns as strings and notes their type under this key.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 # Decimal digits that each integer type can need.
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 _EXACT_DOUBLE_DIGITS = 15
@@ -21,10 +27,22 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """As `align`, for rows about to be stored: text beyond a declared length fails the write."""
+
+    def checked(name: str, limit: int) -> Column:
+        too_long = F.raise_error(f"{name} exceeds {limit} characters")
+        return F.when(F.length(column(name)) > limit, too_long).otherwise(column(name))
+
+    checks = {name: checked(name, limit) for name, limit in length_limits(schema).items()}
+    return align(rows, plain_schema(schema)).withColumns(checks)
+
+
 def length_limits(schema: T.StructType) -> dict[str, int]:
     """The declared length of each CHAR and VARCHAR column."""
-    limited = (field for field in schema if isinstance(field.dataType, T.CharType | T.VarcharType))
-    return {field.name: field.dataType.length for field in limited}
+    declared = {field.name: field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString()) for field in schema}
+    matches = {name: re.fullmatch(r"(?:var)?char\((\d+)\)", text) for name, text in declared.items()}
+    return {name: int(match[1]) for name, match in matches.items() if match}
 
 
 def plain_schema(schema: T.StructType) -> T.StructType:

@@ -27,6 +27,7 @@ from dimledger.operators.validation import (
     take_census,
 )
 from dimledger.operators.versions import align_source
+from dimledger.sources.plain_tables import PlainTable, open_target
 from dimledger.sources.tables import Mark, Release, Table, Written, read_latest, retry_conflicts
 from dimledger.spec import HistorySpec, Mode
 
@@ -79,7 +80,7 @@ def _acceptance(run_date: date, mode: Mode, source_rows: int, inserted: int = 0,
 class StagedLoad:
     """A load that is checked and written, but that no reader sees until it is published."""
 
-    table: Table
+    table: Table | PlainTable
     base: Release
     report: RunReport
     written: Written | None = None
@@ -113,12 +114,14 @@ def load_table(
     run_date: date | None = None,
     mode: str = Mode.DELTA,
 ) -> RunReport:
-    """As `load`, from any catalog table into a published one, by name. The run date defaults to today."""
-    source, target = read_latest(spark, source_table), Table.open(spark, target_table)
+    """As `load`, by name, from any table into a published or plain Parquet one. The run date defaults to today."""
+    source, target = read_latest(spark, source_table), open_target(spark, target_table)
     return load(source, target, spec, run_date or today(spark), mode)
 
 
-def load(source: DataFrame, table: Table, spec: HistorySpec, run_date: date, mode: str = Mode.DELTA) -> RunReport:
+def load(
+    source: DataFrame, table: Table | PlainTable, spec: HistorySpec, run_date: date, mode: str = Mode.DELTA
+) -> RunReport:
     """Load a staging DataFrame into a history table, wholly or not at all.
 
     If another writer publishes in the meantime, the load is validated and merged again on the result.
@@ -128,7 +131,7 @@ def load(source: DataFrame, table: Table, spec: HistorySpec, run_date: date, mod
 
 
 def stage_load(
-    source: DataFrame, table: Table, spec: HistorySpec, run_date: date, mode: str = Mode.DELTA
+    source: DataFrame, table: Table | PlainTable, spec: HistorySpec, run_date: date, mode: str = Mode.DELTA
 ) -> StagedLoad:
     """All of `load` but the publishing. Rows are read only if the structure fits, and written only if they pass."""
     mode, base = Mode.parse(mode), table.latest()

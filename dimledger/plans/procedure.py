@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from dimledger.operators.structure import Finding, structural_findings
 from dimledger.plans.load import RunReport, load, refusal, today
 from dimledger.sources.catalog import UnknownTableError
-from dimledger.sources.tables import ConflictError, Table, read_latest
+from dimledger.sources.plain_tables import open_target
+from dimledger.sources.tables import ConflictError, read_latest
 from dimledger.spec import HistorySpec, Mode
 
 # A typed call with more key columns is taken for a mistake. `load` itself has no limit.
@@ -36,7 +37,7 @@ def call_load(
     run_date: str | None = None,
     open_end: str | None = "9999-12-31",
 ) -> RunReport:
-    """Load any catalog table into a published history table and report the outcome instead of raising.
+    """Load any table into a published or plain Parquet history, and report the outcome instead of raising.
 
     Names ignore case. Any `refresh_type` but "full" means delta. Dates are yyyy-MM-dd; without a
     `run_date` it is today in the session's time zone, and without an `open_end` open versions end in
@@ -62,7 +63,7 @@ def call_load(
 
     try:
         source = _find(read_latest, spark, source_table, findings)
-        target = _find(Table.open, spark, target_table, findings)
+        target = _find(open_target, spark, target_table, findings)
         if source is not None and target is not None:
             findings += structural_findings(source.schema, target.latest().schema, spec)
         return refusal(findings, day, mode) if findings else load(source, target, spec, day, mode)

@@ -13,7 +13,7 @@ from dimledger.operators import maintenance
 from dimledger.operators.backfill import splice
 from dimledger.operators.merge import ACTION, upsert
 from dimledger.operators.screening import LOAD, screen
-from dimledger.sources.folders import materialize, scratch_folder
+from dimledger.sources.folders import materialize, new_work_folder, scratch_folder
 from dimledger.sources.tables import PART, Table, retry_conflicts
 from dimledger.spec import HistorySpec
 
@@ -42,8 +42,14 @@ def save_rows(rows: DataFrame, name: str) -> Table:
 
 def compact_history(history: Table, spec: HistorySpec) -> DataFrame:
     """Compact a stored history. Returns its new versions with `versions_joined`, which is not stored."""
-    before = _rewrite_history(history, spec, lambda rows: maintenance.compact(rows, spec))
-    return maintenance.compact(before, spec)
+    attempts = []
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        attempts.append(materialize(maintenance.compact(rows, spec), new_work_folder(history.spark, "compacted")))
+        return attempts[-1]
+
+    _rewrite_history(history, spec, compacted)
+    return attempts[-1]
 
 
 def repair_history(

@@ -236,10 +236,13 @@ def procedure_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     def call(request: Row) -> RunReport:
         arguments = request.asDict()
         prefix = f"call_{arguments.pop('request_id')}".replace("-", "_")
-        for side in ("source_table", "target_table"):
-            arguments[side] = request[side] and work.name(request[side])
-        if (target := (request.target_table or "").lower()) in CALLABLE_TABLES:
-            arguments["target_table"] = work.copy_of(target, prefix).name
+        target = request.target_table
+        if target and target.lower() in CALLABLE_TABLES:
+            work.copy_of(target.lower(), prefix)
+
+        # Whatever was typed, the target can only be this call's copy and never an input table.
+        arguments["target_table"] = target and work.name(f"{prefix}_{target}")
+        arguments["source_table"] = request.source_table and work.name(request.source_table)
         report = call_load(spark, **arguments)
         work.record(prefix, asdict(report))
         return report

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from dimledger.functions.columns import column, quoted
-from dimledger.functions.schemas import align, length_limits, plain_schema
+from dimledger.functions.columns import quoted
+from dimledger.functions.schemas import conform, plain_schema
 from dimledger.sources.catalog import UnknownTableError, read_table, sql_name, sql_text, table_exists
 from dimledger.sources.folders import Folder, OwnFolder
 
@@ -98,11 +98,6 @@ def retry_conflicts(attempt: Callable[[], Result]) -> Result:
     return attempt()
 
 
-def _within_length(name: str, limit: int) -> Column:
-    too_long = F.raise_error(f"{name} exceeds {limit} characters")
-    return F.when(F.length(column(name)) > limit, too_long).otherwise(column(name))
-
-
 class Table:
     """A published table. It keeps no state of its own, so any number of jobs can open the same one."""
 
@@ -144,7 +139,7 @@ class Table:
         No row is copied until a job has to rewrite it. The origin is never written to and must stay
         unchanged until then. A published table is meant to change, so its rows are copied at once.
         """
-        published = _find_published(spark, origin)
+        published = find_published(spark, origin)
         if published is None:
             return cls(spark, name)._begin(Release(1, read_table(spark, origin).schema.json(), origin=origin))
         release = published.latest()
@@ -221,10 +216,9 @@ class Table:
     def write(self, rows: DataFrame, schema: StructType, part: Column | None = None) -> Written:
         """Store rows where no reader looks yet, in one folder per `part` label of letters, digits and dashes."""
         label = F.lit("all") if part is None else part.cast("string")
-        typed = align(rows.withColumn(PART, label), plain_schema(schema).add(PART, StringType()))
-        checked = {name: _within_length(name, limit) for name, limit in length_limits(schema).items()}
+        labelled = conform(rows.withColumn(PART, label), StructType(list(schema)).add(PART, StringType()))
         root = self._data.new_child(f"{WRITE}=")
-        typed.withColumns(checked).write.partitionBy(PART).parquet(root.uri)
+        labelled.write.partitionBy(PART).parquet(root.uri)
         return Written(root, [f"{root.name}/{name}" for name in root.names(f"{PART}=*")])
 
     def publish(self, release: Release) -> None:
@@ -315,11 +309,12 @@ class Table:
 
 def read_latest(spark: SparkSession, name: str) -> DataFrame:
     """Any table by name. A published one is read from its releases, so a missing or stale view does no harm."""
-    published = _find_published(spark, name)
+    published = find_published(spark, name)
     return published.read() if published else read_table(spark, name)
 
 
-def _find_published(spark: SparkSession, name: str) -> Table | None:
+def find_published(spark: SparkSession, name: str) -> Table | None:
+    """The published table of this name, if there is one."""
     try:
         table = Table(spark, name)
     except UnknownTableError:

@@ -7,7 +7,7 @@ import pytest
 
 from dimledger import FAR_FUTURE, Table
 from dimledger.cli import main
-from tests.helpers import FIRST_BATCH, bag, october
+from tests.helpers import FIRST_BATCH, bag, october, staging
 
 COLUMNS = "store_id varchar(5), location varchar(100), value bigint"
 
@@ -58,3 +58,12 @@ def test_a_missing_folder_or_broken_file_does_not_empty_the_staging_table(spark,
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         run("stage", str(files), "{db}.staging", "--columns", COLUMNS)
     assert bag(Table.open(spark, f"{database}.staging")) == bag(FIRST_BATCH)
+
+
+def test_parquet_data_can_be_a_source_but_no_target(spark, run, tmp_path):
+    staging(spark, FIRST_BATCH).write.parquet(str(tmp_path / "export"))
+    run("create", "{db}.stores", "--columns", COLUMNS, "--flag", "")
+    load = ("--parquet", "{db}.export", str(tmp_path / "export"), "load", "--keys", "store_id", "--")
+    assert run(*load, "{db}.export", "{db}.stores")[1][0]["rows_inserted"] == 5
+    with pytest.raises(SystemExit):
+        run(*load, "{db}.stores", "{db}.export")
