@@ -119,10 +119,10 @@ def _unseen(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> DataFrame:
     place, received_at = pack(feed.arrival_order), column(feed.received_at)
     is_old = F.coalesce(received_at <= known.agg(F.max(received_at)).scalar(), F.lit(False))
     known_places = known.select(*columns(feed.keys), place.alias("_known"))
-    stragglers = lookup(messages.where(is_old), known_places, feed.keys, [feed.message_id]).where(
+    stragglers = lookup(messages.where(is_old).distinct(), known_places, feed.keys, [feed.message_id]).where(
         F.col("_known").isNull() | (place > F.col("_known"))
     )
-    return messages.where(~is_old).unionByName(stragglers.drop("_known")).distinct()
+    return messages.where(~is_old).distinct().unionByName(stragglers.drop("_known"))
 
 
 def message_faults(messages: DataFrame, feed: FeedSpec, late_after: timedelta) -> DataFrame:

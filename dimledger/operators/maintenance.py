@@ -83,13 +83,11 @@ def repair(
 
     contests = winners.where(F.col("_rivals") > 1)
     hot = skew.hottest(contests.groupBy(skew.key_hash(["_identity"])).agg(skew.lanes_for(F.sum("_rivals"))))
-    defeat = F.when(pack(names) == F.col("_winner"), "repeated").when(F.col("_winner").isNotNull(), "conflict")
-    judged = skew.join_in_lanes(history.select("*", identity), contests, hot, ["_identity"], names).select(
-        *columns(names), F.coalesce(fault, defeat).alias("reason")
-    )
-    lost_copies = F.col("copies") - (F.col("reason") == "repeated").cast("int")
-    dropped = count_copies(judged.where(F.col("reason").isNotNull())).where(lost_copies > 0)
-    return sound, dropped.select(*columns(names), lost_copies.alias("copies"), "reason")
+    judged = skew.join_in_lanes(count_copies(history).select("*", identity), contests, hot, ["_identity"], names)
+    reason = fault.when(pack(names) != F.col("_winner"), "conflict").otherwise("repeated")
+    lost_copies = F.col("copies") - (reason == "repeated").cast("int")
+    dropped = judged.select(*columns(names), lost_copies.alias("copies"), reason.alias("reason"))
+    return sound, dropped.where(F.col("copies") > 0)
 
 
 def _undone(spec: HistorySpec, last_kept: date) -> tuple[Column, Column]:

@@ -53,44 +53,53 @@ def before_and_after(old: Column, new: Column, names: Sequence[str]) -> list[Col
 def valid_spans(history: DataFrame, spec: HistorySpec, carry: Sequence[str]) -> DataFrame:
     """Disjoint spans of days per key, FROM_DAY to TO_DAY, with the `carry` columns of the valid version.
 
-    A version is cut short when the next one starts. Only if it outlasts that successor can it become
-    valid again, and only until a later version ends no earlier than all before it, which begins a
-    new era. Just those versions are carried forward; a history without overlaps carries none.
+    A version is cut short when the next one starts. If it ends before that, the days in between go
+    to the older versions that are still running, the youngest first.
+    """
+    keys, until = columns(spec.keys), F.col("_until")
+
+    def span(from_day: Column, last_day: Column, version: Column) -> Column:
+        return F.struct(from_day.alias(FROM_DAY), F.least(last_day, until).alias(TO_DAY), version.alias("_version"))
+
+    def resume(spans: Column, older: Column) -> Column:
+        reached = F.element_at(spans, -1)[TO_DAY]
+        resumed = F.array_append(spans, span(reached + 1, older["_last"], older["_version"]))
+        return F.when(reached < F.least(older["_last"], until), resumed).otherwise(spans)
+
+    own = F.array(span(F.col("_first"), F.col("_last"), F.col("_version")))
+    return (
+        _with_suspended(history, spec, carry)
+        .select(*keys, F.inline(F.aggregate(F.reverse("_suspended"), own, resume)))
+        .select(*keys, FROM_DAY, TO_DAY, *unpack(F.col("_version"), carry))
+    )
+
+
+def _with_suspended(history: DataFrame, spec: HistorySpec, carry: Sequence[str]) -> DataFrame:
+    """Each version with the day `_until` its successor starts and the `_suspended` ones that may resume.
+
+    Only a version that outlasts its successor can resume, and only until a later one ends no earlier
+    than all before it, which begins a new era. So in a history without overlaps every list is empty.
     """
     keys, first, last = columns(spec.keys), F.col("_first"), F.col("_last")
     last_day = F.least(spec.last_day(), F.lit(day_number(FAR_FUTURE)))
     by_start = spec.by_key().orderBy(first)
     earlier = (Window.unboundedPreceding, -1)
-    begins_era = last >= F.coalesce(F.max(last).over(by_start.rowsBetween(*earlier)), last)
-    in_era = Window.partitionBy(*keys, "_era").orderBy(first).rowsBetween(*earlier)
+    earlier_in_era = Window.partitionBy(*keys, "_era").orderBy(first).rowsBetween(*earlier)
     outlasting = F.when(F.col("_outlasts"), F.struct(last, "_version"))
-    versions = (
+    return (
         history.where(spec.has_days())
         .select(*keys, spec.first_day().alias("_first"), last_day.alias("_last"), pack(carry).alias("_version"))
         .withColumns(
             {
                 "_until": F.lead(first, 1, FOR_EVER + 1).over(by_start) - 1,
                 "_outlasts": last > F.lead(last).over(by_start),
-                "_begins_era": begins_era,
+                "_begins_era": last >= F.coalesce(F.max(last).over(by_start.rowsBetween(*earlier)), last),
             }
         )
         .withColumn("_era", F.count_if("_begins_era").over(by_start))
-        .withColumn("_suspended", F.collect_list(outlasting).over(in_era))
+        .withColumn("_suspended", F.collect_list(outlasting).over(earlier_in_era))
     )
 
-    def span(from_day: Column, last_day: Column, version: Column) -> Column:
-        to_day = F.least(last_day, F.col("_until"))
-        return F.struct(from_day.alias(FROM_DAY), to_day.alias(TO_DAY), version.alias("_version"))
-
-    def resume(spans: Column, older: Column) -> Column:
-        reached = F.element_at(spans, -1)[TO_DAY]
-        resumed = F.array_append(spans, span(reached + 1, older["_last"], older["_version"]))
-        return F.when(reached < F.least(older["_last"], F.col("_until")), resumed).otherwise(spans)
-
-    own = F.array(span(first, last, F.col("_version")))
-    spans = versions.select(*keys, F.inline(F.aggregate(F.reverse("_suspended"), own, resume)))
-    return spans.select(*keys, FROM_DAY, TO_DAY, *unpack(F.col("_version"), carry))
-
 
 def _spans_within(
     history: DataFrame, spec: HistorySpec, carry: Sequence[str], first: date, last: date

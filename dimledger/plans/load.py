@@ -1,8 +1,9 @@
 """The load job: validate, merge, publish, report.
 
 A load writes the versions that later loads may still change into one folder and those that are
-settled for good into another. Folders without a version of concern are carried over unread, so the
-cost of a load follows the number of current versions, not the length of the history.
+settled for good into another. Parquet's statistics tell which folders hold no version of concern, and
+those are carried over as they are. So the cost of a load follows the number of current versions,
+not the length of the history.
 """
 
 import json
@@ -158,11 +159,19 @@ def stage_load(
 def load_daily_states(states: DataFrame, table: Table, spec: HistorySpec) -> RunReport:
     """Catch up on many days with one merge that equals one delta load per day, in order.
 
-    `states` has one row per key and day, as `daily_states` gives them. Days that are too early for
-    the history are skipped, just as their loads would be refused, so a repeat changes nothing.
+    `states` has the business columns and the day in the start column, once per key and day; otherwise
+    all of it is refused. Days that are too early for the history are skipped, just as their loads would
+    be refused, so a repeat changes nothing.
     """
     day = column(spec.start)
-    first_day, last_day, source_rows = states.agg(F.min(day), F.max(day), F.count("*")).first()
+    if findings := structural_findings(states.drop(day).schema, table.latest().schema, spec):
+        return refusal(findings, mode=Mode.DELTA)
+    first_day, last_day, source_rows, sound_rows = states.agg(
+        F.min(day), F.max(day), F.count("*"), F.count_distinct(day, *columns(spec.keys))
+    ).first()
+    if unsound := source_rows - sound_rows:
+        finding = Finding("source_key", f"{unsound} states lack or repeat their key and day", unsound)
+        return refusal([finding], last_day, Mode.DELTA)
     if not source_rows:
         return RunReport(ACCEPTED, "no days to load", mode=Mode.DELTA)
 

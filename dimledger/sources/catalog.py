@@ -42,10 +42,10 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Make a folder known as a database, unless one of this name exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(Folder(spark, location).uri)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(Folder.at(spark, location).uri)}")
 
 
 def attach_parquet(spark: SparkSession, name: str, path: str) -> None:
     """Make existing Parquet data known as an external table, unless one of this name exists."""
-    location = sql_text(Folder(spark, path).uri)
+    location = sql_text(Folder.at(spark, path).uri)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {sql_name(name)} USING parquet LOCATION {location}")

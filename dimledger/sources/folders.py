@@ -3,46 +3,54 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from copy import copy
-from typing import Self
+from dataclasses import dataclass, field
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@dataclass(frozen=True)
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
-    def __init__(self, spark: SparkSession, uri: str) -> None:
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path_type, self._filter_type = hadoop.Path, hadoop.GlobFilter
-        path = self._path_type(uri)
-        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.uri = self._fs.makeQualified(path).toString()
+    uri: str
+    _fs: JavaObject = field(repr=False)
+    _jvm: JVMView = field(repr=False)
 
-    def __truediv__(self, name: str) -> Self:
-        child = copy(self)
-        child.uri = f"{self.uri}/{name}"
-        return child
+    @staticmethod
+    def at(spark: SparkSession, location: str) -> "Folder":
+        """The folder at a path or URI."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        return Folder(fs.makeQualified(path).toString(), fs, spark._jvm)
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(f"{self.uri}/{name}", self._fs, self._jvm)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rpartition("/")[2]
 
     @property
-    def _path(self):
-        return self._path_type(self.uri)
+    def _path(self) -> JavaObject:
+        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     def exists(self) -> bool:
         """Whether anything is at this place."""
         return self._fs.exists(self._path)
 
-    def make(self) -> Self:
+    def make(self) -> "Folder":
         """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
         return self
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        entries = self._fs.listStatus(self._path, self._filter_type(pattern))
+        entries = self._fs.listStatus(self._path, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
@@ -61,7 +69,7 @@ class Folder:
         finally:
             stream.close()
 
-    def move_to(self, target: Self) -> None:
+    def move_to(self, target: "Folder") -> None:
         """Rename this entry. If `target` is an existing folder, the entry moves into it."""
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
@@ -75,12 +83,7 @@ class OwnFolder(Folder):
     """A folder whose unique name this run made up. No other kind can be removed."""
 
     def __init__(self, parent: Folder, prefix: str) -> None:
-        self.name = f"{prefix}{uuid4().hex}"
-        self._plain = parent / self.name
-        vars(self).update(vars(self._plain))
-
-    def __truediv__(self, name: str) -> Folder:
-        return self._plain / name
+        super().__init__(f"{parent.uri}/{prefix}{uuid4().hex}", parent._fs, parent._jvm)
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
@@ -96,7 +99,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dimledger-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root).new_child(f"{purpose}-")
+    return Folder.at(spark, root).new_child(f"{purpose}-")
 
 
 @contextmanager

@@ -42,7 +42,7 @@ class PlainTable:
 
     def write(self, rows: DataFrame, schema: StructType, part: Column | None = None) -> Written:
         """Store rows beside the table's folder, without parts."""
-        folder = Folder(self.spark, f"{self._location}/..").new_child(self._prefix)
+        folder = Folder.at(self.spark, f"{self._location}/..").new_child(self._prefix)
         conform(rows, schema).write.parquet(folder.uri)
         return Written(folder, [])
 

@@ -54,7 +54,7 @@ class Stage:
 
     def __init__(self, spark: SparkSession, folder: str, csv: CsvFormat = CsvFormat()) -> None:
         self.spark = spark
-        self.folder = Folder(spark, folder)
+        self.folder = Folder.at(spark, folder)
         self.csv = csv
 
     def lines(self) -> DataFrame:

@@ -108,7 +108,7 @@ class Table:
             raise UnknownTableError(f"{name!r} is no table name in a known database")
         self.spark = spark
         self.name = f"{database}.{table}"
-        root = Folder(spark, spark.catalog.getDatabase(quoted(database)).locationUri) / table
+        root = Folder.at(spark, spark.catalog.getDatabase(quoted(database)).locationUri) / table
         self._data, self._releases = root / "data", root / "releases"
 
     @classmethod

@@ -14,6 +14,7 @@ from dimledger.functions.columns import column, columns
 from dimledger.functions.days import date_literal
 from dimledger.operators.backfill import daily_states
 from dimledger.operators.feed import FeedSpec, arrivals, hourly_faults, latest_states, message_faults, real_changes
+from dimledger.operators.structure import require_structure
 from dimledger.plans.load import RunReport, load_daily_states
 from dimledger.sources.folders import scratch_folder
 from dimledger.sources.tables import Mark, Table
@@ -39,8 +40,10 @@ def keep_history_current(
     """Load each key's last message of every day of arrival into the history. The feed must be in arrival order.
 
     A day is loaded once a later one has begun, so a change undone within the day leaves no version.
-    Until then its states wait in a table beside the history; `load_open_day` loads them early.
+    Until then its states wait in a table beside the history; `load_open_day` loads them early. A day
+    that the history refuses is logged as a warning and skipped.
     """
+    require_structure(messages.select(*columns([*feed.keys, *feed.tracked])).schema, history.latest().schema, spec)
     waiting = Table.create(history.spark, _waiting_name(history), _states_by_arrival(messages, feed, spec).schema)
     day = column(spec.start)
 
@@ -53,14 +56,19 @@ def keep_history_current(
             return states.where(F.coalesce(day >= open_day(held), F.lit(True)))
 
         states = waiting.read(waiting.rewrite(advanced, mark=mark))
-        load_daily_states(states.where(day < open_day(states)), history, spec)
+        _load_states(states.where(day < open_day(states)), history, spec)
 
     return for_each_batch(messages, checkpoint, handle)
 
 
 def load_open_day(history: Table, spec: HistorySpec) -> RunReport:
     """Load all that `keep_history_current` still holds back, as when the feed has ended."""
-    return load_daily_states(Table(history.spark, _waiting_name(history)).read(), history, spec)
+    return _load_states(Table(history.spark, _waiting_name(history)).read(), history, spec)
+
+
+def _load_states(states: DataFrame, history: Table, spec: HistorySpec) -> RunReport:
+    business = spec.business(history.latest().schema.names)
+    return load_daily_states(states.select(*columns([*business, spec.start])), history, spec)
 
 
 def _waiting_name(history: Table) -> str:

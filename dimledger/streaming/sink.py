@@ -19,7 +19,7 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     """
 
     def marked(batch: DataFrame, number: int) -> None:
-        query_id = json.loads(Folder(batch.sparkSession, checkpoint).read_text("metadata"))["id"]
+        query_id = json.loads(Folder.at(batch.sparkSession, checkpoint).read_text("metadata"))["id"]
         handle(batch, Mark(query_id, number))
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(marked)

@@ -230,3 +230,12 @@ def test_catching_up_equals_one_load_per_day(spark, database):
 
     repeat = load_daily_states(states, table, STORES)
     assert (repeat.return_code, repeat.rows_inserted, repeat.rows_updated) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("extra", [("A", None, 2, october(1)), (None, None, 1, october(2)), ("B", None, 1, None)])
+def test_catching_up_refuses_states_without_a_key_and_day_of_their_own(spark, database, extra):
+    table = stored(spark, f"{database}.stores")
+    states = literal_rows(spark, [("A", None, 1, october(1)), extra], f"{STAGING}, start_date date")
+    assert "source_key: 1 states" in load_daily_states(states, table, STORES).message
+    assert "column_mismatch" in load_daily_states(states.drop("value"), table, STORES).message
+    assert table.read().isEmpty()

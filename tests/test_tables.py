@@ -130,7 +130,7 @@ def test_a_load_cannot_publish_on_outdated_checks(spark, database):
 def test_scratch_folders_lie_in_the_shared_folder_and_go_away(spark):
     with scratch_folder(spark, "trial") as scratch:
         scratch.write_text("note", "x")
-        assert scratch.uri.startswith(Folder(spark, spark.conf.get("spark.checkpoint.dir")).uri)
+        assert scratch.uri.startswith(Folder.at(spark, spark.conf.get("spark.checkpoint.dir")).uri)
     assert not scratch.exists()
 
 
