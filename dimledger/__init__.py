@@ -8,11 +8,12 @@ from dimledger.plans.load import RunReport, load, load_table
 from dimledger.plans.procedure import call_load
 from dimledger.session import build_session
 from dimledger.sources.stage import CsvFormat, Stage
-from dimledger.sources.tables import ConflictError, Table
+from dimledger.sources.tables import Buckets, ConflictError, Table
 from dimledger.spec import FAR_FUTURE, HistorySpec, Mode
 
 __all__ = [
     "FAR_FUTURE",
+    "Buckets",
     "ConflictError",
     "CsvFormat",
     "HistorySpec",

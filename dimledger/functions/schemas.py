@@ -35,13 +35,28 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
         return F.when(F.length(column(name)) > limit, too_long).otherwise(column(name))
 
     checks = {name: checked(name, limit) for name, limit in length_limits(schema).items()}
-    return align(rows, plain_schema(schema)).withColumns(checks)
+    return pad_fixed_width(align(rows, plain_schema(schema)).withColumns(checks), schema)
+
+
+def pad_fixed_width(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Fill the columns that `schema` declares as CHAR up with spaces, as a table holds them. Nothing is cut."""
+    widths = {find_name(name, rows.columns): width for name, width in _declared_lengths(schema, "char").items()}
+    padded = {
+        name: F.rpad(column(name), F.greatest(F.length(column(name)), F.lit(width)), " ")
+        for name, width in widths.items()
+        if name
+    }
+    return rows.withColumns(padded)
 
 
 def length_limits(schema: T.StructType) -> dict[str, int]:
     """The declared length of each CHAR and VARCHAR column."""
+    return _declared_lengths(schema, "char") | _declared_lengths(schema, "varchar")
+
+
+def _declared_lengths(schema: T.StructType, kind: str) -> dict[str, int]:
     declared = {field.name: field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString()) for field in schema}
-    matches = {name: re.fullmatch(r"(?:var)?char\((\d+)\)", text) for name, text in declared.items()}
+    matches = {name: re.fullmatch(rf"{kind}\((\d+)\)", text) for name, text in declared.items()}
     return {name: int(match[1]) for name, match in matches.items() if match}
 
 

@@ -15,6 +15,8 @@ from dimledger.operators import skew
 from dimledger.operators.timeline import FROM_DAY, TO_DAY
 from dimledger.spec import HistorySpec
 
+_MAX_PAGES = 256
+
 
 def attach_versions(
     facts: DataFrame,
@@ -104,7 +106,7 @@ def _with_days(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def _page_heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_lane: int) -> DataFrame:
-    """The lanes and the page `_cuts` of the hottest keys. The calendar admits under 2,000 cuts per key."""
+    """The lanes and the page `_cuts` of the hottest keys. With _MAX_PAGES cuts each, that is about 50 MB at most."""
     sides = left.select(skew.key_hash(keys), F.lit(1.0).alias("lefts"), F.lit(0.0).alias("rights")).union(
         right.select(skew.key_hash(keys), F.lit(0.0), F.lit(1.0))
     )
@@ -116,7 +118,7 @@ def _page_heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], pai
     loads = sides.groupBy(skew.KEY_HASH).agg(lanes, overload.alias("overload"))
     heavy = skew.hottest(loads, "overload").drop("overload")
 
-    page_size = F.ceil(F.sqrt(F.size("_starts")))
+    page_size = F.ceil(F.greatest(F.sqrt(F.size("_starts")), F.size("_starts") / _MAX_PAGES))
     cuts = F.filter("_starts", lambda _, position: position % page_size == 0)
     return (
         right.select(skew.key_hash(keys), "_first")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import column, columns
 from dimledger.functions.days import date_literal
+from dimledger.functions.schemas import pad_fixed_width
 from dimledger.operators.merge import ACTION, INSERTED, KEPT, UPDATED, merge_daily_loads, merge_load
 from dimledger.operators.structure import Finding, structural_findings
 from dimledger.operators.validation import (
@@ -140,6 +141,7 @@ def stage_load(
         return StagedLoad(table, base, refusal(findings, run_date, mode))
 
     history, carried_over = table.split(base, concerns_load(spec, run_date))
+    source = pad_fixed_width(align_source(source, history, spec), base.declared_schema)
     census = take_census(source, history, spec, run_date).first()
     if findings := data_findings(census):
         return StagedLoad(table, base, replace(refusal(findings, run_date, mode), source_rows=census.source_rows))
@@ -147,6 +149,7 @@ def stage_load(
     unchanged = StagedLoad(table, base, _acceptance(run_date, mode, census.source_rows))
     if mode is Mode.DELTA and census.source_rows == 0:
         return unchanged
+    source = _beside_history(source, base)
     if mode is Mode.DELTA and _is_small(census):
         merged = _merge_small_delta(source, history, spec, run_date)
     else:
@@ -163,9 +166,10 @@ def load_daily_states(states: DataFrame, table: Table, spec: HistorySpec) -> Run
     all of it is refused. Days that are too early for the history are skipped, just as their loads would
     be refused, so a repeat changes nothing.
     """
-    day = column(spec.start)
-    if findings := structural_findings(states.drop(day).schema, table.latest().schema, spec):
+    day, layout = column(spec.start), table.latest()
+    if findings := structural_findings(states.drop(day).schema, layout.schema, spec):
         return refusal(findings, mode=Mode.DELTA)
+    states = pad_fixed_width(states, layout.declared_schema)
     first_day, last_day, source_rows, sound_rows = states.agg(
         F.min(day), F.max(day), F.count("*"), F.count_distinct(day, *columns(spec.keys))
     ).first()
@@ -182,13 +186,19 @@ def load_daily_states(states: DataFrame, table: Table, spec: HistorySpec) -> Run
         (from_day,) = earliest_run_date(history, spec).select(earliest).first()
         if findings := data_findings(take_census(states.limit(0), history, spec, from_day).first()):
             return StagedLoad(table, base, refusal(findings, last_day, Mode.DELTA)).publish()
-        merged = merge_daily_loads(states.where(day >= date_literal(from_day)), history, spec, from_day)
+        admitted = _beside_history(states.where(day >= date_literal(from_day)), base)
+        merged = merge_daily_loads(admitted, history, spec, from_day)
         unchanged = StagedLoad(table, base, _acceptance(last_day, Mode.DELTA, source_rows))
         return _write(unchanged, merged, carried_over, spec).publish()
 
     return retry_conflicts(attempt)
 
 
+def _beside_history(source: DataFrame, base: Release) -> DataFrame:
+    """A validated source in the history's buckets, if it has any, so that the merge moves no version."""
+    return base.buckets.distribute(source) if base.is_in_buckets else source
+
+
 def _is_small(census: Row) -> bool:
     size = census.source_key_bytes + census.source_rows * _BYTES_PER_HASH_ENTRY
     return size <= BROADCAST_KEY_BYTES and census.source_rows <= census.current_rows * _BROADCAST_SHARE_OF_KEYS
@@ -196,7 +206,7 @@ def _is_small(census: Row) -> bool:
 
 def _merge_small_delta(source: DataFrame, history: DataFrame, spec: HistorySpec, run_date: date) -> DataFrame:
     """As `merge_load`, but only the versions of the delta's own keys are shuffled."""
-    keys = F.broadcast(align_source(source, history, spec).select(*columns(spec.keys)))
+    keys = F.broadcast(source.select(*columns(spec.keys)))
     named, others = (history.join(keys, list(spec.keys), how) for how in ("left_semi", "left_anti"))
     return merge_load(source, named, spec, run_date).unionByName(others.withColumn(ACTION, F.lit(KEPT)))
 
@@ -210,10 +220,10 @@ def _looks_like_rerun(staged: StagedLoad) -> bool:
 
 def _write(unchanged: StagedLoad, merged: DataFrame, carried_over: Sequence[str], spec: HistorySpec) -> StagedLoad:
     """Store a merge result and count its changes in the same pass. Without changes nothing is kept."""
-    report, observation = unchanged.report, Observation()
+    base, report, observation = unchanged.base, unchanged.report, Observation()
     counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)]
     part = F.when(concerns_load(spec, report.run_date), "live").otherwise("settled")
-    written = unchanged.table.write(merged.observe(observation, *counts), unchanged.base.declared_schema, part)
+    written = unchanged.table.write(merged.observe(observation, *counts), base, part, base.is_in_buckets)
     inserted, updated = observation.get[INSERTED], observation.get[UPDATED]
     if not (inserted or updated):
         written.root.remove()

@@ -104,7 +104,7 @@ def add_placeholders(history: Table, facts: DataFrame, spec: HistorySpec, day: C
     def attempt() -> int:
         base = history.latest()
         placeholders = maintenance.placeholder_versions(facts, history.read(base), spec, day)
-        written = history.write(placeholders, base.declared_schema)
+        written = history.write(placeholders, base)
         history.publish_written(base.next(folders=[*base.folders, *written.folders]), written)
         return history.read(base.next(folders=written.folders, origin=None)).count()
 

@@ -273,7 +273,8 @@ def stored_batches(work: Workspace) -> Table:
 def run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the queued runs in order. The job stops halfway and resumes from what is stored."""
     work = Workspace(spark, data_dir)
-    runs, batches, history = work.read("load_runs"), stored_batches(work), work.copy_of("store_history")
+    runs, batches = work.read("load_runs"), stored_batches(work)
+    history = work.copy_of("store_history")
     backlog.work_off(runs, batches, history, STORES, stop_after=runs.count() // 2)
 
     resumed = Table.open(spark, history.name)

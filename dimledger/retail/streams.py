@@ -28,6 +28,7 @@ from dimledger.retail.model import (
     STORES,
     Workspace,
 )
+from dimledger.sources.tables import Buckets, Table
 from dimledger.streaming import facts, feed, loads
 from dimledger.streaming.replay import replay
 from dimledger.streaming.sink import drain
@@ -55,10 +56,12 @@ def stage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arriving_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a store history from nothing by loading each run as it is announced."""
+    """Build a store history from nothing, with a bucket per core, by loading each run as it is announced."""
     work = Workspace(spark, data_dir)
     batches = stored_batches(work)
-    history = work.create("stores", STORES.history_schema(plain_schema(STAGING_SCHEMA)))
+    schema = STORES.history_schema(plain_schema(STAGING_SCHEMA))
+    buckets = Buckets(STORES.keys, spark.sparkContext.defaultParallelism)
+    history = Table.create(spark, work.name("stores"), schema, buckets)
 
     def job(runs: DataFrame) -> DataStreamWriter:
         return loads.apply_arriving_runs(runs, batches, history, STORES, work.checkpoint)

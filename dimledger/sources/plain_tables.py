@@ -3,7 +3,6 @@
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from dimledger.functions.schemas import conform
 from dimledger.sources.catalog import UnknownTableError, read_table, sql_name, sql_text, table_exists
@@ -40,10 +39,10 @@ class PlainTable:
         """All rows, because no folder can be carried over."""
         return read_table(self.spark, self.name), []
 
-    def write(self, rows: DataFrame, schema: StructType, part: Column | None = None) -> Written:
-        """Store rows beside the table's folder, without parts."""
+    def write(self, rows: DataFrame, base: Release, part: Column | None = None, in_buckets: bool = False) -> Written:
+        """Store rows beside the table's folder, without parts or buckets."""
         folder = Folder.at(self.spark, f"{self._location}/..").new_child(self._prefix)
-        conform(rows, schema).write.parquet(folder.uri)
+        conform(rows, base.declared_schema).write.parquet(folder.uri)
         return Written(folder, [])
 
     def publish_written(self, release: Release, written: Written) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from dimledger.functions.columns import quoted
+from dimledger.functions.columns import columns, quoted
 from dimledger.functions.schemas import conform, plain_schema
 from dimledger.sources.catalog import UnknownTableError, read_table, sql_name, sql_text, table_exists
 from dimledger.sources.folders import Folder, OwnFolder
@@ -47,6 +47,17 @@ class Mark(NamedTuple):
     position: int
 
 
+class Buckets(NamedTuple):
+    """Spark's bucketing of a history by its business key, which spares loads the shuffle of its versions."""
+
+    keys: Sequence[str]
+    number: int
+
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each bucket together in one task."""
+        return rows.repartition(self.number, *columns(self.keys))
+
+
 @dataclass(frozen=True)
 class Release:
     """One state of a table.
@@ -58,6 +69,7 @@ class Release:
 
     number: int
     schema_json: str
+    buckets: Buckets | None = None
     folders: Sequence[str] = ()
     origin: str | None = None
     marks: Mapping[str, int] = field(default_factory=dict)
@@ -73,6 +85,11 @@ class Release:
         """The columns as a DataFrame holds them."""
         return plain_schema(self.declared_schema)
 
+    @property
+    def is_in_buckets(self) -> bool:
+        """Whether all rows lie in buckets. Those of a clone do once they have been rewritten."""
+        return self.buckets is not None and self.origin is None
+
     def has(self, mark: Mark | None) -> bool:
         """Whether the write at this mark is already part of the table."""
         return mark is not None and mark.sequence in self.marks and self.marks[mark.sequence] >= mark.position
@@ -119,21 +136,21 @@ class Table:
         return table
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, schema: StructType) -> Self:
+    def create(cls, spark: SparkSession, name: str, schema: StructType, buckets: Buckets | None = None) -> Self:
         """Create an empty table, or open it if it exists."""
-        return cls(spark, name)._begin(Release(1, schema.json()))
+        return cls(spark, name)._begin(Release(1, schema.json(), buckets))
 
     @classmethod
     def create_or_replace(cls, spark: SparkSession, name: str, schema: StructType) -> Self:
         """An empty table with this schema, whatever the name held before. Old releases stay readable."""
         table = cls.create(spark, name, schema)
         base = table.latest()
-        if base.folders or base.origin or base.schema_json != schema.json():
+        if base.folders or base.origin or base.buckets or base.schema_json != schema.json():
             table.publish(Release(base.number + 1, schema.json()))
         return table
 
     @classmethod
-    def clone(cls, spark: SparkSession, name: str, origin: str) -> Self:
+    def clone(cls, spark: SparkSession, name: str, origin: str, buckets: Buckets | None = None) -> Self:
         """Create a copy of any table or view, or open the copy if it exists.
 
         No row is copied until a job has to rewrite it. The origin is never written to and must stay
@@ -141,9 +158,9 @@ class Table:
         """
         published = find_published(spark, origin)
         if published is None:
-            return cls(spark, name)._begin(Release(1, read_table(spark, origin).schema.json(), origin=origin))
+            return cls(spark, name)._begin(Release(1, read_table(spark, origin).schema.json(), buckets, origin=origin))
         release = published.latest()
-        table = cls.create(spark, name, release.declared_schema)
+        table = cls.create(spark, name, release.declared_schema, buckets)
         if table.latest().number == 1:
             table.append(published.read(release), mark=Mark("clone", 0))
         return table
@@ -176,7 +193,8 @@ class Table:
 
     def release(self, number: int) -> Release:
         """An earlier state of the table, by its number."""
-        return Release(**json.loads((self._releases / f"{number:010d}").read_text(_RELEASE_FILE)))
+        release = Release(**json.loads((self._releases / f"{number:010d}").read_text(_RELEASE_FILE)))
+        return replace(release, buckets=release.buckets and Buckets(*release.buckets))
 
     def reports(self, schema: str) -> DataFrame:
         """The `release` number and the report, with the fields in `schema`, of each release that has one."""
@@ -211,16 +229,33 @@ class Table:
         if len(touched) > 1:
             matches = self._scan(replace(release, origin=None)).where(condition)
             touched = [folder for (folder,) in matches.select(WRITE, PART).distinct().selectExpr(_FOLDER_SQL).collect()]
-        return self.read(replace(release, folders=touched)), sorted(set(release.folders) - set(touched))
+        affected, untouched = replace(release, folders=touched), sorted(set(release.folders) - set(touched))
+        if release.is_in_buckets:
+            # Only the catalog knows of buckets, and a union keeps them only without the table's qualifier.
+            return self.spark.sql(self._register(affected)).toDF(*release.schema.names), untouched
+        return self.read(affected), untouched
+
+    def write(self, rows: DataFrame, base: Release, part: Column | None = None, in_buckets: bool = False) -> Written:
+        """Store rows in the layout of `base` where no reader looks yet, in one folder per `part` label.
 
-    def write(self, rows: DataFrame, schema: StructType, part: Column | None = None) -> Written:
-        """Store rows where no reader looks yet, in one folder per `part` label of letters, digits and dashes."""
+        Labels are letters, digits and dashes. `in_buckets` says that the rows need not be distributed.
+        """
         label = F.lit("all") if part is None else part.cast("string")
-        labelled = conform(rows.withColumn(PART, label), StructType(list(schema)).add(PART, StringType()))
+        rows = conform(rows.withColumn(PART, label), base.declared_schema.add(PART, StringType()))
         root = self._data.new_child(f"{WRITE}=")
-        labelled.write.partitionBy(PART).parquet(root.uri)
+        if base.buckets:
+            self._write_buckets(rows if in_buckets else base.buckets.distribute(rows), base.buckets, root)
+        else:
+            rows.write.partitionBy(PART).parquet(root.uri)
         return Written(root, [f"{root.name}/{name}" for name in root.names(f"{PART}=*")])
 
+    def _write_buckets(self, rows: DataFrame, buckets: Buckets, folder: OwnFolder) -> None:
+        """Spark writes buckets only for a catalog table. Dropping that external table keeps its files."""
+        name = sql_name(f"{self.name}_{folder.name.replace('=', '_')}")
+        writer = rows.write.partitionBy(PART).bucketBy(buckets.number, *buckets.keys)
+        writer.saveAsTable(name, format="parquet", path=folder.uri)
+        self.spark.sql(f"DROP TABLE {name}")
+
     def publish(self, release: Release) -> None:
         """Make a release the table's state, or raise ConflictError if its number is taken.
 
@@ -243,7 +278,7 @@ class Table:
         base = self.latest()
         if base.has(mark):
             return
-        written = self.write(rows, base.declared_schema, part)
+        written = self.write(rows, base, part)
         while not base.has(mark):
             try:
                 self.publish(base.next(mark, folders=[*base.folders, *written.folders]))
@@ -261,7 +296,7 @@ class Table:
             base = self.latest()
             if base.has(mark):
                 return base
-            written = self.write(change(self.read(base)), base.declared_schema, part)
+            written = self.write(change(self.read(base)), base, part)
             return self.publish_written(base.next(mark, folders=written.folders, origin=None), written)
 
         return retry_conflicts(attempt)
@@ -285,22 +320,25 @@ class Table:
         retired = {folder for release in releases for folder in release.folders} - needed
         return sorted((self._data / folder).uri for folder in retired)
 
-    def _expose(self, release: Release) -> None:
-        """Point the view at a release. It selects the release's folders from a table that holds all of them."""
-        schema = release.declared_schema.toNullable()
-        files = sql_name(f"{self.name}__files_{zlib.crc32(release.schema_json.encode()):08x}")
+    def _register(self, release: Release) -> str:
+        """Add a release's folders to the catalog table that holds all of them. Returns the query for their rows."""
+        schema, clustering = release.declared_schema.toNullable(), ""
+        if buckets := release.buckets:
+            clustering = f"CLUSTERED BY ({_column_list(buckets.keys)}) INTO {buckets.number} BUCKETS"
+        layout = f"({schema.toDDL()}) USING parquet PARTITIONED BY ({WRITE} string, {PART} string) {clustering}"
+        files = sql_name(f"{self.name}__files_{zlib.crc32(layout.encode()):08x}")
         if not self.spark.catalog.tableExists(files):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({WRITE} string, {PART} string) LOCATION {sql_text(self._data.make().uri)}"
-            )
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {files} {layout} LOCATION {sql_text(self._data.make().uri)}")
         if release.folders:
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(_partition_sql, release.folders))}")
+        folders = ", ".join(map(sql_text, release.folders)) or "NULL"
+        return f"SELECT {_column_list(schema.names)} FROM {files} WHERE {_FOLDER_SQL} IN ({folders})"
 
-        select = f"SELECT {', '.join(map(quoted, schema.names))} FROM"
-        query = f"{select} {files} WHERE {_FOLDER_SQL} IN ({', '.join(map(sql_text, release.folders)) or 'NULL'})"
+    def _expose(self, release: Release) -> None:
+        """Point the view at a release, or at a later one if that has appeared meanwhile."""
+        query = self._register(release)
         if release.origin:
-            query += f" UNION ALL {select} {sql_name(release.origin)}"
+            query += f" UNION ALL SELECT {_column_list(release.schema.names)} FROM {sql_name(release.origin)}"
         verb = "ALTER VIEW" if table_exists(self.spark, self.name) else "CREATE VIEW IF NOT EXISTS"
         self.spark.sql(f"{verb} {sql_name(self.name)} AS {query}")
         if self._is_published(release.number + 1):
@@ -322,6 +360,10 @@ def find_published(spark: SparkSession, name: str) -> Table | None:
     return table if table.exists() else None
 
 
+def _column_list(names: Sequence[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
 def _partition_sql(folder: str) -> str:
     labels = (level.split("=") for level in folder.split("/"))
     return f"PARTITION ({', '.join(f'{name} = {sql_text(label)}' for name, label in labels)})"

@@ -8,13 +8,14 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from dimledger import HistorySpec, Table
+from dimledger import Buckets, HistorySpec, Table
 from dimledger.sources.literals import literal_rows
 
 STORES = HistorySpec(["store_id"])
 STAGING = "store_id string, location string, value bigint"
 HISTORY = f"{STAGING}, start_date date, end_date date, active_flag string"
 
+# Five sample stores, and their next state: two changed, one gone and one new.
 FIRST_BATCH = [
     ("A0001", "London", 1000),
     ("B0001", "US", 2000),
@@ -43,8 +44,8 @@ def history(spark, rows) -> DataFrame:
     return literal_rows(spark, rows, HISTORY)
 
 
-def stored(spark, name: str, rows=(), schema: str = HISTORY) -> Table:
-    table = Table.create(spark, name, StructType.fromDDL(schema))
+def stored(spark, name: str, rows=(), schema: str = HISTORY, buckets: Buckets | None = None) -> Table:
+    table = Table.create(spark, name, StructType.fromDDL(schema), buckets)
     if rows:
         table.append(literal_rows(spark, rows, schema))
     return table

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dimledger import FAR_FUTURE, HistorySpec, StructureError, Table, apply_load, change_set, load, load_table
+from dimledger import FAR_FUTURE, Buckets, HistorySpec, StructureError, Table, apply_load, change_set, load, load_table
 from dimledger.operators.merge import ACTION, upsert
 from dimledger.plans.load import load_daily_states, today
 from dimledger.sources.literals import literal_rows
@@ -173,10 +173,14 @@ def as_dicts(rows) -> list[dict]:
     return [dict(zip(("store_id", "location", "value"), row)) for row in rows]
 
 
-@pytest.mark.parametrize("spec", [STORES, NULL_ENDED], ids=["far future", "null end"])
-def test_a_random_series_matches_row_by_row_loads(spark, database, spec):
+@pytest.mark.parametrize(
+    ("spec", "buckets"),
+    [(STORES, None), (NULL_ENDED, None), (STORES, Buckets(STORES.keys, 3))],
+    ids=["far future", "null end", "buckets"],
+)
+def test_a_random_series_matches_row_by_row_loads(spark, database, spec, buckets):
     pick = random.Random(7)
-    table, expected = stored(spark, f"{database}.stores"), []
+    table, expected = stored(spark, f"{database}.stores", buckets=buckets), []
     sizes_and_days = [(150, 1), (150, 1), (4, 1), (150, 3), (4, 2), (4, 3), (150, 3), (4, 4), (0, 6), (150, 5), (4, 6)]
     for size, day in sizes_and_days:
         keys = pick.sample(range(200), size)
@@ -210,7 +214,8 @@ def test_every_load_keeps_the_invariants(spark, runs):
     assert bag(current) == bag(source) if full else bag(current) >= bag(source)
 
 
-def test_catching_up_equals_one_load_per_day(spark, database):
+@pytest.mark.parametrize("buckets", [None, Buckets(STORES.keys, 3)])
+def test_catching_up_equals_one_load_per_day(spark, database, buckets):
     pick = random.Random(3)
 
     def batch():
@@ -219,7 +224,7 @@ def test_catching_up_equals_one_load_per_day(spark, database):
     expected = []
     for day in (1, 3, 3):
         expected = brute_force.load(as_dicts(batch()), expected, STORES, october(day), full=True).rows
-    table = stored(spark, f"{database}.stores", [tuple(row.values()) for row in expected])
+    table = stored(spark, f"{database}.stores", [tuple(row.values()) for row in expected], buckets=buckets)
 
     days = {october(day): batch() for day in (2, 3, 4, 5, 9)}
     for day, rows in days.items():

@@ -5,7 +5,7 @@ import pytest
 from dimledger import FAR_FUTURE, ConflictError, Table, call_load, load
 from dimledger.plans.load import stage_load
 from dimledger.sources.plain_tables import open_target
-from tests.helpers import FIRST_BATCH, SECOND_BATCH, STORES, bag, october, staging
+from tests.helpers import FIRST_BATCH, SECOND_BATCH, STORES, bag, october, staging, stored
 
 BUSINESS = "store_id varchar(5), location varchar(100), value integer"
 AUDIT = "start_date date, end_date date, active_flag char(1)"
@@ -57,3 +57,11 @@ def test_other_layouts_are_refused(spark, database, layout):
     report = call_load(spark, f"{database}.staging", f"{database}.stores", ["store_id"])
     assert not report.accepted
     assert "clone it" in report.message
+
+
+def test_fixed_width_text_is_padded_so_that_a_rerun_finds_no_change(spark, database):
+    columns = f"store_id char(8), location char(20), value bigint, {AUDIT}"
+    spark.sql(f"CREATE TABLE {database}.plain ({columns}) USING parquet")
+    for target in (open_target(spark, f"{database}.plain"), stored(spark, f"{database}.published", schema=columns)):
+        reports = [load(staging(spark, SECOND_BATCH), target, STORES, october(day)) for day in (26, 27)]
+        assert [report.rows_inserted for report in reports] == [5, 0]

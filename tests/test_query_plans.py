@@ -7,9 +7,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from dimledger import Table, apply_load, load
+from dimledger import Buckets, Table, apply_load, load
 from dimledger.retail import checks, dry_runs, planning, reports
-from dimledger.retail.model import RUN_DATE, STORES, Workspace, read
+from dimledger.retail.model import NEXT_RUN_DATE, PRICES, RUN_DATE, STORES, Workspace, read
+from tests.helpers import bag
 
 
 def plan_of(rows) -> str:
@@ -41,15 +42,36 @@ def test_a_merge_is_one_shuffle(large, data_dir, mode):
     assert operators_in(apply_load(source, history, STORES, RUN_DATE, mode)).count("Exchange") == 1
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The DataFrames that are written to tables during the test."""
+    written, write = [], Table.write
+    monkeypatch.setattr(Table, "write", lambda table, rows, *rest: written.append(rows) or write(table, rows, *rest))
+    return written
+
+
 @pytest.mark.parametrize(("byte_limit", "broadcasts"), [(10_000, True), (100, False)])
-def test_a_delta_is_broadcast_only_if_its_measured_size_allows(large, data_dir, monkeypatch, byte_limit, broadcasts):
-    plans, write = [], Table.write
+def test_a_delta_is_broadcast_only_if_its_size_allows(large, data_dir, monkeypatch, writes, byte_limit, broadcasts):
     monkeypatch.setattr("dimledger.plans.load.BROADCAST_KEY_BYTES", byte_limit)
-    monkeypatch.setattr(Table, "write", lambda table, rows, *rest: plans.append(rows) or write(table, rows, *rest))
     work = Workspace(large, data_dir)
     few_stores = work.read("store_delta").orderBy("store_id").limit(3)
     assert load(few_stores, work.copy_of("store_history"), STORES, RUN_DATE).accepted
-    assert ("BroadcastExchange" in operators_in(plans[0])) == broadcasts
+    assert ("BroadcastExchange" in operators_in(writes[0])) == broadcasts
+
+
+def test_a_bucketed_history_is_merged_in_place_and_keeps_few_files(large, data_dir, writes):
+    work = Workspace(large, data_dir)
+    snapshot = work.read("price_snapshot")
+    plain = work.copy_of("price_history")
+    bucketed = Table.clone(large, work.name("bucketed"), work.attach("price_history"), Buckets(PRICES.keys, 4))
+    for table in (plain, bucketed):
+        load(snapshot.where("on_promo"), table, PRICES, RUN_DATE, "full")
+        load(snapshot, table, PRICES, NEXT_RUN_DATE, "full")
+
+    assert operators_in(writes[-1]).count("Exchange") == 1
+    assert "REPARTITION_BY_NUM" in plan_of(writes[-1])
+    assert len([file for file in bucketed.read().inputFiles() if "=live/" in file]) <= 4
+    assert bag(large.table(bucketed.name).drop("tags", "tax_rate")) == bag(plain.read().drop("tags", "tax_rate"))
 
 
 @pytest.mark.parametrize(

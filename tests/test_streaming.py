@@ -1,6 +1,7 @@
 """Streaming jobs with redeliveries across batches, and a crash before each of their publishing steps."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -166,6 +167,8 @@ def test_each_file_loads_once_even_beside_a_wildcard_name(spark, database, tmp_p
     stage = Stage(spark, str(tmp_path / "stage"))
     staging = stored(spark, f"{database}.staging", schema=f"file_name string, {STAGING}")
     quarantine = Table.create(spark, f"{database}.rejected", QUARANTINE_SCHEMA)
+
+    # The files and their one bad line are made up for the test.
     names = ["a.csv.gz", "b.csv.gz", "b[1].csv.gz"]
     for delivery in (names[:1], names[1:]):
         for name in delivery:
@@ -183,3 +186,34 @@ def test_a_new_checkpoint_in_the_old_place_is_not_taken_for_a_repeat(spark, data
         drain(for_each_batch(stream, checkpoint, lambda batch, mark: table.append(batch, mark=mark)))
         (tmp_path / "checkpoint").rename(tmp_path / f"checkpoint{number}")
     assert bag(table) == bag([(0,), (0,), (1,)])
+
+
+def test_a_reader_in_another_session_sees_only_whole_loads_of_a_running_stream(spark, database, tmp_path, checkpoint):
+    stores, days = [f"S{number}" for number in range(50)], range(2, 7)
+    table = stored(spark, f"{database}.stores", [(store, "York", 1, october(1), None, "Y") for store in stores])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def send_days() -> None:
+        stream = spark.readStream.schema(FEED_SCHEMA).parquet(str(inbox), recursiveFileLookup=True)
+        query = feed.keep_history_current(stream, FEED, table, STORES, checkpoint).start()
+        try:
+            for day in days:
+                sent = [message(100 * day + number, store, day, at(day, 9)) for number, store in enumerate(stores)]
+                literal_rows(spark, sent, FEED_SCHEMA.toDDL()).write.parquet(str(tmp_path / f"day{day}"))
+                (tmp_path / f"day{day}").rename(inbox / f"day{day}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    reader, views = spark.newSession(), []
+    with ThreadPoolExecutor(1) as pool:
+        sender, finished = pool.submit(send_days), False
+        while not finished:
+            finished = sender.done()
+            views.append(bag(reader.table(table.name).select("value", "active_flag")))
+        sender.result()
+
+    whole = [bag([(day, "N") for day in range(1, last)] * 50 + [(last, "Y")] * 50) for last in range(1, days[-1])]
+    assert all(view in whole for view in views)
+    assert views[-1] == whole[-1]
