@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import all_of, column, columns, pack, quoted, unpack
-from dimledger.functions.comparison import comparable, differs
+from dimledger.functions.comparison import differs
 from dimledger.functions.schemas import align
 from dimledger.operators.structure import require_structure
 from dimledger.operators.versions import align_source, close_versions, open_versions
@@ -34,6 +34,9 @@ UPDATED = "updated"
 # A source row that brings nothing new, or a stored row that is overwritten. It is not in the result.
 _DISCARDED = "discarded"
 
+# The `_role` of a row in a load: opened and closed again on the run date, current, or from the source.
+_DROPPED, _CURRENT, _OFFERED = range(3)
+
 
 def apply_load(
     source: DataFrame, history: DataFrame, spec: HistorySpec, run_date: date, mode: str = Mode.DELTA
@@ -55,31 +58,29 @@ def merge_load(
     opened = open_versions(align_source(source, history, spec), spec, run_date)
     rows, bystanders = _line_up(opened, history, spec, run_date)
 
-    state_type = rows.schema["_offered"].dataType
-    offered, current = comparable(F.col("_offered"), state_type), comparable(F.col("_current"), state_type)
-    by_key, starts_today = spec.by_key(), spec.starts_on(run_date)
-
-    # A dry run on an unchecked history may meet several current versions. All of them equal the
-    # source row if the least and the greatest do.
-    rows = rows.withColumns(
+    is_offered, is_current = F.col("_role") == _OFFERED, F.col("_role") == _CURRENT
+    by_key, starts_today, wanted = spec.by_key(), spec.starts_on(run_date), F.col("_wanted")
+    is_outdated = F.when(wanted.isNull(), Mode.parse(mode) is Mode.FULL).otherwise(
+        differs(F.col("_state"), wanted, rows.schema["_state"].dataType)
+    )
+    compared = rows.withColumn("_wanted", F.max_by("_state", F.when(is_offered, 1)).over(by_key))
+    judged = compared.withColumn("_outdated", is_current & is_outdated).withColumns(
         {
-            "_wanted": F.max(offered).over(by_key),
-            "_least": F.min(current).over(by_key),
-            "_greatest": F.max(current).over(by_key),
-            "_day_taken": F.max(F.col("_offered").isNull() & starts_today).over(by_key),
+            "_in_source": F.bool_or(is_offered).over(by_key),
+            "_has_current": F.bool_or(is_current).over(by_key),
+            "_has_outdated": F.bool_or("_outdated").over(by_key),
+            "_day_taken": F.bool_or(~is_offered & starts_today).over(by_key),
         }
     )
 
-    wanted = F.col("_wanted")
-    opens = wanted.isNotNull() & ~(wanted.eqNullSafe(F.col("_least")) & wanted.eqNullSafe(F.col("_greatest")))
-    outdated = F.coalesce(current != wanted, F.lit(Mode.parse(mode) is Mode.FULL))
+    opens = F.col("_in_source") & (~F.col("_has_current") | F.col("_has_outdated"))
     action = (
-        F.when(offered.isNotNull() & opens, _opening_action(F.col("_day_taken")))
-        .when(offered.isNotNull() | (opens & starts_today), _DISCARDED)
-        .when(current.isNotNull() & outdated, UPDATED)
+        F.when(is_offered & opens, _opening_action(F.col("_day_taken")))
+        .when(is_offered | (opens & starts_today), _DISCARDED)
+        .when(F.col("_outdated"), UPDATED)
         .otherwise(KEPT)
     )
-    return _settle(rows.withColumn(ACTION, action), bystanders, spec, run_date)
+    return _settle(judged.withColumn(ACTION, action), bystanders, spec, run_date)
 
 
 def merge_daily_loads(states: DataFrame, history: DataFrame, spec: HistorySpec, first_day: date) -> DataFrame:
@@ -93,28 +94,26 @@ def merge_daily_loads(states: DataFrame, history: DataFrame, spec: HistorySpec,
     opened = align(open_versions(states, spec, column(spec.start)), history.schema)
     rows, bystanders = _line_up(opened, history, spec, first_day)
 
-    is_offered, state = F.col("_offered").isNotNull(), F.coalesce("_offered", "_current")
+    is_offered, is_current = F.col("_role") == _OFFERED, F.col("_role") == _CURRENT
 
-    # Stored rows have no `_day` and sort first, the current one directly before the first offered state.
-    in_order = spec.by_key().orderBy("_day", "_is_current")
+    # A key's rows sort by role, so its current version comes directly before its first offered state.
+    in_order = spec.by_key().orderBy("_role", "_day")
     changes = (
-        rows.withColumns(
-            {"_day": F.when(is_offered, column(spec.start)), "_is_current": F.col("_current").isNotNull()}
-        )
-        .withColumn("_before", F.coalesce(F.lag("_offered").over(in_order), F.lag("_current").over(in_order)))
-        .where(~is_offered | differs(state, F.col("_before"), rows.schema["_offered"].dataType))
+        rows.withColumn("_day", F.when(is_offered, column(spec.start)))
+        .withColumn("_before", F.when(F.lag("_role").over(in_order) != _DROPPED, F.lag("_state").over(in_order)))
+        .where(~is_offered | differs(F.col("_state"), F.col("_before"), rows.schema["_state"].dataType))
         .withColumns(
             {
                 "_next_day": F.lead("_day").over(in_order),
                 "_first_change": F.min("_day").over(spec.by_key()),
-                "_day_taken": F.max(~is_offered & spec.starts_on(first_day)).over(spec.by_key()),
+                "_day_taken": F.bool_or(~is_offered & spec.starts_on(first_day)).over(spec.by_key()),
             }
         )
     )
     action = (
         F.when(is_offered, _opening_action(F.col("_day_taken") & spec.starts_on(first_day)))
         .when(column(spec.start) == F.col("_first_change"), _DISCARDED)
-        .when(F.col("_is_current") & F.col("_next_day").isNotNull(), UPDATED)
+        .when(is_current & F.col("_next_day").isNotNull(), UPDATED)
         .otherwise(KEPT)
     )
     next_day = F.col("_next_day")
@@ -129,25 +128,20 @@ def _opening_action(overwrites: Column) -> Column:
 def _line_up(opened: DataFrame, history: DataFrame, spec: HistorySpec, day: date) -> tuple[DataFrame, DataFrame]:
     """Split into the rows that take part in a load on `day` and the versions that cannot change.
 
-    A row that takes part has its tracked columns in one of three structs: `_offered` by the source,
-    `_current`, or `_dropped` if it was opened and closed again on that day.
+    A row that takes part has a `_role`, and its tracked columns in the struct `_state`.
     """
-    tracked = pack(spec.tracked(history.columns))
-    identity = columns([*spec.keys, *spec.audit])
+    layout = [*columns([*spec.keys, *spec.audit]), pack(spec.tracked(history.columns)).alias("_state")]
     is_current = spec.is_current()
     at_stake = is_current | spec.starts_on(day)
-    stored = history.where(at_stake).select(
-        *identity, F.when(is_current, tracked).alias("_current"), F.when(~is_current, tracked).alias("_dropped")
-    )
-    rows = stored.unionByName(opened.select(*identity, tracked.alias("_offered")), allowMissingColumns=True)
-    return rows, history.where(~at_stake)
+    stored = history.where(at_stake).select(*layout, F.when(is_current, _CURRENT).otherwise(_DROPPED).alias("_role"))
+    return stored.unionByName(opened.select(*layout, F.lit(_OFFERED).alias("_role"))), history.where(~at_stake)
 
 
 def _settle(rows: DataFrame, bystanders: DataFrame, spec: HistorySpec, closed_on: date | Column) -> DataFrame:
     """Drop the discarded rows, close the updated stored ones and restore the history's layout."""
-    closes = F.col("_offered").isNull() & (F.col(ACTION) == UPDATED)
+    closes = (F.col("_role") == _CURRENT) & (F.col(ACTION) == UPDATED)
     remaining = close_versions(rows.where(F.col(ACTION) != _DISCARDED), spec, closed_on, closes)
-    tracked = unpack(F.coalesce("_offered", "_current", "_dropped"), spec.tracked(bystanders.columns))
+    tracked = unpack(F.col("_state"), spec.tracked(bystanders.columns))
     return bystanders.withColumn(ACTION, F.lit(KEPT)).unionByName(
         remaining.select(*columns([*spec.keys, *spec.audit]), *tracked, ACTION)
     )

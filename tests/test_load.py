@@ -131,6 +131,20 @@ def test_changes_are_exact_for_any_type(spark, column_type, old, new, is_change)
     assert apply_load(literal_rows(spark, [(1, new)], schema), before, spec, october(2)).count() == 1 + is_change
 
 
+@pytest.mark.parametrize(
+    ("stored_row", "offered_row"),
+    [
+        ("0.0d AS k, 1 AS v", "-0.0d AS k, 1 AS v"),
+        ("double('NaN') AS k, 1 AS v", "double('NaN') AS k, 1 AS v"),
+        ("'a' COLLATE UTF8_LCASE AS k, 1 AS v", "'A' AS k, 1 AS v"),
+        ("""1 AS k, parse_json('{"a": 1, "b": 2}') AS v""", """1 AS k, parse_json('{"b": 2, "a": 1}') AS v"""),
+    ],
+)
+def test_rows_that_are_equal_in_another_spelling_are_no_change(spark, stored_row, offered_row):
+    before = spark.sql(f"SELECT {stored_row}, DATE '2022-10-01' AS start_date, date(NULL) AS end_date")
+    assert change_set(spark.sql(f"SELECT {offered_row}"), before, HistorySpec("k"), october(2), "full").isEmpty()
+
+
 def test_a_table_of_six_key_columns_and_nothing_else(spark, database):
     spec, schema = HistorySpec(list("abcdef"), flag=None), ", ".join(f"{name} int" for name in "abcdef")
     table = stored(spark, f"{database}.links", schema=f"{schema}, start_date date, end_date date")
