@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject, JVMView
@@ -62,10 +64,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file in this folder. An existing one is an error."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file in this folder. An existing one is an error."""
         stream = self._fs.create((self / name)._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -95,13 +101,17 @@ def new_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     context = spark.sparkContext
     root = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="dimledger-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_root()
     return Folder.at(spark, root).new_child(f"{purpose}-")
 
 
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="dimledger-")).as_uri()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[OwnFolder]:
     """A work folder that is removed when the block ends."""
