@@ -22,6 +22,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return np.exp(-np.logaddexp(0.0, -logits))
+
+
 def slot_of(hashes: np.ndarray, n_slots: int) -> np.ndarray:
     """Which of `n_slots` equal ranges each hash lies in."""
     return (((hashes >> 32) * np.uint64(n_slots)) >> 32).view(np.int64)

@@ -39,7 +39,7 @@ def hash_sample(rows: DataFrame, key: Column, fraction: float) -> DataFrame:
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about `chunk_bytes` of `text`, which bounds working memory."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         firsts = run_starts(np.cumsum(sizes, dtype=np.int64) // chunk_bytes)
         for first, n_rows in zip(firsts, np.diff(firsts, append=len(batch)), strict=True):
             yield batch.slice(first, n_rows)
@@ -60,3 +60,15 @@ def map_texts(
             yield pa.record_batch(arrays, names=result.names).cast(arrow_schema)
 
     return rows.mapInArrow(map_batches, result)
+
+
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows, unchanged, that `keeps` marks in their chunk of texts. It sees a null text as empty."""
+    supply_executors(docs.sparkSession)
+
+    def filter_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (chunk.filter(keeps(chunk["text"].fill_null(""))) for chunk in chunks(batches))
+
+    # `mapInArrow` cannot take columns with a dot in their name.
+    plain = docs.toDF(*("text" if name.lower() == "text" else f"c{k}" for k, name in enumerate(docs.columns)))
+    return plain.mapInArrow(filter_batches, plain.schema).toDF(*docs.columns)

@@ -183,7 +183,7 @@ def _may_link_outside(members: DataFrame, sets: DataFrame, method: MinHash) -> D
     This exact bound empties the large buckets that boilerplate makes, at a cost linear in their texts.
     """
     shingles = members.select("doc_id", "component").distinct().join(sets, "doc_id")
-    shingles = shingles.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
+    shingles = shingles.selectExpr("doc_id", "component", "size(shingles) AS n", "explode(shingles) AS hash")
     crossing = shingles.groupBy("hash").agg((F.min("component") != F.max("component")).alias("crosses"))
     shared = shingles.join(crossing.where("crosses"), "hash", "left_semi").groupBy("doc_id", "n").count()
     return shared.where(100 * F.col("count") >= method.min_percent * F.col("n").cast("long")).select("doc_id")

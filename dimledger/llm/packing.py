@@ -68,7 +68,8 @@ def pack(pieces: DataFrame, packing: Packing = Packing(), order: Sequence[Column
     spark, row = pieces.sparkSession, f"_row_{uuid4().hex}"
     supply_executors(spark)
     numbered = stored(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
-    n_pieces, n_fitting = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, packing.longest_piece))).first()
+    fits = F.col("length").between(1, packing.longest_piece)
+    n_pieces, n_fitting = numbered.agg(F.count("*"), F.count_if(fits)).first()
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces are not between 1 and {packing.longest_piece} tokens long")
     pool_size = math.ceil(n_pieces / math.ceil(n_pieces / packing.pool_size)) if n_pieces else 1

@@ -2,14 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimledger.llm import minhash, packing
+from dimledger.llm import curriculum, minhash, packing, thresholds
+from dimledger.llm.html_text import extract_text
 from dimledger.llm.repeats import RepeatIndex
+from dimledger.llm.search import BlockIndex, quantized
+from dimledger.llm.secret_ledger import BASE_RULES, BlobLedger
 from dimledger.llm.tokens import token_pieces
+from dimledger.llm.toxicity import ToxicityModel
+from dimledger.llm.weak_labels import QualityScorer
+from dimledger.sources.folders import new_work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = 1, 2, 3
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -22,6 +29,37 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def plan_mixture(docs: DataFrame) -> curriculum.Mixture:
+    """One corpus' worth of words, moving from a nearly even mix to one that favours the heavier sources."""
+    return curriculum.mix(docs, curriculum.ramped_schedules(docs, SOURCE_WEIGHTS))
+
+
+def new_ledger(spark: SparkSession) -> BlobLedger:
+    """An empty ledger in the shared folder. A recurring job would open one at a fixed place instead."""
+    return BlobLedger(spark, new_work_folder(spark, "secret-ledger").uri)
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose toxicity labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The toxicity model, fitted without the held-out labels."""
+    return ToxicityModel.fit(docs, labels.where(~is_held_out()))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the curriculum takes from each document, and where it first does."""
+    usage = plan_mixture(read(spark, data_dir, "documents")).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "n_draws", "first_position")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the laid-out visible text of each web page."""
+    return extract_text(read(spark, data_dir, "pages"), carry=["page_id", "url"])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the 2048-token sequences, with a checksum of its ids."""
     pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer_file())
@@ -39,3 +77,51 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     n_removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return cleaned.select("doc_id", "n_bytes", n_removed, n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that the base rules find, and the spans of all."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    scanned = new_ledger(spark).scan(read(spark, data_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and its verdict under cutoffs certified for its language."""
+    good = read(spark, data_dir, "labels").where("quality = 1")
+    verdicts = thresholds.screen(read(spark, data_dir, "documents"), good).verdicts
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", failed_rules)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is held out from training."""
+    docs = read(spark, data_dir, "documents")
+    scored = fit_toxicity(docs, read(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in steps of 1/1024."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 1024).alias("vector"))
+    return BlockIndex.build(vectors).top_k(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality as learned from heuristics alone, and whether it is kept."""
+    docs = read(spark, data_dir, "documents")
+    return QualityScorer.fit(docs).score(docs)

@@ -53,7 +53,8 @@ class RepeatIndex:
         index = Workspace(docs.sparkSession, "repeat-index")
         with Workspace(docs.sparkSession, "suffix-sieve") as work:
             long_enough = texts.where(F.length("text") >= min_length)
-            digests = work.save(long_enough.selectExpr("doc_id", "length(text) length", "unhex(sha2(text, 256)) digest"))
+            digest = F.unhex(F.sha2("text", 256)).alias("digest")
+            digests = work.save(long_enough.select("doc_id", F.length("text").alias("length"), digest))
             originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("n"))
             copies = digests.join(originals.where("n > 1"), "digest").where("doc_id != original_id")
             copies = index.save(copies.select("doc_id", "original_id", "length"))
@@ -94,7 +95,7 @@ class RepeatIndex:
                 return reduce(DataFrame.union, levels)
             places = _occurrences(longer, suffix_array).join(self.texts, "doc_id")
             text = F.substring("text", F.col("start") + 1, F.lit(depth * _DEEPENING)).alias("text")
-            deeper = places.select(text, "left", F.lit(False).alias("resumes"), "doc_id", F.array("start").alias("starts"))
+            deeper = places.select(text, "left", F.expr("false AS resumes"), "doc_id", F.expr("array(start) AS starts"))
             with Workspace(self.texts.sparkSession, "deeper-suffixes") as work:
                 suffix_array = index.save(sort_suffixes(work.save(deeper)))
             intervals, depth = scan_intervals(suffix_array, depth, index), depth * _DEEPENING

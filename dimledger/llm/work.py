@@ -47,10 +47,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return Workspace(rows.sparkSession, purpose).save(rows)
 
 
+def is_small(saved: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure whether a saved table, with rows of this size, is fit for a broadcast."""
+    return (saved.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(saved: DataFrame, row_bytes: Column | int = 16) -> DataFrame:
-    """Measure a saved table, and mark it for broadcast if it is small. Otherwise its joins shuffle."""
-    size = saved.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(saved) if size <= MAX_BROADCAST_BYTES else saved
+    """Mark a saved table for broadcast if it is small. Otherwise its joins shuffle, and Spark splits hot keys."""
+    return F.broadcast(saved) if is_small(saved, row_bytes) else saved
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: int) -> int:
@@ -58,7 +62,9 @@ def task_count(spark: SparkSession, work: float, work_per_task: int) -> int:
     return max(math.ceil(work / work_per_task), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def with_total_before(saved: DataFrame, order: Sequence[Column | str], amount: Column, name: str, work: Workspace) -> DataFrame:
+def with_total_before(
+    saved: DataFrame, order: Sequence[Column | str], amount: Column, name: str, work: Workspace
+) -> DataFrame:
     """Add the sum of `amount` over all earlier rows in `order`.
 
     The rows are range-partitioned, so a hot prefix of the order spreads over many tasks. Only one

@@ -20,8 +20,8 @@ def shingles(text):
 def all_pairs(texts, is_candidate=lambda one, other: True):
     sets, roots = [shingles(text) for text in texts], list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
-        similar = sets[one] and 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other])
-        if similar and is_candidate(one, other):
+        common = len(sets[one] & sets[other])
+        if common and 100 * common >= 75 * len(sets[one] | sets[other]) and is_candidate(one, other):
             low, high = sorted((roots[one], roots[other]))
             roots = [low if root == high else root for root in roots]
     return [(number, len(sets[number]), root, root == number) for number, root in enumerate(roots)]
