@@ -37,10 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a 2048-token sequence. Sequence ids follow the order of the input files."""
+    """The token ids of every row in pieces, each with its place in a 2048-token sequence.
+
+    Sequence ids follow the order of the input files, pool by pool. `packing.assemble` joins the pieces.
+    """
     place = F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row")).alias("place")
     pieces = token_pieces(docs.select("doc_id", "text", place), tokenizer_file(), carry=["doc_id", "place"])
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), order=["place"]).drop("place")
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), order=["place"]).drop("place")
 
 
 STAGES = [
