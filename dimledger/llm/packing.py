@@ -86,7 +86,8 @@ def pack(pieces: DataFrame, packing: Packing = Packing(), order: Sequence[Column
         ordered = with_total_before(narrow, [*names, row], F.lit(1), "place", work).drop(*names)
         pools = ordered.withColumn("pool", F.expr(f"place div {pool_size}")).groupBy("pool")
         placed = stored(pools.applyInArrow(pack_pool, f"{row} long, sequence_id long, offset long"), "placements")
-    return numbered.join(placed, row).drop(row)
+    # A hash join spares sorting the pieces, which carry the tokens.
+    return numbered.join(placed.hint("shuffle_hash"), row).drop(row)
 
 
 def assemble(packed: DataFrame) -> DataFrame:
