@@ -17,14 +17,35 @@ _EXACT_DOUBLE_DIGITS = 15
 
 
 def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """The columns of `schema` in its order, spelling and types; other columns are dropped."""
-    names = rows.columns
-    return rows.select(
-        *(
-            column(find_name(field.name, names) or field.name).cast(field.dataType).alias(field.name)
-            for field in schema.toNullable()
-        )
-    )
+    """The columns of `schema` in its order, spelling and types; other columns are dropped.
+
+    A number that its new type cannot hold fails the job. It is never wrapped around or rounded.
+    """
+    names, unfit = rows.columns, misfits(rows.schema, schema)
+
+    def aligned(field: T.StructField) -> Column:
+        value = column(find_name(field.name, names) or field.name)
+        if field.name in unfit:
+            value = F.when(unfit[field.name], F.raise_error(f"a value does not fit {field.name}")).otherwise(value)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(aligned, schema.toNullable()))
+
+
+def misfits(source: T.StructType, target: T.StructType) -> dict[str, Column]:
+    """For each target column that `narrows` the source's, the test for a value that it cannot hold exactly."""
+    tests = {}
+    for field in target:
+        name = find_name(field.name, source.names)
+        if name and narrows(source[name].dataType, field.dataType):
+            there_and_back = column(name).try_cast(field.dataType).try_cast(source[name].dataType)
+            tests[field.name] = ~there_and_back.eqNullSafe(column(name))
+    return tests
+
+
+def narrows(wide: T.DataType, narrow: T.DataType) -> bool:
+    """Whether both are integer or decimal types, and only some values of `wide` fit into `narrow`."""
+    return all(isinstance(kind, T.IntegralType | T.DecimalType) for kind in (wide, narrow)) and not widens(wide, narrow)
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import all_filled, column, columns, pack, unpack
 from dimledger.functions.comparison import differs
-from dimledger.operators.screening import latest_per_key
+from dimledger.operators.screening import LOAD, NULL_KEY, latest_per_key
 from dimledger.operators.skew import lookup
 from dimledger.sources.folders import Folder, materialize
 
@@ -47,24 +47,26 @@ def arrivals(messages: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 class Thinned(NamedTuple):
-    """The real `changes` among some messages, and what is `known` of each key after them."""
+    """The real `changes` among some messages, what is `known` of each key after them, and the `overtaken` ones."""
 
     changes: DataFrame
     known: DataFrame
+    overtaken: DataFrame
 
 
 def real_changes(messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch: Folder) -> Thinned:
     """The messages that differ from the one before them for their key, with `is_first` and `old_` columns.
 
     `known` is each key's last earlier message, with the columns of `arrivals`. Whatever does not come
-    after it is a redelivery.
+    after it, be it a redelivery or a late message, is returned as `overtaken`.
 
     One key may send most of the feed, so no window spans all of a key's messages. They are sorted, cut
     into slices of even size and compared within each, and a slice's first message is compared with the
     last of the slice before. The cut depends on sampling, so it is fixed by writing it to `scratch`.
     """
     keys, place, state, before = columns(feed.keys), F.col("_place"), F.col("_state"), F.col("_before")
-    sliced = materialize(_changes_in_slices(_unseen(arrivals(messages, feed), known, feed), feed), scratch)
+    in_order, overtaken = _split_at_known(arrivals(messages, feed), known, feed)
+    sliced = materialize(_changes_in_slices(in_order, feed), scratch)
 
     earlier = known.select(*keys, F.lit(-1).alias("_slice"), F.struct(*_place_and_state(feed)).alias("_end"))
     heads = sliced.where(before.isNull()).unionByName(earlier, allowMissingColumns=True)
@@ -84,6 +86,7 @@ def real_changes(messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch:
             *(before[name].alias(f"old_{name}") for name in feed.tracked),
         ),
         known=last.select(*keys, *unpack(state, feed.tracked), *unpack(place, feed.arrival_order)),
+        overtaken=overtaken,
     )
 
 
@@ -114,15 +117,50 @@ def _changes_in_slices(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
-def _unseen(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> DataFrame:
-    """The distinct messages that come after their key's known one. Only the few that may not are looked up."""
+def _split_at_known(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> tuple[DataFrame, DataFrame]:
+    """The distinct messages after their key's known one, and the others. Only the few in doubt are looked up."""
     place, received_at = pack(feed.arrival_order), column(feed.received_at)
     is_old = F.coalesce(received_at <= known.agg(F.max(received_at)).scalar(), F.lit(False))
     known_places = known.select(*columns(feed.keys), place.alias("_known"))
-    stragglers = lookup(messages.where(is_old).distinct(), known_places, feed.keys, [feed.message_id]).where(
-        F.col("_known").isNull() | (place > F.col("_known"))
+    in_doubt = lookup(messages.where(is_old).distinct(), known_places, feed.keys, [feed.message_id])
+    follows = F.col("_known").isNull() | (place > F.col("_known"))
+    stragglers, overtaken = (in_doubt.where(test).drop("_known") for test in (follows, ~follows))
+    return messages.where(~is_old).distinct().unionByName(stragglers), overtaken
+
+
+def open_dates(rows: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
+    """Each key's latest `day` as its `open_date`: the earliest day on which it can still be loaded."""
+    return rows.where(all_filled(keys)).groupBy(*columns(keys)).agg(F.max(day).alias("open_date"))
+
+
+def route_messages(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Add `change_date`, `open_date` and a `route` (null_key, undated, late or load) to distinct messages.
+
+    A message's open date is the latest of its key's `open_dates` in `known` and the change dates of the
+    messages that arrived before it. It is late if it took effect before that. Each key's messages are
+    reduced to the first arrival of each day that moves the open date on, so the calendar bounds the list.
+    """
+    keys, place, day = columns(feed.keys), pack(feed.arrival_order), F.col("change_date")
+    dated = messages.withColumn("change_date", F.to_date(column(feed.changed_at)))
+    firsts = dated.where(all_filled(feed.keys)).groupBy(*keys, day).agg(F.min(place).alias("_place"))
+    steps = (
+        firsts.withColumn("_reached", F.max(day).over(Window.partitionBy(*keys).orderBy("_place")))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.when(day == F.col("_reached"), F.struct("_place", day))).alias("_steps"))
+        .join(known, list(feed.keys), "left")
+    )
+    earlier = F.filter("_steps", lambda step: step["_place"] < place)["change_date"]
+    route = (
+        F.when(~all_filled(feed.keys), NULL_KEY)
+        .when(day.isNull(), "undated")
+        .when(day < F.col("open_date"), "late")
+        .otherwise(LOAD)
+    )
+    return (
+        lookup(dated, steps, feed.keys, [feed.message_id])
+        .withColumn("open_date", F.greatest("open_date", F.array_max(earlier)))
+        .select(*columns(dated.columns), "open_date", route.alias("route"))
     )
-    return messages.where(~is_old).distinct().unionByName(stragglers.drop("_known"))
 
 
 def message_faults(messages: DataFrame, feed: FeedSpec, late_after: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from dimledger.functions.columns import any_of, find_name
 from dimledger.functions.schemas import length_limits, plain_schema
 from dimledger.operators.skew import lookup
 from dimledger.sources.folders import materialize, new_work_folder
-from dimledger.sources.stage import CsvFormat, is_blank
+from dimledger.sources.stage import CsvFormat, Stage, is_blank
 
 # Why a line cannot be loaded. A line gets the first reason that applies.
 REASONS = ("surplus_fields", "too_long", "bad_value", "null_key")
@@ -63,16 +63,31 @@ def _parse(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def file_report(lines: DataFrame, csv: CsvFormat, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+def null_field_counts(stage: Stage, names: Sequence[str]) -> DataFrame:
+    """Per file of the stage: `data_lines`, and as `null_<name>` how many of them have no value in that field.
+
+    The fields are named by position. A file without data lines has a row of zeros.
+    """
+    lines = scan_positions(stage.lines(), stage.csv, len(names)).withColumn("is_line", F.lit(True))
+    nulls = [
+        F.count_if(F.col("is_line") & F.col(f"field_{position}").isNull()).alias(f"null_{name}")
+        for position, name in enumerate(names, 1)
+    ]
+    by_file = lines.unionByName(stage.files(), allowMissingColumns=True).groupBy("file_name")
+    return by_file.agg(F.count("is_line").alias("data_lines"), *nulls)
+
+
+def file_report(stage: Stage, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
     """Per file: `data_lines`, the count for each of REASONS, `good_lines`, and the first equal file as `copy_of`.
 
-    `lines` holds whole files, headers included. Only the order of `line_no` matters. Files are
-    compared by a 128-bit digest of every line with its position.
+    Every file of the stage is listed. Files are compared by a 128-bit digest of every line, headers
+    included, with its position.
     """
-    is_data = (F.col("position") > csv.header_lines) & ~is_blank()
+    lines = _with_positions(stage.raw_lines()).unionByName(stage.files(), allowMissingColumns=True)
+    is_data = (F.col("position") > stage.csv.header_lines) & ~is_blank()
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "position", "line_text")) for half in (1, 2)))
     files = (
-        bind_lines(_with_positions(lines), csv, schema, required)
+        bind_lines(lines, stage.csv, schema, required)
         .groupBy("file_name")
         .agg(
             F.count_if(is_data).alias("data_lines"),

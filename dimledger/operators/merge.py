@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.functions.columns import all_of, column, columns, pack, quoted, unpack
+from dimledger.functions.columns import all_of, column, columns, pack, unpack
 from dimledger.functions.comparison import differs
 from dimledger.functions.schemas import align
 from dimledger.operators.structure import require_structure
@@ -153,16 +153,15 @@ def upsert(history: DataFrame, versions: DataFrame, spec: HistorySpec) -> DataFr
     Closed versions match too, and a null start matches a null start. `versions` must be unique in
     key and start date.
     """
-    spec = spec.resolve(history.columns)
-    stored = history.select(pack(history.columns).alias("stored"))
-    offered = align(versions, history.schema).select(pack(history.columns).alias("offered"))
-
-    def sides(name: str) -> tuple[Column, Column]:
-        return F.col(f"stored.{quoted(name)}"), F.col(f"offered.{quoted(name)}")
-
-    stored_start, offered_start = sides(spec.start)
-    same_key = all_of(left == right for left, right in map(sides, spec.keys))
-    action = F.when(F.col("offered").isNull(), KEPT).otherwise(_opening_action(F.col("stored").isNotNull()))
-    return stored.join(offered, same_key & stored_start.eqNullSafe(offered_start), "full").select(
-        *unpack(F.coalesce("offered", "stored"), history.columns), action.alias(ACTION)
-    )
+    spec, offered = spec.resolve(history.columns), align(versions, history.schema)
+    action = _opening_action(F.col("_other").isNotNull())
+    kept = join_by_identity(history, offered, spec, "left_anti").withColumn(ACTION, F.lit(KEPT))
+    return kept.unionByName(join_by_identity(offered, history, spec, "left").withColumn(ACTION, action).drop("_other"))
+
+
+def join_by_identity(versions: DataFrame, others: DataFrame, spec: HistorySpec, how: str) -> DataFrame:
+    """Join versions with the key and start date of `others`, which become the struct `_other`."""
+    other = F.col("_other")
+    same_key = all_of(column(key) == other[key] for key in spec.keys)
+    identities = others.select(pack([*spec.keys, spec.start]).alias("_other"))
+    return versions.join(identities, same_key & column(spec.start).eqNullSafe(other[spec.start]), how)

@@ -1,7 +1,6 @@
 """Getting from raw rows to one row per key. Everything here aggregates before it shuffles."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,31 +56,49 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def profile_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """How well each non-empty subset of the candidate columns identifies a row, found in one scan.
+    """How well each non-empty subset of the candidate columns identifies a row.
 
-    Returns `key_columns`, `distinct_keys`, `repeated_keys`, `largest_group` and `is_unique`. The work
-    doubles with every candidate, so name only plausible ones.
+    Returns `key_columns`, `distinct_keys`, `repeated_keys`, `largest_group` and `is_unique`. A subset's
+    groups are rolled up from those of its smallest parent: the one that adds the missing column with the
+    fewest values. The subsets double with every candidate, so name only plausible ones.
     """
-    subsets = [subset for size in range(len(candidates)) for subset in combinations(candidates, size + 1)]
-    label = F.concat_ws(",", *(F.when(F.grouping(column(name)) == 0, name) for name in candidates))
-    groups = (
-        count_copies(rows.select(*columns(candidates)))
-        .groupingSets([columns(subset) for subset in subsets], *columns(candidates))
-        .agg(label.alias("_subset"), F.sum("copies").alias("_size"))
-        .select("_subset", "_size")
-    )
-    every_subset = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.array(*(F.lit(",".join(subset)) for subset in subsets))).alias("_subset"),
-        F.lit(0).alias("_size"),
-    )
-    size = F.col("_size")
+    variety = rows.agg(*(F.approx_count_distinct(column(name)) for name in candidates)).first()
+    names = [name for _, name in sorted(zip(variety, candidates, strict=True))]
+    groups = count_copies(rows.select(*columns(names))).withColumnRenamed("copies", "_count")
+    groups = groups.withColumns({"_subset": F.lit(2 ** len(names) - 1), "_size": F.lit(None).cast("long")})
+    for _ in names:
+        groups = _roll_up(groups, names)
+
+    every_subset = rows.sparkSession.range(1, 2 ** len(names), numPartitions=1).selectExpr("id", "0", "0")
+    label = F.concat_ws(",", *(F.when(F.getbit("_subset", F.lit(names.index(name))) == 1, name) for name in candidates))
     return (
-        groups.unionByName(every_subset)
-        .groupBy(F.col("_subset").alias("key_columns"))
+        groups.select("_subset", "_size", "_count")
+        .union(every_subset)
+        .groupBy(label.alias("key_columns"))
         .agg(
-            F.count_if(size > 0).alias("distinct_keys"),
-            F.count_if(size > 1).alias("repeated_keys"),
-            F.max(size).alias("largest_group"),
+            F.sum("_count").alias("distinct_keys"),
+            F.sum(F.when(F.col("_size") > 1, F.col("_count")).otherwise(0)).alias("repeated_keys"),
+            F.max("_size").alias("largest_group"),
         )
         .withColumn("is_unique", F.col("repeated_keys") == 0)
     )
+
+
+def _roll_up(groups: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Go from the groups of some subsets to those of their children, and to a histogram of their own sizes.
+
+    `_subset` has a bit for each of `names`. A row without a `_size` is a group of `_count` rows; one with
+    a `_size` counts the finished groups that are so large. A child lacks one of its parent's leading columns.
+    """
+    subset, is_group, dropped = F.col("_subset"), F.col("_size").isNull(), F.col("_dropped")
+    bits = [1 << position for position in range(len(names))]
+    droppable = (F.when(is_group & ((subset + 1) % (2 * bit) == 0) & (subset != bit), bit) for bit in bits)
+    finished = dropped == 0
+    values = (F.when(~finished & (dropped != bit), column(name)).alias(name) for bit, name in zip(bits, names))
+    size = F.when(finished, F.coalesce("_size", "_count")).alias("_size")
+    return (
+        groups.withColumn("_dropped", F.explode(F.array(F.lit(0), *droppable)))
+        .where(dropped.isNotNull())
+        .groupBy((subset - dropped).alias("_subset"), size, *values)
+        .agg(F.sum(F.when(finished & is_group, 1).otherwise(F.col("_count"))).alias("_count"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimledger.functions.schemas import widens
+from dimledger.functions.schemas import narrows, widens
 from dimledger.spec import HistorySpec
 
 
@@ -42,14 +42,14 @@ def structural_findings(source: T.StructType, target: T.StructType, spec: Histor
 
     keys = {key.lower() for key in spec.keys}
     business = set(spec.business(list(target_types)))
-    shared = business & source_types.keys()
+    shared = {name: (source_types[name], target_types[name]) for name in business & source_types.keys()}
     findings += _naming("key_not_in_source", "the source lacks", keys - source_types.keys())
     findings += _naming("key_not_in_target", "the target lacks", keys - target_types.keys())
     findings += _naming("column_mismatch", "only one side has", business ^ source_types.keys())
     findings += _naming(
         "column_type",
-        "the target's type cannot hold every source value of",
-        [name for name in shared if not widens(source_types[name], target_types[name])],
+        "the target's type cannot hold the source's values of",
+        [name for name, types in shared.items() if not (widens(*types) or narrows(*types))],
     )
     return findings
 
@@ -58,8 +58,8 @@ def _audit_findings(target_types: Mapping[str, T.DataType], spec: HistorySpec) -
     for rule, name in (("start_column", spec.start), ("end_column", spec.end)):
         if name.lower() not in target_types:
             yield Finding(rule, f"the target has no column {name!r}")
-        elif target_types[name.lower()] != T.DateType():
-            yield Finding(rule, f"{name!r} is no date column")
+        elif not isinstance(target_types[name.lower()], T.DateType | T.TimestampType | T.TimestampNTZType):
+            yield Finding(rule, f"{name!r} is no date or timestamp column")
     if spec.start.lower() == spec.end.lower() and spec.end.lower() in target_types:
         yield Finding("audit_columns", "start and end must be different columns")
     if spec.flag and not isinstance(target_types.get(spec.flag.lower()), T.StringType | None):

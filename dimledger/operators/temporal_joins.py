@@ -1,7 +1,7 @@
 """Joining facts and other histories to a history by key and time.
 
 Joining on the key and filtering by date would compare every row of a busy key with every one of
-its versions, in one task. Both joins here avoid that.
+its versions, in one task. The joins here avoid that.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimledger.functions.columns import all_filled, column, columns, pack, unpack
-from dimledger.functions.days import bound_as_date, date_literal
+from dimledger.functions.comparison import differs
+from dimledger.functions.days import FOR_EVER, bound_as_date, date_literal
 from dimledger.operators import skew
-from dimledger.operators.timeline import FROM_DAY, TO_DAY
+from dimledger.operators.timeline import FROM_DAY, TO_DAY, before_and_after, valid_spans
 from dimledger.spec import HistorySpec
 
 _MAX_PAGES = 256
@@ -25,12 +26,14 @@ def attach_versions(
     day: Column,
     spread_by: Sequence[str] = (),
     rows_per_lane: int = skew.ROWS_PER_LANE,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add `matched` and the carried columns of the `valid_spans` that cover each fact's `day`.
 
     No fact is lost or doubled. Facts and spans are sorted together by day and each fact takes the
     span before it. The facts of a hot key are split over tasks by the `spread_by` columns; leave
-    them out only if the facts are already aggregated to a few rows per key and day.
+    them out only if the facts are already aggregated to a few rows per key and day. With `drop_copies`
+    those columns identify a fact, and its copies count once without a shuffle of their own.
     """
     carried = spans.drop(*columns(keys)).drop(FROM_DAY, TO_DAY).columns
     span, on_day = F.col("_span"), F.col("_day")
@@ -49,15 +52,39 @@ def attach_versions(
         rows = skew.scatter_or_replicate(rows, skew.hottest(traffic), keys, spread_by, span.isNotNull())
         rows, group = rows.where(~meets_no_fact.eqNullSafe(True)), [*group, F.col(skew.LANE)]
 
-    so_far = Window.partitionBy(*group).orderBy(on_day, "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
+    order = ["_day", "_is_fact", *(spread_by if drop_copies else ())]
+    in_order = Window.partitionBy(*group).orderBy(*columns(order))
+    is_copy = F.lag(pack(order)).over(in_order).eqNullSafe(pack(order)) if drop_copies else F.lit(False)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     valid = F.when(on_day <= span[TO_DAY], span)
     return (
-        rows.withColumn("_span", F.last(span, ignorenulls=True).over(so_far))
-        .where("_is_fact")
+        rows.withColumns({"_span": F.last(span, ignorenulls=True).over(so_far), "_is_copy": is_copy})
+        .where(F.col("_is_fact") & ~F.col("_is_copy"))
         .select(*columns(facts.columns), valid.isNotNull().alias("matched"), *unpack(valid, carried))
     )
 
 
+def restated_spans(history: DataFrame, states: DataFrame, spec: HistorySpec, carry: Sequence[str]) -> DataFrame:
+    """The spans of days, for `attach_versions`, on which back-dated states contradict a history.
+
+    `states` has one row per key and day, with the day in the start column. A state holds until the key's
+    next one, or until a version starts or ends. Each span has the `kind` "gained" if no version was valid
+    and "changed" otherwise, the `old_` and `new_` tracked columns, and the state's `carry` columns.
+    """
+    keys, tracked, first = columns(spec.keys), spec.tracked(history.columns), F.col(FROM_DAY)
+    turns = F.explode(F.array(spec.first_day(), spec.last_day() + 1)).alias(FROM_DAY)
+    points = states.select(*keys, spec.first_day().alias(FROM_DAY), *columns(carry), pack(tracked).alias("_new"))
+    points = points.unionByName(history.where(spec.has_days()).select(*keys, turns), allowMissingColumns=True)
+    old, new = F.when(F.col("matched"), pack(tracked)), F.col("_new")
+    until = F.lead(first, 1, FOR_EVER).over(spec.by_key().orderBy(first, new.isNotNull())) - 1
+    corrections, stored = points.withColumn(TO_DAY, until).where(new.isNotNull()), valid_spans(history, spec, tracked)
+    compared = attach_versions(corrections, stored, spec.keys, F.date_from_unix_date(first))
+    kind = F.when(F.col("matched"), "changed").otherwise("gained").alias("kind")
+    return compared.where(differs(old, new, points.schema["_new"].dataType)).select(
+        *keys, FROM_DAY, TO_DAY, kind, *before_and_after(old, new, tracked), *columns(carry)
+    )
+
+
 def join_histories(
     left: DataFrame,
     left_spec: HistorySpec,

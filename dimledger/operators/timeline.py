@@ -54,50 +54,68 @@ def valid_spans(history: DataFrame, spec: HistorySpec, carry: Sequence[str]) ->
     """Disjoint spans of days per key, FROM_DAY to TO_DAY, with the `carry` columns of the valid version.
 
     A version is cut short when the next one starts. If it ends before that, the days in between go
-    to the older versions that are still running, the youngest first.
+    to the older versions that are still running, the youngest first. Overlaps of n versions cost n log n.
     """
-    keys, until = columns(spec.keys), F.col("_until")
+    versions, cuts, end = F.col("_versions"), F.col("_cuts"), F.col("_end")
+    overlap = F.size(versions) > 1
+    levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(versions) + 0.5)).cast("int"))
 
-    def span(from_day: Column, last_day: Column, version: Column) -> Column:
-        return F.struct(from_day.alias(FROM_DAY), F.least(last_day, until).alias(TO_DAY), version.alias("_version"))
+    def span(from_day: Column, to_day: Column, position: Column | int) -> Column:
+        version = F.get(versions, position)["_version"]
+        return F.struct(from_day.alias(FROM_DAY), to_day.alias(TO_DAY), version.alias("_version"))
 
-    def resume(spans: Column, older: Column) -> Column:
-        reached = F.element_at(spans, -1)[TO_DAY]
-        resumed = F.array_append(spans, span(reached + 1, older["_last"], older["_version"]))
-        return F.when(reached < F.least(older["_last"], until), resumed).otherwise(spans)
+    def stride(level: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1), level)
 
-    own = F.array(span(F.col("_first"), F.col("_last"), F.col("_version")))
+    def doubled(reach: Column, level: Column) -> Column:
+        below = F.get(reach, level)
+        above = F.transform(below, lambda last, k: F.greatest(last, F.get(below, k - stride(level))))
+        return F.array_append(reach, above)
+
+    def valid_on(day: Column) -> Column:
+        """Two binary searches: forward to the last version that has started, then back past those that have ended."""
+
+        def forward(k: Column, level: Column) -> Column:
+            return F.when(F.get(versions, k + stride(level))["_first"] <= day, k + stride(level)).otherwise(k)
+
+        def back(k: Column, level: Column) -> Column:
+            return F.when(F.get(F.get("_reach", level), k) < day, k - stride(level)).otherwise(k)
+
+        return F.aggregate(F.reverse(levels), F.aggregate(F.reverse(levels), F.lit(0), forward), back)
+
+    # `_reach[level][k]` is the latest end among the 2^level versions up to the k-th.
+    reach = F.aggregate(levels, F.array(versions["_last"]), doubled)
+    turns = F.array_union(versions["_first"], F.transform(versions["_last"], lambda last: last + 1))
+    pieces = F.transform(cuts, lambda day, k: span(day, F.coalesce(F.get(cuts, k + 1) - 1, end), valid_on(day)))
+    whole = F.array(span(versions[0]["_first"], end, 0))
     return (
-        _with_suspended(history, spec, carry)
-        .select(*keys, F.inline(F.aggregate(F.reverse("_suspended"), own, resume)))
-        .select(*keys, FROM_DAY, TO_DAY, *unpack(F.col("_version"), carry))
+        _eras(history, spec, carry)
+        .withColumn("_reach", F.when(overlap, reach))
+        .withColumn("_cuts", F.when(overlap, F.sort_array(F.filter(turns, lambda day: day <= end))))
+        .select(*columns(spec.keys), F.inline(F.when(overlap, pieces).otherwise(whole)))
+        .select(*columns(spec.keys), FROM_DAY, TO_DAY, *unpack(F.col("_version"), carry))
     )
 
 
-def _with_suspended(history: DataFrame, spec: HistorySpec, carry: Sequence[str]) -> DataFrame:
-    """Each version with the day `_until` its successor starts and the `_suspended` ones that may resume.
+def _eras(history: DataFrame, spec: HistorySpec, carry: Sequence[str]) -> DataFrame:
+    """One row per era of a key, with its `_versions` by start and the `_end` of the days that they decide.
 
-    Only a version that outlasts its successor can resume, and only until a later one ends no earlier
-    than all before it, which begins a new era. So in a history without overlaps every list is empty.
+    A version that ends no earlier than all before it begins an era, and the rest of the era lies within
+    it. So in a history without overlaps every version is alone.
     """
     keys, first, last = columns(spec.keys), F.col("_first"), F.col("_last")
     last_day = F.least(spec.last_day(), F.lit(day_number(FAR_FUTURE)))
     by_start = spec.by_key().orderBy(first)
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_in_era = Window.partitionBy(*keys, "_era").orderBy(first).rowsBetween(*earlier)
-    outlasting = F.when(F.col("_outlasts"), F.struct(last, "_version"))
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
+    versions = F.array_sort(F.collect_list(F.struct(first, last, "_version")), lambda a, b: a["_first"] - b["_first"])
     return (
         history.where(spec.has_days())
         .select(*keys, spec.first_day().alias("_first"), last_day.alias("_last"), pack(carry).alias("_version"))
-        .withColumns(
-            {
-                "_until": F.lead(first, 1, FOR_EVER + 1).over(by_start) - 1,
-                "_outlasts": last > F.lead(last).over(by_start),
-                "_begins_era": last >= F.coalesce(F.max(last).over(by_start.rowsBetween(*earlier)), last),
-            }
-        )
-        .withColumn("_era", F.count_if("_begins_era").over(by_start))
-        .withColumn("_suspended", F.collect_list(outlasting).over(earlier_in_era))
+        .withColumn("_until", F.lead(first, 1, FOR_EVER + 1).over(by_start) - 1)
+        .withColumn("_begins_era", last >= F.max(last).over(so_far))
+        .withColumn("_era", F.count_if("_begins_era").over(so_far))
+        .groupBy(*keys, "_era")
+        .agg(versions.alias("_versions"), F.least(F.max(last), F.max("_until")).alias("_end"))
     )
 
 

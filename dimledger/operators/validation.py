@@ -5,9 +5,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimledger.functions.columns import all_filled, any_of, column, columns
 from dimledger.functions.days import date_literal
+from dimledger.functions.schemas import misfits
 from dimledger.operators.structure import Finding, structural_findings
 from dimledger.operators.versions import align_source, current_rows
 from dimledger.sources.literals import literal_rows
@@ -29,7 +31,7 @@ DATA_RULES = {
 
 
 def _date_faults(spec: HistorySpec, run_date: date) -> dict[str, Column]:
-    start, end, day = column(spec.start), column(spec.end), date_literal(run_date)
+    start, end, day = spec.start_day(), spec.end_day(), date_literal(run_date)
     return {
         "start_after_run_date": start > day,
         "end_after_open_end": end > date_literal(spec.open_end),
@@ -83,13 +85,25 @@ def data_findings(census: Row) -> list[Finding]:
     ]
 
 
+def fit_findings(source: DataFrame, target: StructType, spec: HistorySpec) -> list[Finding]:
+    """The structural findings or, without any, the numbers that do not fit a narrower target column.
+
+    The source is read only if the target has such a column.
+    """
+    findings, unfit = structural_findings(source.schema, target, spec), misfits(source.schema, target)
+    if findings or not unfit:
+        return findings
+    counts = zip(unfit, source.agg(*map(F.count_if, unfit.values())).first(), strict=True)
+    return [Finding("column_range", f"{count} values do not fit {name}", count) for name, count in counts if count]
+
+
 def validate(source: DataFrame, history: DataFrame, spec: HistorySpec, run_date: date) -> DataFrame:
     """All findings about a load, as rows of `rule`, `violations`, `passed` and `return_code`.
 
-    If the structure is unfit, its findings are returned and no row is read. Otherwise there is a
+    If there are `fit_findings`, those are returned and the history is not read. Otherwise there is a
     row for each data rule, passed or not.
     """
-    if findings := structural_findings(source.schema, history.schema, spec):
+    if findings := fit_findings(source, history.schema, spec):
         return literal_rows(
             history.sparkSession,
             [(finding.rule, finding.violations, False, REFUSED) for finding in findings],
@@ -106,8 +120,8 @@ def validate(source: DataFrame, history: DataFrame, spec: HistorySpec, run_date:
 
 def earliest_run_date(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row with the first `run_date` that the history's dates admit; null if they admit any."""
-    closed_on = F.when(~spec.is_current(), F.date_add(column(spec.end), 1))
-    return history.agg(F.max(F.greatest(column(spec.start), closed_on)).alias("run_date"))
+    closed_on = F.when(~spec.is_current(), F.date_add(spec.end_day(), 1))
+    return history.agg(F.max(F.greatest(spec.start_day(), closed_on)).alias("run_date"))
 
 
 def duplicate_current_keys(history: DataFrame, spec: HistorySpec) -> DataFrame:

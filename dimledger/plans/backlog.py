@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dimledger.operators.screening import LOAD, screen
-from dimledger.plans.load import REPORT_SCHEMA, stage_load
+from dimledger.operators.structure import Finding
+from dimledger.plans.load import REPORT_SCHEMA, StagedLoad, refusal, stage_load
 from dimledger.sources.folders import materialize, new_work_folder
-from dimledger.sources.tables import PART, Mark, Table, retry_conflicts
+from dimledger.sources.tables import Mark, Table, retry_conflicts
 from dimledger.spec import HistorySpec, Mode
 
 _RUNS = "runs"
@@ -19,7 +20,7 @@ def store_batches(rows: DataFrame, batches: Table) -> None:
 
 def read_batch(batches: Table, run_id: int) -> DataFrame:
     """The business columns of one run's rows."""
-    return batches.read_parts().where(F.col(PART) == str(run_id)).drop(PART, "run_id")
+    return batches.read_labels([str(run_id)]).drop("run_id")
 
 
 def screen_batches(rows: DataFrame, spec: HistorySpec, batches: Table, quarantine: Table) -> DataFrame:
@@ -39,10 +40,15 @@ def work_off(runs: DataFrame, batches: Table, history: Table, spec: HistorySpec,
 
     `runs` is a schedule with one row per load: `run_id`, `run_date` and `refresh_type`. Each outcome,
     a refusal too, is published together with its rows. So after a stop, be it a crash or `stop_after`
-    runs, the same call goes on with the next run.
+    runs, the same call goes on with the next run. A run that is announced after a later one was applied
+    is logged as refused, once.
     """
     done = history.latest()
     schedule = runs.select("run_id", "run_date", "refresh_type").collect()
+    if passed := {run.run_id: run for run in schedule if done.has(Mark(_RUNS, run.run_id))}:
+        logged = run_log(history).where(F.col("run_id").isin(list(passed))).select("run_id").collect()
+        for run_id in sorted(passed.keys() - {entry.run_id for entry in logged}):
+            _refuse_late_run(passed[run_id], history)
     pending = sorted(run for run in schedule if not done.has(Mark(_RUNS, run.run_id)))[:stop_after]
     for run in pending:
         _apply_run(run, read_batch(batches, run.run_id), history, spec)
@@ -60,6 +66,18 @@ def _apply_run(run: Row, source: DataFrame, history: Table, spec: HistorySpec) -
     retry_conflicts(attempt)
 
 
+def _refuse_late_run(run: Row, history: Table) -> None:
+    mark = Mark(f"late run {run.run_id}", run.run_id)
+
+    def attempt() -> None:
+        base = history.latest()
+        finding = Finding("late_run", f"run {run.run_id} was announced after run {base.marks[_RUNS]} was applied")
+        if not base.has(mark):
+            StagedLoad(history, base, refusal([finding], run.run_date, Mode.as_typed(run.refresh_type))).publish(mark)
+
+    retry_conflicts(attempt)
+
+
 def run_log(history: Table) -> DataFrame:
     """The stored report of every load of a history, with its `release` and, if it was queued, its `run_id`."""
     return history.reports(f"run_id bigint, {REPORT_SCHEMA}")

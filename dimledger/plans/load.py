@@ -1,36 +1,38 @@
 """The load job: validate, merge, publish, report.
 
-A load writes the versions that later loads may still change into one folder and those that are
-settled for good into another. Parquet's statistics tell which folders hold no version of concern, and
-those are carried over as they are. So the cost of a load follows the number of current versions,
-not the length of the history.
+A load writes the versions that are settled for good into one folder, and the live ones, which later
+loads may still change, into shards by key. Its release notes that these folders are sound. The next
+load then opens no settled folder, and a delta only the shards of its own keys; the rest is carried
+over. Folders that other jobs wrote are searched once, which Parquet's statistics make cheap.
 """
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dimledger.functions.columns import column, columns
 from dimledger.functions.days import date_literal
-from dimledger.functions.schemas import pad_fixed_width
+from dimledger.functions.schemas import align, pad_fixed_width
 from dimledger.operators.merge import ACTION, INSERTED, KEPT, UPDATED, merge_daily_loads, merge_load
-from dimledger.operators.structure import Finding, structural_findings
+from dimledger.operators.structure import Finding
 from dimledger.operators.validation import (
     ACCEPTED,
     REFUSED,
     concerns_load,
     data_findings,
     earliest_run_date,
+    fit_findings,
     take_census,
 )
-from dimledger.operators.versions import align_source
 from dimledger.sources.plain_tables import PlainTable, open_target
-from dimledger.sources.tables import Mark, Release, Table, Written, read_latest, retry_conflicts
+from dimledger.sources.shards import is_shard, may_hold, shard_label
+from dimledger.sources.tables import Checked, Mark, Release, Table, Written, read_latest, retry_conflicts
 from dimledger.spec import HistorySpec, Mode
 
 log = logging.getLogger(__name__)
@@ -86,21 +88,25 @@ class StagedLoad:
     base: Release
     report: RunReport
     written: Written | None = None
-    carried_over: Sequence[str] = ()
+    replaced: Sequence[str] = ()
+    layout: str = ""
 
     def publish(self, mark: Mark | None = None) -> RunReport:
         """Make the load visible. Raises ConflictError if the table has changed since it was checked.
 
         A load that is refused or changes nothing leaves no trace, unless a `mark` asks to record it.
+        Trouble after the commit does not fail the load; it ends the report's message as a warning.
         """
-        entry = {**asdict(self.report), "run_id": mark and mark.position}
+        report, warning = self.report, None
+        entry = {**asdict(report), "run_id": mark and mark.position}
         if self.written:
-            folders = [*self.carried_over, *self.written.folders]
-            self.table.publish_written(self.base.next(mark, entry, folders=folders, origin=None), self.written)
+            release = self.base.replacing(self.replaced, self.written, mark, report=entry)
+            checked = Checked(self.layout, report.run_date.isoformat(), release.folders)
+            warning = self.table.publish_written(replace(release, checked=checked), self.written)
         elif mark:
-            self.table.publish(self.base.next(mark, entry))
-        log.log(logging.INFO if self.report.accepted else logging.WARNING, "%s: %s", self.table.name, self.report)
-        return self.report
+            warning = self.table.publish(self.base.next(mark, entry))
+        log.log(logging.INFO if report.accepted else logging.WARNING, "%s: %s", self.table.name, report)
+        return replace(report, message=f"{report.message}; warning: {warning}") if warning else report
 
 
 def today(spark: SparkSession) -> date:
@@ -116,7 +122,7 @@ def load_table(
     run_date: date | None = None,
     mode: str = Mode.DELTA,
 ) -> RunReport:
-    """As `load`, by name, from any table into a published or plain Parquet one. The run date defaults to today."""
+    """As `load`, by name, from any table into a published, Parquet or ORC one. The run date defaults to today."""
     source, target = read_latest(spark, source_table), open_target(spark, target_table)
     return load(source, target, spec, run_date or today(spark), mode)
 
@@ -137,11 +143,12 @@ def stage_load(
 ) -> StagedLoad:
     """All of `load` but the publishing. Rows are read only if the structure fits, and written only if they pass."""
     mode, base = Mode.parse(mode), table.latest()
-    if findings := structural_findings(source.schema, base.schema, spec):
+    if findings := fit_findings(source, base.schema, spec):
         return StagedLoad(table, base, refusal(findings, run_date, mode))
 
-    history, carried_over = table.split(base, concerns_load(spec, run_date))
-    source = pad_fixed_width(align_source(source, history, spec), base.declared_schema)
+    source = _as_stored(source, base, spec)
+    at_stake = _at_stake(table, base, spec, run_date, source if mode is Mode.DELTA else None)
+    history = table.read_for_merge(at_stake)
     census = take_census(source, history, spec, run_date).first()
     if findings := data_findings(census):
         return StagedLoad(table, base, replace(refusal(findings, run_date, mode), source_rows=census.source_rows))
@@ -156,44 +163,90 @@ def stage_load(
         merged = merge_load(source, history, spec, run_date, mode)
     if _looks_like_rerun(unchanged) and merged.where(F.col(ACTION) != KEPT).isEmpty():
         return unchanged
-    return _write(unchanged, merged, carried_over, spec)
+    return _write(unchanged, merged, at_stake, spec, max(census.current_rows, census.source_rows))
 
 
-def load_daily_states(states: DataFrame, table: Table, spec: HistorySpec) -> RunReport:
+def load_daily_states(
+    states: DataFrame,
+    table: Table,
+    spec: HistorySpec,
+    set_aside: Callable[[Column, str], None] = lambda is_refused, reason: None,
+    mark: Mark | None = None,
+) -> RunReport:
     """Catch up on many days with one merge that equals one delta load per day, in order.
 
     `states` has the business columns and the day in the start column, once per key and day; otherwise
-    all of it is refused. Days that are too early for the history are skipped, just as their loads would
-    be refused, so a repeat changes nothing.
+    all of it is refused. Days that are too early for the history are refused, just as their loads would
+    be, so a repeat changes nothing. The report says so, and before anything is published `set_aside`
+    gets the condition that the refused states meet, and the reason.
     """
+
+    def refuse_all(findings: Sequence[Finding], last_day: date | None = None) -> RunReport:
+        report = refusal(findings, last_day, Mode.DELTA)
+        set_aside(F.lit(True), report.message)
+        return StagedLoad(table, table.latest(), report).publish(mark)
+
     day, layout = column(spec.start), table.latest()
-    if findings := structural_findings(states.drop(day).schema, layout.schema, spec):
-        return refusal(findings, mode=Mode.DELTA)
+    if findings := fit_findings(states.drop(day), layout.schema, spec):
+        return refuse_all(findings)
     states = pad_fixed_width(states, layout.declared_schema)
     first_day, last_day, source_rows, sound_rows = states.agg(
         F.min(day), F.max(day), F.count("*"), F.count_distinct(day, *columns(spec.keys))
     ).first()
     if unsound := source_rows - sound_rows:
         finding = Finding("source_key", f"{unsound} states lack or repeat their key and day", unsound)
-        return refusal([finding], last_day, Mode.DELTA)
+        return refuse_all([finding], last_day)
     if not source_rows:
         return RunReport(ACCEPTED, "no days to load", mode=Mode.DELTA)
 
     def attempt() -> RunReport:
         base = table.latest()
-        history, carried_over = table.split(base, concerns_load(spec, first_day))
+        at_stake = _at_stake(table, base, spec, first_day, _as_stored(states, base, spec))
+        history = table.read_for_merge(at_stake)
         earliest = F.least(F.greatest("run_date", date_literal(first_day)), date_literal(last_day))
         (from_day,) = earliest_run_date(history, spec).select(earliest).first()
-        if findings := data_findings(take_census(states.limit(0), history, spec, from_day).first()):
-            return StagedLoad(table, base, refusal(findings, last_day, Mode.DELTA)).publish()
-        admitted = _beside_history(states.where(day >= date_literal(from_day)), base)
-        merged = merge_daily_loads(admitted, history, spec, from_day)
+        census = take_census(states.limit(0), history, spec, from_day).first()
+        if findings := data_findings(census):
+            return refuse_all(findings, last_day)
+        is_early = day < date_literal(from_day)
+        merged = merge_daily_loads(_beside_history(states.where(~is_early), base), history, spec, from_day)
         unchanged = StagedLoad(table, base, _acceptance(last_day, Mode.DELTA, source_rows))
-        return _write(unchanged, merged, carried_over, spec).publish()
+        staged = _write(unchanged, merged, at_stake, spec, census.current_rows)
+        if from_day > first_day:
+            reason = f"the days before {from_day} are too early for the history"
+            set_aside(is_early, reason)
+            staged = replace(staged, report=replace(staged.report, message=f"{staged.report.message}; {reason}"))
+        return staged.publish(mark)
 
     return retry_conflicts(attempt)
 
 
+def _as_stored(source: DataFrame, base: Release, spec: HistorySpec) -> DataFrame:
+    """The business columns in the table's types, so that they compare and hash like the stored ones."""
+    business = StructType([base.schema[name] for name in spec.business(base.schema.names)])
+    return pad_fixed_width(align(source, business), base.declared_schema)
+
+
+def _layout(base: Release, spec: HistorySpec) -> str:
+    return repr(spec.resolve(base.schema.names))
+
+
+def _at_stake(
+    table: Table | PlainTable, base: Release, spec: HistorySpec, run_date: date, delta: DataFrame | None
+) -> Release:
+    """The part of a release that a load must check and may change. A full refresh has no `delta`."""
+    checked = base.checked
+    still_holds = checked and checked.layout == _layout(base, spec) and checked.run_date <= run_date.isoformat()
+    sound = set(checked.folders) if still_holds else set()
+    live = [folder for folder in base.folders if folder in sound and is_shard(folder)]
+    unknown = [folder for folder in base.folders if folder not in sound]
+    if len(base.folders) > 1:
+        unknown = table.folders_with(replace(base, folders=unknown), concerns_load(spec, run_date))
+    if delta is not None and len(live) > 1 and not unknown:
+        live = list(filter(may_hold(delta, spec.keys), live))
+    return replace(base, folders=[*live, *unknown])
+
+
 def _beside_history(source: DataFrame, base: Release) -> DataFrame:
     """A validated source in the history's buckets, if it has any, so that the merge moves no version."""
     return base.buckets.distribute(source) if base.is_in_buckets else source
@@ -218,15 +271,19 @@ def _looks_like_rerun(staged: StagedLoad) -> bool:
     return this.items() <= last.items()
 
 
-def _write(unchanged: StagedLoad, merged: DataFrame, carried_over: Sequence[str], spec: HistorySpec) -> StagedLoad:
-    """Store a merge result and count its changes in the same pass. Without changes nothing is kept."""
+def _write(unchanged: StagedLoad, merged: DataFrame, replaced: Release, spec: HistorySpec, n_keys: int) -> StagedLoad:
+    """Store a merge result and count its changes in the same pass. Without changes nothing is kept.
+
+    Buckets already split the live versions into files, so a bucketed table keeps them in one shard.
+    """
     base, report, observation = unchanged.base, unchanged.report, Observation()
     counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)]
-    part = F.when(concerns_load(spec, report.run_date), "live").otherwise("settled")
+    shard = shard_label(merged, spec.keys, 0 if base.buckets else n_keys, base.folders)
+    part = F.when(concerns_load(spec, report.run_date), F.concat(F.lit("live-"), shard)).otherwise("settled")
     written = unchanged.table.write(merged.observe(observation, *counts), base, part, base.is_in_buckets)
     inserted, updated = observation.get[INSERTED], observation.get[UPDATED]
     if not (inserted or updated):
         written.root.remove()
         return unchanged
     report = _acceptance(report.run_date, report.mode, report.source_rows, inserted, updated)
-    return replace(unchanged, report=report, written=written, carried_over=carried_over)
+    return replace(unchanged, report=report, written=written, replaced=replaced.folders, layout=_layout(base, spec))

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from dimledger.operators.structure import Finding, structural_findings
 from dimledger.plans.load import RunReport, load, refusal, today
 from dimledger.sources.catalog import UnknownTableError
-from dimledger.sources.plain_tables import open_target
+from dimledger.sources.plain_tables import LayoutError, open_target
 from dimledger.sources.tables import ConflictError, read_latest
 from dimledger.spec import HistorySpec, Mode
 
@@ -37,11 +37,12 @@ def call_load(
     run_date: str | None = None,
     open_end: str | None = "9999-12-31",
 ) -> RunReport:
-    """Load any table into a published or plain Parquet history, and report the outcome instead of raising.
+    """Load any table into a published, Parquet or ORC history, and report the outcome instead of raising.
 
-    Names ignore case. Any `refresh_type` but "full" means delta. Dates are yyyy-MM-dd; without a
-    `run_date` it is today in the session's time zone, and without an `open_end` open versions end in
-    null. A call that is refused or fails has return code -1, names every finding and changes nothing.
+    Names ignore case, and those of tables may begin with the database, or with catalog and database.
+    Any `refresh_type` but "full" means delta. Dates are yyyy-MM-dd; without a `run_date` it is today in
+    the session's time zone, and without an `open_end` open versions end in null. A call that is refused
+    or fails has return code -1, names every finding and changes nothing.
     """
     required = {
         "source_table": source_table,
@@ -67,6 +68,8 @@ def call_load(
         if source is not None and target is not None:
             findings += structural_findings(source.schema, target.latest().schema, spec)
         return refusal(findings, day, mode) if findings else load(source, target, spec, day, mode)
+    except LayoutError as error:
+        return refusal([*findings, Finding("target_layout", str(error))], day, mode)
     except (PySparkException, Py4JJavaError, ConflictError, OSError) as error:
         return refusal([*findings, Finding("execution_error", str(error))], day, mode)
 

@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from dimledger.functions.columns import column, pack
+from dimledger.functions.columns import any_of, column, columns, find_name, pack
 from dimledger.functions.days import date_literal
+from dimledger.functions.schemas import misfits
 from dimledger.operators import maintenance
 from dimledger.operators.backfill import splice
-from dimledger.operators.merge import ACTION, upsert
-from dimledger.operators.screening import LOAD, screen
+from dimledger.operators.merge import ACTION, KEPT, join_by_identity, upsert
+from dimledger.operators.screening import LOAD, duplicate_keys, screen
 from dimledger.sources.folders import materialize, new_work_folder, scratch_folder
 from dimledger.sources.tables import PART, Table, retry_conflicts
 from dimledger.spec import HistorySpec
@@ -20,9 +23,14 @@ from dimledger.spec import HistorySpec
 log = logging.getLogger(__name__)
 
 
+def _live_or_settled(spec: HistorySpec) -> Column:
+    """Keeps the versions that a load may still change, which include those dropped on their first day, apart."""
+    return F.when(spec.is_current() | ~spec.has_days(), "live").otherwise("settled")
+
+
 def _rewrite_history(history: Table, spec: HistorySpec, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rewrite a history with its closed versions kept apart, as loads like it. Returns the rows replaced."""
-    release = history.rewrite(change, part=F.when(spec.is_current(), "live").otherwise("settled"))
+    release = history.rewrite(change, part=_live_or_settled(spec))
     return history.read(history.release(release.number - 1))
 
 
@@ -85,14 +93,70 @@ def upsert_versions(history: Table, versions: DataFrame, spec: HistorySpec, quar
     """Merge ready-made versions into a stored history. Returns all its rows with their `merge_action`.
 
     Identical incoming rows count once. Those without a key, or that disagree about one key and start
-    date, go to the table `quarantine` instead.
+    date, go to the table `quarantine` instead. Only the folders that hold a match are rewritten.
     """
+
+    def merge(clean: DataFrame) -> DataFrame:
+        base = history.latest()
+        touched = history.folders_with(base, lambda rows: join_by_identity(rows, clean, spec, "left_semi"))
+        merged = upsert(history.read(replace(base, folders=touched)), clean, spec)
+        written = history.write(merged, base, F.concat_ws("-", ACTION, _live_or_settled(spec)))
+        history.publish_written(base.replacing(touched, written), written)
+
+        untouched = history.read(replace(base, folders=sorted({*base.folders} - {*touched}), origin=None))
+        rewritten = history.read_parts(replace(base, folders=written.folders, origin=None))
+        labelled = rewritten.unionByName(untouched.withColumn(PART, F.lit(KEPT)))
+        return labelled.withColumn("merge_action", F.substring_index(PART, "-", 1)).drop(PART)
+
     with scratch_folder(history.spark, "screened") as scratch:
         screened = materialize(screen(versions, spec.keys, within=[spec.start]), scratch)
         is_clean = F.col("verdict") == LOAD
         save_rows(screened.where(~is_clean), quarantine)
-        release = history.rewrite(lambda rows: upsert(rows, screened.where(is_clean), spec), part=F.col(ACTION))
-    return history.read_parts(release).withColumnRenamed(PART, "merge_action")
+        return retry_conflicts(lambda: merge(screened.where(is_clean)))
+
+
+def add_column(table: Table, field: StructField) -> None:
+    """Add a column that is null in all present rows, unless the table has it. Stored files stay as they are."""
+    _widen(table, field, F.lit(False), lambda rows: rows.withColumn(field.name, F.lit(None)))
+
+
+def add_tracked_column(history: Table, field: StructField, values: DataFrame, spec: HistorySpec) -> None:
+    """Add a column to a history without giving every key a new version, unless the history has it.
+
+    Current versions take the column from their key's row in `values`, so the next load finds no change
+    in it. All other versions get null, and folders without a current version stay as they are.
+    """
+    values = values.select(*columns([*spec.keys, field.name])).distinct()
+
+    def filled(rows: DataFrame) -> DataFrame:
+        if not duplicate_keys(values, spec.keys).isEmpty():
+            raise ValueError(f"a key has several values for {field.name}")
+        current = rows.where(spec.is_current()).join(values, list(spec.keys), "left")
+        return current.unionByName(rows.where(~spec.is_current()), allowMissingColumns=True)
+
+    _widen(history, field, spec.is_current(), filled)
+
+
+def _widen(table: Table, field: StructField, needs_value: Column, fill: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish the new schema together with the filled rows of the folders that need a value."""
+
+    def attempt() -> None:
+        base = table.latest()
+        if find_name(field.name, base.schema.names):
+            return
+        wider = replace(base, schema_json=base.declared_schema.add(field).json())
+        touched, label = table.folders_with(base, needs_value), F.when(needs_value, "filled").otherwise("unfilled")
+        written = table.write(fill(table.read(replace(base, folders=touched))), wider, label)
+        table.publish_written(wider.replacing(touched, written), written)
+
+    retry_conflicts(attempt)
+
+
+def set_aside_misfits(source: DataFrame, history: Table, quarantine: str) -> DataFrame:
+    """The source rows whose numbers fit the history's narrower columns. The others go to the table `quarantine`."""
+    is_unfit = any_of(misfits(source.schema, history.latest().schema).values())
+    save_rows(source.where(is_unfit), quarantine)
+    return source.where(~is_unfit)
 
 
 def add_placeholders(history: Table, facts: DataFrame, spec: HistorySpec, day: Column) -> int:

@@ -1,6 +1,6 @@
 """What the day's snapshot would do to a history. Nothing is written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger.functions.days import dates_as_text
@@ -55,17 +55,17 @@ def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that a load would open: those of new stores and those with the changed stores' values."""
-    sides = _snapshot_and_history(spark, data_dir)
-    arriving = changes.changed_rows(*sides, STORES)
-    arriving = arriving.unionByName(changes.new_rows(*sides, STORES).select(*arriving.columns))
-    return dates_as_text(versions.open_versions(arriving, STORES, RUN_DATE))
+    return _pending_changes(spark, data_dir, STORES.is_current())
 
 
 def close_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that a full refresh would close, superseded or missing, as they would then be stored."""
-    sides = _snapshot_and_history(spark, data_dir)
-    leaving = changes.superseded_rows(*sides, STORES, RUN_DATE).unionByName(changes.missing_rows(*sides, STORES))
-    return dates_as_text(versions.close_versions(leaving, STORES, RUN_DATE))
+    return _pending_changes(spark, data_dir, ~STORES.is_current())
+
+
+def _pending_changes(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    pending = changes.change_set(*_snapshot_and_history(spark, data_dir), STORES, RUN_DATE, Mode.FULL)
+    return dates_as_text(pending.where(wanted).drop("merge_action"))
 
 
 def change_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dimledger.operators.feed import latest_states
 from dimledger.plans import backlog
 from dimledger.plans.load import RunReport, load, stage_load
 from dimledger.plans.procedure import call_load
-from dimledger.plans.upkeep import migrate_open_end, save_rows
+from dimledger.plans.upkeep import add_column, add_tracked_column, migrate_open_end, save_rows
 from dimledger.retail.model import (
     CALLABLE_TABLES,
     FEED,
@@ -146,6 +146,19 @@ def open_end_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stores(history)
 
 
+def new_tracked_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Begin to track the stores' format. Filling it in first spares every store a version in the next load."""
+    work = Workspace(spark, data_dir)
+    staging, history = work.create("staging_stores", plain_schema(STAGING_SCHEMA)), work.copy_of("store_history")
+    snapshot, delta = work.read("store_snapshot_v2"), work.read("store_delta_v2")
+    store_format = snapshot.schema["store_format"]
+    add_column(staging, store_format)
+    add_tracked_column(history, store_format, snapshot, STORES)
+    for days_later, (rows, mode) in enumerate([(snapshot, Mode.FULL), (delta, Mode.DELTA)], 1):
+        work.load(save_rows(rows, staging.name).name, history, STORES, RUN_DATE + timedelta(days=days_later), mode)
+    return dates_as_text(history.read().select(*staging.latest().schema.names, *STORES.audit))
+
+
 def null_open_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a new history with null open ends over three days: snapshot, delta, and the snapshot again."""
     work = Workspace(spark, data_dir)

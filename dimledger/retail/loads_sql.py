@@ -115,3 +115,12 @@ RUN_REPORT = f"""
            (SELECT count(*) FROM store_batches b WHERE b.run_id = queue.run_id) AS source_rows,
            outcome.ok::INT - 1 AS return_code, outcome.rows_inserted, outcome.rows_updated
     FROM queue JOIN series USING (step) WHERE outcome IS NOT NULL"""
+
+NEW_TRACKED_COLUMN = f"""
+    WITH filled AS (
+        SELECT h.*, s.store_format FROM store_history h
+        LEFT JOIN store_snapshot_v2 s ON h.store_id = s.store_id AND coalesce(h.end_date, {OPEN}) = {OPEN}
+    ),
+    {load_steps("refreshed", "store_snapshot_v2", "filled", NEXT_DAY, "true", also_tracked=("store_format",))},
+    {load_steps("result", "store_delta_v2", "refreshed", "DATE '2022-10-28'", also_tracked=("store_format",))}
+    SELECT {VERSION_COLUMNS.replace(STORE_COLUMNS, f"{STORE_COLUMNS}, store_format")} FROM result"""

@@ -54,6 +54,9 @@ RECEIPT_SCHEMA = (
     .add("sold_at", T.TimestampNTZType())
     .add("amount", T.DecimalType(12, 2))
 )
+UPLOAD_SCHEMA = T.StructType(
+    [T.StructField("upload_id", T.LongType()), *RECEIPT_SCHEMA, T.StructField("uploaded_at", T.TimestampNTZType())]
+)
 RUN_SCHEMA = (
     T.StructType().add("run_id", T.LongType()).add("run_date", T.DateType()).add("refresh_type", T.StringType())
 )
@@ -100,7 +103,7 @@ class Workspace:
         return read_table(self.spark, self.attach(table))
 
     def copy_of(self, table: str, prefix: str = "stored") -> Table:
-        """A stored copy of an input table that jobs may change."""
+        """A clone of an input table that jobs may change. Inputs never change, so it need not copy their rows."""
         return Table.clone(self.spark, self.name(f"{prefix}_{table}"), self.attach(table))
 
     def create(self, table: str, schema: T.StructType | str) -> Table:

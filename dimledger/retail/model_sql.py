@@ -31,13 +31,14 @@ def load_steps(
     full: str = "false",
     open_end: str = OPEN,
     prices: bool = False,
+    also_tracked: tuple[str, ...] = (),
 ) -> str:
     """Common table expressions for one load.
 
     `<name>` is the resulting history, `<name>_gate` has the column `ok`, and `<name>_counts` has
     `rows_inserted` and `rows_updated`.
     """
-    keys, tracked = (PRICE_KEYS, PRICE_TRACKED) if prices else (("store_id",), ("location", "value"))
+    keys, tracked = (PRICE_KEYS, PRICE_TRACKED) if prices else (("store_id",), ("location", "value", *also_tracked))
     start, end = ("valid_from", "valid_to") if prices else ("start_date", "end_date")
     active, inactive = ("", "") if prices else (", 'Y' AS active_flag", ", 'N'")
     key_list, business = ", ".join(keys), ", ".join(keys + tracked)

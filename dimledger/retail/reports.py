@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.days import date_literal, dates_as_text
 from dimledger.operators import events, lineage, timeline
-from dimledger.operators.temporal_joins import attach_versions, join_histories
+from dimledger.operators.backfill import daily_states
+from dimledger.operators.temporal_joins import attach_versions, join_histories, restated_spans
 from dimledger.operators.versions import number_versions
-from dimledger.retail.model import PRICES, RUN_DATE, STORES, read
+from dimledger.retail.model import FEED, PRICES, RECEIPT_SCHEMA, RECEIPTS, RUN_DATE, STORES, read
 
 FIRST_REPORTED_DAY = date(2020, 1, 1)
 LAST_YEAR_END = date(2021, 12, 31)
@@ -64,9 +65,22 @@ def time_weighted_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipts_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt, once, with the store version that was valid on its day of sale."""
-    receipts = read(spark, data_dir, "store_receipts").distinct()
     spans = timeline.valid_spans(_history(spark, data_dir), STORES, ["location", "value", "start_date"])
-    return dates_as_text(attach_versions(receipts, spans, STORES.keys, F.to_date("sold_at"), spread_by=["receipt_id"]))
+    return dates_as_text(_receipts_with(spark, data_dir, spans))
+
+
+def receipts_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booked receipts whose store state the feed's back-dated changes alter, with the state before and after."""
+    states = daily_states(read(spark, data_dir, "store_feed"), STORES, FEED.changed_at, [FEED.message_id])
+    spans = restated_spans(_history(spark, data_dir), states, STORES, [FEED.message_id])
+    restated = _receipts_with(spark, data_dir, spans).where("matched")
+    states_around = "old_location", "old_value", FEED.message_id, "new_location", "new_value"
+    return restated.select(*RECEIPT_SCHEMA.names, "kind", *states_around)
+
+
+def _receipts_with(spark: SparkSession, data_dir: str, spans: DataFrame) -> DataFrame:
+    receipts = read(spark, data_dir, "store_receipts")
+    return attach_versions(receipts, spans, RECEIPTS.keys, RECEIPTS.day(), [RECEIPTS.fact_id], drop_copies=True)
 
 
 def revenue_as_was_and_as_is(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,3 +126,22 @@ REKEYED_STORE_LINEAGE = f"""
         UNION ALL SELECT l.*, origin_id, hops + 1 FROM links l JOIN traced t ON l.predecessor_id = t.store_id
     )
     SELECT * FROM traced"""
+
+RECEIPTS_RESTATEMENT = f"""
+    WITH corrected AS (
+        SELECT r.*, f.feed_id, f.location AS new_location, f.value AS new_value, f.changed_at::DATE AS day
+        FROM ({RECEIPTS_VERSION_LOOKUP}) r
+        JOIN store_feed f ON r.store_id = f.store_id AND f.changed_at::DATE <= r.sold_at::DATE
+        QUALIFY row_number() OVER (PARTITION BY receipt_id ORDER BY f.changed_at DESC, f.feed_id DESC) = 1
+    ),
+    turns AS (
+        SELECT store_id, unnest([start_date, end_date + 1]) AS day
+        FROM store_history WHERE (end_date < start_date) IS NOT TRUE
+    )
+    SELECT receipt_id, store_id, sold_at, amount, if(c.matched, 'changed', 'gained') AS kind,
+           location AS old_location, value AS old_value, feed_id, new_location, new_value
+    FROM corrected c
+    WHERE (NOT c.matched OR (location, value) IS DISTINCT FROM (new_location, new_value))
+      AND NOT EXISTS (
+          SELECT 1 FROM turns t WHERE t.store_id = c.store_id AND t.day > c.day AND t.day <= c.sold_at::DATE
+      )"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.days import dates_as_text
 from dimledger.operators import screening
-from dimledger.operators.lines import file_report, scan_positions
+from dimledger.operators.lines import file_report, null_field_counts, scan_positions
 from dimledger.plans.backlog import screen_batches
 from dimledger.plans.staging import QUARANTINE_SCHEMA, ingest_lines
 from dimledger.retail.model import PRICES, STAGING_SCHEMA, STORE_FILES, STORES, Workspace, read
@@ -14,25 +14,29 @@ from dimledger.sources.tables import Table
 
 
 def uploaded_stage(work: Workspace) -> Stage:
-    """The stage, filled with one gzip file for each file name in `stage_lines`."""
+    """The stage, filled with one gzip file for each file name in `stage_lines` that it lacks."""
     stage = work.stage()
-    stage.upload(work.read("stage_lines"))
+    stage.upload(work.read("stage_lines"), skip_present=True)
     return stage
 
 
 def fill_from_stage(work: Workspace, table: Table, one_row_per_store: bool) -> None:
-    """Load the uploaded store files into `table` and their bad lines into the table `rejected_lines`."""
-    quarantine = work.create("rejected_lines", QUARANTINE_SCHEMA)
+    """Replace the rows of `table` by those of the store files, and of `rejected_lines` by their bad lines."""
+    quarantine = Table.create(work.spark, work.name("rejected_lines"), QUARANTINE_SCHEMA)
     keys = STORES.keys if one_row_per_store else ()
-    ingest_lines(uploaded_stage(work).lines(), STORE_FILES, STAGING_SCHEMA, table, quarantine, keys)
+    ingest_lines(uploaded_stage(work).lines(), STORE_FILES, STAGING_SCHEMA, table, quarantine, keys, replace=True)
+
+
+def refresh_staging(work: Workspace) -> Table:
+    """The staging table with just the good lines of the stage. A rerun swaps in the same rows and never empties it."""
+    staging = Table.create(work.spark, work.name("staging_stores"), STAGING_SCHEMA)
+    fill_from_stage(work, staging, one_row_per_store=False)
+    return staging
 
 
 def stage_csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the store staging table and fill it with every good line of the staged files."""
-    work = Workspace(spark, data_dir)
-    staging = work.create("staging_stores", STAGING_SCHEMA)
-    fill_from_stage(work, staging, one_row_per_store=False)
-    return staging.read()
+    return refresh_staging(Workspace(spark, data_dir)).read()
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +48,8 @@ def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many fields of each staged file read as null, to spot an export that lost a column."""
-    nulls = [
-        F.count_if(F.col(f"field_{position}").isNull()).alias(f"null_{name}")
-        for position, name in enumerate(STAGING_SCHEMA.names, 1)
-    ]
-    return stage_positional_scan(spark, data_dir).groupBy("file_name").agg(F.count("*").alias("data_lines"), *nulls)
+    """How many fields of each staged file read as null, to spot an export that lost a column or all its rows."""
+    return null_field_counts(uploaded_stage(Workspace(spark, data_dir)), STAGING_SCHEMA.names)
 
 
 def stage_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stage_positional_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each store file's loadable and bad lines, and point out files that were uploaded twice."""
-    return file_report(read(spark, data_dir, "stage_lines"), STORE_FILES, STAGING_SCHEMA, STORES.keys)
+    return file_report(uploaded_stage(Workspace(spark, data_dir)), STAGING_SCHEMA, STORES.keys)
 
 
 def source_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

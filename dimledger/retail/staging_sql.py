@@ -35,9 +35,9 @@ STAGING_LOAD = f"""
 
 NULL_MARKER_COUNTS = f"""
     WITH {PARSED_LINES}
-    SELECT file_name, count(*) AS data_lines, data_lines - count(f[1]) AS null_store_id,
+    SELECT file_name, count(line_no) AS data_lines, data_lines - count(f[1]) AS null_store_id,
            data_lines - count(f[2]) AS null_location, data_lines - count(f[3]) AS null_value
-    FROM fields GROUP BY file_name"""
+    FROM (SELECT DISTINCT file_name FROM stage_lines) LEFT JOIN fields USING (file_name) GROUP BY file_name"""
 
 STAGE_POSITIONAL_SCAN = f"""
     WITH {PARSED_LINES}

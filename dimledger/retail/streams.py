@@ -6,13 +6,14 @@ from its checkpoint, and the result is read from the table that it keeps.
 
 import math
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dimledger.functions.days import dates_as_text
+from dimledger.functions.days import date_literal, dates_as_text
 from dimledger.functions.schemas import plain_schema
 from dimledger.operators.timeline import valid_spans
 from dimledger.plans.staging import QUARANTINE_SCHEMA
@@ -23,22 +24,30 @@ from dimledger.retail.model import (
     FEED_SCHEMA,
     RECEIPT_SCHEMA,
     RECEIPTS,
+    RUN_DATE,
     RUN_SCHEMA,
     STAGING_SCHEMA,
     STORES,
+    UPLOAD_SCHEMA,
     Workspace,
 )
-from dimledger.sources.tables import Buckets, Table
+from dimledger.spec import Mode
 from dimledger.streaming import facts, feed, loads
 from dimledger.streaming.replay import replay
 from dimledger.streaming.sink import drain
 
+# The day on which the store history catches up with the run date's snapshot.
+CATCH_UP_DAY = date(2022, 10, 29)
+
 _FILE_DELIVERIES = 3
 
 
+def _seconds(time: str) -> Column:
+    return F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
 def _replay_feed(work: Workspace, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    seconds = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), FEED.received_at)
-    replay(work.read("store_feed"), FEED_SCHEMA, seconds, work.folder, job)
+    replay(work.read("store_feed"), FEED_SCHEMA, _seconds(FEED.received_at), work.folder, job)
 
 
 def stage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +65,10 @@ def stage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arriving_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a store history from nothing, with a bucket per core, by loading each run as it is announced."""
+    """Build a store history from nothing, by loading each run as it is announced."""
     work = Workspace(spark, data_dir)
     batches = stored_batches(work)
-    schema = STORES.history_schema(plain_schema(STAGING_SCHEMA))
-    buckets = Buckets(STORES.keys, spark.sparkContext.defaultParallelism)
-    history = Table.create(spark, work.name("stores"), schema, buckets)
+    history = work.create("stores", STORES.history_schema(plain_schema(STAGING_SCHEMA)))
 
     def job(runs: DataFrame) -> DataStreamWriter:
         return loads.apply_arriving_runs(runs, batches, history, STORES, work.checkpoint)
@@ -101,6 +108,22 @@ def real_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.read()
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every live message: pass on those that can still be loaded on their day, and keep the others."""
+    work = Workspace(spark, data_dir)
+    history = work.read("store_history")
+    schema = "feed_id bigint, store_id string, location string, value bigint, change_date date, open_date date"
+    loadable, quarantine = (work.create(name, f"{schema}, route string") for name in ("loadable", "not_loadable"))
+
+    def job(messages: DataFrame) -> DataStreamWriter:
+        return feed.route_by_lateness(messages, FEED, history, STORES, loadable, quarantine, work.checkpoint)
+
+    _replay_feed(work, job)
+    routed = loadable.read().unionByName(quarantine.read())
+    work.record("routes", dict(routed.groupBy("route").count().collect()))
+    return dates_as_text(routed)
+
+
 def feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the live feed hour by hour for what would spoil a load: repeats, missing keys and late rows."""
     work = Workspace(spark, data_dir)
@@ -127,3 +150,22 @@ def receipts_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replay(work.read("store_receipts"), RECEIPT_SCHEMA, F.col("receipt_id"), work.folder, job)
     return totals.read().toDF("sale_month", "location", "receipts", "revenue")
+
+
+def receipts_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back uploaded receipts without a store version, and match them again once the history has caught up."""
+    work = Workspace(spark, data_dir)
+    history, uploads = work.copy_of("store_history"), work.read("receipt_uploads")
+    matched = work.create("matched_receipts", f"{RECEIPT_SCHEMA.toDDL()}, location string, start_date date")
+    held = work.create("held_receipts", RECEIPT_SCHEMA)
+    matcher = facts.FactMatcher(RECEIPTS, history, STORES, ["location", "start_date"], matched, held)
+
+    def job(arriving: DataFrame) -> DataStreamWriter:
+        return matcher.match_arriving(arriving, ["uploaded_at", "upload_id"], work.checkpoint)
+
+    is_early = F.col("uploaded_at") < date_literal(CATCH_UP_DAY)
+    replay(uploads.where(is_early), UPLOAD_SCHEMA, _seconds("uploaded_at"), work.folder, job, deliveries=2)
+    work.load(work.attach("store_snapshot"), history, STORES, RUN_DATE, Mode.DELTA)
+    work.record("retry", {"recovered": matcher.retry_held()})
+    replay(uploads.where(~is_early), UPLOAD_SCHEMA, _seconds("uploaded_at"), work.folder, job, deliveries=2)
+    return dates_as_text(matcher.read().select(*RECEIPT_SCHEMA.names, "status", *matcher.carry))

@@ -1,6 +1,6 @@
 """The final results of the streaming jobs, in DuckDB SQL."""
 
-from dimledger.retail.model_sql import END_OF_SERIES, QUEUED_RUNS, STORE_COLUMNS, load_series
+from dimledger.retail.model_sql import END_OF_SERIES, QUEUED_RUNS, STORE_COLUMNS, covers, load_series, load_steps
 from dimledger.retail.reports_sql import RECEIPTS_VERSION_LOOKUP
 from dimledger.retail.staging_sql import PARSED_LINES
 
@@ -34,6 +34,23 @@ REAL_CHANGES = f"""
     WINDOW w AS (PARTITION BY store_id ORDER BY received_at, feed_id)
     QUALIFY is_first OR (location, value) IS DISTINCT FROM (old_location, old_value)"""
 
+LATE_ARRIVALS = f"""
+    WITH dated AS (
+        SELECT *, changed_at::DATE AS day,
+               CASE WHEN store_id IS NOT NULL THEN greatest(
+                   (SELECT max(start_date) FROM store_history h WHERE h.store_id = m.store_id),
+                   max(changed_at::DATE) OVER (
+                       PARTITION BY store_id ORDER BY received_at, feed_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                   )
+               ) END AS open_day
+        FROM (SELECT DISTINCT * FROM store_feed) m
+    )
+    SELECT feed_id, {STORE_COLUMNS}, day::VARCHAR AS change_date, open_day::VARCHAR AS open_date,
+           CASE WHEN store_id IS NULL THEN 'null_key' WHEN day IS NULL THEN 'undated'
+                WHEN day < open_day THEN 'late' ELSE 'load' END AS route
+    FROM dated"""
+
 FEED_MONITOR = """
     SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS deliveries, count(DISTINCT feed_id) AS messages,
            count(DISTINCT feed_id) FILTER (store_id IS NULL) AS null_keys,
@@ -46,3 +63,30 @@ RECEIPTS_BY_LOCATION = f"""
     SELECT strftime(sold_at, '%Y-%m') AS sale_month, location, count(*) AS receipts,
            coalesce(sum(amount), 0)::DECIMAL(22, 2) AS revenue
     FROM ({RECEIPTS_VERSION_LOOKUP}) WHERE matched GROUP BY ALL"""
+
+
+def _matches_in(history: str) -> str:
+    return f"""(
+        SELECT receipt_id, (location, start_date)::STRUCT(location VARCHAR, start_date DATE) AS version
+        FROM firsts r JOIN {history} h ON r.store_id = h.store_id AND {covers("sold_at::DATE")}
+        QUALIFY row_number() OVER (PARTITION BY receipt_id ORDER BY start_date DESC NULLS LAST) = 1
+    )"""
+
+
+RECEIPTS_RETRY = f"""
+    WITH {load_steps("caught_up", "store_snapshot", "store_history")},
+    firsts AS (
+        SELECT *, uploaded_at < DATE '2022-10-29' AS early FROM receipt_uploads
+        QUALIFY row_number() OVER (PARTITION BY receipt_id ORDER BY uploaded_at, upload_id) = 1
+    ),
+    tries AS (
+        SELECT firsts.*, if(early, earlier.version, later.version) AS first_try, later.version AS retry
+        FROM firsts
+        LEFT JOIN {_matches_in("store_history")} earlier USING (receipt_id)
+        LEFT JOIN {_matches_in("caught_up")} later USING (receipt_id)
+    )
+    SELECT receipt_id, store_id, sold_at, amount,
+           CASE WHEN first_try IS NOT NULL THEN 'matched' WHEN retry IS NOT NULL THEN 'recovered'
+                ELSE 'held' END AS status,
+           coalesce(first_try, retry).location AS location, coalesce(first_try, retry).start_date::VARCHAR AS start_date
+    FROM tries"""

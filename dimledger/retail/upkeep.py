@@ -10,7 +10,7 @@ from dimledger.functions.days import dates_as_text
 from dimledger.operators import backfill
 from dimledger.plans import upkeep
 from dimledger.retail.model import FEED, LEGACY_OPEN_END, RECEIPTS, STAGING_SCHEMA, STORES, Workspace
-from dimledger.sources.tables import PART
+from dimledger.sources.tables import PART, Table
 from dimledger.spec import Mode
 
 LAST_GOOD_LOAD = date(2022, 6, 30)
@@ -92,7 +92,7 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add placeholder versions for stores that issue receipts before the dimension knows them."""
     work = Workspace(spark, data_dir)
-    history = work.copy_of("store_history")
-    added = upkeep.add_placeholders(history, work.read("store_receipts"), STORES, F.to_date(RECEIPTS.time))
+    history = Table.copy(spark, work.name("stores"), work.attach("store_history"))
+    added = upkeep.add_placeholders(history, work.read("store_receipts"), STORES, RECEIPTS.day())
     work.record("placeholders", {"added": added})
     return dates_as_text(history.read())

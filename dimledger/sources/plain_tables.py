@@ -1,20 +1,36 @@
-"""Loading into an ordinary Parquet table of the catalog, as `CREATE TABLE ... USING parquet` makes one."""
+"""Loading into an ordinary Parquet or ORC table of the catalog, as `CREATE TABLE ... USING` makes one."""
 
+import hashlib
 import json
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dimledger.functions.schemas import conform
 from dimledger.sources.catalog import UnknownTableError, read_table, sql_name, sql_text, table_exists
 from dimledger.sources.folders import Folder
-from dimledger.sources.tables import ConflictError, Release, Table, Written, find_published
+from dimledger.sources.tables import Buckets, ConflictError, Release, Table, Written, after_commit, find_published
+
+FORMATS = ("orc", "parquet")
+
+# The mark under which a release remembers which files it was read from.
+_FILES = "files"
+_SCATTERED = "{!r} has partitions with a location of their own; copy it and load into the copy"
+
+
+class LayoutError(ValueError):
+    """The table exists, but its rows cannot be replaced wholly or not at all."""
 
 
 class PlainTable:
-    """The part of `Table` that a load needs, for a table that is neither partitioned nor bucketed.
+    """The part of `Table` that a load needs. The table keeps its name, format, partitioning and bucketing.
 
-    A load writes the whole history to a folder beside the present one and points the table at it.
-    The old folder stays. The catalog cannot compare and swap, so allow only one writer at a time.
+    A load writes the whole history to a folder beside the present one. A table without partitions is then
+    pointed at it. The catalog cannot repoint many partitions at once, so for a partitioned table the two
+    folders trade places. The old files always stay. Allow only one writer at a time: another one is
+    noticed up to the moment of publishing, but the catalog cannot compare and swap.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -22,37 +38,105 @@ class PlainTable:
         if not table_exists(spark, name):
             raise UnknownTableError(f"there is no table {name!r}")
         details = self._details()
-        if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "num_buckets"}:
-            raise UnknownTableError(f"{name!r} is no plain Parquet table; clone it and load into the clone")
-        self._prefix, self._location = f"{details['table_name']}-", details["location"]
+        if details.get("provider", "").lower() not in FORMATS:
+            raise LayoutError(f"{name!r} is no Parquet or ORC table; copy it and load into the copy")
+        self.name = ".".join([*details["namespace"], details["table_name"]])
+        self._prefix, self._depth = f"{details['table_name']}-", len(details.get("partition_columns", ()))
+        self._buckets = Buckets(details["bucket_columns"], details["num_buckets"]) if "num_buckets" in details else None
+        if self._depth:
+            self._finish_trade()
+            levels = "".join(f"/{re.escape(column)}=[^/]*" for column in details["partition_columns"])
+            without_scheme = self._folder().uri.partition(":")[2]
+            usual_place = re.compile(f"{re.escape(without_scheme)}{levels}/[^/]*$")
+            if not all(usual_place.search(unquote(file)) for file in self._files()):
+                raise LayoutError(_SCATTERED.format(name))
 
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {sql_name(self.name)} AS JSON").first()[0])
 
-    def latest(self) -> Release:
-        """Look at the table anew, and remember where it is."""
+    def _folder(self, suffix: str = "") -> Folder:
+        return Folder.at(self.spark, self._details()["location"].rstrip("/") + suffix)
+
+    def _files(self) -> list[str]:
         self.spark.catalog.refreshTable(sql_name(self.name))
-        self._location = self._details()["location"]
-        return Release(0, read_table(self.spark, self.name).schema.json())
+        return sorted(read_table(self.spark, self.name).inputFiles())
+
+    def _state(self) -> int:
+        return int.from_bytes(hashlib.sha256("\n".join([self._folder().uri, *self._files()]).encode()).digest())
 
-    def split(self, release: Release, condition: Column) -> tuple[DataFrame, list[str]]:
-        """All rows, because no folder can be carried over."""
-        return read_table(self.spark, self.name), []
+    def latest(self) -> Release:
+        """Look at the table anew, and note which files it has."""
+        marks = {_FILES: self._state()}
+        return Release(0, read_table(self.spark, self.name).schema.json(), marks=marks)
+
+    def read_for_merge(self, release: Release) -> DataFrame:
+        """All rows."""
+        return read_table(self.spark, self.name)
 
     def write(self, rows: DataFrame, base: Release, part: Column | None = None, in_buckets: bool = False) -> Written:
-        """Store rows beside the table's folder, without parts or buckets."""
-        folder = Folder.at(self.spark, f"{self._location}/..").new_child(self._prefix)
-        conform(rows, base.declared_schema).write.parquet(folder.uri)
+        """Store rows beside the table's folder, through a passing twin that has its layout and options."""
+        folder = self._folder("/..").new_child(self._prefix)
+        twin = sql_name(f"{self.name}_{folder.name.removeprefix(self._prefix)}")
+        rows = conform(rows, base.declared_schema)
+        self.spark.sql(f"CREATE TABLE {twin} LIKE {sql_name(self.name)} LOCATION {sql_text(folder.make().uri)}")
+        try:
+            (self._buckets.distribute(rows) if self._buckets else rows).write.insertInto(twin)
+        finally:
+            self.spark.sql(f"DROP TABLE {twin}")
         return Written(folder, [])
 
-    def publish_written(self, release: Release, written: Written) -> None:
-        """Point the table at the new rows, unless it has been moved since `latest`."""
-        if self._details()["location"] != self._location:
+    def publish_written(self, release: Release, written: Written) -> str | None:
+        """Make the written rows the table's, unless its files have changed since `latest`. Returns any warning."""
+        if self._state() != release.marks[_FILES]:
             written.root.remove()
             raise ConflictError(f"{self.name} was changed by another writer")
-        self.spark.sql(f"ALTER TABLE {sql_name(self.name)} SET LOCATION {sql_text(written.root.uri)}")
+        if self._depth:
+            self._trade_places(written.root)
+            return after_commit(self._tidy_up, f"{self.name} may still list partitions that are now empty")
+        try:
+            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} SET LOCATION {sql_text(written.root.uri)}")
+        except Exception as error:
+            if self._folder().uri != written.root.uri:
+                raise
+            return f"the catalog reported an error after it had moved {self.name}: {error}"
+        return None
+
+    def _trade_places(self, incoming: Folder) -> None:
+        """Register the new partitions while they are empty, then swap the folders. A failure swaps them back."""
+        home, outgoing = self._folder(), self._folder("-outgoing")
+        for partition in _partitions(incoming, self._depth):
+            (home / partition).make()
+        home.make()
+        self.spark.sql(f"MSCK REPAIR TABLE {sql_name(self.name)} ADD PARTITIONS")
+        n_files = len(self.spark.read.format("binaryFile").load(incoming.uri, recursiveFileLookup=True).inputFiles())
+        try:
+            home.move_to(outgoing)
+            incoming.move_to(home)
+            if len(self._files()) != n_files:
+                raise LayoutError(_SCATTERED.format(self.name))
+        except Exception:
+            if not incoming.exists():
+                home.move_to(incoming)
+            self._finish_trade()
+            raise
+
+    def _finish_trade(self) -> None:
+        """Deal with the old folder of a swap: retire it if the new one is in place, or else put it back."""
+        home, outgoing = self._folder(), self._folder("-outgoing")
+        if outgoing.exists():
+            outgoing.move_to(self._folder("/..").new_child(self._prefix) if home.exists() else home)
+            self.spark.catalog.refreshTable(sql_name(self.name))
+
+    def _tidy_up(self) -> None:
+        self._finish_trade()
+        self.spark.sql(f"MSCK REPAIR TABLE {sql_name(self.name)} DROP PARTITIONS")
 
 
 def open_target(spark: SparkSession, name: str) -> Table | PlainTable:
     """The table of this name as the target of a load."""
     return Table.open(spark, name) if find_published(spark, name) else PlainTable(spark, name)
+
+
+def _partitions(folder: Folder, depth: int) -> Iterator[str]:
+    for name in folder.names("*=*"):
+        yield from (f"{name}/{rest}" for rest in _partitions(folder / name, depth - 1)) if depth > 1 else [name]

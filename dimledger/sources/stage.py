@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimledger.sources.folders import Folder
+from dimledger.sources.literals import literal_rows
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
@@ -59,12 +60,21 @@ class Stage:
 
     def lines(self) -> DataFrame:
         """The data lines of all files, in LINE_SCHEMA. Headers and blank lines are left out."""
-        return self._data_lines(self.spark.read.text(self.folder.uri, lineSep=self.csv.line_break))
+        return self.raw_lines().where(self._is_data())
+
+    def raw_lines(self) -> DataFrame:
+        """Every line of every file, in LINE_SCHEMA."""
+        return _named_lines(self._text())
+
+    def files(self) -> DataFrame:
+        """The `file_name` of every file, also of one without a line."""
+        names = [(path.rpartition("/")[2],) for path in self._text().inputFiles()]
+        return literal_rows(self.spark, names, "name string").select(_given_name(F.col("name")).alias("file_name"))
 
     def arriving_lines(self, max_files_per_batch: int = 10_000) -> DataFrame:
         """As `lines`, but as a stream of the files that land."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._data_lines(reader.text(self.folder.uri, lineSep=self.csv.line_break))
+        return _named_lines(reader.text(self.folder.uri, lineSep=self.csv.line_break)).where(self._is_data())
 
     def without_repeats(self, batch: DataFrame) -> DataFrame:
         """A micro-batch of `arriving_lines` with each line once.
@@ -76,16 +86,20 @@ class Stage:
             return batch.dropDuplicates(["file_name", "line_no"])
         return batch
 
-    def _data_lines(self, text: DataFrame) -> DataFrame:
-        lines = _number_lines(text.select("_metadata.file_name", "_metadata.file_block_start", "value"))
-        return lines.where((F.col("line_no") > self.csv.header_lines) & ~is_blank()).withColumn(
-            "file_name", _given_name(F.col("file_name"))
-        )
+    def _text(self) -> DataFrame:
+        return self.spark.read.text(self.folder.uri, lineSep=self.csv.line_break)
+
+    def _is_data(self) -> Column:
+        return (F.col("line_no") > self.csv.header_lines) & ~is_blank()
+
+    def upload(self, lines: DataFrame, skip_present: bool = False) -> None:
+        """Put lines in LINE_SCHEMA into the stage as one gzip file per file name.
 
-    def upload(self, lines: DataFrame) -> None:
-        """Put lines in LINE_SCHEMA into the stage as one gzip file per file name."""
+        With `skip_present` a file that has landed before stays as it is, so an upload can be repeated.
+        """
         with self.packed(lines) as files:
-            self.land(files)
+            present = set(self.folder.names()) if skip_present else set()
+            self.land(file for file in files if file.name not in present)
 
     @contextmanager
     def packed(self, lines: DataFrame) -> Iterator[list[PackedFile]]:
@@ -121,6 +135,11 @@ class Stage:
             list(pool.map(move, files))
 
 
+def _named_lines(text: DataFrame) -> DataFrame:
+    lines = _number_lines(text.select("_metadata.file_name", "_metadata.file_block_start", "value"))
+    return lines.withColumn("file_name", _given_name(F.col("file_name")))
+
+
 def _stored_name(given: Column) -> Column:
     encoded = F.replace(F.url_encode(given), F.lit("*"), F.lit("%2A"))
     return F.when(given.rlike(_PLAIN_NAME), given).otherwise(F.concat(F.lit("name="), encoded, F.lit(".gz")))

@@ -9,9 +9,10 @@ the table. Readers use the table's name, which is a catalog view on the latest r
 """
 
 import json
+import logging
 import zlib
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple, Self, TypeVar
@@ -25,12 +26,15 @@ from dimledger.functions.schemas import conform, plain_schema
 from dimledger.sources.catalog import UnknownTableError, read_table, sql_name, sql_text, table_exists
 from dimledger.sources.folders import Folder, OwnFolder
 
+log = logging.getLogger(__name__)
+
 WRITE = "_write"
 PART = "_part"
 
 PUBLISH_ATTEMPTS = 5
 
 _RELEASE_FILE = "release.json"
+_SESSION_CATALOG = "spark_catalog."
 _FOLDER_SQL = f"concat('{WRITE}=', {WRITE}, '/{PART}=', {PART})"
 
 Result = TypeVar("Result")
@@ -58,6 +62,14 @@ class Buckets(NamedTuple):
         return rows.repartition(self.number, *columns(self.keys))
 
 
+class Checked(NamedTuple):
+    """Folders that a load found sound, so that loads of the same `layout` from `run_date` on need not check them."""
+
+    layout: str
+    run_date: str
+    folders: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Release:
     """One state of a table.
@@ -74,6 +86,7 @@ class Release:
     origin: str | None = None
     marks: Mapping[str, int] = field(default_factory=dict)
     report: Mapping[str, Any] | None = None
+    checked: Checked | None = None
 
     @property
     def declared_schema(self) -> StructType:
@@ -99,6 +112,12 @@ class Release:
         marks = {**self.marks, **({mark.sequence: mark.position} if mark else {})}
         return replace(self, number=self.number + 1, marks=marks, report=report, **changes)
 
+    def replacing(self, folders: Collection[str], written: "Written", mark: Mark | None = None, **changes: Any) -> Self:
+        """The release in which written rows take the place of these folders and of any origin."""
+        gone = set(folders)
+        carried_over = [folder for folder in self.folders if folder not in gone]
+        return self.next(mark, folders=[*carried_over, *written.folders], origin=None, **changes)
+
 
 class Written(NamedTuple):
     """Rows that are stored but not yet published: their common folder, and its parts as a release lists them."""
@@ -115,12 +134,30 @@ def retry_conflicts(attempt: Callable[[], Result]) -> Result:
     return attempt()
 
 
+def after_commit(step: Callable[[], None], consequence: str) -> str | None:
+    """Try a step that follows a commit a few times. If it keeps failing the commit stands, so return a warning."""
+    for _ in range(PUBLISH_ATTEMPTS):
+        try:
+            step()
+        except Exception as error:
+            warning = f"{consequence}: {error}"
+        else:
+            return None
+    log.warning(warning)
+    return warning
+
+
+def label_of(folder: str) -> str:
+    """The label that a release's folder was written under."""
+    return folder.rpartition("=")[2]
+
+
 class Table:
     """A published table. It keeps no state of its own, so any number of jobs can open the same one."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         database, _, table = name.lower().rpartition(".")
-        database = database or spark.catalog.currentDatabase()
+        database = database.removeprefix(_SESSION_CATALOG) or spark.catalog.currentDatabase()
         if not (table.isascii() and table.isidentifier() and spark.catalog.databaseExists(quoted(database))):
             raise UnknownTableError(f"{name!r} is no table name in a known database")
         self.spark = spark
@@ -150,21 +187,26 @@ class Table:
         return table
 
     @classmethod
-    def clone(cls, spark: SparkSession, name: str, origin: str, buckets: Buckets | None = None) -> Self:
-        """Create a copy of any table or view, or open the copy if it exists.
-
-        No row is copied until a job has to rewrite it. The origin is never written to and must stay
-        unchanged until then. A published table is meant to change, so its rows are copied at once.
-        """
+    def copy(cls, spark: SparkSession, name: str, origin: str, buckets: Buckets | None = None) -> Self:
+        """Create a table with the present rows of any table or view, or open it if it exists."""
         published = find_published(spark, origin)
-        if published is None:
-            return cls(spark, name)._begin(Release(1, read_table(spark, origin).schema.json(), buckets, origin=origin))
-        release = published.latest()
-        table = cls.create(spark, name, release.declared_schema, buckets)
+        schema = published.latest().declared_schema if published else read_table(spark, origin).schema
+        table = cls.create(spark, name, schema, buckets)
         if table.latest().number == 1:
-            table.append(published.read(release), mark=Mark("clone", 0))
+            table.rewrite(lambda _: read_latest(spark, origin), mark=Mark("copy", 0))
         return table
 
+    @classmethod
+    def clone(cls, spark: SparkSession, name: str, origin: str, buckets: Buckets | None = None) -> Self:
+        """As `copy`, for an origin that will never change: no row is copied until a job has to rewrite it.
+
+        The origin is never written to, but until then its changes would show through. A published table
+        is meant to change, so its rows are copied at once.
+        """
+        if find_published(spark, origin):
+            return cls.copy(spark, name, origin, buckets)
+        return cls(spark, name)._begin(Release(1, read_table(spark, origin).schema.json(), buckets, origin=origin))
+
     def _begin(self, first: Release) -> Self:
         if self.exists():
             self._expose(self.latest())
@@ -194,7 +236,8 @@ class Table:
     def release(self, number: int) -> Release:
         """An earlier state of the table, by its number."""
         release = Release(**json.loads((self._releases / f"{number:010d}").read_text(_RELEASE_FILE)))
-        return replace(release, buckets=release.buckets and Buckets(*release.buckets))
+        buckets, checked = release.buckets, release.checked
+        return replace(release, buckets=buckets and Buckets(*buckets), checked=checked and Checked(*checked))
 
     def reports(self, schema: str) -> DataFrame:
         """The `release` number and the report, with the fields in `schema`, of each release that has one."""
@@ -211,6 +254,12 @@ class Table:
         """As `read`, with the label that each row was written under as PART. Filters on it skip folders."""
         return self._scan(release or self.latest()).drop(WRITE)
 
+    def read_labels(self, labels: Collection[str]) -> DataFrame:
+        """The rows that were written under these labels. No other folder is opened."""
+        release = self.latest()
+        chosen = [folder for folder in release.folders if label_of(folder) in labels]
+        return self.read(replace(release, folders=chosen, origin=None))
+
     def _scan(self, release: Release) -> DataFrame:
         schema = release.schema.add(WRITE, StringType()).add(PART, StringType())
         if release.folders:
@@ -223,17 +272,20 @@ class Table:
             return rows
         return rows.unionByName(read_table(self.spark, release.origin), allowMissingColumns=True)
 
-    def split(self, release: Release, condition: Column) -> tuple[DataFrame, list[str]]:
-        """The rows that must be rewritten to change those matching `condition`, and the folders that can stay."""
-        touched = release.folders
-        if len(touched) > 1:
-            matches = self._scan(replace(release, origin=None)).where(condition)
-            touched = [folder for (folder,) in matches.select(WRITE, PART).distinct().selectExpr(_FOLDER_SQL).collect()]
-        affected, untouched = replace(release, folders=touched), sorted(set(release.folders) - set(touched))
+    def folders_with(self, release: Release, wanted: Column | Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The release's folders with a row that meets a condition, or that a function lets through."""
+        if not release.folders:
+            return []
+        rows = self._scan(replace(release, origin=None))
+        matches = rows.where(wanted) if isinstance(wanted, Column) else wanted(rows)
+        return [folder for (folder,) in matches.select(WRITE, PART).distinct().selectExpr(_FOLDER_SQL).collect()]
+
+    def read_for_merge(self, release: Release) -> DataFrame:
+        """As `read`, but so that Spark knows of the release's buckets."""
         if release.is_in_buckets:
             # Only the catalog knows of buckets, and a union keeps them only without the table's qualifier.
-            return self.spark.sql(self._register(affected)).toDF(*release.schema.names), untouched
-        return self.read(affected), untouched
+            return self.spark.sql(self._register(release)).toDF(*release.schema.names)
+        return self.read(release)
 
     def write(self, rows: DataFrame, base: Release, part: Column | None = None, in_buckets: bool = False) -> Written:
         """Store rows in the layout of `base` where no reader looks yet, in one folder per `part` label.
@@ -256,20 +308,32 @@ class Table:
         writer.saveAsTable(name, format="parquet", path=folder.uri)
         self.spark.sql(f"DROP TABLE {name}")
 
-    def publish(self, release: Release) -> None:
+    def publish(self, release: Release) -> str | None:
         """Make a release the table's state, or raise ConflictError if its number is taken.
 
-        The step that decides is the rename of one folder, which is atomic on HDFS and POSIX file
-        systems. A loser's folder lands inside the winner's, where its name hides it from Spark.
+        An error always means that the table is unchanged. If only its view could not follow, the release
+        stands and a warning is returned; the next job to open or change the table mends the view.
+        """
+        own_rows = self._register(release)
+        self._commit(release)
+        return after_commit(lambda: self._expose(release, own_rows), f"the view {self.name} shows an earlier release")
+
+    def _commit(self, release: Release) -> None:
+        """The step that decides is the rename of one folder, which is atomic on HDFS and POSIX file systems.
+
+        A loser's folder lands inside the winner's, where its name hides it from Spark.
         """
-        content = json.dumps(asdict(release), default=str)
         pending = self._releases.new_child("_pending-")
         slot = self._releases / f"{release.number:010d}"
         if not slot.exists():
-            pending.write_text(_RELEASE_FILE, content)
-            pending.move_to(slot)
+            pending.write_text(_RELEASE_FILE, json.dumps(asdict(release), default=str))
+            try:
+                pending.move_to(slot)
+            except Exception:
+                # A remote rename can take effect although its answer is lost.
+                if pending.exists():
+                    raise
             if not (slot / pending.name).exists():
-                self._expose(release)
                 return
         raise ConflictError(f"release {release.number} of {self.name} was published by another writer")
 
@@ -288,27 +352,43 @@ class Table:
         written.root.remove()
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], part: Column | None = None, mark: Mark | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
+        mark: Mark | None = None,
+        only: Callable[[str], bool] | None = None,
     ) -> Release:
-        """Replace the rows by `change(rows)`, unless `mark` says that it was done. Starts over after a conflict."""
+        """Replace the rows by `change(rows)`, unless `mark` says that it was done. Starts over after a conflict.
+
+        Folders that fail the test `only` are neither read nor replaced.
+        """
 
         def attempt() -> Release:
             base = self.latest()
             if base.has(mark):
                 return base
-            written = self.write(change(self.read(base)), base, part)
-            return self.publish_written(base.next(mark, folders=written.folders, origin=None), written)
+            touched = list(filter(only, base.folders))
+            written = self.write(change(self.read(replace(base, folders=touched))), base, part)
+            release = base.replacing(touched, written, mark)
+            self.publish_written(release, written)
+            return release
 
         return retry_conflicts(attempt)
 
-    def publish_written(self, release: Release, written: Written) -> Release:
-        """Publish a release with new rows, and remove those rows again if another writer was first."""
+    def publish_written(self, release: Release, written: Written) -> str | None:
+        """As `publish`, for a release with new rows. Those are removed again if another writer was first."""
         try:
-            self.publish(release)
+            return self.publish(release)
         except ConflictError:
             written.root.remove()
             raise
-        return release
+
+    def unpublished_folders(self) -> list[str]:
+        """The folders that no release has ever used: those of stopped jobs, and of any that is writing just now."""
+        writes = set(self._data.names(f"{WRITE}=*"))
+        releases = map(self.release, range(1, self.latest().number + 1))
+        writes -= {folder.partition("/")[0] for release in releases for folder in release.folders}
+        return sorted((self._data / name).uri for name in writes)
 
     def retired_folders(self, keep_releases: int = 1) -> list[str]:
         """The folders that only releases before the last `keep_releases` use.
@@ -334,9 +414,9 @@ class Table:
         folders = ", ".join(map(sql_text, release.folders)) or "NULL"
         return f"SELECT {_column_list(schema.names)} FROM {files} WHERE {_FOLDER_SQL} IN ({folders})"
 
-    def _expose(self, release: Release) -> None:
+    def _expose(self, release: Release, own_rows: str | None = None) -> None:
         """Point the view at a release, or at a later one if that has appeared meanwhile."""
-        query = self._register(release)
+        query = own_rows or self._register(release)
         if release.origin:
             query += f" UNION ALL SELECT {_column_list(release.schema.names)} FROM {sql_name(release.origin)}"
         verb = "ALTER VIEW" if table_exists(self.spark, self.name) else "CREATE VIEW IF NOT EXISTS"

@@ -43,7 +43,8 @@ class HistorySpec:
 
     A version is identified by its key and start date and is valid from `start` through `end`,
     both inclusive. A null start means "since ever". A version is current if its end is null or
-    `open_end`. The flag is written if the table has it, but never decides anything.
+    `open_end`. The flag is written if the table has it, but never decides anything. Start and end may
+    be timestamps: they are then read by their date, and a load writes its dates as midnight.
 
     Because a key has at most one version per day, its history is bounded by the calendar however
     large the table grows. That is what makes a window over one key's versions safe.
@@ -87,21 +88,29 @@ class HistorySpec:
         types = (DateType(), DateType(), StringType())
         return StructType([*staging, *(StructField(name, kind) for name, kind in zip(self.audit, types))])
 
+    def start_day(self) -> Column:
+        """The date on which a version starts."""
+        return column(self.start).cast("date")
+
+    def end_day(self) -> Column:
+        """The date on which a version ends."""
+        return column(self.end).cast("date")
+
     def is_current(self) -> Column:
         """True on current versions; never null."""
-        return column(self.end).isNull() | column(self.end).eqNullSafe(date_literal(self.open_end))
+        return column(self.end).isNull() | self.end_day().eqNullSafe(date_literal(self.open_end))
 
     def starts_on(self, day: date) -> Column:
-        """True on versions that start on this day; never null."""
+        """True on versions that start just as one that a load opens on this day; never null."""
         return column(self.start).eqNullSafe(date_literal(day))
 
     def first_day(self) -> Column:
         """The day number of the start, which is never null."""
-        return F.coalesce(F.unix_date(column(self.start)), F.lit(SINCE_EVER))
+        return F.coalesce(F.unix_date(self.start_day()), F.lit(SINCE_EVER))
 
     def last_day(self) -> Column:
         """The day number of the end, which is never null."""
-        return F.coalesce(F.unix_date(column(self.end)), F.lit(FOR_EVER))
+        return F.coalesce(F.unix_date(self.end_day()), F.lit(FOR_EVER))
 
     def has_days(self) -> Column:
         """False on versions that end before they start, like those opened and dropped on one day."""
@@ -109,7 +118,7 @@ class HistorySpec:
 
     def reaches(self, first: date, last: date) -> Column:
         """True on versions that start by `last` and end no earlier than `first`. Scans can skip on it."""
-        start, end = column(self.start), column(self.end)
+        start, end = self.start_day(), self.end_day()
         started = start.isNull() | (start <= date_literal(last))
         return started & (end.isNull() | (end >= date_literal(first)))
 

@@ -1,18 +1,28 @@
-"""Running totals of a fact stream by the dimension attributes that were valid at the time."""
+"""Matching a stream of facts with the versions that were valid at their time.
+
+Each fact counts once, however late a copy comes, and facts without a version are held for a retry.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimledger.functions.columns import column, columns
+from dimledger.functions.columns import column, columns, pack
 from dimledger.operators.temporal_joins import attach_versions
-from dimledger.operators.timeline import FROM_DAY, TO_DAY
+from dimledger.operators.timeline import FROM_DAY, TO_DAY, valid_spans
 from dimledger.sources.folders import materialize, scratch_folder
-from dimledger.sources.tables import Mark, Table
+from dimledger.sources.tables import PART, Mark, Table, label_of
+from dimledger.spec import HistorySpec
 from dimledger.streaming.sink import for_each_batch
+from dimledger.streaming.state import SeenIds
+
+# The status of a fact: matched at the first try, matched by a retry, or still without a version.
+MATCHED = "matched"
+RECOVERED = "recovered"
+HELD = "held"
 
 
 @dataclass(frozen=True)
@@ -24,6 +34,64 @@ class FactSpec:
     time: str
     amount: str
 
+    def day(self) -> Column:
+        """The date of a fact."""
+        return F.to_date(column(self.time))
+
+
+@dataclass(frozen=True)
+class FactMatcher:
+    """Keeps facts with the `carry` columns of their version in `matched`, and those without one in `held`."""
+
+    fact: FactSpec
+    history: Table
+    spec: HistorySpec
+    carry: Sequence[str]
+    matched: Table
+    held: Table
+
+    def match_arriving(self, uploads: DataFrame, arrival_order: Sequence[str], checkpoint: str) -> DataStreamWriter:
+        """Match each fact's first upload with the history as it stands then. A match is never revised."""
+        seen = SeenIds(self.matched, uploads, self.fact.fact_id)
+        first = F.min_by(pack(uploads.columns), pack(arrival_order)).alias("_first")
+
+        def handle(batch: DataFrame, mark: Mark) -> None:
+            fresh = seen.unseen(batch).groupBy(column(self.fact.fact_id)).agg(first).select("_first.*")
+            with scratch_folder(self.matched.spark, "matched-facts") as scratch:
+                found = materialize(self._with_versions(materialize(fresh, scratch / "fresh")), scratch / "found")
+                self.matched.append(found.where("matched"), F.lit(MATCHED), mark)
+                self.held.append(found.where(~F.col("matched")), mark=mark)
+                seen.add(found, mark)
+
+        return for_each_batch(uploads, checkpoint, handle)
+
+    def retry_held(self) -> int:
+        """Match the held facts again, and return how many are recovered. Run one retry at a time.
+
+        Recovered facts are stored before they are released, so a retry can be stopped or repeated at will.
+        """
+
+        def recovered(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(self.matched.read_labels([RECOVERED]), self.fact.fact_id, how)
+
+        with scratch_folder(self.matched.spark, "recovered-facts") as scratch:
+            found = materialize(self._with_versions(recovered(self.held.read(), "left_anti")).where("matched"), scratch)
+            if n_found := found.count():
+                self.matched.append(found, F.lit(RECOVERED))
+        if not recovered(self.held.read(), "left_semi").isEmpty():
+            self.held.rewrite(lambda rows: recovered(rows, "left_anti"))
+        return n_found
+
+    def read(self) -> DataFrame:
+        """Every fact with its `status`. The carried columns of a held one are null."""
+        held = self.held.read().withColumn(PART, F.lit(HELD))
+        return self.matched.read_parts().unionByName(held, allowMissingColumns=True).withColumnRenamed(PART, "status")
+
+    def _with_versions(self, facts: DataFrame) -> DataFrame:
+        first_day, last_day = facts.agg(F.min(self.fact.day()), F.max(self.fact.day())).first()
+        spans = valid_spans(self.history.read().where(self.spec.reaches(first_day, last_day)), self.spec, self.carry)
+        return attach_versions(facts, spans, self.fact.keys, self.fact.day(), [self.fact.fact_id])
+
 
 def keep_monthly_totals(
     facts: DataFrame,
@@ -36,35 +104,39 @@ def keep_monthly_totals(
 ) -> DataStreamWriter:
     """Keep `month`, the `by` columns of a history's `valid_spans`, `facts` and `total` in `totals`.
 
-    Facts without a version are appended to `unmatched` for a later retry. Each fact counts once,
-    however late a copy comes: the ids seen are kept in a table beside `totals`. That table is
-    published last, so a repeated batch finds the same facts new. A batch reads only its own range of
-    ids and days, so `spans` should come from a stored table.
+    Facts without a version are appended to `unmatched`. A batch reads only the seen ids near its own
+    and the spans of its days, so `spans` should come from a stored table.
     """
-    fact_id, day = column(fact.fact_id), F.to_date(column(fact.time))
-    seen = Table.create(totals.spark, f"{totals.name}_seen", facts.select(fact_id).schema)
+    day, seen = fact.day(), SeenIds(totals, facts, fact.fact_id)
 
     def handle(batch: DataFrame, mark: Mark) -> None:
-        first_id, last_id, first_day, last_day = batch.agg(
-            F.min(fact_id), F.max(fact_id), F.min(F.unix_date(day)), F.max(F.unix_date(day))
-        ).first()
-        earlier = seen.read().where(fact_id.between(first_id, last_id))
-        fresh = batch.distinct().join(earlier, fact.fact_id, "left_anti")
+        fresh = seen.unseen(batch)
+        first_day, last_day = fresh.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
         in_reach = spans.where((F.col(TO_DAY) >= first_day) & (F.col(FROM_DAY) <= last_day))
         with scratch_folder(totals.spark, "matched-facts") as scratch:
-            found = materialize(attach_versions(fresh, in_reach, fact.keys, day, [fact.fact_id]), scratch)
+            found = materialize(attach_versions(fresh.distinct(), in_reach, fact.keys, day, [fact.fact_id]), scratch)
             added = found.where("matched").select(
                 F.substring_index(day.cast("string"), "-", 2).alias("month"),
                 *columns(by),
                 F.lit(1).alias("facts"),
                 F.coalesce(column(fact.amount), F.lit(0)).alias("total"),
             )
-            totals.rewrite(lambda stored: _sum_up(stored.unionByName(added), by), mark=mark)
+            years = {year for (year,) in added.select(_year()).distinct().collect()}
+            totals.rewrite(
+                lambda stored: _sum_up(stored.unionByName(added), by),
+                _year(),
+                mark,
+                only=lambda folder: label_of(folder) in years,
+            )
             unmatched.append(found.where(~F.col("matched")), mark=mark)
-            seen.append(found, mark=mark)
+            seen.add(found, mark)
 
     return for_each_batch(facts, checkpoint, handle)
 
 
+def _year() -> Column:
+    return F.substring("month", 1, 4)
+
+
 def _sum_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.groupBy("month", *columns(by)).agg(F.sum("facts").alias("facts"), F.sum("total").alias("total"))

@@ -1,25 +1,40 @@
 """Jobs on a live change feed.
 
 Their state lives in published tables, not in per-key stream state, so that a key which sends a
-third of the feed is still processed by many tasks.
+third of the feed is still processed by many tasks. No message is dropped for being late: what a job
+cannot apply any more goes to a table beside its output whose name ends in `_late`.
 """
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimledger.functions.columns import column, columns
+from dimledger.functions.columns import all_filled, column, columns
 from dimledger.functions.days import date_literal
 from dimledger.operators.backfill import daily_states
-from dimledger.operators.feed import FeedSpec, arrivals, hourly_faults, latest_states, message_faults, real_changes
+from dimledger.operators.feed import (
+    FeedSpec,
+    arrivals,
+    hourly_faults,
+    latest_states,
+    message_faults,
+    open_dates,
+    real_changes,
+    route_messages,
+)
+from dimledger.operators.screening import LOAD
 from dimledger.operators.structure import require_structure
 from dimledger.plans.load import RunReport, load_daily_states
-from dimledger.sources.folders import scratch_folder
-from dimledger.sources.tables import Mark, Table
+from dimledger.sources.folders import materialize, scratch_folder
+from dimledger.sources.tables import Mark, Table, label_of
 from dimledger.spec import HistorySpec
 from dimledger.streaming.sink import for_each_batch
+from dimledger.streaming.state import KeyedShare, SeenIds, SetAside
+
+log = logging.getLogger(__name__)
 
 
 def keep_latest_states(messages: DataFrame, feed: FeedSpec, staging: Table, checkpoint: str) -> DataStreamWriter:
@@ -29,46 +44,62 @@ def keep_latest_states(messages: DataFrame, feed: FeedSpec, staging: Table, chec
         def upserted(stored: DataFrame) -> DataFrame:
             return latest_states(stored.unionByName(batch.select(*columns(stored.columns))), feed)
 
-        staging.rewrite(upserted, mark=mark)
+        KeyedShare(staging, batch, feed.keys).rewrite(upserted, mark)
 
-    return for_each_batch(messages, checkpoint, handle)
+    return for_each_batch(messages.where(all_filled(feed.keys)), checkpoint, handle)
 
 
 def keep_history_current(
     messages: DataFrame, feed: FeedSpec, history: Table, spec: HistorySpec, checkpoint: str
 ) -> DataStreamWriter:
-    """Load each key's last message of every day of arrival into the history. The feed must be in arrival order.
+    """Load each key's last message of every day of arrival into the history.
 
     A day is loaded once a later one has begun, so a change undone within the day leaves no version.
-    Until then its states wait in a table beside the history; `load_open_day` loads them early. A day
-    that the history refuses is logged as a warning and skipped.
+    Until then its states wait in a table beside the history; `load_open_day` loads them early. A new
+    message for a day that is over, and the states of a day that the history refuses, are set aside.
     """
     require_structure(messages.select(*columns([*feed.keys, *feed.tracked])).schema, history.latest().schema, spec)
     waiting = Table.create(history.spark, _waiting_name(history), _states_by_arrival(messages, feed, spec).schema)
+    seen, late = SeenIds(history, messages, feed.message_id), SetAside(history, messages.schema)
     day = column(spec.start)
 
-    def open_day(states: DataFrame) -> Column:
-        return date_literal(states.agg(F.max(day)).first()[0])
-
     def handle(batch: DataFrame, mark: Mark) -> None:
-        def advanced(held: DataFrame) -> DataFrame:
-            states = _states_by_arrival(held.drop(spec.start).unionByName(batch), feed, spec)
-            return states.where(F.coalesce(day >= open_day(held), F.lit(True)))
+        if not waiting.latest().has(mark):
+            open_day = _open_day(waiting.read(), spec)
+            is_over = F.coalesce(F.to_date(column(feed.received_at)) < open_day, F.lit(False))
+            late.keep(seen.unseen(batch.where(is_over)), "its day of arrival is already loaded")
 
-        states = waiting.read(waiting.rewrite(advanced, mark=mark))
-        _load_states(states.where(day < open_day(states)), history, spec)
+            def advanced(held: DataFrame) -> DataFrame:
+                return _states_by_arrival(held.drop(spec.start).unionByName(batch).where(~is_over), feed, spec)
 
-    return for_each_batch(messages, checkpoint, handle)
+            waiting.rewrite(advanced, mark=mark)
+        if not history.latest().has(mark):
+            states = waiting.read()
+            _load_states(states.where(day < _open_day(states, spec)), history, spec, late, mark)
+        seen.add(batch, mark)
+
+    return for_each_batch(messages.where(all_filled(feed.keys)), checkpoint, handle)
 
 
 def load_open_day(history: Table, spec: HistorySpec) -> RunReport:
-    """Load all that `keep_history_current` still holds back, as when the feed has ended."""
-    return _load_states(Table(history.spark, _waiting_name(history)).read(), history, spec)
+    """Load the day that `keep_history_current` still holds back, as when the feed has ended."""
+    states = Table(history.spark, _waiting_name(history)).read()
+    late = SetAside(history, states.drop(spec.start).schema)
+    return _load_states(states.where(column(spec.start) == _open_day(states, spec)), history, spec, late)
+
 
+def _load_states(
+    states: DataFrame, history: Table, spec: HistorySpec, late: SetAside, mark: Mark | None = None
+) -> RunReport:
+    def set_aside(is_refused: Column, reason: str) -> None:
+        late.keep(states.where(is_refused), reason)
 
-def _load_states(states: DataFrame, history: Table, spec: HistorySpec) -> RunReport:
     business = spec.business(history.latest().schema.names)
-    return load_daily_states(states.select(*columns([*business, spec.start])), history, spec)
+    return load_daily_states(states.select(*columns([*business, spec.start])), history, spec, set_aside, mark)
+
+
+def _open_day(states: DataFrame, spec: HistorySpec) -> Column:
+    return date_literal(states.agg(F.max(column(spec.start))).first()[0])
 
 
 def _waiting_name(history: Table) -> str:
@@ -80,18 +111,60 @@ def _states_by_arrival(messages: DataFrame, feed: FeedSpec, spec: HistorySpec) -
 
 
 def keep_real_changes(messages: DataFrame, feed: FeedSpec, changes: Table, checkpoint: str) -> DataStreamWriter:
-    """Append the messages that change their key's state to `changes`. The feed must be in arrival order.
+    """Append the messages that change their key's state to `changes`.
+
+    Each key's last message is kept in a table beside `changes`. That table is published after the
+    output, so a repeated batch is compared with the same states as before. A new message that comes
+    behind a later one of its key is set aside.
+    """
+    keyed = arrivals(messages, feed)
+    known = Table.create(changes.spark, f"{changes.name}_last_seen", keyed.schema)
+    seen, late = SeenIds(changes, keyed, feed.message_id), SetAside(changes, keyed.schema)
+
+    def handle(batch: DataFrame, mark: Mark) -> None:
+        if not known.latest().has(mark):
+            share = KeyedShare(known, batch, feed.keys)
+            with scratch_folder(changes.spark, "feed-slices") as scratch:
+                thinned = real_changes(batch, share.read(), feed, scratch)
+                changes.append(thinned.changes, mark=mark)
+                late.keep(seen.unseen(thinned.overtaken), "a later message of its key came first")
+                share.rewrite(lambda _: thinned.known, mark)
+        seen.add(batch, mark)
+
+    return for_each_batch(keyed, checkpoint, handle)
+
+
+def route_by_lateness(
+    messages: DataFrame,
+    feed: FeedSpec,
+    history: DataFrame,
+    spec: HistorySpec,
+    loadable: Table,
+    quarantine: Table,
+    checkpoint: str,
+) -> DataStreamWriter:
+    """Account for every message once: in `loadable` if its key can still take it on its day, else in `quarantine`.
 
-    Each key's last message is kept in a table beside `changes`. That table is published second, so a
-    repeated batch is compared with the same states as before.
+    Both get the columns of `route_messages`. Each key's open date starts from `history` and is kept in a
+    table beside `loadable`. The number of messages per route is logged for every batch.
     """
-    known = Table.create(changes.spark, f"{changes.name}_last_seen", arrivals(messages, feed).schema)
+    starts = open_dates(history, feed.keys, spec.start_day())
+    dates = Table.create(loadable.spark, f"{loadable.name}_open_dates", starts.schema)
+    if not dates.latest().has(from_history := Mark("history", 0)):
+        KeyedShare(dates, history, feed.keys).rewrite(lambda _: starts, from_history)
+    seen = SeenIds(loadable, messages, feed.message_id)
 
     def handle(batch: DataFrame, mark: Mark) -> None:
-        with scratch_folder(changes.spark, "feed-slices") as scratch:
-            passed, last_seen = real_changes(batch, known.read(), feed, scratch)
-            changes.append(passed, mark=mark)
-            known.rewrite(lambda _: last_seen, mark=mark)
+        share = KeyedShare(dates, batch, feed.keys)
+        with scratch_folder(loadable.spark, "routed-messages") as scratch:
+            fresh = materialize(seen.unseen(batch).distinct(), scratch / "fresh")
+            routed = materialize(route_messages(fresh, share.read(), feed), scratch / "routed")
+            loadable.append(routed.where(F.col("route") == LOAD), mark=mark)
+            quarantine.append(routed.where(F.col("route") != LOAD), mark=mark)
+            reached = open_dates(routed, feed.keys, F.col("change_date"))
+            share.rewrite(lambda stored: open_dates(stored.unionByName(reached), feed.keys, F.col("open_date")), mark)
+            log.info("%s: %s", loadable.name, dict(routed.groupBy("route").count().collect()))
+            seen.add(fresh, mark)
 
     return for_each_batch(messages, checkpoint, handle)
 
@@ -101,23 +174,25 @@ def monitor_feed(
 ) -> DataStreamWriter:
     """Keep the `hourly_faults` of the feed in `hourly`, without a watermark that could drop rows.
 
-    Deliveries are noted in a narrow table beside `hourly`. Each batch recounts the span of hours
-    that it touches; the files of other hours are skipped by their statistics.
+    Deliveries are noted in a narrow table beside `hourly`. Both tables lie in folders by day, and a batch
+    recounts only its own hours, from the folders of their days.
     """
-    hour_no = F.unix_date(F.to_date("hour_start")) * 24 + F.hour("hour_start")
+    day_no = F.unix_date(F.to_date("hour_start"))
+    hour_no = day_no * 24 + F.hour("hour_start")
     faults = message_faults(messages, feed, late_after).withColumn("hour_no", hour_no)
     deliveries = Table.create(hourly.spark, f"{hourly.name}_deliveries", faults.schema)
 
     def handle(batch: DataFrame, mark: Mark) -> None:
-        first, last = batch.agg(F.min("hour_no"), F.max("hour_no")).first()
-        if first is None:
+        hours = [hour for (hour,) in batch.select("hour_no").dropna().distinct().collect()]
+        if not hours:
             return
-        deliveries.append(batch, mark=mark)
-        recounted = hourly_faults(deliveries.read().where(F.col("hour_no").between(first, last)).drop("hour_no"))
+        days = {str(hour // 24) for hour in hours}
+        deliveries.append(batch, day_no, mark)
+        recounted = hourly_faults(deliveries.read_labels(days).where(F.col("hour_no").isin(hours)).drop("hour_no"))
 
         def updated(stored: DataFrame) -> DataFrame:
-            return stored.where(~hour_no.between(first, last)).unionByName(recounted.select(*stored.columns))
+            return stored.where(~hour_no.isin(hours)).unionByName(recounted.select(*stored.columns))
 
-        hourly.rewrite(updated, mark=mark)
+        hourly.rewrite(updated, day_no, mark, only=lambda folder: label_of(folder) in days)
 
     return for_each_batch(faults, checkpoint, handle)

@@ -25,17 +25,18 @@ def replay(
 ) -> None:
     """Feed rows to a job in deliveries of about equal size, ascending by the number `order`.
 
-    The job is stopped after each delivery and resumes from its checkpoint for the next.
+    The job is stopped after each delivery and resumes from its checkpoint for the next. A further
+    call with the same folder continues the same stream.
     """
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     (ends,) = rows.agg(F.percentile_approx(order, shares, 100)).first()
     delivery = sum((F.when(order > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
-    waiting, inbox = folder / "waiting", (folder / "inbox").make()
+    waiting, inbox = folder.new_child("waiting-"), (folder / "inbox").make()
     labelled = align(rows, schema).withColumn("delivery", delivery)
     labelled.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(waiting.uri)
 
     stream = rows.sparkSession.readStream.schema(schema).parquet(inbox.uri, recursiveFileLookup=True)
     for number in range(deliveries):
         if (files := waiting / f"delivery={number}").exists():
-            files.move_to(inbox / str(number))
+            files.move_to(inbox / f"{waiting.name}-{number}")
         drain(job(stream))

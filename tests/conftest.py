@@ -4,7 +4,7 @@ from uuid import uuid4
 
 import pytest
 
-from dimledger import build_session
+from dimledger import Table, build_session
 from dimledger.sources.catalog import create_database
 
 
@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the retail tables at each scale."""
+    """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -33,3 +35,11 @@ def database(spark, tmp_path) -> str:
     name = f"test_{uuid4().hex}"
     create_database(spark, name, str(tmp_path / "tables"))
     return name
+
+
+@pytest.fixture
+def opened_folders(monkeypatch) -> set[str]:
+    """The folders of published tables that are read from now on."""
+    opened, scan = set(), Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda table, release: opened.update(release.folders) or scan(table, release))
+    return opened

@@ -15,7 +15,11 @@ import pyarrow.parquet as pq
 from dimledger import FAR_FUTURE
 from dimledger.retail.model import CALLABLE_TABLES, LEGACY_OPEN_END, RUN_DATE
 
-TABLES = (*CALLABLE_TABLES, "load_runs", "store_batches", "stage_lines", "store_receipts", "load_requests")
+TABLES = (
+    *CALLABLE_TABLES,
+    *("load_runs", "store_batches", "stage_lines", "store_receipts", "load_requests"),
+    *("store_snapshot_v2", "store_delta_v2", "receipt_uploads"),
+)
 
 STORE_IDS = [f"S{number}" for number in range(150)] + ["s1", "S1 ", "", "\U0001f3ec", "Ａ"]
 LOCATIONS = [None, "", "NULL", "York", "York", "York", "york", "York ", "Crépy", "Crépy", "\U0001f3ec", "Ａ"]
@@ -75,6 +79,9 @@ class OddTables:
             "price_history": price_history,
             "price_snapshot": price_snapshot,
             "load_requests": [self.request(number) for number in range(-2, 28)],
+            "store_snapshot_v2": self.with_formats(self.batch(110)),
+            "store_delta_v2": self.with_formats(self.batch(60)),
+            "receipt_uploads": [self.upload(number) for number in range(900)],
         }
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
@@ -148,6 +155,15 @@ class OddTables:
             "amount": self.pick([None, Decimal("-2.50"), Decimal("9999999999.99")]),
         }
 
+    def with_formats(self, rows: list[dict]) -> list[dict]:
+        return [row | {"store_format": self.pick([None, "", "kiosk", "kiosk", "Kiosk"])} for row in rows]
+
+    def upload(self, upload_id: int) -> dict:
+        days = [RUN_DATE + timedelta(days=later) for later in range(6)]
+        sold_at = self.pick([None, self.moment(DAYS), self.moment(days), self.moment(days)])
+        upload = {"upload_id": upload_id, "sold_at": sold_at, "uploaded_at": self.moment(days)}
+        return self.receipt(self.random.randrange(700)) | upload
+
     def lines(self) -> list[dict]:
         def line() -> str:
             fields = ",".join(map(self.pick, FIELDS[: self.pick([1, 2, 3, 3, 3, 4])]))

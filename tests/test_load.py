@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -183,6 +183,69 @@ def test_a_load_with_nothing_to_do_writes_nothing(spark, database, monkeypatch,
     assert load(staging(spark, rows), table, STORES, october(27), mode).accepted
 
 
+@pytest.fixture
+def established(spark, database):
+    """A history of 2,000 stores that two loads have left with settled and live folders."""
+    table = stored(spark, f"{database}.stores")
+    for day in (1, 2):
+        load(staging(spark, [(f"S{number}", "York", day) for number in range(2000)]), table, STORES, october(day))
+    return table
+
+
+def test_a_one_row_delta_opens_and_rewrites_one_live_shard(spark, established, opened_folders):
+    before = set(established.latest().folders)
+    report = load(staging(spark, [("S7", "Leeds", 2)]), established, STORES, october(3))
+    (replaced,) = before - set(established.latest().folders)
+    assert (report.rows_inserted, report.rows_updated) == (1, 1)
+    assert replaced.endswith("of4") and opened_folders == {replaced}
+    assert established.read().count() == 4001
+    assert load(staging(spark, [("S7", "Leeds", 2), ("S8", "York", 2)]), established, STORES, october(4)).accepted
+    assert established.read().count() == 4001
+
+
+def test_skipped_folders_are_checked_again_when_they_could_matter(spark, established):
+    def refusal(spec=STORES, day=3):
+        return load(staging(spark, [("S7", "Leeds", 2)]), established, spec, october(day)).message
+
+    assert "start_after_run_date: 2000" in refusal(day=1)
+    assert "hidden_open_version: 2000" in refusal(NULL_ENDED)
+    assert "target_duplicate_current: 1 " in refusal(replace(STORES, keys=["location"]))
+    established.append(history(spark, [(f"S{number}", "Hull", 1, october(1), None, "Y") for number in range(50)]))
+    assert "target_duplicate_current: 50" in refusal()
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_timestamp_audit_columns_are_read_by_their_date(spark, database, kind):
+    table = stored(spark, f"{database}.stores", schema=f"{STAGING}, start_date {kind}, end_date {kind}")
+    morning, for_ever = "2022-10-26 06:30:00", "9999-12-31 23:59:59"
+    versions = [(store, "York", 1, morning, for_ever) for store in "AB"]
+    table.append(literal_rows(spark, versions, f"{STAGING}, start_date string, end_date string"))
+    runs = [(2, 26), (3, 26), (4, 25)]
+    reports = [load(staging(spark, [("A", "York", value)]), table, STORES, october(day)) for value, day in runs]
+    assert [report.return_code for report in reports] == [0, 0, -1]
+    assert bag(table.read().selectExpr("store_id", "value", "string(start_date)", "string(end_date)")) == bag(
+        [
+            ("A", 1, morning, str(datetime(2022, 10, 25))),
+            ("A", 3, str(datetime(2022, 10, 26)), str(datetime(9999, 12, 31))),
+            ("B", 1, morning, for_ever),
+        ]
+    )
+
+
+@pytest.mark.parametrize(
+    ("wide", "narrow", "fitting", "unfit"),
+    [("bigint", "int", -(2**31), 2**31), ("decimal(6,3)", "decimal(4,2)", Decimal("1.250"), Decimal("1.255"))],
+)
+def test_a_narrower_column_takes_only_values_that_fit(spark, database, wide, narrow, fitting, unfit):
+    table = stored(spark, f"{database}.rates", schema=f"k int, rate {narrow}, start_date date, end_date date")
+    good, bad = (literal_rows(spark, [(1, rate), (2, None)], f"k int, rate {wide}") for rate in (fitting, unfit))
+    assert load(good, table, HistorySpec("k"), october(1)).rows_inserted == 2
+    assert load(bad, table, HistorySpec("k"), october(2)).message == "column_range: 1 values do not fit rate"
+    assert bag(table.read().select("rate")) == bag([(fitting,), (None,)])
+    with pytest.raises(Exception, match="does not fit rate"):
+        apply_load(bad, table.read(), HistorySpec("k"), october(2)).collect()
+
+
 def as_dicts(rows) -> list[dict]:
     return [dict(zip(("store_id", "location", "value"), row)) for row in rows]
 

@@ -4,8 +4,10 @@ import pytest
 
 from dimledger import FAR_FUTURE, ConflictError, Table, call_load, load
 from dimledger.plans.load import stage_load
+from dimledger.sources.folders import Folder
 from dimledger.sources.plain_tables import open_target
-from tests.helpers import FIRST_BATCH, SECOND_BATCH, STORES, bag, october, staging, stored
+from tests.helpers import FIRST_BATCH, SECOND_BATCH, STAGING, STORES, bag, october, staging, stored
+from tests.test_load import AFTER_FULL_REFRESH, AFTER_INITIAL
 
 BUSINESS = "store_id varchar(5), location varchar(100), value integer"
 AUDIT = "start_date date, end_date date, active_flag char(1)"
@@ -47,16 +49,79 @@ def test_declared_lengths_hold_in_the_table_and_in_its_clone(spark, database, na
         assert spark.table(target.name).isEmpty()
 
 
+PARTITIONED = "USING orc PARTITIONED BY (active_flag)"
+
+
+def create(spark, database, layout: str) -> str:
+    spark.sql(f"CREATE TABLE {database}.stores ({BUSINESS}, {AUDIT}) {layout}")
+    return f"spark_catalog.{database}.stores"
+
+
+def versions_in(spark, name: str):
+    return bag(spark.table(name).select("store_id", "location", "value", *STORES.audit))
+
+
 @pytest.mark.parametrize(
     "layout",
-    ["USING orc", "USING parquet PARTITIONED BY (active_flag)", "USING parquet CLUSTERED BY (store_id) INTO 2 BUCKETS"],
+    [
+        "USING orc",
+        "USING parquet CLUSTERED BY (store_id) INTO 2 BUCKETS",
+        "USING parquet PARTITIONED BY (end_date, location) LOCATION '{}/100% odd'",
+        f"{PARTITIONED} CLUSTERED BY (store_id) SORTED BY (start_date) INTO 3 BUCKETS",
+    ],
 )
-def test_other_layouts_are_refused(spark, database, layout):
-    spark.sql(f"CREATE TABLE {database}.staging ({BUSINESS}) USING parquet")
-    spark.sql(f"CREATE TABLE {database}.stores ({BUSINESS}, {AUDIT}) {layout}")
-    report = call_load(spark, f"{database}.staging", f"{database}.stores", ["store_id"])
-    assert not report.accepted
-    assert "clone it" in report.message
+def test_a_table_keeps_its_layout_through_two_loads_and_a_refusal(spark, database, tmp_path, layout):
+    def definition() -> str:
+        return spark.sql(f"SHOW CREATE TABLE {name}").first()[0].partition("LOCATION")[0]
+
+    name = create(spark, database, layout.format(tmp_path))
+    before, runs = definition(), [(FIRST_BATCH, 26), (SECOND_BATCH, 27), (FIRST_BATCH, 25)]
+    reports = [load(staging(spark, rows), open_target(spark, name), STORES, october(day), "full") for rows, day in runs]
+    assert [report.return_code for report in reports] == [0, 0, -1]
+    assert versions_in(spark.newSession(), name) == bag(AFTER_FULL_REFRESH)
+    assert spark.table(name).where("store_id = 'B0001' and active_flag = 'Y'").count() == 1
+    assert definition() == before
+
+
+@pytest.mark.parametrize("layout", ["USING parquet", PARTITIONED])
+def test_a_row_inserted_during_a_load_survives(spark, database, layout):
+    name = create(spark, database, layout)
+    staged = stage_load(staging(spark, FIRST_BATCH), open_target(spark, name), STORES, october(26))
+    spark.sql(f"INSERT INTO {name} VALUES ('Z0001', 'Hull', 1, NULL, NULL, 'Y')")
+    with pytest.raises(ConflictError):
+        staged.publish()
+    assert versions_in(spark, name) == bag([("Z0001", "Hull", 1, None, None, "Y")])
+
+
+@pytest.mark.parametrize("fault", [OSError, KeyboardInterrupt])
+def test_a_swap_of_folders_that_stops_half_way_is_undone(spark, database, monkeypatch, fault):
+    name, move = create(spark, database, PARTITIONED), Folder.move_to
+    load(staging(spark, FIRST_BATCH), open_target(spark, name), STORES, october(26))
+    staged = stage_load(staging(spark, []), open_target(spark, name), STORES, october(27), "full")
+
+    def failing(folder, target):
+        if folder.uri == staged.written.root.uri:
+            raise fault
+        move(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(fault):
+        patch.setattr(Folder, "move_to", failing)
+        staged.publish()
+    if fault is KeyboardInterrupt:
+        open_target(spark, name)
+    assert versions_in(spark, name) == bag(AFTER_INITIAL)
+    assert load(staging(spark, []), open_target(spark, name), STORES, october(27), "full").rows_updated == 5
+    assert bag(spark.sql(f"SHOW PARTITIONS {name}")) == bag([("active_flag=N",)])
+
+
+def test_layouts_that_cannot_be_swapped_are_refused_under_their_own_rule(spark, database, tmp_path):
+    source, scattered = stored(spark, f"{database}.staging", FIRST_BATCH, STAGING), create(spark, database, PARTITIONED)
+    spark.sql(f"ALTER TABLE {scattered} ADD PARTITION (active_flag = 'Y') LOCATION '{tmp_path}/elsewhere'")
+    spark.sql(f"CREATE TABLE {database}.text ({BUSINESS}, {AUDIT}) USING csv")
+    for target in (scattered, f"{database}.text"):
+        spark.sql(f"INSERT INTO {target} VALUES ('Z0001', 'Hull', 1, NULL, NULL, 'Y')")
+        assert call_load(spark, source.name, target, ["store_id"]).message.startswith("target_layout")
+        assert spark.table(target).count() == 1
 
 
 def test_fixed_width_text_is_padded_so_that_a_rerun_finds_no_change(spark, database):

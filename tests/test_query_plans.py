@@ -70,7 +70,7 @@ def test_a_bucketed_history_is_merged_in_place_and_keeps_few_files(large, data_d
 
     assert operators_in(writes[-1]).count("Exchange") == 1
     assert "REPARTITION_BY_NUM" in plan_of(writes[-1])
-    assert len([file for file in bucketed.read().inputFiles() if "=live/" in file]) <= 4
+    assert 0 < len([file for file in bucketed.read().inputFiles() if "=live" in file]) <= 4
     assert bag(large.table(bucketed.name).drop("tags", "tax_rate")) == bag(plain.read().drop("tags", "tax_rate"))
 
 
@@ -80,6 +80,8 @@ def test_a_bucketed_history_is_merged_in_place_and_keeps_few_files(large, data_d
         (dry_runs.current_rows, 0),
         (dry_runs.row_fingerprint, 0),
         (dry_runs.change_set, 1),
+        (dry_runs.open_versions, 1),
+        (dry_runs.close_versions, 1),
         (checks.history_gaps, 1),
         (reports.history_as_of, 1),
         (reports.history_diff, 1),
@@ -95,6 +97,12 @@ def test_number_of_shuffles(large, data_dir, job, shuffles):
     assert operators_in(job(large, data_dir)).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize("job", [reports.receipts_version_lookup, reports.receipts_restatement])
+def test_whole_receipts_are_shuffled_once(large, data_dir, job):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(job(large, data_dir)), re.MULTILINE)
+    assert sum("amount" in columns for columns in shuffled) == 1
+
+
 def test_filters_and_projections_reach_the_scan(large, data_dir):
     assert "PushedFilters: [Or(IsNull(end_date)," in plan_of(dry_runs.current_rows(large, data_dir))
     assert "LessThanOrEqual(start_date,2021-12-31)" in plan_of(reports.history_as_of(large, data_dir))

@@ -1,6 +1,7 @@
 """Each retail job against its SQL, on the sample tables and on odd ones."""
 
 import inspect
+import json
 import re
 from collections import Counter
 from datetime import date
@@ -11,8 +12,9 @@ import pytest
 
 from dimledger import HistorySpec
 from dimledger.plans.load import today
-from dimledger.retail import loads
-from dimledger.retail.model import CALLABLE_TABLES
+from dimledger.retail import loads, staging, staging_sql, streams, streams_sql, upkeep
+from dimledger.retail.model import CALLABLE_TABLES, Workspace
+from dimledger.retail.model_sql import load_steps
 from tests import brute_force
 from tests.helpers import bag, duckdb_on
 from tests.odd_tables import OddTables, write_tables
@@ -82,6 +84,53 @@ def test_on_empty_tables(spark, job, sql, empty_dir):
     assert_matches(spark, job, sql, empty_dir)
 
 
+@pytest.fixture
+def run_job(spark, odd_dir, monkeypatch):
+    """Runs a job on the odd tables and returns its workspace."""
+    made, init = [], Workspace.__init__
+    monkeypatch.setattr(Workspace, "__init__", lambda work, *rest: made.append(work) or init(work, *rest))
+    return lambda job: job(spark, str(odd_dir)) and made[-1]
+
+
+def reports_of(work: Workspace) -> list[dict]:
+    folder = work.folder / "reports"
+    return [json.loads(folder.read_text(name)) for name in folder.names("*.json")]
+
+
+def test_a_load_job_records_what_it_changed(run_job, odd_dir):
+    (report,) = reports_of(run_job(loads.delta_load))
+    steps = load_steps("result", "store_delta", "store_history")
+    (counts,) = duckdb_on(odd_dir).sql(f"WITH {steps} SELECT * FROM result_counts").fetchall()
+    assert (report["return_code"], report["run_date"], report["source_rows"]) == (0, "2022-10-26", 60)
+    assert (report["rows_inserted"], report["rows_updated"]) == counts
+
+
+def test_a_refused_load_is_recorded_with_its_reason(run_job):
+    accepted, refused = reports_of(run_job(loads.open_end_switch))
+    assert (accepted["return_code"], refused["return_code"]) == (0, -1)
+    assert refused["message"].startswith("hidden_open_version")
+
+
+def test_the_routes_of_the_feed_are_counted(run_job, odd_dir):
+    counts = duckdb_on(odd_dir).sql(f"SELECT route, count(*) FROM ({streams_sql.LATE_ARRIVALS}) GROUP BY 1")
+    assert reports_of(run_job(streams.late_arrivals)) == [dict(counts.fetchall())]
+
+
+@pytest.mark.parametrize("job", [staging.stage_csv_to_staging, streams.stage_ingest])
+def test_bad_lines_reach_the_quarantine(spark, run_job, odd_dir, job):
+    bad_lines = f"WITH {staging_sql.PARSED_LINES} SELECT file_name, reason FROM parsed WHERE reason IS NOT NULL"
+    quarantine = spark.table(run_job(job).name("rejected_lines"))
+    assert bag(quarantine.select("file_name", "reason")) == bag(duckdb_on(odd_dir).sql(bad_lines).fetchall())
+
+
+def test_ambiguous_versions_reach_the_quarantine(spark, run_job, odd_dir):
+    ambiguous = """
+        SELECT * FROM (SELECT DISTINCT * FROM legacy_history)
+        QUALIFY store_id IS NULL OR count(*) OVER (PARTITION BY store_id, start_date) > 1"""
+    quarantine = spark.table(run_job(upkeep.merge_upsert).name("rejected_versions"))
+    assert bag(quarantine.drop("copies", "verdict")) == bag(duckdb_on(odd_dir).sql(ambiguous).fetchall())
+
+
 def expected_call(request: dict, tables: dict, default_day: date) -> tuple[int, int, int]:
     refused = (-1, 0, 0)
     dates = {"run_date": request.pop("run_date") or str(default_day), "open_end": request.pop("open_end")}

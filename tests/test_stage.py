@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimledger import CsvFormat, Stage, Table
-from dimledger.operators.lines import bind_lines, scan_positions
+from dimledger.operators.lines import bind_lines, file_report, null_field_counts, scan_positions
 from dimledger.plans.staging import QUARANTINE_SCHEMA, ingest_lines, insert_by_position
-from dimledger.retail.model import STAGING_SCHEMA
+from dimledger.retail.model import STAGING_SCHEMA, Workspace
+from dimledger.retail.staging import refresh_staging
 from dimledger.sources.literals import literal_rows
 from dimledger.sources.stage import LINE_SCHEMA
 from tests.helpers import FIRST_BATCH, STAGING, bag, history, october, staging, stored
@@ -89,3 +90,24 @@ def test_inserting_by_position_pads_but_never_cuts(spark, database):
     assert bag(wide) == bag((*row, None, None, None) for row in FIRST_BATCH)
     with pytest.raises(ValueError, match="6 values do not fit"):
         insert_by_position(history(spark, []), stored(spark, f"{database}.narrow", schema=STAGING))
+
+
+def test_the_file_reports_list_every_file_of_a_real_folder(spark, folder):
+    content = b"header\nA,York,1\n\n,NULL,1\nA,York,x\nTOOLONG\nA,York,1,more\n"
+    files = {"a.csv.gz": gzip.compress(content), "b c.csv": content, "header.csv": b"header\n", "void.csv": b""}
+    for name, data in files.items():
+        (folder / name).write_bytes(data)
+    stage, counts = Stage(spark, str(folder)), (5, 1, 1, 1, 1, 1)
+    assert bag(file_report(stage, STAGING_SCHEMA, ["store_id"])) == bag(
+        [("a.csv.gz", *counts, None), ("b c.csv", *counts, "a.csv.gz")]
+        + [(name, 0, 0, 0, 0, 0, 0, None) for name in ("header.csv", "void.csv")]
+    )
+    assert bag(null_field_counts(stage, STAGING_SCHEMA.names)) == bag(
+        [("a.csv.gz", 5, 1, 2, 1), ("b c.csv", 5, 1, 2, 1), ("header.csv", 0, 0, 0, 0), ("void.csv", 0, 0, 0, 0)]
+    )
+
+
+def test_staging_can_be_refreshed_again_in_place(spark, data_root):
+    work = Workspace(spark, str(data_root / "sf0.001"))
+    first, second = ((bag(refresh_staging(work)), bag(spark.table(work.name("rejected_lines")))) for _ in range(2))
+    assert first == second and all(first)

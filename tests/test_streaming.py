@@ -17,6 +17,7 @@ from dimledger.retail.model import FEED, FEED_SCHEMA, RECEIPT_SCHEMA, RECEIPTS,
 from dimledger.sources.literals import literal_rows
 from dimledger.streaming import facts, feed, loads
 from dimledger.streaming.sink import drain, for_each_batch
+from dimledger.streaming.state import SeenIds
 from tests.helpers import STAGING, STORES, bag, history, october, stored
 
 
@@ -100,6 +101,89 @@ def test_a_change_undone_in_a_later_batch_of_its_day_leaves_no_version(spark, da
     )
 
 
+def test_a_message_for_a_loaded_day_and_a_refused_day_are_set_aside_once(spark, database, checkpoint, deliver):
+    table = stored(spark, f"{database}.stores", [("A", "York", 1, october(27), None, "Y")])
+    too_early, in_time = message(1, "A", 5, at(26, 9)), message(2, "B", 1, at(27, 9))
+    after_midnight, straggler = message(4, "C", 1, at(28, 0, 1)), message(3, "D", 1, at(27, 23, 59))
+    deliver(
+        lambda stream: feed.keep_history_current(stream, FEED, table, STORES, checkpoint),
+        FEED_SCHEMA,
+        [too_early, in_time, after_midnight],
+        [straggler, straggler, in_time],
+        [straggler],
+    )
+    feed.load_open_day(table, STORES)
+    assert bag(table.read().select("store_id")) == bag("ABC")
+    assert bag(spark.table(f"{table.name}_late").drop("reason")) == bag([too_early, straggler])
+
+
+def test_an_overtaken_message_is_set_aside_but_a_redelivery_is_not(spark, database, checkpoint, deliver):
+    changes = stored(spark, f"{database}.changes", schema="feed_id bigint")
+    first, overtaken, last = (message(number, "A", number, at(27, number)) for number in (1, 2, 3))
+    deliver(
+        lambda stream: feed.keep_real_changes(stream, FEED, changes, checkpoint),
+        FEED_SCHEMA,
+        [first, last],
+        [first, overtaken, overtaken, last],
+    )
+    assert bag(changes) == bag([(1,), (3,)])
+    assert bag(spark.table(f"{changes.name}_late").select("feed_id")) == bag([(2,)])
+
+
+def test_every_message_gets_one_route(spark, database, checkpoint, deliver):
+    stores = history(spark, [("A", "York", 1, october(20), october(21), "N")])
+    schema = "feed_id bigint, open_date date, route string"
+    loadable, quarantine = (stored(spark, f"{database}.{name}", schema=schema) for name in ("loadable", "rejected"))
+    effects = [("A", 19), ("A", 25), ("A", 24), ("A", 25), ("A", None), (None, 1), ("a", 1)]
+    sent = [message(n, store, 1, at(27, 9), day and at(day, 9)) for n, (store, day) in enumerate(effects)]
+    deliver(
+        lambda stream: feed.route_by_lateness(stream, FEED, stores, STORES, loadable, quarantine, checkpoint),
+        FEED_SCHEMA,
+        sent[:2],
+        sent,
+    )
+    assert bag(loadable) == bag([(1, october(20), "load"), (3, october(25), "load"), (6, None, "load")])
+    assert bag(quarantine) == bag(
+        [(0, october(20), "late"), (2, october(25), "late"), (4, october(25), "undated"), (5, None, "null_key")]
+    )
+
+
+def test_a_batch_touches_only_the_shards_of_its_keys(spark, database, checkpoint, deliver, opened_folders):
+    def job(stream):
+        return feed.keep_latest_states(stream, FEED, staging, checkpoint)
+
+    staging = Table.create(spark, f"{database}.latest", FEED_SCHEMA)
+    sent = [message(number, f"S{number}", 1, at(1, 9)) for number in range(7000)]
+    deliver(job, FEED_SCHEMA, sent)
+    before = set(staging.latest().folders)
+    deliver(job, FEED_SCHEMA, [sent[0], message(7000, "new", 1, at(27, 9))])
+    assert len(before) == 8 and len(opened_folders) <= 2
+    assert before - set(staging.latest().folders) == opened_folders
+    assert staging.read().count() == 7001
+
+
+def test_the_monitor_touches_only_the_days_of_a_batch(spark, database, checkpoint, deliver, opened_folders):
+    def job(stream):
+        return feed.monitor_feed(stream, FEED, hourly, checkpoint)
+
+    hourly = stored(spark, f"{database}.hourly", schema="hour_start timestamp_ntz, deliveries bigint")
+    sent = [message(day, "A", 1, at(day, 9)) for day in range(1, 7)]
+    deliver(job, FEED_SCHEMA, sent[:-1])
+    before = set(hourly.latest().folders)
+    opened_folders.clear()
+    deliver(job, FEED_SCHEMA, [sent[0], sent[-1]])
+    assert len({folder.rpartition("=")[2] for folder in opened_folders}) == 2
+    assert len(before & set(hourly.latest().folders)) == 4
+
+
+def test_one_old_copy_does_not_bring_back_all_seen_ids(spark, database):
+    seen = SeenIds(stored(spark, f"{database}.output"), spark.range(0), "id")
+    seen.add(spark.range(100_000), mark=None)
+    batch = literal_rows(spark, [(3,), (99_999,), (100_000,)], "id bigint")
+    assert bag(seen.near(batch)) == bag([(3,), (99_999,)])
+    assert bag(seen.unseen(batch)) == bag([(100_000,)])
+
+
 def test_real_changes_remember_each_key_across_restarts(spark, database, checkpoint, deliver):
     changes = stored(spark, f"{database}.changes", schema="feed_id bigint, is_first boolean, old_value bigint")
     values = [1, 1, 2, 2, 1, 1]
@@ -147,6 +231,43 @@ def test_each_receipt_counts_once_and_unmatched_ones_are_kept(spark, database, c
     assert bag(unmatched) == bag(receipts[2:3])
 
 
+def test_a_stopped_or_repeated_retry_recovers_each_receipt_once(spark, database, checkpoint, deliver, monkeypatch):
+    stores = stored(spark, f"{database}.stores", [("A", "York", 1, None, None, "Y")])
+    matched = stored(spark, f"{database}.matched", schema="receipt_id bigint, location string")
+    held = Table.create(spark, f"{database}.held", RECEIPT_SCHEMA)
+    matcher = facts.FactMatcher(RECEIPTS, stores, STORES, ["location"], matched, held)
+    receipts = [(number, store, at(27, 9), None) for number, store in enumerate("ABC")]
+    deliver(
+        lambda stream: matcher.match_arriving(stream, ["sold_at"], checkpoint),
+        RECEIPT_SCHEMA,
+        [*receipts, (1, "A", at(27, 10), None)],
+        [(2, "A", at(27, 8), None)],
+    )
+    stores.rewrite(lambda _: history(spark, [(store, "Hull", 1, None, None, "Y") for store in "AB"]))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(held, "publish", None)
+        matcher.retry_held()
+    assert [matcher.retry_held() for _ in range(2)] == [0, 0]
+    assert bag(matcher.read().select("receipt_id", "status", "location")) == bag(
+        [(0, "matched", "York"), (1, "recovered", "Hull"), (2, "held", None)]
+    )
+
+
+def test_a_run_announced_too_late_is_logged_as_refused_once(spark, database, checkpoint, deliver):
+    batches = stored(spark, f"{database}.batches", schema=f"run_id bigint, {STAGING}")
+    table = stored(spark, f"{database}.stores")
+    first, late, last = ((run_id, october(run_id), "delta") for run_id in (1, 2, 3))
+    deliver(
+        lambda stream: loads.apply_arriving_runs(stream, batches, table, STORES, checkpoint),
+        RUN_SCHEMA,
+        [first, last],
+        [late, first],
+        [late],
+    )
+    assert bag(run_log(table).select("run_id", "return_code")) == bag([(1, 0), (2, -1), (3, 0)])
+    assert run_log(table).where("run_id = 2").first().message.startswith("late_run")
+
+
 def test_each_announced_run_is_logged_once_and_a_refusal_does_not_end_the_stream(spark, database, checkpoint, deliver):
     schema = f"run_id bigint, {STAGING}"
     batches, table = stored(spark, f"{database}.batches", schema=schema), stored(spark, f"{database}.stores")

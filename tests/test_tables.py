@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimledger import FAR_FUTURE, ConflictError, Table, load
+from dimledger import FAR_FUTURE, ConflictError, Table, call_load, load
 from dimledger.plans.load import stage_load
 from dimledger.sources.catalog import UnknownTableError, attach_parquet, create_database, read_table
 from dimledger.sources.folders import Folder, new_work_folder, scratch_folder
@@ -68,6 +68,45 @@ def test_a_clone_of_a_published_table_does_not_follow_it(spark, database, table)
     assert bag(Table.clone(spark, f"{database}.copy", table.name)) == bag(FIRST_BATCH)
 
 
+def test_a_copy_does_not_follow_a_plain_origin(spark, database):
+    staging(spark, FIRST_BATCH).write.saveAsTable(f"{database}.origin")
+    copy = Table.copy(spark, f"{database}.copy", f"{database}.origin")
+    staging(spark, SECOND_BATCH).write.insertInto(f"{database}.origin")
+    assert bag(spark.table(copy.name)) == bag(Table.copy(spark, copy.name, f"{database}.origin")) == bag(FIRST_BATCH)
+
+
+def test_a_table_may_be_named_with_its_catalog(spark, database, table):
+    history = stored(spark, f"spark_catalog.{database}.history")
+    names = f"spark_catalog.{table.name}", f"SPARK_CATALOG.{database}.history"
+    reports = [call_load(spark, *names, ["store_id"], run_date=f"2022-10-{day}") for day in (26, 27, 25)]
+    assert [(report.return_code, report.rows_inserted) for report in reports] == [(0, 5), (0, 0), (-1, 0)]
+    assert spark.table(history.name).count() == 5
+
+
+@pytest.mark.parametrize(("step", "commits"), [("_register", False), ("_commit", False), ("_expose", True)])
+def test_a_call_is_reported_as_failed_only_if_nothing_changed(spark, database, table, monkeypatch, step, commits):
+    history, original = stored(spark, f"{database}.history"), getattr(Table, step)
+
+    def failing(self, release, *rest):
+        if release.number > 1:
+            raise OSError("the catalog is down")
+        return original(self, release, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, step, failing)
+        report = call_load(spark, table.name, history.name, ["store_id"])
+    assert "the catalog is down" in report.message
+    assert (report.accepted, history.read().count()) == (commits, 5 * commits)
+    assert spark.table(Table.open(spark, history.name).name).count() == 5 * commits
+
+
+def test_the_folder_of_a_stopped_load_is_listed(spark, database):
+    history = stored(spark, f"{database}.history")
+    load(staging(spark, FIRST_BATCH), history, STORES, october(26))
+    stopped = stage_load(staging(spark, SECOND_BATCH), history, STORES, october(27))
+    assert history.unpublished_folders() == [stopped.written.root.uri]
+
+
 def test_a_table_is_found_again_without_its_catalog_entries(spark, database, tmp_path):
     folder = str(tmp_path / "it's 100% odd")
     create_database(spark, f"{database}_first", folder)

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from dimledger import FAR_FUTURE, Table, load
 from dimledger.plans import backlog, upkeep
@@ -79,6 +80,33 @@ def test_an_upsert_quarantines_what_it_cannot_place(spark, database):
     )
 
 
+def test_an_upsert_and_the_next_delta_leave_settled_versions_alone(spark, database):
+    table = stored(spark, f"{database}.stores")
+    for rows, day in ((FIRST_BATCH, 26), (SECOND_BATCH, 27)):
+        load(staging(spark, rows), table, STORES, october(day), "full")
+    versions = [("A0001", "Hull", 1, october(26), None, "Y"), ("Z0001", "Hull", 1, None, october(2), "N")]
+    merged = upkeep.upsert_versions(table, history(spark, versions), STORES, f"{database}.rejected")
+    assert bag(merged.groupBy("merge_action").count()) == bag([("kept", 7), ("updated", 1), ("inserted", 1)])
+
+    settled = {folder for number in (3, 4) for folder in table.release(number).folders if folder.endswith("settled")}
+    assert load(staging(spark, FIRST_BATCH[:1]), table, STORES, october(28)).rows_inserted == 1
+    assert len(settled) == 2 and settled < set(table.latest().folders)
+
+
+def test_a_new_tracked_column_is_filled_once_and_opens_no_version(spark, database):
+    closed, current = ("A", "York", 1, None, october(1), "N"), ("A", "York", 2, october(2), None, "Y")
+    table = upkeep.save_history(history(spark, [closed, current]), f"{database}.stores", STORES)
+    (settled,) = [folder for folder in table.latest().folders if folder.endswith("settled")]
+    kiosk, mall = (literal_rows(spark, [(*current[:3], kind)], f"{STAGING}, kind string") for kind in ("kiosk", "mall"))
+    with pytest.raises(ValueError, match="several values"):
+        upkeep.add_tracked_column(table, StructField("kind", StringType()), kiosk.union(mall), STORES)
+    for values in (kiosk, mall):
+        upkeep.add_tracked_column(table, StructField("kind", StringType()), values, STORES)
+    assert bag(spark.table(table.name)) == bag([(*closed, None), (*current, "kiosk")])
+    assert settled in table.latest().folders
+    assert [load(rows, table, STORES, october(3)).rows_inserted for rows in (kiosk, mall)] == [0, 1]
+
+
 def test_placeholders_are_added_once(spark, database):
     closed = ("A", "York", 1, october(1), october(2), "N")
     table = stored(spark, f"{database}.stores", [closed])
