@@ -5,8 +5,8 @@ ordered next to each other and cut into blocks, each with a forward index and th
 weight of every term. Those bound the score of anything in the block, so a query visits blocks by falling
 bound and stops at the first that cannot reach its k-th best score.
 
-Batches of queries meet the segments in growing rounds. The k-th score of the rounds before is the floor
-for the next, so each round returns only a few times k candidates per query.
+Batches of queries meet the segments in growing waves. The k-th score of the waves before is the floor
+for the next, so each wave returns only a few times k candidates per query.
 """
 
 import math
@@ -26,7 +26,7 @@ from dimledger.sources.literals import literal_rows
 _HITS = "query_id long, vec_id long, score long"
 _BLOCKS = "segment long, ids array<long>, lows array<long>, highs array<long>, forward array<long>"
 _NO_FLOOR = np.iinfo(np.int64).min
-_ROUND_GROWTH = 8
+_WAVE_GROWTH = 8
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -79,7 +79,7 @@ class BlockIndex:
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
             best, first = literal_rows(spark, [], f"{_HITS}, rank int"), 0
             while first < self.n_segments:
-                end = min(max(first * _ROUND_GROWTH, 1), self.n_segments)
+                end = min(max(first * _WAVE_GROWTH, 1), self.n_segments)
                 floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
                 hits = self._search(batched.join(floors, "query_id", "left"), n_batches, range(first, end), k)
                 ranked = hits.unionByName(best.drop("rank")).select("query_id", rank, "vec_id", "score")
