@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimledger.llm.work import Workspace
+from dimledger.llm.work import Workspace, broadcast_if_small
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """`(node, root)` for each node of the two-column `edges` that reaches a smaller one; `root` is the smallest.
 
     Each pass points a node's smaller neighbours at the least of them and then skips one generation,
-    until only stars are left. Minima are aggregated before the shuffle and handed out by joins that
-    Spark can split, so no task holds all neighbours of a busy node.
+    until only stars are left. Minima are aggregated before the shuffle and saved, which lets Spark split
+    their joins, so no task holds all neighbours of a busy node.
     """
     pointers = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     pointers = pointers.where("node != root")
     while True:
-        least = pointers.groupBy("node").agg(F.min("root").alias("least"))
+        least = work.save(pointers.groupBy("node").agg(F.min("root").alias("least")))
+        least = broadcast_if_small(least, row_bytes=64)
         forked = F.col("root") != F.col("least")
         hooked = pointers.join(least, "node").select(
             F.when(forked, F.col("root")).otherwise(F.col("node")).alias("node"),

@@ -2,8 +2,11 @@
 
 Documents with equal shingle sets are collapsed first. In each bucket one member, the hub, is compared
 with the others, so a bucket of m documents costs m - 1 pairs. Two members can be similar although
-neither resembles the hub, so buckets that still span several components get further stars until none
-does. The result is the same as if all pairs of every bucket had been compared.
+neither resembles the hub, so the few buckets that still span several components are settled by further
+stars, block by block inside tasks. No similar pair that shares a bucket is lost.
+
+Aggregates are saved before they are joined back, because Spark splits the hot keys of a join only
+between plain tables.
 """
 
 from dataclasses import dataclass
@@ -22,9 +25,11 @@ from dimledger.llm import arrays
 from dimledger.llm.components import connected_components
 from dimledger.llm.documents import map_texts, one_row_per_id, text_or_empty
 from dimledger.llm.words import Words
-from dimledger.llm.work import Workspace, broadcast_if_small, stored
+from dimledger.llm.work import Workspace, broadcast_if_small, stored, with_total_before
 
-_HUB_GROWTH = 8
+# A block of documents holds about this many shingles, each document counting for some more than it has.
+_BLOCK_SHINGLES = 1 << 20
+_SHINGLES_PER_DOCUMENT = 256
 
 
 @dataclass(frozen=True)
@@ -119,7 +124,7 @@ def _components(docs: DataFrame, method: MinHash) -> DataFrame:
         sketches = work.save(map_texts(texts, partial(_sketch, method=method), schema))
         with_words = sketches.where("n_shingles > 0")
         originals = with_words.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-        copies = with_words.join(originals.where("n > 1"), "digest").where("doc_id != original")
+        copies = with_words.join(work.save(originals.where("n > 1")), "digest").where("doc_id != original")
         copies = work.save(copies.select("doc_id", "original"))
 
         distinct_sets = with_words.join(broadcast_if_small(copies), "doc_id", "left_anti")
@@ -135,28 +140,19 @@ def _components(docs: DataFrame, method: MinHash) -> DataFrame:
 def _link_buckets(entries: DataFrame, texts: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
     """The components, as `(node, root)`, of all similar pairs among the `(doc_id, bucket)` entries."""
     hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    spokes = work.save(entries.join(hubs, "bucket").where("doc_id != hub").select("bucket", "hub", "doc_id"))
+    spokes = work.save(entries.join(work.save(hubs.drop("n")), "bucket").where("doc_id != hub"))
     pairs = work.save(spokes.select("hub", "doc_id").distinct())
     involved = work.save(pairs.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct())
     candidates = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
     sets = work.save(map_texts(candidates, partial(_shingle_lists, width=method.shingle_words), "shingles array<long>"))
     roots = connected_components(work.save(_confirmed(pairs, sets, method)), work)
 
-    members = work.save(_unsettled(spokes, roots))
+    members = _unsettled(spokes, roots, work)
     if members.count():
-        hopeful = work.save(_may_link_outside(members, sets, method))
-        members = work.save(_unsettled(members.join(hopeful, "doc_id", "left_semi"), roots))
-    n_hubs = _HUB_GROWTH
-    while members.count():
-        is_hub = F.pmod(F.xxhash64("doc_id", F.lit(n_hubs)), F.lit(1 << 32)) / (1 << 32) < n_hubs / F.col("n_members")
-        centres = members.where(is_hub).selectExpr("bucket", "doc_id AS hub", "component AS hub_component")
-        stars = members.join(centres, "bucket").where("component != hub_component")
-        pairs = stars.selectExpr("least(hub, doc_id) AS hub", "greatest(hub, doc_id) AS doc_id").distinct()
-        links = work.save(_confirmed(work.save(pairs), sets, method))
-        if links.count():
-            roots = connected_components(roots.union(links), work)
-        members = work.save(_unsettled(members.where(~is_hub), roots))
-        n_hubs *= _HUB_GROWTH
+        hopeful = _may_link_outside(members, sets, method, work)
+        members = _unsettled(members.join(hopeful, "doc_id", "left_semi"), roots, work)
+    if members.count() and (links := work.save(_remaining_links(members, sets, method, work))).count():
+        return connected_components(roots.union(links), work)
     return roots
 
 
@@ -168,22 +164,67 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     return both.where((100 + method.min_percent) * common >= method.min_percent * sizes).select("hub", "doc_id")
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with their component and the bucket's size."""
+def _unsettled(members: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
+    """The members of buckets that span several components, with their own and the bucket's `least` component."""
     labelled = members.select("bucket", "doc_id").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    labelled = labelled.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("component"))
-    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
-    buckets = labelled.groupBy("bucket").agg(is_mixed, F.count("*").alias("n_members"))
-    return labelled.join(buckets.where("is_mixed").drop("is_mixed"), "bucket")
+    labelled = work.save(labelled.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")))
+    return work.save(labelled.join(_spanning_components(labelled, "bucket", work), "bucket"))
+
 
+def _spanning_components(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
+    extremes = rows.groupBy(key).agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    return work.save(extremes.where("least < greatest").drop("greatest"))
 
-def _may_link_outside(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+
+def _may_link_outside(members: DataFrame, sets: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
     """The members that share enough shingles with all other components together to be similar to one.
 
     This exact bound empties the large buckets that boilerplate makes, at a cost linear in their texts.
     """
     shingles = members.select("doc_id", "component").distinct().join(sets, "doc_id")
     shingles = shingles.selectExpr("doc_id", "component", "size(shingles) AS n", "explode(shingles) AS hash")
-    crossing = shingles.groupBy("hash").agg((F.min("component") != F.max("component")).alias("crosses"))
-    shared = shingles.join(crossing.where("crosses"), "hash", "left_semi").groupBy("doc_id", "n").count()
-    return shared.where(100 * F.col("count") >= method.min_percent * F.col("n").cast("long")).select("doc_id")
+    shared = shingles.join(_spanning_components(shingles, "hash", work), "hash", "left_semi").groupBy("doc_id", "n")
+    is_enough = 100 * F.col("count") >= method.min_percent * F.col("n").cast("long")
+    return work.save(shared.count().where(is_enough).select("doc_id"))
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
+    """Links that join the components of all similar members, found without making a row of any pair.
+
+    Documents that share buckets are dealt into the same bounded blocks. Two blocks meet in one task,
+    once, and only with those of their documents that have a bucket mate of another component there.
+    """
+    sizes = sets.select("doc_id", (F.size("shingles") + _SHINGLES_PER_DOCUMENT).alias("size"))
+    docs = work.save(members.groupBy("doc_id", "component").agg(F.min("least").alias("least")).join(sizes, "doc_id"))
+    queued = with_total_before(docs, ["least", "component", "doc_id"], F.col("size"), "before", work)
+    seated = work.save(members.join(queued.selectExpr("doc_id", f"before div {_BLOCK_SHINGLES} AS block"), "doc_id"))
+    mates = seated.groupBy("bucket", F.col("block").alias("other"))
+    mates = work.save(mates.agg(F.min("component").alias("low"), F.max("component").alias("high")))
+    visits = seated.join(mates, "bucket").where("component != low or component != high")
+    visits = visits.selectExpr("doc_id", "component", "block", "least(block, other) a", "greatest(block, other) b")
+    meetings = visits.distinct().join(sets, "doc_id").groupBy("a", "b")
+    return meetings.applyInArrow(lambda rows: _link_by_stars(rows, method.min_percent), "node long, root long")
+
+
+def _link_by_stars(rows: pa.Table, min_percent: int) -> pa.Table:
+    """Make each document outside the largest component a hub for the other block. Fewer links than rows result."""
+    components, blocks = rows["component"].to_numpy().copy(), rows["block"].to_numpy()
+    sizes = pc.list_value_length(rows["shingles"]).to_numpy().astype(np.int64)
+    bounds, codes = arrays.bounds_of(sizes), arrays.dense_codes(pc.list_flatten(rows["shingles"]).to_numpy())
+    side = blocks != blocks[0]
+
+    # An inverted index from each shingle and side to the rows that hold it.
+    terms = 2 * codes + np.repeat(side, sizes)
+    holders = arrays.row_numbers(bounds)[np.argsort(terms)]
+    index = arrays.to_lists(holders, arrays.bounds_of(np.bincount(terms, minlength=2 * codes.max() + 2)))
+
+    names, counts = np.unique(components, return_counts=True)
+    links = []
+    for hub in np.flatnonzero(components != names[counts.argmax()]):
+        opposite = terms[bounds[hub] : bounds[hub + 1]] ^ side.any()
+        common = np.bincount(index.take(opposite).flatten().to_numpy(), minlength=len(sizes))
+        similar = (100 + min_percent) * common >= min_percent * (sizes + sizes[hub])
+        root, *joined = np.union1d(components[similar], components[hub]).tolist()
+        components[np.isin(components, joined)] = root
+        links += [(node, root) for node in joined]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "root"])

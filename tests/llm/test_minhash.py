@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dimledger.llm import work
+from dimledger.llm import minhash, work
 from dimledger.llm.components import connected_components
 from dimledger.llm.minhash import MinHash, drop_near_duplicates, near_duplicates, shingle_sets, signatures
 from dimledger.sources.literals import literal_rows
@@ -44,10 +44,11 @@ def test_components_equal_those_of_all_pairs(spark):
     assert bag(near_duplicates(documents(spark, texts))) == bag(all_pairs(texts))
 
 
-def test_stars_lose_no_pair_of_a_bucket_even_without_broadcasts(spark, monkeypatch):
+def test_stars_lose_no_pair_of_a_bucket_even_in_tiny_blocks_and_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(work, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", 3000)
     common = prose(5, 120)
-    texts = [f"{common} {prose(200 + number // 2, 40)} end{number}" for number in range(60)]
+    texts = [f"{common} {prose(200 + number % 30, 40)} end{number}" for number in range(60)]
     only_bin = signatures(*shingle_sets(pa.array(texts), 5), 1)[:, 0]
     expected = all_pairs(texts, lambda one, other: only_bin[one] == only_bin[other])
     assert np.unique(only_bin, return_counts=True)[1].max() > 10
