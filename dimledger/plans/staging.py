@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from dimledger.functions.columns import pack
 from dimledger.operators.lines import bind_lines
 from dimledger.operators.screening import latest_per_key
 from dimledger.sources.folders import materialize, scratch_folder
 from dimledger.sources.stage import CsvFormat
-from dimledger.sources.tables import Mark, Table
+from dimledger.sources.tables import Mark, Table, label_of
 
 QUARANTINE_SCHEMA = (
     StructType()
@@ -20,14 +21,21 @@ QUARANTINE_SCHEMA = (
     .add("reason", StringType())
 )
 
+_BAD_LINE = "_bad_line"
+
 
 def insert_by_position(rows: DataFrame, table: Table, replace: bool = False, mark: Mark | None = None) -> None:
     """Append rows, or `replace` the table's by them, filling its first columns and leaving the rest null."""
+    _store(_by_position(rows, table), table, replace, mark)
+
+
+def _by_position(rows: DataFrame, table: Table, trailing: Sequence[str] = ()) -> DataFrame:
+    """Name all but the `trailing` columns after the table's first ones, and add its others as nulls."""
     names = table.latest().schema.names
-    width = len(rows.columns)
+    width = len(rows.columns) - len(trailing)
     if width > len(names):
         raise ValueError(f"{width} values do not fit into the {len(names)} columns of {table.name}")
-    _store(rows.toDF(*names[:width]).withColumns({name: F.lit(None) for name in names[width:]}), table, replace, mark)
+    return rows.toDF(*names[:width], *trailing).withColumns({name: F.lit(None) for name in names[width:]})
 
 
 def _store(rows: DataFrame, table: Table, replace: bool, mark: Mark | None) -> None:
@@ -56,12 +64,34 @@ def ingest_lines(
     With `replace`, each table swaps its rows for the new ones in one step, so it is never seen empty.
     """
     is_bad = F.col("reason").isNotNull()
-    bound = bind_lines(lines, csv, schema, keys).withColumn("line_text", F.when(is_bad, F.col("line_text")))
+    bound = bind_lines(lines, csv, schema, keys).select(
+        F.when(~is_bad, F.col("file_name")).alias("file_name"),
+        "line_no",
+        F.when(~is_bad, F.col("row")).alias("row"),
+        F.when(is_bad, pack(QUARANTINE_SCHEMA.names)).alias(_BAD_LINE),
+    )
+    values = ["file_name", "row.*"] if with_file_name else ["row.*"]
+    if not keys:
+        rows = _by_position(bound.select(*values, _BAD_LINE), table, [_BAD_LINE])
+        _store_apart(rows, table, quarantine, replace, mark)
+        return
     with scratch_folder(table.spark, "stage-lines") as scratch:
         bound = materialize(bound, scratch)
-        good = bound.where(~is_bad).select("file_name", "line_no", "row")
-        if keys:
-            keyed = good.withColumn("key", F.struct(*(F.col("row")[key] for key in keys)))
-            good = latest_per_key(keyed, ["key"], ["file_name", "line_no"])
-        _store(bound.where(is_bad), quarantine, replace, mark)
-        insert_by_position(good.select(*(["file_name"] if with_file_name else []), "row.*"), table, replace, mark)
+        keyed = bound.where("row is not null").withColumn("key", F.struct(*(F.col("row")[key] for key in keys)))
+        _store(_bad_lines(bound), quarantine, replace, mark)
+        last_lines = latest_per_key(keyed, ["key"], ["file_name", "line_no"])
+        insert_by_position(last_lines.select(*values), table, replace, mark)
+
+
+def _store_apart(rows: DataFrame, table: Table, quarantine: Table, replace: bool, mark: Mark | None) -> None:
+    """Write good and bad lines once, side by side. The table adopts the good ones, and only the bad are copied."""
+    base = table.latest()
+    written = table.write(rows, base, F.when(F.col(_BAD_LINE).isNull(), "good").otherwise("bad"), extra=[_BAD_LINE])
+    stored = table.spark.read.schema(rows.select(_BAD_LINE).schema).parquet(written.root.uri)
+    _store(_bad_lines(stored), quarantine, replace, mark)
+    good = [folder for folder in written.folders if label_of(folder) == "good"]
+    table.adopt(written._replace(folders=good), base, mark, replace)
+
+
+def _bad_lines(rows: DataFrame) -> DataFrame:
+    return rows.select(f"{_BAD_LINE}.*").where("reason is not null")

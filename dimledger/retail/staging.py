@@ -1,7 +1,6 @@
 """From CSV files and raw batches to staging tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimledger.functions.days import dates_as_text
 from dimledger.operators import screening

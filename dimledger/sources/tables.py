@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 WRITE = "_write"
 PART = "_part"
+# The label of rows that were written without one.
+UNLABELLED = "all"
 
 PUBLISH_ATTEMPTS = 5
 
@@ -287,13 +289,21 @@ class Table:
             return self.spark.sql(self._register(release)).toDF(*release.schema.names)
         return self.read(release)
 
-    def write(self, rows: DataFrame, base: Release, part: Column | None = None, in_buckets: bool = False) -> Written:
+    def write(
+        self,
+        rows: DataFrame,
+        base: Release,
+        part: Column | None = None,
+        in_buckets: bool = False,
+        extra: Sequence[str] = (),
+    ) -> Written:
         """Store rows in the layout of `base` where no reader looks yet, in one folder per `part` label.
 
         Labels are letters, digits and dashes. `in_buckets` says that the rows need not be distributed.
+        The `extra` columns go into the files too, but readers of the table never see them.
         """
-        label = F.lit("all") if part is None else part.cast("string")
-        rows = conform(rows.withColumn(PART, label), base.declared_schema.add(PART, StringType()))
+        rows = rows.withColumn(PART, F.lit(UNLABELLED) if part is None else part.cast("string"))
+        rows = conform(rows, StructType([*base.declared_schema, *(rows.schema[name] for name in (*extra, PART))]))
         root = self._data.new_child(f"{WRITE}=")
         if base.buckets:
             self._write_buckets(rows if in_buckets else base.buckets.distribute(rows), base.buckets, root)
@@ -340,12 +350,15 @@ class Table:
     def append(self, rows: DataFrame, part: Column | None = None, mark: Mark | None = None) -> None:
         """Add rows, unless `mark` says that they were added before. Appends never conflict in content."""
         base = self.latest()
-        if base.has(mark):
-            return
-        written = self.write(rows, base, part)
+        if not base.has(mark):
+            self.adopt(self.write(rows, base, part), base, mark)
+
+    def adopt(self, written: Written, base: Release, mark: Mark | None = None, replace_all: bool = False) -> None:
+        """Publish rows that do not depend on the stored ones, beside or instead of them, after whoever came first."""
         while not base.has(mark):
+            added = base.next(mark, folders=[*base.folders, *written.folders])
             try:
-                self.publish(base.next(mark, folders=[*base.folders, *written.folders]))
+                self.publish(base.replacing(base.folders, written, mark) if replace_all else added)
                 return
             except ConflictError:
                 base = self.latest()

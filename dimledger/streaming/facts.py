@@ -14,7 +14,7 @@ from dimledger.functions.columns import column, columns, pack
 from dimledger.operators.temporal_joins import attach_versions
 from dimledger.operators.timeline import FROM_DAY, TO_DAY, valid_spans
 from dimledger.sources.folders import materialize, scratch_folder
-from dimledger.sources.tables import PART, Mark, Table, label_of
+from dimledger.sources.tables import PART, UNLABELLED, Mark, Table, label_of
 from dimledger.spec import HistorySpec
 from dimledger.streaming.sink import for_each_batch
 from dimledger.streaming.state import SeenIds
@@ -121,7 +121,7 @@ def keep_monthly_totals(
                 F.lit(1).alias("facts"),
                 F.coalesce(column(fact.amount), F.lit(0)).alias("total"),
             )
-            years = {year for (year,) in added.select(_year()).distinct().collect()}
+            years = {UNLABELLED, *(year for (year,) in added.select(_year()).distinct().collect())}
             totals.rewrite(
                 lambda stored: _sum_up(stored.unionByName(added), by),
                 _year(),

@@ -29,7 +29,7 @@ from dimledger.operators.screening import LOAD
 from dimledger.operators.structure import require_structure
 from dimledger.plans.load import RunReport, load_daily_states
 from dimledger.sources.folders import materialize, scratch_folder
-from dimledger.sources.tables import Mark, Table, label_of
+from dimledger.sources.tables import UNLABELLED, Mark, Table, label_of
 from dimledger.spec import HistorySpec
 from dimledger.streaming.sink import for_each_batch
 from dimledger.streaming.state import KeyedShare, SeenIds, SetAside
@@ -186,7 +186,7 @@ def monitor_feed(
         hours = [hour for (hour,) in batch.select("hour_no").dropna().distinct().collect()]
         if not hours:
             return
-        days = {str(hour // 24) for hour in hours}
+        days = {UNLABELLED, *(str(hour // 24) for hour in hours)}
         deliveries.append(batch, day_no, mark)
         recounted = hourly_faults(deliveries.read_labels(days).where(F.col("hour_no").isin(hours)).drop("hour_no"))
 

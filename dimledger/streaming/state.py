@@ -12,10 +12,12 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from dimledger.functions.columns import any_of, column, columns, pack
 from dimledger.functions.schemas import conform
 from dimledger.sources.shards import may_hold, shard_label
-from dimledger.sources.tables import Mark, Table
+from dimledger.sources.tables import Mark, Table, label_of
 
 log = logging.getLogger(__name__)
 
+FOLDERS_PER_TIER = 16
+
 _ID_CELLS = 4096
 _ID_RANGES = 16
 
@@ -39,7 +41,8 @@ class KeyedShare:
         all_keys = self.read().select(*columns(self._keys)).unionByName(self._batch_keys)
         n_keys = all_keys.agg(F.approx_count_distinct(F.xxhash64(*columns(self._keys)))).first()[0]
         label = shard_label(self._batch_keys, self._keys, n_keys, self._table.latest().folders)
-        self._table.rewrite(change, label, mark, only=self._is_hit)
+        declared = self._table.latest().declared_schema
+        self._table.rewrite(lambda rows: conform(change(rows), declared), label, mark, only=self._is_hit)
 
 
 class SeenIds:
@@ -64,7 +67,18 @@ class SeenIds:
 
     def add(self, rows: DataFrame, mark: Mark) -> None:
         """Remember the ids of a batch, in order, which keeps the statistics of the files sharp."""
-        self._table.append(rows.select(column(self._id)).sortWithinPartitions(column(self._id)), mark=mark)
+        self._table.append(rows.select(column(self._id)).sortWithinPartitions(column(self._id)), F.lit(0), mark)
+        self._fold(0)
+
+    def _fold(self, tier: int) -> None:
+        """Sort a full tier of folders into one of the next, so that folders grow with the logarithm of the batches."""
+
+        def in_tier(folder: str) -> bool:
+            return label_of(folder) == str(tier)
+
+        if sum(map(in_tier, self._table.latest().folders)) >= FOLDERS_PER_TIER:
+            self._table.rewrite(lambda ids: ids.orderBy(column(self._id)), F.lit(tier + 1), only=in_tier)
+            self._fold(tier + 1)
 
 
 class SetAside:

@@ -15,6 +15,7 @@ from dimledger.plans.backlog import run_log, store_batches
 from dimledger.plans.staging import QUARANTINE_SCHEMA
 from dimledger.retail.model import FEED, FEED_SCHEMA, RECEIPT_SCHEMA, RECEIPTS, RUN_SCHEMA, STAGING_SCHEMA
 from dimledger.sources.literals import literal_rows
+from dimledger.sources.tables import Mark
 from dimledger.streaming import facts, feed, loads
 from dimledger.streaming.sink import drain, for_each_batch
 from dimledger.streaming.state import SeenIds
@@ -176,9 +177,12 @@ def test_the_monitor_touches_only_the_days_of_a_batch(spark, database, checkpoin
     assert len(before & set(hourly.latest().folders)) == 4
 
 
-def test_one_old_copy_does_not_bring_back_all_seen_ids(spark, database):
+def test_seen_ids_keep_few_folders_and_one_old_copy_does_not_bring_them_all_back(spark, database, monkeypatch):
+    monkeypatch.setattr("dimledger.streaming.state.FOLDERS_PER_TIER", 2)
     seen = SeenIds(stored(spark, f"{database}.output"), spark.range(0), "id")
-    seen.add(spark.range(100_000), mark=None)
+    for first in range(0, 100_000, 20_000):
+        seen.add(spark.range(first, first + 20_000), Mark("ids", first))
+    assert len(Table(spark, f"{database}.output_seen").latest().folders) == 2
     batch = literal_rows(spark, [(3,), (99_999,), (100_000,)], "id bigint")
     assert bag(seen.near(batch)) == bag([(3,), (99_999,)])
     assert bag(seen.unseen(batch)) == bag([(100_000,)])
