@@ -142,13 +142,13 @@ def _link_buckets(entries: DataFrame, texts: DataFrame, method: MinHash, work: W
     hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     spokes = work.save(entries.join(work.save(hubs.drop("n")), "bucket").where("doc_id != hub"))
     pairs = work.save(spokes.select("hub", "doc_id").distinct())
-    involved = work.save(pairs.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct())
-    candidates = texts.join(broadcast_if_small(involved), "doc_id", "left_semi")
+    candidates = _only(texts, pairs.select(F.explode(F.array("hub", "doc_id"))), work)
     sets = work.save(map_texts(candidates, partial(_shingle_lists, width=method.shingle_words), "shingles array<long>"))
-    roots = connected_components(work.save(_confirmed(pairs, sets, method)), work)
+    roots = connected_components(_confirmed(pairs, sets, method, work), work)
 
     members = _unsettled(spokes, roots, work)
     if members.count():
+        sets = work.save(_only(sets, members.select("doc_id"), work))
         hopeful = _may_link_outside(members, sets, method, work)
         members = _unsettled(members.join(hopeful, "doc_id", "left_semi"), roots, work)
     if members.count() and (links := work.save(_remaining_links(members, sets, method, work))).count():
@@ -156,12 +156,18 @@ def _link_buckets(entries: DataFrame, texts: DataFrame, method: MinHash, work: W
     return roots
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+def _only(rows: DataFrame, doc_ids: DataFrame, work: Workspace) -> DataFrame:
+    """The wide rows of some documents."""
+    return rows.join(broadcast_if_small(work.save(doc_ids.toDF("doc_id").distinct())), "doc_id", "left_semi")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, method: MinHash, work: Workspace) -> DataFrame:
     """The `(hub, doc_id)` pairs whose whole sets are similar enough."""
-    both = pairs.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
+    both = sets.join(broadcast_if_small(pairs, row_bytes=32), "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
     common = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("hub_shingles")
-    return both.where((100 + method.min_percent) * common >= method.min_percent * sizes).select("hub", "doc_id")
+    similar = both.where((100 + method.min_percent) * common >= method.min_percent * sizes)
+    return work.save(similar.select("hub", "doc_id"))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
