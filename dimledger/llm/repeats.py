@@ -56,7 +56,7 @@ class RepeatIndex:
             digest = F.unhex(F.sha2("text", 256)).alias("digest")
             digests = work.save(long_enough.select("doc_id", F.length("text").alias("length"), digest))
             originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("n"))
-            copies = digests.join(originals.where("n > 1"), "digest").where("doc_id != original_id")
+            copies = digests.join(work.save(originals.where("n > 1")), "digest").where("doc_id != original_id")
             copies = index.save(copies.select("doc_id", "original_id", "length"))
 
             distinct = long_enough.join(broadcast_if_small(copies), "doc_id", "left_anti")
