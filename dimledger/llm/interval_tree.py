@@ -74,13 +74,21 @@ def scan_intervals(suffix_array: DataFrame, min_length: int, work: Workspace) ->
 def _scan_batches(
     batches: Iterator[pa.RecordBatch], min_length: int, schema: pa.Schema, in_slices: bool
 ) -> Iterator[pa.RecordBatch]:
-    leaves = chain.from_iterable(map(Interval, *batch.to_pydict().values()) for batch in batches)
+    leaves = chain.from_iterable(map(Interval, *map(_python_values, batch.columns)) for batch in batches)
     runs = _slices(leaves) if in_slices else [leaves]
     found = chain.from_iterable(_scan(run, min_length, in_slices) for run in runs)
     while rows := list(islice(found, _BATCH_ROWS)):
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
 
+def _python_values(column: pa.Array) -> list:
+    """As `to_pylist`, which is several times slower because it makes an Arrow scalar of every value."""
+    if pa.types.is_list(column.type):
+        values = _python_values(column.values)
+        return [values[first:end] for first, end in pairwise(_python_values(column.offsets))]
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _slices(leaves: Iterable[Interval]) -> Iterator[Iterator[Interval]]:
     """Bounded runs of consecutive ranks, in whatever order the files were read."""
     for _, run in groupby(enumerate(leaves), lambda item: (item[1].first_rank - item[0], item[0] // _SLICE_ROWS)):
