@@ -1,59 +1,127 @@
-"""How an element is displayed: browser defaults, then simple style-sheet rules, then its own style.
+"""How an element is displayed on a wide screen: browser defaults, then its page's style rules in cascade order.
 
-Selectors of one tag, class or id are honoured. Others, and rules under `@media` and the like, are
-skipped, so text stays visible when in doubt.
+Selectors may combine tags, classes, ids and attributes, also as children or descendants. Rules with
+pseudo-classes or siblings are skipped, and so are those for print or narrow screens.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from dimledger.llm.html_tree import BLOCKS, Element
 
-_NEVER_SHOWN = (
-    "audio canvas datalist desc iframe metadata noembed noframes noscript rp script style template title video"
-).split()
+_NEVER_SHOWN = frozenset(
+    "audio canvas datalist desc iframe metadata noembed noframes noscript rp script style template title video".split()
+)
 _DEFAULTS = {
     **{tag: {"display": "block"} for tag in (*BLOCKS, "caption", "option")},
     **{tag: {"display": "block", "white-space": "pre"} for tag in ("listing", "pre", "textarea", "xmp")},
-    **{tag: {"display": "none"} for tag in _NEVER_SHOWN},
 }
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)\s*+(!\s*+important)?"
+)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
+_WIDE_SCREEN = re.compile(r"(?:\s|only|all|screen|and|\(\s*+min-width[^()]*+\))*+", re.IGNORECASE)
+_TRAIT = re.compile(r"\*|[.#]?[\w-]++|\[[\w-]++(?:=[\w-]*+)?\]")
+_STEP = re.compile(rf"\s*+(>?)\s*+((?:{_TRAIT.pattern})++)\s*+")
+_SELECTOR = re.compile(f"(?:{_STEP.pattern})+")
+
+
+class _Step(NamedTuple):
+    """The traits that one element of a selector must have, and whether it is a child of the one before."""
+
+    traits: frozenset[str]
+    is_child: bool
+
+
+class _Rule(NamedTuple):
+    """Rules sort in cascade order: by the specificity of their selector, then by their place in the page."""
+
+    specificity: tuple[int, int, int]
+    number: int
+    steps: Sequence[_Step]
+    declarations: Sequence[tuple[str, str, str]]
 
 
 class Styles:
-    """The rules of a page's style sheets."""
-
-    def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, tuple[int, str]]] = {}
-        preludes: list[str] = []
-        for number, (text, brace) in enumerate(_UP_TO_BRACE.findall(_COMMENT.sub("", "\n".join(sheets)))):
-            if brace == "{":
-                preludes.append(text.rpartition(";")[2])
-            elif preludes:
-                selectors = preludes.pop().split(",")
-                if not preludes and (declared := _declarations(text)):
-                    numbered = {name: (number, value) for name, value in declared.items()}
-                    for selector in selectors:
-                        self._rules.setdefault(selector.strip(), {}).update(numbered)
+    """The rules of a page's style sheets, each given with the media that it is for."""
+
+    def __init__(self, sheets: Iterable[tuple[str, str]]) -> None:
+        # Each rule is filed under one trait of the element that it styles, so few are tried per element.
+        self._rules: dict[str, list[_Rule]] = {}
+        self._traits: dict[Element, set[str]] = {}
+        found = (rule for media, sheet in sheets if _is_for_screen(media) for rule in _rules_of(sheet))
+        for number, (steps, declarations) in enumerate(found):
+            rarest = max(steps[-1].traits, key=lambda trait: _specificity([trait]))
+            specificity = _specificity([trait for step in steps for trait in step.traits])
+            self._rules.setdefault(rarest, []).append(_Rule(specificity, number, steps, declarations))
 
     def of(self, element: Element) -> dict[str, str]:
         """The element's own `display`, `visibility`, `white-space` and `text-align`, as far as they are set."""
+        if element.tag in _NEVER_SHOWN:
+            return {"display": "none"}
         attributes, style = element.attributes, dict(_DEFAULTS.get(element.tag, ()))
         if "align" in attributes:
             style["text-align"] = attributes["align"].lower()
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selectors in ([element.tag], classes, [f"#{attributes.get('id', '')}"]):
-                found = [(rule, name) for one in selectors for name, rule in self._rules.get(one, {}).items()]
-                style.update((name, value) for (_, value), name in sorted(found))
         if "hidden" in attributes or element.tag == "dialog" and "open" not in attributes:
             style["display"] = "none"
-        if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
+        if self._rules or "style" in attributes:
+            filed = (rule for trait in self._traits_of(element) for rule in self._rules.get(trait, ()))
+            matching = sorted(rule for rule in filed if self._selects(rule.steps, element))
+            declared = [one for rule in matching for one in rule.declarations]
+            declared += _DECLARATION.findall(attributes.get("style", "").lower())
+            style.update((name, value) for name, value, _ in declared)
+            style.update((name, value) for name, value, important in declared if important)
         return style
 
+    def _selects(self, steps: Sequence[_Step], element: Element) -> bool:
+        """Walk the selector backwards with all elements that fit so far, innermost first, so none is tried twice."""
+        candidates = [element]
+        for step in reversed(steps):
+            fitting = [one for one in candidates if one and step.traits <= self._traits_of(one)]
+            if not fitting:
+                return False
+            candidates = [one.parent for one in fitting] if step.is_child else fitting[0].ancestors()
+        return True
+
+    def _traits_of(self, element: Element) -> set[str]:
+        """All that a selector can ask of an element, spelled as in a selector."""
+        if element not in self._traits:
+            attributes = element.attributes
+            self._traits[element] = {
+                *("*", element.tag, f"#{attributes.get('id', '')}"),
+                *(f".{name}" for name in attributes.get("class", "").split()),
+                *(trait for name, value in attributes.items() for trait in (f"[{name}]", f"[{name}={value}]")),
+            }
+        return self._traits[element]
+
+
+def _is_for_screen(media: str) -> bool:
+    return any(map(_WIDE_SCREEN.fullmatch, media.split(",")))
+
+
+def _rules_of(sheet: str) -> Iterator[tuple[list[_Step], list[tuple[str, str, str]]]]:
+    """The steps and declarations of each selector that bears on the layout."""
+    # What stands before each open brace, and whether all blocks around that one are for the screen.
+    blocks: list[tuple[str, bool]] = []
+    for text, brace in _UP_TO_BRACE.findall(_COMMENT.sub("", sheet)):
+        if brace == "{":
+            around, applies = blocks[-1] if blocks else ("", True)
+            blocks.append((text.rpartition(";")[2].strip(), applies and _is_for_screen(around.removeprefix("@media"))))
+        elif blocks:
+            selectors, applies = blocks.pop()
+            if applies and (declarations := _DECLARATION.findall(text.lower())):
+                for selector in filter(_SELECTOR.fullmatch, re.sub("[\"']", "", selectors).split(",")):
+                    yield [_step(*found) for found in _STEP.findall(selector)], declarations
+
+
+def _step(combinator: str, compound: str) -> _Step:
+    traits = (trait.lower() if trait[0].isalpha() else trait for trait in _TRAIT.findall(compound))
+    return _Step(frozenset(traits), combinator == ">")
+
 
-def _declarations(text: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(text.lower()))
+def _specificity(traits: Sequence[str]) -> tuple[int, int, int]:
+    """The numbers of ids, of classes and attributes, and of tags."""
+    signs = [trait[0] for trait in traits]
+    return signs.count("#"), signs.count(".") + signs.count("["), sum(map(str.isalpha, signs))

@@ -48,9 +48,8 @@ def extract_text(pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataF
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     tree = Tree(html)
-    titles = tree.raw_texts.get("title")
-    lines = _lines_of(tree.root.children, _Context(Styles(tree.raw_texts.get("style", ()))))
-    return titles and _COLLAPSIBLE.sub(" ", titles[0]).strip(), "\n".join(lines)
+    lines = _lines_of(tree.root.children, _Context(Styles(tree.sheets)))
+    return tree.title and _COLLAPSIBLE.sub(" ", tree.title).strip(), "\n".join(lines)
 
 
 class _Context(NamedTuple):
@@ -58,15 +57,15 @@ class _Context(NamedTuple):
 
     styles: Styles
     visible: bool = True
-    keeps_spaces: bool = False
+    white_space: str = "normal"
     in_list: bool = False
 
     def under(self, style: dict[str, str]) -> "_Context":
         context = self
         if style.get("visibility") in ("collapse", "hidden", "visible"):
             context = context._replace(visible=style["visibility"] == "visible")
-        if "white-space" in style:
-            context = context._replace(keeps_spaces=style["white-space"].startswith(("pre", "break")))
+        if style.get("white-space", "inherit") != "inherit":
+            context = context._replace(white_space=style["white-space"])
         return context
 
 
@@ -111,12 +110,22 @@ def _lines_of(nodes: Sequence[Element | str], context: _Context) -> list[str]:
     return flow.lines()
 
 
+def _place_text(text: str, flow: _Flow, context: _Context) -> None:
+    if not context.visible:
+        flow.add_words(" ")
+    elif context.white_space in ("break-spaces", "pre", "pre-wrap"):
+        flow.add_lines(text.split("\n"))
+    else:
+        first, *others = text.split("\n") if context.white_space == "pre-line" else [text]
+        flow.add_words(first)
+        for line in others:
+            flow.add_lines(["", ""])
+            flow.add_words(line)
+
+
 def _place(node: Element | str, flow: _Flow, context: _Context, marker: str = "- ") -> None:
     if isinstance(node, str):
-        if context.visible and context.keeps_spaces:
-            flow.add_lines(node.split("\n"))
-        else:
-            flow.add_words(node if context.visible else " ")
+        _place_text(node, flow, context)
         return
     style = context.styles.of(node)
     display = style.get("display", "inline")

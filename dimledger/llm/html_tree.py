@@ -4,7 +4,7 @@ The sets of element names follow the WHATWG HTML standard.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -22,7 +22,6 @@ BLOCKS = frozenset(
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
-_FRAME = frozenset("body head html".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
 _TABLE_SCOPE = frozenset({"table", "template"})
 _SCOPE = _TABLE_SCOPE | CELLS | {"button", "caption", "object"}
@@ -50,28 +49,45 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for ta
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """A node of the tree. Its children are elements and texts."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    parent: "Element | None" = field(default=None, repr=False)
+    depth: int = 0
+
+    def add(self, tag: str, attributes: dict[str, str] | None = None) -> "Element":
+        """Append a new child element and return it."""
+        child = Element(tag, attributes or {}, [], self, self.depth + 1)
+        self.children.append(child)
+        return child
+
+    def ancestors(self) -> Iterator["Element"]:
+        """The elements around this one, innermost first."""
+        element = self
+        while element := element.parent:
+            yield element
 
 
 class Tree:
-    """A parsed page: its `root`, and the `raw_texts` of its titles, style sheets and scripts by tag."""
+    """A parsed page: its body as `root`, its `title`, and its style `sheets` as pairs of media and text."""
 
     def __init__(self, html: str) -> None:
-        self.root = Element("body")
-        self.raw_texts: dict[str, list[str]] = {}
+        self.root = Element("html").add("body")
+        self.title: str | None = None
+        self.sheets: list[tuple[str, str]] = []
         self._open = [self.root]
         html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-        place = 0
+        place, frame = 0, {"html": self.root.parent, "head": Element("head"), "body": self.root}
         while markup := _MARKUP.search(html, place):
             self._add_text(_decoded(html[place : markup.start()]))
             place, tag = markup.end(), (markup["tag"] or "").lower()
-            if not tag or tag in _FRAME:
+            if tag in frame:
+                frame[tag].attributes = _attributes(markup["rest"]) | frame[tag].attributes
+            if not tag or tag in frame:
                 continue
             if markup["closing"]:
                 self._end(tag)
@@ -79,12 +95,18 @@ class Tree:
             self._start(tag, markup["rest"])
             if tag in _RAW_TEXT and self._open[-1].tag == tag:
                 end = _RAW_TEXT_END[tag].search(html, place).start()
-                text = _decoded(html[place:end]) if tag in ("textarea", "title") else html[place:end]
-                self.raw_texts.setdefault(tag, []).append(text)
-                self._add_text(text)
+                self._add_raw_text(_decoded(html[place:end]) if tag in ("textarea", "title") else html[place:end])
                 place = end
         self._add_text(_decoded(html[place:]))
 
+    def _add_raw_text(self, text: str) -> None:
+        element = self._open[-1]
+        if element.tag == "title" and self.title is None and not self._find({"svg", "template"}, ()):
+            self.title = text
+        elif element.tag == "style" and not self._find({"template"}, ()):
+            self.sheets.append((element.attributes.get("media", ""), text))
+        self._add_text(text)
+
     def _add_text(self, text: str) -> None:
         parent = self._open[-1]
         if parent.tag in ("listing", "pre", "textarea") and not parent.children:
@@ -99,12 +121,10 @@ class Tree:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
-        pairs = reversed(_ATTRIBUTE.findall(rest))
-        element = Element(tag, {name.lower(): "".join(values) for name, *values in pairs})
         if tag in _VOID or rest.endswith("/") and (tag in ("math", "svg") or self._find({"math", "svg"}, ())):
-            self._open[-1].children.append(element)
+            self._open[-1].add(tag, _attributes(rest))
         else:
-            self._push(element)
+            self._push(tag, _attributes(rest))
 
     def _enter_table(self, tag: str) -> bool:
         """Close what stands between a table part and its parent, and imply a row. False outside any table."""
@@ -113,12 +133,12 @@ class Tree:
         if depth:
             del self._open[depth + 1 :]
             if tag in CELLS and self._open[-1].tag != "tr":
-                self._push(Element("tr"))
+                self._push("tr")
         return bool(depth)
 
     def _end(self, tag: str) -> None:
         if tag == "br" or tag == "p" and not self._find({"p"}, _SCOPE):
-            self._open[-1].children.append(Element(tag))
+            self._open[-1].add(tag)
         elif tag in _TABLE_PARTS or tag in _SCOPE:
             self._close({tag}, () if tag == "template" else _TABLE_SCOPE)
         elif tag in BLOCKS:
@@ -127,10 +147,10 @@ class Tree:
             # An inline element ends without ending the blocks that were opened inside it.
             self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS]
 
-    def _push(self, element: Element) -> None:
-        del self._open[MAX_DEPTH:]
-        self._open[-1].children.append(element)
-        self._open.append(element)
+    def _push(self, tag: str, attributes: dict[str, str] | None = None) -> None:
+        if self._open[-1].depth == MAX_DEPTH:
+            self._open.pop()
+        self._open.append(self._open[-1].add(tag, attributes))
 
     def _find(self, tags: Collection[str], shields: Collection[str]) -> int:
         """The depth of the innermost open element among `tags`; 0 if there is none or a shield comes first."""
@@ -146,6 +166,11 @@ class Tree:
             del self._open[depth:]
 
 
+def _attributes(rest: str) -> dict[str, str]:
+    """The attributes in the rest of a start tag. Of two with one name, the first stands."""
+    return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(rest))}
+
+
 def _decoded(text: str) -> str:
     """Resolve character references. Absurdly long numbers are shortened first, since `int` refuses them."""
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text

@@ -24,6 +24,7 @@ LAYOUTS = {
         "stray\nCap\nx     in  ner\nfoot"
     ),
     "<td>no table</td> here": "no table here",
+    "<p style='white-space: pre-line'>a   b \n  c <i>d</i>": "a b\nc d",
 }
 HIDDEN = [
     '<script>var end = "</p>gone";</script>',
@@ -32,6 +33,9 @@ HIDDEN = [
     "<style>/* } */ .ad, #x { display: none }</style><div class='big ad'>gone</div><p id=x>gone</p>",
     "<details>gone</details><dialog>gone</dialog><noscript><p>gone</noscript><svg><title>gone</title><path/></svg>",
     "<table><tr hidden><td>gone<tr><td style='visibility:hidden'>gone</table>",
+    "<style>NAV > ul b, [role='note'] { display: none }</style><nav><ul><ul><b>gone</nav><i role=note>gone</i>",
+    "<style>html .home p { display: none !important }</style><body class=home><p style='display: block'>gone</p>",
+    "<style>audio, video { display: inline-block }</style><video>gone</video>",
 ]
 SHOWN = [
     "<p hidden>gone<p>here",
@@ -40,6 +44,12 @@ SHOWN = [
     "<div style='visibility:hidden'>gone<b style='visibility:visible'>here</b></div>",
     "<style>@media print { p { display: none } } .a { display: none } .b { display: block }</style><p class='b a'>here",
     "here<a href='never closed>gone",
+    "<style>.tab.open { display: block } .tab { display: none }</style><p class=tab>gone<p class='open tab'>here",
+    "<style>#main p { display: block } p.a.b { display: none }</style><div id=main><p class='a b'>here",
+    "<style>div > b, b:hover, i + b { display: none }</style><div><i><b>here",
+    "<style media=print>p { display: none }</style><template><style>p { display: none }</style></template><p>here",
+    "<style>p { display: none } @media screen and (min-width: 40em) { p { display: block } }</style><p>here",
+    "<style>@media (max-width: 40em) { p { display: none } }</style><p>here",
 ]
 TAGS = "p div b a ul ol li dl dd table tbody tr td th caption pre h1 h2 br select option svg button".split()
 
@@ -66,6 +76,14 @@ def test_deep_and_long_pages_keep_all_their_text(unit):
     assert render(unit * 3000)[1].count("x") == 3000
 
 
+def test_blocks_left_open_inside_many_inline_elements_do_not_nest_without_end():
+    assert render(f"<b>{'<i>' * 50}<div>x</b>" * 200)[1].count("x") == 200
+
+
+def test_the_title_of_a_drawing_is_not_that_of_the_page():
+    assert render("<svg><title>icon</title></svg>text") == (None, "text")
+
+
 def test_one_huge_cell_does_not_inflate_the_other_rows():
     lines = render(f"<table><td>{'x' * 10_000}<td>y" + "<tr><td>a<td>b" * 3)[1].split("\n")
     assert list(map(len, lines)) == [10_003, *[MAX_TABLE_WIDTH + 1] * 3]
