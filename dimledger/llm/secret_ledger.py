@@ -24,6 +24,7 @@ _TABLES = {
     "findings": "blob binary, rule_version string, start int, end int",
     "scanned": "blob binary, rule_versions array<string>",
 }
+_ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -81,50 +82,67 @@ class BlobLedger:
         They are sorted by start, then by the order of the rules. A null text is empty and has none.
         Repeated rows and null keys are returned as they came, and an empty table stays empty.
         """
-        self.update(versions)
         places = versions.select(pack(keys).alias("place"), _address())
-        joined = places.join(self._findings_by_blob(), "blob", "left")
+        joined = places.join(self._findings_by_blob(versions), "blob", "left")
         findings = F.coalesce("findings", F.array()).alias("findings")
         return joined.select("place.*", F.lower(F.hex("blob")).alias("blob"), findings)
 
-    def redact(self, docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
-        """The same rows and columns, with `marker` in place of each run of findings. A null text stays null."""
-        self.update(docs)
-        joined = docs.select(pack(docs.columns).alias("row"), _address()).join(self._findings_by_blob(), "blob", "left")
-        text, findings = F.col("row.text"), F.col("findings")
-        clean = F.when(findings.isNull(), text).otherwise(_replaced(text, findings, marker))
-        return joined.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
+    def redact(self, docs: DataFrame, marker: str = "[REDACTED]", length_column: str | None = None) -> DataFrame:
+        """The same rows and columns, with `marker` in place of each run of findings.
+
+        Where the text changes, any `length_column` gets its new length. All other rows, those with a null
+        or empty text included, are returned as they came. Repeated rows stay repeated.
+        """
+        rows = docs.select(pack(docs.columns).alias("row"), _address())
+        row, findings = F.col("row"), F.col("findings")
+
+        def where_found(name: str, value: Column) -> Column:
+            return row.withField(name, F.when(findings.isNull(), row[name]).otherwise(value))
+
+        rows = rows.join(self._findings_by_blob(docs), "blob", "left")
+        rows = rows.withColumn("row", where_found("text", _replaced(row["text"], findings, marker)))
+        if length_column:
+            length = F.length(row["text"]).cast(docs.schema[length_column].dataType)
+            rows = rows.withColumn("row", where_found(length_column, length))
+        return rows.select("row.*")
 
     def update(self, versions: DataFrame) -> int:
         """Scan the pairs of text and rule that the ledger has not seen. Returns how many there were."""
-        scanned = self._read("scanned").groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("done"))
-        missing = F.array_except(self._versions, F.coalesce("done", F.array())).alias("rule_versions")
-        blobs = versions.select(_address()).distinct().join(scanned, "blob", "left")
         with Workspace(self._spark, "secret-scan") as work:
-            pending = work.save(blobs.select("blob", missing).where(F.size("rule_versions") > 0))
-            n_pairs = pending.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
-            if n_pairs:
-                texts = versions.select(_address(), text_or_empty())
-                if is_small(pending, row_bytes=64):
-                    texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
-                self._append("findings", _findings(texts.dropDuplicates(["blob"]).join(pending, "blob"), self._rules))
-                self._append("scanned", pending)
+            return self._scan_unseen(versions, work.save(versions.select(_address()).distinct()), work)
+
+    def _scan_unseen(self, versions: DataFrame, blobs: DataFrame, work: Workspace) -> int:
+        done = F.flatten(F.collect_set("rule_versions")).alias("done")
+        known = blobs.join(self._read("scanned", blobs).groupBy("blob").agg(done), "blob", "left")
+        missing = F.array_except(self._versions, F.coalesce("done", F.array())).alias("rule_versions")
+        pending = work.save(known.select("blob", missing).where(F.size("rule_versions") > 0))
+        n_pairs = pending.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
+        if n_pairs:
+            texts = _thinned(versions.select(_address(), text_or_empty()), pending)
+            self._append("findings", _findings(texts.dropDuplicates(["blob"]).join(pending, "blob"), self._rules))
+            self._append("scanned", pending)
         return n_pairs
 
-    def _findings_by_blob(self) -> DataFrame:
+    def _findings_by_blob(self, versions: DataFrame) -> DataFrame:
+        """Bring the ledger up to date, and list the `findings` of each `blob` of the versions that has any."""
         rank = F.array_position(self._versions, F.col("rule_version")).cast("int")
-        current = self._read("findings").withColumn("rank", rank).where("rank > 0")
         kinds = F.lit([rule.kind for rule in self._rules])
         findings = F.transform(
             F.sort_array(F.collect_set(F.struct("start", "rank", "end"))),
             lambda found: found.withField("kind", F.element_at(kinds, found["rank"])).dropFields("rank"),
         )
-        by_blob = stored(current.groupBy("blob").agg(findings.alias("findings")), "secret-findings")
-        return broadcast_if_small(by_blob, 64 * (1 + F.size("findings")))
-
-    def _read(self, table: str) -> DataFrame:
+        with Workspace(self._spark, "secret-scan") as work:
+            blobs = work.save(versions.select(_address()).distinct())
+            self._scan_unseen(versions, blobs, work)
+            current = self._read("findings", blobs).withColumn("rank", rank).where("rank > 0")
+            by_blob = stored(current.groupBy("blob").agg(findings.alias("findings")), "secret-findings")
+        return broadcast_if_small(by_blob, _ENTRY_BYTES * (1 + F.size("findings")))
+
+    def _read(self, table: str, blobs: DataFrame) -> DataFrame:
+        """At least the entries of these blobs. A small batch thus scans a large ledger but does not shuffle it."""
         folder = (self._root / table).make()
-        return self._spark.read.schema(_TABLES[table]).parquet(folder.uri, recursiveFileLookup=True)
+        entries = self._spark.read.schema(_TABLES[table]).parquet(folder.uri, recursiveFileLookup=True)
+        return entries if is_small(entries, _ENTRY_BYTES) else _thinned(entries, blobs)
 
     def _append(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet((self._root / table).new_child("scan-").uri)
@@ -134,6 +152,11 @@ def _address() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
 
 
+def _thinned(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Drop the rows of other blobs where they are read, if the saved `blobs` are few enough to broadcast."""
+    return rows.join(F.broadcast(blobs.select("blob")), "blob", "left_semi") if is_small(blobs, _ENTRY_BYTES) else rows
+
+
 def _findings(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Spark's regular expressions return no offsets, so these are summed from the lengths of matches and gaps."""
     matches = F.flatten(F.array(*map(_matches, rules)))

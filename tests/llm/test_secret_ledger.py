@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from dimledger.llm import work
 from dimledger.llm.secret_ledger import BASE_RULES, RULES, BlobLedger, Rule
 from dimledger.sources.literals import literal_rows
 from tests.helpers import bag
@@ -68,6 +69,29 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_path(spark, tmp_
     assert bag(ledger.scan(new, ["path"]).selectExpr("explode(findings.kind)")) == bag([("access",)] * 3)
 
 
+def test_a_small_batch_takes_only_its_own_entries_from_a_large_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(work, "MAX_BROADCAST_BYTES", 1000)
+    texts = [f"{number} {HEX}" for number in range(100)]
+    ledger, read, taken = BlobLedger(spark, str(tmp_path), BASE_RULES), BlobLedger._read, {}
+    assert ledger.scan(documents(spark, texts * 2)).where("size(findings) = 1").count() == 200
+
+    def counted(self, table, blobs):
+        taken[table] = read(self, table, blobs).count()
+        return read(self, table, blobs)
+
+    monkeypatch.setattr(BlobLedger, "_read", counted)
+    found = ledger.scan(documents(spark, [texts[7], ACCESS, "calm"])).selectExpr("doc_id", "inline(findings)")
+    assert bag(found) == bag([(0, 2, 34, "hex"), (1, 0, 20, "access")])
+    assert taken == {"scanned": 1, "findings": 2}
+
+
+def test_only_redacted_rows_get_a_new_length(spark, tmp_path):
+    clean = [("calm", None), ("calm", 99), (None, 3)]
+    docs = literal_rows(spark, [*clean, (f"é {ACCESS}", None)], "text string, n int")
+    result = BlobLedger(spark, str(tmp_path), BASE_RULES).redact(docs, "*", length_column="n")
+    assert result.dtypes == docs.dtypes and bag(result) == bag([*clean, ("é *", 3)])
+
+
 def test_a_scan_that_stopped_half_way_is_repeated_without_doubling(spark, tmp_path, monkeypatch):
     ledger, docs, append = BlobLedger(spark, str(tmp_path)), documents(spark, [HEX]), BlobLedger._append
 
