@@ -2,9 +2,13 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. Its result is
 written as Parquet to the shared folder and read back as the next stage's `docs`. All but the last return
-the columns of the documents.
+the columns of the documents, including any further ones, whatever their names.
+
+Every stage reads whole texts however long they are, and turns an empty table into an empty one.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,27 +16,40 @@ from dimledger.llm.minhash import drop_near_duplicates
 from dimledger.llm.packing import pack
 from dimledger.llm.queries import fit_toxicity, new_ledger, plan_mixture, read, tokenizer_file
 from dimledger.llm.tokens import token_pieces
-from dimledger.llm.work import Workspace, stored
+from dimledger.llm.work import Workspace, passing_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the corpus' labelled documents, and drop those that the model rejects."""
+    """Learn toxicity from the corpus' labelled documents, and drop those that score 0.5 or more.
+
+    Only the text decides, and a null one is scored as empty. Repeated rows stay or go together.
+    """
     return fit_toxicity(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    A null or wordless text is a copy of nothing and stays. Rows without an id go, and of rows that share
+    an id the one with the greatest text stands.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each secret and its length brought up to date."""
-    redacted = new_ledger(spark).redact(docs)
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Keep every row, also a repeated one, with a marker in place of each secret and `n_chars` to match.
+
+    A row without a secret, such as one with a null or empty text, is unchanged in all columns.
+    """
+    return new_ledger(spark).redact(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the curriculum draws, in training order. One drawn twice stands twice, under its own id."""
+    """The documents that the curriculum draws, in training order. One drawn twice stands twice, under its own id.
+
+    Null is a source like any other. A row without an id or without a word is never drawn, rows that share
+    an id count once, and equal times go to the smaller id.
+    """
     return plan_mixture(docs).training_stream()
 
 
@@ -40,6 +57,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """The token ids of every row in pieces, each with its place in a 2048-token sequence.
 
     Sequence ids follow the order of the input files, pool by pool. `packing.assemble` joins the pieces.
+    A null or empty text is the end token alone. Repeated rows and rows without an id are packed like any
+    other, and of two pieces with one length the earlier is placed first.
     """
     place = F.struct(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("row")).alias("place")
     pieces = token_pieces(docs.select("doc_id", "text", place), tokenizer_file(), carry=["doc_id", "place"])
@@ -56,10 +75,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`. The outputs of all but the last are removed afterwards."""
-    docs = read(spark, sf_dir, "documents")
-    *early_stages, (_, last_stage) = STAGES
-    with Workspace(spark, "corpus-stages") as work:
-        for _, stage in early_stages:
-            docs = work.save(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), "packed-corpus")
+    """Apply all stages to the documents in `sf_dir`.
+
+    As soon as a stage's output is written, its own tables and the output of the stage before are removed.
+    """
+    docs, earlier = read(spark, sf_dir, "documents"), nullcontext()
+    for name, stage in STAGES:
+        output = Workspace(spark, f"corpus-after-{name}")
+        with earlier, passing_tables():
+            docs = output.save(stage(spark, docs, sf_dir))
+        earlier = output
+    return docs

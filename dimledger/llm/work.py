@@ -4,7 +4,8 @@ import io
 import math
 import zipfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Self
 from weakref import WeakSet
@@ -19,6 +20,7 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
 
 class Workspace:
@@ -29,6 +31,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._folder = new_work_folder(spark, purpose)
+        if cleanups := _cleanups.get():
+            cleanups.push(self)
 
     def __enter__(self) -> Self:
         return self
@@ -47,6 +51,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return Workspace(rows.sparkSession, purpose).save(rows)
 
 
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Remove, when the block ends, all tables that operators stored in it. Save results to an earlier workspace."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
 def is_small(saved: DataFrame, row_bytes: Column | int) -> bool:
     """Measure whether a saved table, with rows of this size, is fit for a broadcast."""
     return (saved.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -9,10 +9,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dimledger.llm import queries
+from dimledger.llm import queries, queries_sql, work
 from dimledger.llm.secret_ledger import BASE_RULES
+from dimledger.sources.folders import Folder
 from dimledger.sources.literals import literal_rows
-from tests.helpers import bag
+from tests.helpers import bag, duckdb_on
 from tests.llm.corpus import WORD, prose, with_clashing_columns
 from tests.llm.test_minhash import all_pairs
 from tests.llm.test_repeats import window_by_window
@@ -31,21 +32,27 @@ def texts(spark, data_dir):
     return [row.text for row in queries.read(spark, data_dir, "documents").orderBy("doc_id").collect()]
 
 
+@pytest.fixture(scope="module")
+def stated(data_root):
+    connection = duckdb_on(data_root / "sf0.01")
+    return lambda sql: bag(connection.sql(sql).fetchall())
+
+
 def agreement(spark, data_dir, verdicts, condition):
     labelled = verdicts.join(queries.read(spark, data_dir, "labels"), "doc_id")
     return labelled.selectExpr(f"avg(int({condition}))").first()[0]
 
 
-def test_near_duplicates(spark, data_dir, texts):
-    assert bag(queries.near_duplicates(spark, data_dir)) == bag(all_pairs(texts))
+def test_near_duplicates(spark, data_dir, texts, stated):
+    assert bag(queries.near_duplicates(spark, data_dir)) == bag(all_pairs(texts)) == stated(queries_sql.NEAR_DUPLICATES)
 
 
-def test_repeated_passages(spark, data_dir, texts):
+def test_repeated_passages(spark, data_dir, texts, stated):
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (n_bytes, spans, kept) in window_by_window(texts, 50).items()
     ]
-    assert bag(queries.repeated_passages(spark, data_dir)) == bag(expected)
+    assert bag(queries.repeated_passages(spark, data_dir)) == bag(expected) == stated(queries_sql.REPEATED_PASSAGES)
 
 
 def test_secret_findings(spark, data_dir, texts):
@@ -73,10 +80,11 @@ def test_toxicity_scores_on_held_out_documents(spark, data_dir):
     assert agreement(spark, data_dir, held_out, "predicted = toxic") > 0.95
 
 
-def test_nearest_vectors(spark, data_dir):
+def test_nearest_vectors(spark, data_dir, stated):
     rows = queries.read(spark, data_dir, "embeddings").orderBy("vec_id").collect()
     matrix = np.floor(1024 * np.array([row.embedding for row in rows])).astype(np.int64)
-    assert bag(queries.nearest_vectors(spark, data_dir)) == bag(brute_force(matrix, range(0, len(rows), 100), 10))
+    expected = bag(brute_force(matrix, range(0, len(rows), 100), 10))
+    assert bag(queries.nearest_vectors(spark, data_dir)) == expected == stated(queries_sql.NEAREST_VECTORS)
 
 
 def test_page_texts_hold_no_scripts_or_styles(spark, data_dir):
@@ -93,7 +101,11 @@ def test_source_mixture(spark, data_dir, texts):
     assert sum(row.target for row in sources) == pytest.approx(len(WORD.findall(" ".join(texts))))
 
 
-def test_each_stage_of_the_pipeline_takes_effect_also_on_odd_rows(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [work.MAX_BROADCAST_BYTES, -1])
+def test_each_stage_of_the_pipeline_takes_effect_also_on_odd_rows(
+    spark, data_dir, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(work, "MAX_BROADCAST_BYTES", broadcast_bytes)
     given = queries.read(spark, data_dir, "documents")
     odd = [(-1, None, None, None, None), (-2, "", "en", "src1", 0), (None, prose(1, 60), "en", "src1", 1)]
     odd += [(-3, prose(2, 30_000), None, None, None)] * 2
@@ -124,7 +136,12 @@ def test_each_stage_of_the_pipeline_takes_effect_also_on_odd_rows(spark, data_di
     assert sum(fill.values()) == sum(len(ids[doc_id]) * n for doc_id, n in draws.items()) > 0.99 * 2048 * len(fill)
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, data_dir, tmp_path):
+def test_the_pipeline_runs_on_empty_tables_and_leaves_only_its_result_and_ledger(spark, data_dir, tmp_path):
     for table in ("documents", "labels"):
         queries.read(spark, data_dir, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    work.supply_executors(spark)
+    shared = Folder.at(spark, spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.names())
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    left = sorted(name.rpartition("-")[0] for name in set(shared.names()) - before)
+    assert left == ["corpus-after-packing", "secret-ledger"]

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from dimledger.llm import work
 from dimledger.llm.repeats import RepeatIndex
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -68,7 +69,9 @@ def test_all_occurrences_of_all_maximal_repeats_are_listed(spark, seed, min_leng
     assert bag(index.maximal_repeats()) == bag(every_maximal_repeat(texts, min_length))
 
 
-def test_a_repeated_row_is_no_copy_of_itself(spark):
+@pytest.mark.parametrize("broadcast_bytes", [work.MAX_BROADCAST_BYTES, -1])
+def test_a_repeated_row_is_no_copy_of_itself(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(work, "MAX_BROADCAST_BYTES", broadcast_bytes)
     text = "0123456789" * 6
     docs = documents(spark, [(-4, text), (-4, text), (None, text), (2, text), (3, None)])
     index = RepeatIndex.build(with_clashing_columns(docs, "start", "block", "kept", "cuts"))
