@@ -10,6 +10,7 @@ the table. Readers use the table's name, which is a catalog view on the latest r
 
 import json
 import logging
+import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -154,8 +155,14 @@ def label_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def tier_of(folder: str) -> int:
+    """The tier that a release's folder was written in."""
+    tier = re.match(f"{WRITE}=tier([0-9]+)_", folder)
+    return int(tier[1]) if tier else 0
+
+
 class Table:
-    """A published table. It keeps no state of its own, so any number of jobs can open the same one."""
+    """A published table. Its state lies in its folder, so any number of jobs can open the same one."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         database, _, table = name.lower().rpartition(".")
@@ -166,6 +173,8 @@ class Table:
         self.name = f"{database}.{table}"
         root = Folder.at(spark, spark.catalog.getDatabase(quoted(database)).locationUri) / table
         self._data, self._releases = root / "data", root / "releases"
+        # The folders that this object last added to each catalog table, so that it adds none twice.
+        self._registered: dict[str, set[str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> Self:
@@ -296,15 +305,17 @@ class Table:
         part: Column | None = None,
         in_buckets: bool = False,
         extra: Sequence[str] = (),
+        tier: int = 0,
     ) -> Written:
         """Store rows in the layout of `base` where no reader looks yet, in one folder per `part` label.
 
         Labels are letters, digits and dashes. `in_buckets` says that the rows need not be distributed.
-        The `extra` columns go into the files too, but readers of the table never see them.
+        The `extra` columns go into the files too, but readers of the table never see them. `tier` says
+        how often the rows have been gathered from smaller folders.
         """
         rows = rows.withColumn(PART, F.lit(UNLABELLED) if part is None else part.cast("string"))
         rows = conform(rows, StructType([*base.declared_schema, *(rows.schema[name] for name in (*extra, PART))]))
-        root = self._data.new_child(f"{WRITE}=")
+        root = self._data.new_child(f"{WRITE}=tier{tier}_" if tier else f"{WRITE}=")
         if base.buckets:
             self._write_buckets(rows if in_buckets else base.buckets.distribute(rows), base.buckets, root)
         else:
@@ -422,8 +433,10 @@ class Table:
         files = sql_name(f"{self.name}__files_{zlib.crc32(layout.encode()):08x}")
         if not self.spark.catalog.tableExists(files):
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {files} {layout} LOCATION {sql_text(self._data.make().uri)}")
-        if release.folders:
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(_partition_sql, release.folders))}")
+            self._registered.pop(files, None)
+        if new := sorted(set(release.folders) - self._registered.get(files, set())):
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(map(_partition_sql, new))}")
+        self._registered[files] = set(release.folders)
         folders = ", ".join(map(sql_text, release.folders)) or "NULL"
         return f"SELECT {_column_list(schema.names)} FROM {files} WHERE {_FOLDER_SQL} IN ({folders})"
 

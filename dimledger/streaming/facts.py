@@ -63,7 +63,7 @@ class FactMatcher:
                 self.held.append(found.where(~F.col("matched")), mark=mark)
                 seen.add(found, mark)
 
-        return for_each_batch(uploads, checkpoint, handle)
+        return for_each_batch(uploads, checkpoint, handle, [self.matched, self.held])
 
     def retry_held(self) -> int:
         """Match the held facts again, and return how many are recovered. Run one retry at a time.
@@ -131,7 +131,7 @@ def keep_monthly_totals(
             unmatched.append(found.where(~F.col("matched")), mark=mark)
             seen.add(found, mark)
 
-    return for_each_batch(facts, checkpoint, handle)
+    return for_each_batch(facts, checkpoint, handle, [unmatched])
 
 
 def _year() -> Column:

@@ -131,7 +131,7 @@ def keep_real_changes(messages: DataFrame, feed: FeedSpec, changes: Table, check
                 share.rewrite(lambda _: thinned.known, mark)
         seen.add(batch, mark)
 
-    return for_each_batch(keyed, checkpoint, handle)
+    return for_each_batch(keyed, checkpoint, handle, [changes])
 
 
 def route_by_lateness(
@@ -166,7 +166,7 @@ def route_by_lateness(
             log.info("%s: %s", loadable.name, dict(routed.groupBy("route").count().collect()))
             seen.add(fresh, mark)
 
-    return for_each_batch(messages, checkpoint, handle)
+    return for_each_batch(messages, checkpoint, handle, [loadable, quarantine])
 
 
 def monitor_feed(
@@ -195,4 +195,4 @@ def monitor_feed(
 
         hourly.rewrite(updated, day_no, mark, only=lambda folder: label_of(folder) in days)
 
-    return for_each_batch(faults, checkpoint, handle)
+    return for_each_batch(faults, checkpoint, handle, [deliveries])

@@ -21,7 +21,7 @@ def ingest_arriving_files(
         lines = stage.without_repeats(batch)
         ingest_lines(lines, stage.csv, schema, staging, quarantine, with_file_name=True, mark=mark)
 
-    return for_each_batch(stage.arriving_lines(), checkpoint, handle)
+    return for_each_batch(stage.arriving_lines(), checkpoint, handle, [staging, quarantine])
 
 
 def apply_arriving_runs(

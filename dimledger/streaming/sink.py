@@ -1,17 +1,26 @@
-"""Writing a stream to published tables exactly once."""
+"""Writing a stream to published tables exactly once, and in few folders."""
 
 import json
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dimledger.functions.columns import columns
 from dimledger.sources.folders import Folder
-from dimledger.sources.tables import Mark
+from dimledger.sources.tables import ConflictError, Mark, Table, label_of, tier_of
 
+FOLDERS_PER_TIER = 16
 
-def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Mark], None]) -> DataStreamWriter:
-    """Call `handle` with each micro-batch and its mark.
+
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Mark], None], appends_to: Sequence[Table] = ()
+) -> DataStreamWriter:
+    """Call `handle` with each micro-batch and its mark, then `fold` the tables that it `appends_to`.
 
     Spark repeats the last batch after a stop. A table that was given the mark with its write ignores
     the repeat, so a handler may write to several tables and be stopped between any two. Marks carry
@@ -21,10 +30,32 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     def marked(batch: DataFrame, number: int) -> None:
         query_id = json.loads(Folder.at(batch.sparkSession, checkpoint).read_text("metadata"))["id"]
         handle(batch, Mark(query_id, number))
+        for table in appends_to:
+            fold(table)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(marked)
 
 
+def fold(table: Table, order: Sequence[str] = ()) -> None:
+    """Gather each full tier of a label's folders into one folder of the next tier, sorted by any `order`.
+
+    Both the folders and the rewrites of a row then grow with the logarithm of the batches. No row
+    changes, so a fold that is stopped, or that loses to another writer, is just left to the next batch.
+    """
+    base, piles = table.latest(), defaultdict(list)
+    for folder in base.folders:
+        piles[tier_of(folder), label_of(folder)].append(folder)
+    full = [pile for pile, folders in piles.items() if len(folders) >= FOLDERS_PER_TIER]
+    if not full:
+        return
+    tier, label = min(full)
+    rows = table.read(replace(base, folders=piles[tier, label], origin=None))
+    written = table.write(rows.orderBy(*columns(order)) if order else rows, base, F.lit(label), tier=tier + 1)
+    with suppress(ConflictError):
+        table.publish_written(replace(base.replacing(piles[tier, label], written), origin=base.origin), written)
+        fold(table, order)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Start a stream from its checkpoint, process all that has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

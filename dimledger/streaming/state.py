@@ -12,12 +12,11 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from dimledger.functions.columns import any_of, column, columns, pack
 from dimledger.functions.schemas import conform
 from dimledger.sources.shards import may_hold, shard_label
-from dimledger.sources.tables import Mark, Table, label_of
+from dimledger.sources.tables import Mark, Table
+from dimledger.streaming.sink import fold
 
 log = logging.getLogger(__name__)
 
-FOLDERS_PER_TIER = 16
-
 _ID_CELLS = 4096
 _ID_RANGES = 16
 
@@ -67,18 +66,8 @@ class SeenIds:
 
     def add(self, rows: DataFrame, mark: Mark) -> None:
         """Remember the ids of a batch, in order, which keeps the statistics of the files sharp."""
-        self._table.append(rows.select(column(self._id)).sortWithinPartitions(column(self._id)), F.lit(0), mark)
-        self._fold(0)
-
-    def _fold(self, tier: int) -> None:
-        """Sort a full tier of folders into one of the next, so that folders grow with the logarithm of the batches."""
-
-        def in_tier(folder: str) -> bool:
-            return label_of(folder) == str(tier)
-
-        if sum(map(in_tier, self._table.latest().folders)) >= FOLDERS_PER_TIER:
-            self._table.rewrite(lambda ids: ids.orderBy(column(self._id)), F.lit(tier + 1), only=in_tier)
-            self._fold(tier + 1)
+        self._table.append(rows.select(column(self._id)).sortWithinPartitions(column(self._id)), mark=mark)
+        fold(self._table, [self._id])
 
 
 class SetAside:
@@ -97,6 +86,7 @@ class SetAside:
         if n_messages := new.count():
             self._table.append(new.select("message.*", F.lit(reason).alias("reason")))
             log.warning("%s: %d messages set aside: %s", self._table.name, n_messages, reason)
+            fold(self._table)
 
 
 def _id_ranges(ids: DataFrame) -> Column:

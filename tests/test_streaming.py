@@ -8,6 +8,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from dimledger import FAR_FUTURE, Stage, Table
 from dimledger.operators.timeline import valid_spans
@@ -15,9 +16,9 @@ from dimledger.plans.backlog import run_log, store_batches
 from dimledger.plans.staging import QUARANTINE_SCHEMA
 from dimledger.retail.model import FEED, FEED_SCHEMA, RECEIPT_SCHEMA, RECEIPTS, RUN_SCHEMA, STAGING_SCHEMA
 from dimledger.sources.literals import literal_rows
-from dimledger.sources.tables import Mark
+from dimledger.sources.tables import Mark, label_of, tier_of
 from dimledger.streaming import facts, feed, loads
-from dimledger.streaming.sink import drain, for_each_batch
+from dimledger.streaming.sink import drain, fold, for_each_batch
 from dimledger.streaming.state import SeenIds
 from tests.helpers import STAGING, STORES, bag, history, october, stored
 
@@ -178,7 +179,7 @@ def test_the_monitor_touches_only_the_days_of_a_batch(spark, database, checkpoin
 
 
 def test_seen_ids_keep_few_folders_and_one_old_copy_does_not_bring_them_all_back(spark, database, monkeypatch):
-    monkeypatch.setattr("dimledger.streaming.state.FOLDERS_PER_TIER", 2)
+    monkeypatch.setattr("dimledger.streaming.sink.FOLDERS_PER_TIER", 2)
     seen = SeenIds(stored(spark, f"{database}.output"), spark.range(0), "id")
     for first in range(0, 100_000, 20_000):
         seen.add(spark.range(first, first + 20_000), Mark("ids", first))
@@ -188,6 +189,31 @@ def test_seen_ids_keep_few_folders_and_one_old_copy_does_not_bring_them_all_back
     assert bag(seen.unseen(batch)) == bag([(100_000,)])
 
 
+def test_appended_batches_are_folded_by_label_and_no_crash_doubles_a_row(
+    spark, database, checkpoint, deliver, monkeypatch
+):
+    def job(stream):
+        return for_each_batch(stream, checkpoint, lambda rows, mark: table.append(rows, F.col("id") % 2, mark), [table])
+
+    monkeypatch.setattr("dimledger.streaming.sink.FOLDERS_PER_TIER", 2)
+    table = stored(spark, f"{database}.numbers", schema="id bigint")
+    deliver(job, table.latest().schema, [(0,), (1,)], [(2,)], [(4,), (3,)], [(6,), (5,)])
+    folders = table.latest().folders
+    assert sorted((label_of(folder), tier_of(folder)) for folder in folders) == [("0", 2), ("1", 0), ("1", 1)]
+    assert bag(table.read_parts()) == bag((number, str(number % 2)) for number in range(7))
+    assert bag(spark.table(table.name)) == bag(spark.range(7))
+
+
+def test_a_fold_keeps_the_origin_of_a_clone(spark, database, monkeypatch):
+    monkeypatch.setattr("dimledger.streaming.sink.FOLDERS_PER_TIER", 2)
+    spark.range(1).write.saveAsTable(f"{database}.origin")
+    clone = Table.clone(spark, f"{database}.clone", f"{database}.origin")
+    for number in (1, 2):
+        clone.append(spark.range(number, number + 1))
+    fold(clone)
+    assert len(clone.latest().folders) == 1 and bag(spark.table(clone.name)) == bag(spark.range(3))
+
+
 def test_real_changes_remember_each_key_across_restarts(spark, database, checkpoint, deliver):
     changes = stored(spark, f"{database}.changes", schema="feed_id bigint, is_first boolean, old_value bigint")
     values = [1, 1, 2, 2, 1, 1]

@@ -30,6 +30,15 @@ def test_sql_readers_follow_the_releases(spark, table):
     assert bag(earlier) == bag(FIRST_BATCH)
 
 
+def test_a_publish_adds_only_its_new_folders_to_the_catalog(spark, table, monkeypatch):
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    for _ in range(3):
+        table.append(staging(spark, SECOND_BATCH))
+    assert [text.count("PARTITION (") for text in statements if text.startswith("ALTER TABLE")] == [1, 1, 1]
+    assert bag(spark.table(table.name)) == bag(FIRST_BATCH + SECOND_BATCH * 3)
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     with pytest.raises(Exception, match="disk on fire"):
         table.rewrite(lambda rows: rows.withColumn("value", F.raise_error("disk on fire")))
