@@ -27,6 +27,8 @@ _HITS = "query_id long, vec_id long, score long"
 _BLOCKS = "segment long, ids array<long>, lows array<long>, highs array<long>, forward array<long>"
 _NO_FLOOR = np.iinfo(np.int64).min
 _WAVE_GROWTH = 8
+# A task holds about this many block bounds and leaders at a time, however many blocks a segment has.
+_CELLS_AT_ONCE = 1 << 21
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -95,11 +97,42 @@ class BlockIndex:
         return asking.cogroup(answering).applyInArrow(lambda batch, segment: _hits(batch, segment, n_terms, k), _HITS)
 
 
+class Leaders:
+    """For each query the best `k` rows so far, the floor that others must reach, and how many blocks it scored."""
+
+    def __init__(self, own_ids: np.ndarray, k: int, floors: np.ndarray | int) -> None:
+        self._own_ids = own_ids
+        self._ids = np.zeros((len(own_ids), k), np.int64)
+        self._scores = np.full((len(own_ids), k), _NO_FLOOR)
+        self.floors = np.full(len(own_ids), floors)
+        self.n_scored = np.zeros(len(own_ids), np.int64)
+
+    def offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of one block, with a row for each of its `ids` and a column for each asking query."""
+        self.n_scored[asking] += 1
+        gains = scores.max(axis=0).astype(np.int64) >= self.floors[asking]
+        if not gains.any():
+            return
+        asking, scores = asking[gains], scores.T[gains].astype(np.int64)
+        scores[ids == self._own_ids[asking, None]] = _NO_FLOOR
+        ids = np.hstack([self._ids[asking], np.broadcast_to(ids, scores.shape)])
+        scores = np.hstack([self._scores[asking], scores])
+        # The complement reverses the order like a minus sign, but cannot overflow.
+        best = np.arange(len(asking))[:, None], np.lexsort((ids, ~scores))[:, : self._ids.shape[1]]
+        self._ids[asking], self._scores[asking] = ids[best], scores[best]
+        self.floors[asking] = np.maximum(self.floors[asking], self._scores[asking, -1])
+
+    def hits(self) -> np.ndarray:
+        """Three rows: the query id, row id and score of all leaders that reach their floor, best first per query."""
+        held = np.nonzero((self._scores >= self.floors[:, None]) & (self._scores > _NO_FLOOR))
+        return np.stack([self._own_ids[held[0]], self._ids[held], self._scores[held]])
+
+
 class Segment(NamedTuple):
-    """The blocks of one task, padded to one size; `real` is false for the padding."""
+    """The blocks of one task, padded to one size; `sizes` counts their real rows."""
 
     ids: np.ndarray
-    real: np.ndarray
+    sizes: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
     forward: np.ndarray
@@ -111,30 +144,32 @@ class Segment(NamedTuple):
         size = int(sizes.max(initial=0))
         forward = _matrix(blocks["forward"], size * n_terms).reshape(len(blocks), size, n_terms)
         extremes = _matrix(blocks["lows"], n_terms), _matrix(blocks["highs"], n_terms)
-        return Segment(_matrix(blocks["ids"], size), np.arange(size) < sizes[:, None], *extremes, forward)
+        return Segment(_matrix(blocks["ids"], size), sizes, *extremes, forward)
 
-    def search(
-        self, query: np.ndarray, own_id: int, k: int, floor: int = _NO_FLOOR
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best `k` rows that reach `floor`, and the number of blocks scored.
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int, floors: np.ndarray | int = _NO_FLOOR) -> Leaders:
+        """The best `k` rows that reach its floor, for each row of `queries`.
 
-        Each step scores as many blocks as all before it, which keeps the steps few and at most doubles the work.
+        In each step a query takes as many of its next blocks as in all steps before, which keeps the steps
+        few and at most doubles the work. All queries that take one block are scored in one matrix product.
         """
-        bounds = self.highs @ np.maximum(query, 0) + self.lows @ np.minimum(query, 0)
-        order = np.argsort(-bounds)
-        ids = scores = np.zeros(0, np.int64)
-        n_scored = 0
-        while n_scored < len(order) and bounds[order[n_scored]] >= floor:
-            step = order[n_scored : 2 * n_scored + 1]
-            step = step[bounds[step] >= floor]
-            found = self.forward[step] @ query
-            counts = self.real[step] & (self.ids[step] != own_id) & (found >= floor)
-            ids, scores = np.append(ids, self.ids[step][counts]), np.append(scores, found[counts])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            floor = scores[-1] if len(scores) == k else floor
-            n_scored += len(step)
-        return ids, scores, n_scored
+        magnitude = int(np.abs(self.forward).max(initial=0)) * int(np.abs(queries).max(initial=0))
+        # Doubles multiply far faster than integers, and are exact while no sum can reach 2^53.
+        number = np.float64 if magnitude * queries.shape[1] < 1 << 53 else np.int64
+        queries, forward = queries.astype(number), self.forward.astype(number)
+        bounds = (np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T).astype(np.int64)
+        order = np.argsort(-bounds, axis=1)
+        leaders = Leaders(own_ids, min(k, self.ids.size), floors)
+        for step in range(len(self.ids).bit_length()):
+            taken = order[:, 2**step - 1 : 2 ** (step + 1) - 1]
+            hopeful = np.take_along_axis(bounds, taken, axis=1) >= leaders.floors[:, None]
+            if not hopeful.any():
+                break
+            visits = np.zeros((len(self.ids), len(queries)), bool)
+            np.put_along_axis(visits.T, taken, hopeful, axis=1)
+            for block in np.flatnonzero(visits.any(axis=1)):
+                asking, size = np.flatnonzero(visits[block]), self.sizes[block]
+                leaders.offer(asking, self.ids[block, :size], forward[block, :size] @ queries[asking].T)
+        return leaders
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -192,8 +227,9 @@ def _by_likeness(vectors: np.ndarray, members: np.ndarray, block_size: int) -> n
 def _hits(queries: pa.Table, blocks: pa.Table, n_terms: int, k: int) -> pa.Table:
     segment = Segment.of(blocks, n_terms)
     query_ids, floors = queries["query_id"].to_numpy(), queries["floor"].fill_null(_NO_FLOOR).to_numpy()
+    vectors, at_once = _matrix(queries["vector"], n_terms), max(_CELLS_AT_ONCE // (len(blocks) + k), 1)
     hits = [np.zeros((3, 0), np.int64)]
-    for query_id, query, floor in zip(query_ids, _matrix(queries["vector"], n_terms), floors, strict=True):
-        ids, scores, _ = segment.search(query, query_id, k, floor)
-        hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
+    for first in range(0, len(queries), at_once):
+        some = slice(first, first + at_once)
+        hits.append(segment.search(vectors[some], query_ids[some], k, floors[some]).hits())
     return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score"])

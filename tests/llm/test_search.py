@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dimledger.llm import search
 from dimledger.llm.search import BlockIndex, Segment, quantized
 from dimledger.sources.literals import literal_rows
 from tests.helpers import bag
@@ -34,10 +36,27 @@ def test_most_blocks_of_clustered_vectors_are_never_scored(spark):
     rng = np.random.default_rng(1)
     matrix = rng.integers(-100, 100, (30, 16))[rng.integers(0, 30, 3000)] + rng.integers(-5, 5, (3000, 16))
     segment = Segment.of(BlockIndex.build(vectors(spark, enumerate(matrix.tolist()))).blocks.toArrow(), 16)
-    for query_id in range(20):
-        ids, _, n_scored = segment.search(matrix[query_id], query_id, 10)
-        assert ids.tolist() == [hit[2] for hit in brute_force(matrix, [query_id], 10)]
-        assert n_scored < len(segment.ids) / 3
+    leaders = segment.search(matrix[:20], np.arange(20), 10)
+    assert leaders.hits()[1].tolist() == [hit[2] for hit in brute_force(matrix, range(20), 10)]
+    assert leaders.n_scored.max() < len(segment.ids) / 3
+
+
+@pytest.mark.parametrize("offset", [0, 1 << 25, 1 << 29])
+@pytest.mark.parametrize("k", [1, 10, 500])
+def test_scores_are_exact_on_both_sides_of_what_doubles_can_hold(offset, k, monkeypatch):
+    monkeypatch.setattr(search, "_CELLS_AT_ONCE", 300)
+    matrix = offset + np.random.default_rng(2).integers(-3, 4, (203, 5))
+    rows = pa.table({"vec_id": range(203), "vector": matrix.tolist(), "segment": [0] * 203})
+    queries = pa.table({"query_id": range(40), "vector": rows["vector"][:40], "floor": pa.nulls(40, pa.int64())})
+    found = search._hits(queries, search._cut_blocks(rows, 5, 4), 5, k)
+    expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in brute_force(matrix, range(40), k)]
+    assert [tuple(hit.values()) for hit in found.to_pylist()] == expected
+
+
+def test_segments_without_rows_are_passed_over(spark):
+    matrix = np.array([[1, 2, 3], [3, 2, 1], [-1, 0, 1]])
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    assert bag(BlockIndex.build(rows, segment_cells=2).top_k(rows)) == bag(brute_force(matrix, range(3), 10))
 
 
 def test_odd_vectors_take_no_part_or_count_once(spark):
