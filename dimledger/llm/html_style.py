@@ -17,8 +17,11 @@ _DEFAULTS = {
     **{tag: {"display": "block"} for tag in (*BLOCKS, "caption", "option")},
     **{tag: {"display": "block", "white-space": "pre"} for tag in ("listing", "pre", "textarea", "xmp")},
 }
+# The list styles that the `type` attribute of a list or an item stands for.
+_LIST_TYPES = {"1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
 _DECLARATION = re.compile(
-    r"(?:^|;)\s*+(display|visibility|white-space|text-align)\s*+:\s*+([a-z-]+)\s*+(!\s*+important)?"
+    r"(?:^|;)\s*+(display|visibility|white-space|text-align|list-style)(?:(?<=list-style)-type)?"
+    r"\s*+:\s*+([a-z-]+)\s*+(!\s*+important)?"
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
@@ -58,12 +61,14 @@ class Styles:
             self._rules.setdefault(rarest, []).append(_Rule(specificity, number, steps, declarations))
 
     def of(self, element: Element) -> dict[str, str]:
-        """The element's own `display`, `visibility`, `white-space` and `text-align`, as far as they are set."""
+        """The element's own `display`, `visibility`, `white-space`, `text-align` and `list-style`, where set."""
         if element.tag in _NEVER_SHOWN:
             return {"display": "none"}
         attributes, style = element.attributes, dict(_DEFAULTS.get(element.tag, ()))
         if "align" in attributes:
             style["text-align"] = attributes["align"].lower()
+        if element.tag in ("li", "ol") and attributes.get("type") in _LIST_TYPES:
+            style["list-style"] = _LIST_TYPES[attributes["type"]]
         if "hidden" in attributes or element.tag == "dialog" and "open" not in attributes:
             style["display"] = "none"
         if self._rules or "style" in attributes:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dimledger.functions.columns import columns
 from dimledger.llm.documents import map_texts
+from dimledger.llm.html_markers import list_marker
 from dimledger.llm.html_style import Styles
 from dimledger.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Tree
 
@@ -26,6 +27,9 @@ _SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _COLUMN_GAP = 2
 _MAX_COLSPAN = 1000
+_MAX_ROWSPAN = 65534
+# The Unicode categories of combining marks and of format characters such as the soft hyphen.
+_ZERO_WIDTH = frozenset({"Mn", "Me", "Cf"})
 _COLLAPSIBLE = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
@@ -159,15 +163,14 @@ def _place(node: Element | str, flow: _Flow, context: _Context, marker: str = "-
 
 def _with_markers(listing: Element, styles: Styles) -> Iterator[tuple[Element | str, str]]:
     """The children of a list, each with the marker that it has if it is an item."""
-    if listing.tag != "ol":
-        yield from ((child, "- ") for child in listing.children)
-        return
-    shown = [_tag_of(child) == "li" and styles.of(child)["display"] != "none" for child in listing.children]
+    own = [styles.of(child) if _tag_of(child) == "li" else {"display": "none"} for child in listing.children]
+    shown = [style["display"] != "none" for style in own]
+    inherited = styles.of(listing).get("list-style", "")
     step = -1 if "reversed" in listing.attributes else 1
     number = _integer(listing, "start", sum(shown) if step < 0 else 1) - step
-    for child, is_item in zip(listing.children, shown, strict=True):
+    for child, style, is_item in zip(listing.children, own, shown, strict=True):
         number = _integer(child, "value", number + step) if is_item else number
-        yield child, f"{number}. "
+        yield child, list_marker(style.get("list-style", inherited), number, is_ordered=listing.tag == "ol")
 
 
 class _Cell(NamedTuple):
@@ -181,15 +184,15 @@ def _table_lines(table: Element, context: _Context) -> list[str]:
     """The caption and whatever stands outside the cells, then the rows with their cells in columns."""
     strays: list[Element | str] = []
     rows: list[list[_Cell]] = []
-    # For a column in which a cell of several rows begins: the row and the column after that cell.
-    spanned: dict[int, tuple[int, int]] = {}
+    # Per group of rows, for a column in which a cell of several rows begins: the row and the column after that cell.
+    groups: dict[Element, dict[int, tuple[int, int]]] = {}
     for number, (row, _, row_context) in enumerate(_parts(table, {"tr"}, context, strays)):
-        column, cells = 0, []
+        column, cells, spanned = 0, [], groups.setdefault(row.parent, {})
         for cell, style, cell_context in _parts(row, CELLS, row_context, strays):
             while column in spanned and spanned[column][0] > number:
                 column = spanned[column][1]
             end = column + min(max(_integer(cell, "colspan", 1), 1), _MAX_COLSPAN)
-            spanned[column] = number + _integer(cell, "rowspan", 1), end
+            spanned[column] = number + (_integer(cell, "rowspan", 1) or _MAX_ROWSPAN), end
             cells.append(_Cell(column, end, _lines_of(cell.children, cell_context), style.get("text-align")))
             column = end
         rows.append(cells)
@@ -240,10 +243,11 @@ def _row_lines(cells: Sequence[_Cell], starts: dict[int, int]) -> list[str]:
 
 
 def _width(text: str) -> int:
-    """Columns in a fixed-width font: two for wide East Asian characters and none for combining marks."""
+    """Columns in a fixed-width font: two for wide East Asian characters and none for invisible ones."""
     if text.isascii():
         return len(text)
-    return sum(1 + (unicodedata.east_asian_width(one) in "WF") for one in text if not unicodedata.combining(one))
+    spacing = (one for one in text if unicodedata.category(one) not in _ZERO_WIDTH)
+    return sum(1 + (unicodedata.east_asian_width(one) in "WF") for one in spacing)
 
 
 def _tag_of(node: Element | str) -> str | None:

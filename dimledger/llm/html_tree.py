@@ -32,6 +32,7 @@ _IMPLIED_ENDS = {
     "li": ({"li"}, _SCOPE | LISTS),
     "option": ({"option"}, _SCOPE),
     "optgroup": ({"optgroup"}, _SCOPE),
+    "table": ({"table"}, _SCOPE),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SCOPE | {"dl"})),
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, _SCOPE | {"ruby"})),
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),

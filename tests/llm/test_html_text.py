@@ -23,6 +23,12 @@ LAYOUTS = {
     "<table>stray<caption>Cap<tfoot><tr><td>foot<tbody><tr><td>x<td><table><td>in<td>ner</table></table>": (
         "stray\nCap\nx     in  ner\nfoot"
     ),
+    "<ol type=a start=26><li>x<li>y<li type=I value=1994>z<li value=0>w</ol>": "z. x\naa. y\nMCMXCIV. z\n0. w",
+    "<ol type=A style='list-style-type: lower-roman' start=3999><li>x<li>y</ol>": "mmmcmxcix. x\n4000. y",
+    "<style>nav ul { list-style: none }</style><nav><ul><li>a<li>b</nav><ul><li>c": "a\nb\n\n- c",
+    "<table><tr><td>first</td></tr><table><tr><td>second</table>": "first\n\nsecond",
+    "<table><thead><tr><th rowspan=3>a<th>b<tbody><tr><td rowspan=0>c<td>d<tr><td>e</table>": "a  b\nc  d\n   e",
+    "<table><tr><td>a&shy;b<td>1<tr><td>cd<td>2</table>": "a\xadb  1\ncd  2",
     "<td>no table</td> here": "no table here",
     "<p style='white-space: pre-line'>a   b \n  c <i>d</i>": "a b\nc d",
 }
