@@ -14,6 +14,11 @@ from dimledger.operators.screening import LOAD, NULL_KEY, latest_per_key
 from dimledger.operators.skew import lookup
 from dimledger.sources.folders import Folder, materialize
 
+# The routes of `route_messages`.
+UNDATED = "undated"
+LATE = "late"
+ROUTES = (NULL_KEY, UNDATED, LATE, LOAD)
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -152,8 +157,8 @@ def route_messages(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> Dat
     earlier = F.filter("_steps", lambda step: step["_place"] < place)["change_date"]
     route = (
         F.when(~all_filled(feed.keys), NULL_KEY)
-        .when(day.isNull(), "undated")
-        .when(day < F.col("open_date"), "late")
+        .when(day.isNull(), UNDATED)
+        .when(day < F.col("open_date"), LATE)
         .otherwise(LOAD)
     )
     return (

@@ -8,7 +8,7 @@ cannot apply any more goes to a table beside its output whose name ends in `_lat
 import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +16,7 @@ from dimledger.functions.columns import all_filled, column, columns
 from dimledger.functions.days import date_literal
 from dimledger.operators.backfill import daily_states
 from dimledger.operators.feed import (
+    ROUTES,
     FeedSpec,
     arrivals,
     hourly_faults,
@@ -153,17 +154,19 @@ def route_by_lateness(
     if not dates.latest().has(from_history := Mark("history", 0)):
         KeyedShare(dates, history, feed.keys).rewrite(lambda _: starts, from_history)
     seen = SeenIds(loadable, messages, feed.message_id)
+    per_route = [F.count_if(F.col("route") == route).alias(route) for route in ROUTES]
 
     def handle(batch: DataFrame, mark: Mark) -> None:
-        share = KeyedShare(dates, batch, feed.keys)
         with scratch_folder(loadable.spark, "routed-messages") as scratch:
             fresh = materialize(seen.unseen(batch).distinct(), scratch / "fresh")
-            routed = materialize(route_messages(fresh, share.read(), feed), scratch / "routed")
+            share, counts = KeyedShare(dates, fresh, feed.keys), Observation()
+            routed = route_messages(fresh, share.read(), feed).observe(counts, *per_route)
+            routed = materialize(routed, scratch / "routed")
             loadable.append(routed.where(F.col("route") == LOAD), mark=mark)
             quarantine.append(routed.where(F.col("route") != LOAD), mark=mark)
             reached = open_dates(routed, feed.keys, F.col("change_date"))
             share.rewrite(lambda stored: open_dates(stored.unionByName(reached), feed.keys, F.col("open_date")), mark)
-            log.info("%s: %s", loadable.name, dict(routed.groupBy("route").count().collect()))
+            log.info("%s: %s", loadable.name, {route: count for route, count in counts.get.items() if count})
             seen.add(fresh, mark)
 
     return for_each_batch(messages, checkpoint, handle, [loadable, quarantine])

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
@@ -17,9 +17,12 @@ from dimledger.streaming.sink import fold
 
 log = logging.getLogger(__name__)
 
-_ID_CELLS = 4096
+_ID_CELLS_PER_DOUBLING = 128
 _ID_RANGES = 16
 
+# The label of a shard that holds all keys, so that only an empty batch misses it.
+_ONLY_SHARD = "0of1"
+
 
 class KeyedShare:
     """The shards of a table with one row per key that hold the keys of one batch."""
@@ -28,7 +31,10 @@ class KeyedShare:
         declared = table.latest().declared_schema
         key_schema = StructType([field for field in declared if field.name.lower() in map(str.lower, keys)])
         self._table, self._keys, self._batch_keys = table, keys, conform(batch, key_schema)
-        self._is_hit = may_hold(self._batch_keys, keys)
+        size, n_keys = Observation(), F.approx_count_distinct(F.xxhash64(*columns(keys))).alias("n_keys")
+        self._is_hit = may_hold(self._batch_keys.observe(size, n_keys), keys)
+        # Spark drops the observation from a plan that turns out to have no rows.
+        self._n_batch_keys = size.get["n_keys"] if self._is_hit(_ONLY_SHARD) else 0
 
     def read(self) -> DataFrame:
         """The rows of these shards."""
@@ -36,9 +42,11 @@ class KeyedShare:
         return self._table.read(replace(release, folders=list(filter(self._is_hit, release.folders))))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], mark: Mark) -> None:
-        """Replace the rows of these shards by `change(rows)`, and carry the other shards over."""
-        all_keys = self.read().select(*columns(self._keys)).unionByName(self._batch_keys)
-        n_keys = all_keys.agg(F.approx_count_distinct(F.xxhash64(*columns(self._keys)))).first()[0]
+        """Replace the rows of these shards by `change(rows)`, and carry the other shards over.
+
+        New shards are sized for the stored keys or the batch's, whichever are more. That is at least half of all.
+        """
+        n_keys = max(self.read().count(), self._n_batch_keys)
         label = shard_label(self._batch_keys, self._keys, n_keys, self._table.latest().folders)
         declared = self._table.latest().declared_schema
         self._table.rewrite(lambda rows: conform(change(rows), declared), label, mark, only=self._is_hit)
@@ -90,13 +98,20 @@ class SetAside:
 
 
 def _id_ranges(ids: DataFrame) -> Column:
-    """A condition that covers the single column of `ids`. Integers are cut into ranges at their widest gaps."""
+    """A condition that covers the single column of `ids`. Integers are cut into ranges at their widest gaps.
+
+    The gaps lie between cells that widen with their distance from any one id. So one pass over all ids
+    finds them, and fills few cells however far the ids are spread.
+    """
     value = column(ids.columns[0])
-    low, high = ids.agg(F.min(value), F.max(value)).first()
-    if low == high or not isinstance(ids.schema[0].dataType, IntegralType):
-        return value.between(low, high)
-    cell = F.floor((value.cast("double") - low) / float(high - low) * _ID_CELLS)
-    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(value), F.max(value)).collect())
+    filled, bounds = ids.where(value.isNotNull()), [F.min(value), F.max(value)]
+    if not isinstance(ids.schema[0].dataType, IntegralType):
+        return value.between(*ids.agg(*bounds).first())
+    if (anchor := filled.first()) is None:
+        return F.lit(False)
+    offset = value.cast("double") - anchor[0]
+    cell = F.floor(F.signum(offset) * F.log2(F.abs(offset) + 1) * _ID_CELLS_PER_DOUBLING)
+    cells = sorted(row[1:] for row in filled.groupBy(cell).agg(*bounds).collect())
     gaps = sorted(((before[1], after[0]) for before, after in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
-    edges = sorted([low, high, *(edge for gap in gaps[: _ID_RANGES - 1] for edge in gap)])
+    edges = sorted([cells[0][0], cells[-1][1], *(edge for gap in gaps[: _ID_RANGES - 1] for edge in gap)])
     return any_of(value.between(first, last) for first, last in zip(edges[::2], edges[1::2], strict=True))

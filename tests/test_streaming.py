@@ -1,6 +1,7 @@
 """Streaming jobs with redeliveries across batches, and a crash before each of their publishing steps."""
 
 import gzip
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
@@ -19,7 +20,7 @@ from dimledger.sources.literals import literal_rows
 from dimledger.sources.tables import Mark, label_of, tier_of
 from dimledger.streaming import facts, feed, loads
 from dimledger.streaming.sink import drain, fold, for_each_batch
-from dimledger.streaming.state import SeenIds
+from dimledger.streaming.state import KeyedShare, SeenIds
 from tests.helpers import STAGING, STORES, bag, history, october, stored
 
 
@@ -31,6 +32,24 @@ def message(feed_id: int, store_id: str | None, value: int, received_at: datetim
     return feed_id, store_id, "York", value, changed_at, received_at
 
 
+def metered(rows):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    counted = rows.rdd.map(lambda row: reads.add(1) or row)
+    return rows.sparkSession.createDataFrame(counted, rows.schema), reads
+
+
+def batch_of(spark, messages):
+    return literal_rows(spark, messages, FEED_SCHEMA.toDDL())
+
+
+@pytest.fixture
+def by_hand(spark, monkeypatch):
+    """A stand-in for the stream. Feed jobs then return their batch handler, for the test to call."""
+    monkeypatch.setattr(feed, "for_each_batch", lambda stream, checkpoint, handle, appends_to=(): handle)
+    return batch_of(spark, [])
+
+
 @pytest.fixture
 def checkpoint(tmp_path) -> str:
     return str(tmp_path / "checkpoint")
@@ -150,6 +169,36 @@ def test_every_message_gets_one_route(spark, database, checkpoint, deliver):
     )
 
 
+def test_routing_counts_every_route_in_few_passes_over_its_input(spark, database, checkpoint, by_hand, caplog):
+    caplog.set_level(logging.INFO, feed.log.name)
+    stores, history_reads = metered(history(spark, [(key, "York", 1, october(20), None, "Y") for key in ("A", None)]))
+    schema = "feed_id bigint, open_date date, route string"
+    loadable, quarantine = (stored(spark, f"{database}.{name}", schema=schema) for name in ("loadable", "rejected"))
+    handle = feed.route_by_lateness(by_hand, FEED, stores, STORES, loadable, quarantine, checkpoint)
+    effects = [("A", 25), ("A", 24), ("A", None), (None, 1), ("B", 1)]
+    sent = [message(n, store, 1, at(27, 9), day and at(day, 9)) for n, (store, day) in enumerate(effects)]
+    reused_id = message(0, "B", 2, at(27, 8), at(26, 9))
+    batch, batch_reads = metered(batch_of(spark, [*sent, *sent, reused_id]))
+    for number, rows in enumerate([batch_of(spark, sent[:1]), batch_of(spark, []), batch]):
+        handle(rows, Mark("feed", number))
+
+    assert bag(loadable) == bag([(0, october(20), "load"), (4, None, "load")])
+    assert bag(quarantine) == bag([(1, october(25), "late"), (2, october(25), "undated"), (3, None, "null_key")])
+    logged = [record.args[1] for record in caplog.records if record.name == feed.log.name]
+    assert logged == [{"load": 1}, {}, {"load": 1, "late": 1, "undated": 1, "null_key": 1}]
+    assert history_reads.value <= 2 * 2 and batch_reads.value <= 3 * 11
+
+
+def test_shards_are_found_and_sized_in_one_pass_over_a_batch(spark, database):
+    table = stored(spark, f"{database}.numbers", [(-1,)], "id bigint")
+    batch, reads = metered(spark.range(2000))
+    KeyedShare(table, batch, ["id"]).rewrite(lambda rows: rows.union(spark.range(2000)), Mark("ids", 0))
+    assert len(table.latest().folders) == 4
+    table.append(spark.range(2000, 8000))
+    KeyedShare(table, spark.range(100), ["id"]).rewrite(lambda rows: rows, Mark("ids", 1))
+    assert (len(table.latest().folders), table.read().count(), reads.value) == (8, 8001, 2000)
+
+
 def test_a_batch_touches_only_the_shards_of_its_keys(spark, database, checkpoint, deliver, opened_folders):
     def job(stream):
         return feed.keep_latest_states(stream, FEED, staging, checkpoint)
@@ -189,6 +238,17 @@ def test_seen_ids_keep_few_folders_and_one_old_copy_does_not_bring_them_all_back
     assert bag(seen.unseen(batch)) == bag([(100_000,)])
 
 
+def test_seen_ids_are_found_among_widely_spread_ones_in_one_pass(spark, database):
+    seen = SeenIds(stored(spark, f"{database}.output"), spark.range(0), "id")
+    copies = [(-(2**63),), (-5,), (2**63 - 1,)]
+    seen.add(literal_rows(spark, [*copies, (-(10**15),), (10**15,)], "id bigint"), Mark("ids", 0))
+    sent = [(None,), *((10**9 + number**2,) for number in range(50_000)), *copies]
+    batch, reads = metered(literal_rows(spark, sent, "id bigint"))
+    assert bag(seen.near(batch)) == bag(copies)
+    assert reads.value < 2 * len(sent)
+    assert seen.near(spark.range(0)).isEmpty()
+
+
 def test_appended_batches_are_folded_by_label_and_no_crash_doubles_a_row(
     spark, database, checkpoint, deliver, monkeypatch
 ):
