@@ -6,7 +6,7 @@ cannot apply any more goes to a table beside its output whose name ends in `_lat
 """
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -62,21 +62,24 @@ def keep_history_current(
     require_structure(messages.select(*columns([*feed.keys, *feed.tracked])).schema, history.latest().schema, spec)
     waiting = Table.create(history.spark, _waiting_name(history), _states_by_arrival(messages, feed, spec).schema)
     seen, late = SeenIds(history, messages, feed.message_id), SetAside(history, messages.schema)
-    day = column(spec.start)
+    day, arrival_day = column(spec.start), F.to_date(column(feed.received_at))
+    last_day = F.max(F.when(all_filled(spec.keys), arrival_day))
 
     def handle(batch: DataFrame, mark: Mark) -> None:
         if not waiting.latest().has(mark):
-            open_day = _open_day(waiting.read(), spec)
-            is_over = F.coalesce(F.to_date(column(feed.received_at)) < open_day, F.lit(False))
-            late.keep(seen.unseen(batch.where(is_over)), "its day of arrival is already loaded")
+            open_day = _open_day(waiting, spec)
+            is_over = F.coalesce(arrival_day < open_day, F.lit(False))
+            any_over, next_open_day = batch.agg(F.bool_or(is_over), F.greatest(last_day, open_day)).first()
+            with scratch_folder(history.spark, "overdue-messages") as scratch:
+                overdue = materialize(batch.where(is_over), scratch) if any_over else batch.limit(0)
+                late.keep(seen.unseen(overdue), "its day of arrival is already loaded")
 
             def advanced(held: DataFrame) -> DataFrame:
                 return _states_by_arrival(held.drop(spec.start).unionByName(batch).where(~is_over), feed, spec)
 
-            waiting.rewrite(advanced, mark=mark)
+            waiting.rewrite(advanced, date_literal(next_open_day), mark)
         if not history.latest().has(mark):
-            states = waiting.read()
-            _load_states(states.where(day < _open_day(states, spec)), history, spec, late, mark)
+            _load_states(waiting.read().where(day < _open_day(waiting, spec)), history, spec, late, mark)
         seen.add(batch, mark)
 
     return for_each_batch(messages.where(all_filled(feed.keys)), checkpoint, handle)
@@ -84,9 +87,10 @@ def keep_history_current(
 
 def load_open_day(history: Table, spec: HistorySpec) -> RunReport:
     """Load the day that `keep_history_current` still holds back, as when the feed has ended."""
-    states = Table(history.spark, _waiting_name(history)).read()
+    waiting = Table(history.spark, _waiting_name(history))
+    states = waiting.read()
     late = SetAside(history, states.drop(spec.start).schema)
-    return _load_states(states.where(column(spec.start) == _open_day(states, spec)), history, spec, late)
+    return _load_states(states.where(column(spec.start) == _open_day(waiting, spec)), history, spec, late)
 
 
 def _load_states(
@@ -99,8 +103,12 @@ def _load_states(
     return load_daily_states(states.select(*columns([*business, spec.start])), history, spec, set_aside, mark)
 
 
-def _open_day(states: DataFrame, spec: HistorySpec) -> Column:
-    return date_literal(states.agg(F.max(column(spec.start))).first()[0])
+def _open_day(waiting: Table, spec: HistorySpec) -> Column:
+    """The last day of the waiting states. It labels their folder, so they are read only if that is lost."""
+    labels = set(map(label_of, waiting.latest().folders))
+    if UNLABELLED in labels:
+        return date_literal(waiting.read().agg(F.max(column(spec.start))).first()[0])
+    return date_literal(max(map(date.fromisoformat, labels), default=None))
 
 
 def _waiting_name(history: Table) -> str:

@@ -138,6 +138,26 @@ def test_a_message_for_a_loaded_day_and_a_refused_day_are_set_aside_once(spark,
     assert bag(spark.table(f"{table.name}_late").drop("reason")) == bag([too_early, straggler])
 
 
+def test_the_open_day_is_known_without_a_scan_and_overdue_messages_take_one(spark, database, checkpoint, by_hand):
+    table = stored(spark, f"{database}.stores")
+    handle = feed.keep_history_current(by_hand, FEED, table, STORES, checkpoint)
+    waiting = Table(spark, f"{table.name}_waiting")
+    first, second = message(1, "A", 1, at(26, 9)), message(2, "A", None, at(27, 9))
+    timeless, straggler = message(3, "B", 1, None), message(4, "C", 1, at(26, 10))
+    batch, reads = metered(batch_of(spark, [first, straggler, straggler]))
+    for number, rows in enumerate([*(batch_of(spark, sent) for sent in ([timeless], [first, second], [])), batch]):
+        handle(rows, Mark("feed", number))
+    assert bag(spark.table(f"{table.name}_late").drop("reason")) == bag([straggler])
+    labels = list(map(label_of, waiting.latest().folders))
+
+    waiting.rewrite(lambda rows: rows)
+    feed.load_open_day(table, STORES)
+    assert bag(table) == bag(
+        [("A", "York", 1, october(26), october(26), "N"), ("A", "York", None, october(27), FAR_FUTURE, "Y")]
+    )
+    assert labels == ["2022-10-27"] and reads.value <= 4 * 3
+
+
 def test_an_overtaken_message_is_set_aside_but_a_redelivery_is_not(spark, database, checkpoint, deliver):
     changes = stored(spark, f"{database}.changes", schema="feed_id bigint")
     first, overtaken, last = (message(number, "A", number, at(27, number)) for number in (1, 2, 3))
