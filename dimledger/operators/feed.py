Look up possibly overtaken messages once per batch

Symptom: stream_real_changes read 26.2 million rows to thin a feed of 2.2 million.
Evidence: The lookup of messages no newer than the stored state ran three times in each later batch, and scanned the batch and the state each time. The first batch was searched too, though nothing was stored yet.
Fix: The lookup's result is written to the batch's scratch folder and read from there. While no key is known, the batch is not searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1410 -> 1003 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.32 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4899 -> 4463 s, shuffle 17.57 -> 17.57 GB, spill 0.19 -> 0.10 GB, read 28.28 -> 19.43 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1240 -> 1199 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.44 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -70,8 +70,8 @@ def real_changes(messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch:
     last of the slice before. The cut depends on sampling, so it is fixed by writing it to `scratch`.
     """
     keys, place, state, before = columns(feed.keys), F.col("_place"), F.col("_state"), F.col("_before")
-    in_order, overtaken = _split_at_known(arrivals(messages, feed), known, feed)
-    sliced = materialize(_changes_in_slices(in_order, feed), scratch)
+    in_order, overtaken = _split_at_known(arrivals(messages, feed), known, feed, scratch / "in-doubt")
+    sliced = materialize(_changes_in_slices(in_order, feed), scratch / "slices")
 
     earlier = known.select(*keys, F.lit(-1).alias("_slice"), F.struct(*_place_and_state(feed)).alias("_end"))
     heads = sliced.where(before.isNull()).unionByName(earlier, allowMissingColumns=True)
@@ -122,12 +122,21 @@ def _changes_in_slices(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
-def _split_at_known(messages: DataFrame, known: DataFrame, feed: FeedSpec) -> tuple[DataFrame, DataFrame]:
-    """The distinct messages after their key's known one, and the others. Only the few in doubt are looked up."""
+def _split_at_known(
+    messages: DataFrame, known: DataFrame, feed: FeedSpec, scratch: Folder
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct messages after their key's known one, and the others.
+
+    Only the few in doubt are looked up. They are written to `scratch`, so no reader has to search for them again.
+    """
     place, received_at = pack(feed.arrival_order), column(feed.received_at)
-    is_old = F.coalesce(received_at <= known.agg(F.max(received_at)).scalar(), F.lit(False))
+    newest = known.agg(F.max(received_at)).scalar()
+    is_old = F.lit(False) if known.isEmpty() else F.coalesce(received_at <= newest, F.lit(False))
     known_places = known.select(*columns(feed.keys), place.alias("_known"))
     in_doubt = lookup(messages.where(is_old).distinct(), known_places, feed.keys, [feed.message_id])
+    in_doubt = materialize(in_doubt, scratch)
+    if in_doubt.isEmpty():
+        return messages.distinct(), messages.limit(0)
     follows = F.col("_known").isNull() | (place > F.col("_known"))
     stragglers, overtaken = (in_doubt.where(test).drop("_known") for test in (follows, ~follows))
     return messages.where(~is_old).distinct().unionByName(stragglers), overtaken

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dimledger import FAR_FUTURE, Stage, Table
+from dimledger.operators.feed import arrivals
 from dimledger.operators.timeline import valid_spans
 from dimledger.plans.backlog import run_log, store_batches
 from dimledger.plans.staging import QUARANTINE_SCHEMA
@@ -171,6 +172,21 @@ def test_an_overtaken_message_is_set_aside_but_a_redelivery_is_not(spark, databa
     assert bag(spark.table(f"{changes.name}_late").select("feed_id")) == bag([(2,)])
 
 
+def test_overtaken_messages_are_searched_for_once(spark, database, checkpoint, by_hand):
+    changes = stored(spark, f"{database}.changes", schema="feed_id bigint, is_first boolean, old_value bigint")
+    handle = feed.keep_real_changes(by_hand, FEED, changes, checkpoint)
+    first, overtaken, last, newer = (message(number, "A", number, at(27, number)) for number in (1, 2, 3, 4))
+    odd = [message(5, None, 1, at(27, 1)), message(6, "B", None, at(27, 1)), message(7, "C", 1, None)]
+    opening, opening_reads = metered(batch_of(spark, [first, last, last]))
+    mixed, mixed_reads = metered(batch_of(spark, [first, overtaken, overtaken, newer, newer, *odd]))
+    for number, rows in enumerate([opening, batch_of(spark, []), mixed]):
+        handle(arrivals(rows, FEED), Mark("feed", number))
+
+    assert bag(changes) == bag([(1, True, None), (3, False, 1), (4, False, 3), (6, True, None), (7, True, None)])
+    assert bag(spark.table(f"{changes.name}_late").select("feed_id")) == bag([(2,)])
+    assert opening_reads.value <= 3 * 3 and mixed_reads.value <= 4 * 8
+
+
 def test_every_message_gets_one_route(spark, database, checkpoint, deliver):
     stores = history(spark, [("A", "York", 1, october(20), october(21), "N")])
     schema = "feed_id bigint, open_date date, route string"
